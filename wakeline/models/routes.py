@@ -40,7 +40,7 @@ def _points_of_trips(events: DataFrame) -> DataFrame:
     )
     points = track_points(events).where(is_airborne()).withColumn("is_departure", F.lit(0))
     time = F.col("time_position")
-    track = Timeline(["icao24"], ["time_position", "is_departure"], floor_to(time, DAY))
+    track = Timeline.periodic(["icao24"], ["time_position", "is_departure"], floor_to(time, DAY))
     merged = points.unionByName(departures, allowMissingColumns=True)
     return (
         track.annotate(merged, trip=track.max_before(F.col("departure")))

@@ -11,4 +11,4 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     where the filter uses it, which would parse a document many times over. A filter on the output
     of a generator stays where it is.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))

@@ -27,16 +27,23 @@ def candidate_pairs(
     that it can reach. As cells are a fixed multiple of the reach, the candidates stay in
     proportion to the rows and the pairs that really are near.
     """
-    visitors = left.withColumn("a", F.struct(*left.columns))
-    residents = right.withColumn("b", F.struct(*right.columns))
-    cells = [f"_cell_{axis}" for axis in range(len(reaches))]
-    for cell, (coordinate, reach) in zip(cells, reaches):
-        at = F.col("_at")
-        reachable = F.sequence(
-            F.floor((at - _REACH) / _CELL_EDGE), F.floor((at + _REACH) / _CELL_EDGE)
+    cell = F.xxhash64(F.lit(0), *same)
+    visitors = left.withColumns({"a": F.struct(*left.columns), "_cell": cell})
+    residents = right.withColumns({"b": F.struct(*right.columns), "_cell": cell})
+    at = F.col("_at")
+    reachable = F.sequence(_cell_index(at - _REACH), _cell_index(at + _REACH))
+    for coordinate, reach in reaches:
+        visitors = (
+            visitors.withColumn("_at", coordinate / reach)
+            .withColumn("_index", F.explode(reachable))
+            .withColumn("_cell", F.xxhash64("_cell", "_index"))
         )
-        visitors = visitors.withColumn("_at", coordinate / reach)
-        visitors = visitors.withColumn(cell, F.explode(reachable))
-        residents = residents.withColumn(cell, F.floor(coordinate / reach / _CELL_EDGE))
-    on = [*same, *cells]
+        residents = residents.withColumn(
+            "_cell", F.xxhash64("_cell", _cell_index(coordinate / reach))
+        )
+    on = ["_cell", *same]
     return visitors.select(*on, "a").join(residents.select(*on, "b"), on).select("a", "b")
+
+
+def _cell_index(reaches: Column) -> Column:
+    return F.floor(reaches / _CELL_EDGE)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -39,15 +40,20 @@ class Look:
 class Timeline:
     """The rows of each ``key`` in ascending ``order``, cut into slices.
 
-    Key and order columns must not be null, and together they must identify a row. Along a key's
-    order, ``slice_no`` must never fall. ``is_hot`` marks the keys that may have more than one
-    slice, and promises that those slices are few enough to broadcast; without it, any key may.
+    Key and order columns must not be null, and together they must identify a row. Make a timeline
+    with ``periodic`` where a span of the order holds few rows of any key, else with ``balanced``.
     """
 
     key: Sequence[str]
     order: Sequence[str]
-    slice_no: Column
-    is_hot: Column | None = None
+    _with_slices: Callable[[DataFrame], DataFrame]
+    # Marks the keys that have several slices, if those slices are few enough to broadcast.
+    _is_hot: Column | None = None
+
+    @classmethod
+    def periodic(cls, key: Sequence[str], order: Sequence[str], period: Column) -> Timeline:
+        """Cut every key where ``period`` changes, which must never fall along the order."""
+        return cls(key, order, lambda rows: rows.withColumn(_SLICE, period))
 
     @classmethod
     def balanced(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -61,7 +67,7 @@ class Timeline:
         place = F.array(key_hash, *order)
         cuts = _cuts_in_hot_keys(rows.select(place))
         is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
-        return cls(key, order, F.when(is_hot, _count_at_most(cuts, place)).otherwise(0), is_hot)
+        return cls(key, order, partial(_with_cuts_passed, cuts, F.when(is_hot, place)), is_hot)
 
     def previous(self, *columns: str) -> Look:
         """A struct of the given columns of the row before; null for a key's first row."""
@@ -84,7 +90,7 @@ class Timeline:
 
     def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per look. The rows are read twice and shuffled once."""
-        sliced = rows.withColumn(_SLICE, self.slice_no)
+        sliced = self._with_slices(rows)
         within = self._within_slice()
         local = sliced.withColumns({name: look.within(within) for name, look in looks.items()})
         whole = {
@@ -113,7 +119,8 @@ class Timeline:
         """
         within = self._within_slice()
         pieces = (
-            rows.withColumns({_SLICE: self.slice_no, "_row": F.struct(*self.order, *columns)})
+            self._with_slices(rows)
+            .withColumn("_row", F.struct(*self.order, *columns))
             .withColumns(
                 {
                     "_before": F.lag("_row").over(within),
@@ -162,14 +169,14 @@ class Timeline:
 
     def _inherited(self, sliced: DataFrame, looks: dict[str, Look]) -> DataFrame:
         """One row per slice with what it takes over from its key's other slices."""
-        cut = sliced if self.is_hot is None else sliced.where(self.is_hot)
+        cut = sliced if self._is_hot is None else sliced.where(self._is_hot)
         summaries = cut.groupBy(*self.key, _SLICE).agg(
             *[look.summary.alias(name) for name, look in looks.items()]
         )
         across = Window.partitionBy(*self.key).orderBy(_SLICE)
         values = [look.across(F.col(name), across).alias(name) for name, look in looks.items()]
         inherited = summaries.select(*self.key, _SLICE, F.struct(*values).alias("_inherited"))
-        return inherited if self.is_hot is None else F.broadcast(inherited)
+        return inherited if self._is_hot is None else F.broadcast(inherited)
 
 
 def _over_earlier(fold: Callable, value: Column, combine: Callable) -> Look:
@@ -202,12 +209,15 @@ def _cuts_in_hot_keys(places: DataFrame) -> list[list[int]]:
     return [mark for before, mark in zip(marks, marks[1:]) if before[0] == mark[0]]
 
 
-def _count_at_most(cuts: list[list[int]], place: Column) -> Column:
-    """How many of the sorted ``cuts`` are at or before ``place``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length() or 1))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(table, found + stride - 1) <= place, found + stride).otherwise(found)
+def _with_cuts_passed(cuts: list[list[int]], place: Column, rows: DataFrame) -> DataFrame:
+    """Number each row's slice by the sorted ``cuts`` at or before its ``place``; 0 if that is null.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per step, which Spark compiles into one function.
+    """
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    searched = rows.withColumns({_SLICE: F.lit(0), "_place": place})
+    for power in reversed(range(len(cuts).bit_length())):
+        further = F.col(_SLICE) + 2**power
+        is_passed = F.get(table, further - 1) <= F.col("_place")
+        searched = searched.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
+    return searched.drop("_place")

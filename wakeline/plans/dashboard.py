@@ -92,7 +92,7 @@ def look_up_tracks(flights: DataFrame, addresses: Iterable[str]) -> DataFrame:
     """
     details = ["callsign", "longitude", "latitude", "baro_altitude", "on_ground"]
     points = flights.where(F.col("icao24").isin(sorted(addresses))).select(*FLIGHT_KEY, *details)
-    track = Timeline(["icao24"], ["time_position"], floor_to(F.col("time_position"), DAY))
+    track = Timeline.periodic(["icao24"], ["time_position"], floor_to(F.col("time_position"), DAY))
     numbered = track.annotate(points, earlier=track.sum_before(F.lit(1)))
     return numbered.select(*FLIGHT_KEY, (F.col("earlier") + 1).alias("point_no"), *details)
 
@@ -122,7 +122,7 @@ def _country_panel(flights: DataFrame) -> DataFrame:
 
 
 def _histogram_panel(flights: DataFrame) -> DataFrame:
-    upwards = Timeline([], ["bucket_start"], floor_to(F.col("bucket_start"), 1_000_000))
+    upwards = Timeline.periodic([], ["bucket_start"], floor_to(F.col("bucket_start"), 1_000_000))
     buckets = upwards.annotate(altitude_buckets(flights), lower=upwards.sum_before(F.lit(1)))
     placed = buckets.withColumn("place", F.col("lower") + 1)
     return _panel(placed, "altitude_histogram", "bucket_start", "flights")

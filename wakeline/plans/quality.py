@@ -71,7 +71,8 @@ def broken_rules() -> Column:
         "true_track": ~F.col("true_track").between(0, 360),
         "velocity": F.col("velocity") < 0,
     }
-    return F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in violations.items())))
+    names = [F.when(broken, rule).otherwise("") for rule, broken in violations.items()]
+    return F.array_remove(F.array(*names), "")
 
 
 def split_by_validity(events: DataFrame, folder: str) -> Split:

@@ -50,7 +50,7 @@ def _day(time: Column) -> Column:
 
 
 def _daily_track() -> Timeline:
-    return Timeline(["icao24"], ["time_position"], F.col("day"))
+    return Timeline.periodic(["icao24"], ["time_position"], F.col("day"))
 
 
 def along_track(

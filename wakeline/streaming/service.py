@@ -115,6 +115,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows of the state would cost a lookup with every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # Fold an address's events into sessions before the shuffle.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         # Every state partition is a store of its own, which cannot be coalesced later.
