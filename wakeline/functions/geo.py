@@ -43,7 +43,8 @@ def moved(start: Column, north: Column, east: Column) -> Column:
 def cross_track_m(start: Column, end: Column, at: Column) -> Column:
     """Metres by which ``at`` lies to the right of the great circle from ``start`` to ``end``."""
     off_course = _bearing(start, at) - _bearing(start, end)
-    return EARTH_RADIUS_M * F.asin(F.sin(distance_m(start, at) / EARTH_RADIUS_M) * F.sin(off_course))
+    arc = distance_m(start, at) / EARTH_RADIUS_M
+    return EARTH_RADIUS_M * F.asin(F.sin(arc) * F.sin(off_course))
 
 
 def _bearing(start: Column, end: Column) -> Column:

@@ -45,6 +45,9 @@ def as_list(value: Column) -> Column:
 
 def as_type(value: Column, kind: DataType) -> Column:
     """A variant as a plain value; null unless it is of that type. Any number is a double."""
+    if isinstance(kind, StringType):
+        # Only text can be cast to bytes, which is quicker than asking for the type.
+        return value.try_cast("binary").cast(kind)
     found = F.schema_of_variant(value)
     if isinstance(kind, DoubleType):
         fits = F.substring_index(found, "(", 1).isin("DECIMAL", "DOUBLE", "BIGINT")

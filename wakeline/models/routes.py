@@ -104,8 +104,9 @@ def score_flights(
     )
 
     peers = [*alike, "is_familiar"]
+    scatter = F.col("scatter")
     surprises = [
-        F.pow(F.col(measure) / F.greatest(F.col("scatter")[measure] * _MAD_TO_SIGMA, F.lit(least)), 2)
+        F.pow(F.col(measure) / F.greatest(scatter[measure] * _MAD_TO_SIGMA, F.lit(least)), 2)
         for measure, least in _LEAST_SCATTER.items()
     ]
     mean_surprise = sum(F.coalesce(F.avg(each), F.lit(0)) for each in surprises) / len(surprises)

@@ -6,44 +6,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Edge of a cell, in reaches. Wider cells copy fewer rows but compare more of them.
-_CELL_EDGE = 4
+_CELL_EDGE = 5
 # Slightly more than one reach, so that a rounding error cannot hide a pair.
 _REACH = 1.000001
 
+# A coordinate, and the difference in it up to which two rows count as near.
+Reach = tuple[Column, float]
+
 
 def candidate_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    reaches: Sequence[tuple[Column, float]],
-    same: Sequence[str] = (),
+    left: DataFrame, right: DataFrame, reaches: Sequence[Reach], same: Sequence[str] = ()
 ) -> DataFrame:
     """Pairs of a left row ``a`` and a right row ``b`` that may be near each other.
 
-    ``reaches`` lists coordinates, each with the difference up to which two rows count as near.
-    Every pair that is near in all of them and equal in the columns ``same`` is returned exactly
+    Every pair that is near in all ``reaches`` and equal in the columns ``same`` is returned exactly
     once, along with some that are a few reaches apart; the caller applies its exact test.
 
-    A right row stays in its own cell, and a left row visits the one or two cells per coordinate
-    that it can reach. As cells are a fixed multiple of the reach, the candidates stay in
-    proportion to the rows and the pairs that really are near.
+    Along each coordinate, a row lives in one cell and visits the next if that is within its reach.
+    Two rows are paired in the one cell where they are not both visitors along any coordinate. As
+    cells are a fixed multiple of the reach, the candidates stay in proportion to the rows and the
+    pairs that really are near.
     """
-    cell = F.xxhash64(F.lit(0), *same)
-    visitors = left.withColumns({"a": F.struct(*left.columns), "_cell": cell})
-    residents = right.withColumns({"b": F.struct(*right.columns), "_cell": cell})
-    at = F.col("_at")
-    reachable = F.sequence(_cell_index(at - _REACH), _cell_index(at + _REACH))
-    for coordinate, reach in reaches:
-        visitors = (
-            visitors.withColumn("_at", coordinate / reach)
-            .withColumn("_index", F.explode(reachable))
-            .withColumn("_cell", F.xxhash64("_cell", "_index"))
-        )
-        residents = residents.withColumn(
-            "_cell", F.xxhash64("_cell", _cell_index(coordinate / reach))
-        )
-    on = ["_cell", *same]
-    return visitors.select(*on, "a").join(residents.select(*on, "b"), on).select("a", "b")
-
-
-def _cell_index(reaches: Column) -> Column:
-    return F.floor(reaches / _CELL_EDGE)
+    return (
+        _in_cells(left, "a", reaches, same)
+        .join(_in_cells(right, "b", reaches, same), ["_cell", *same])
+        .where(F.col("_a_visits").bitwiseAND(F.col("_b_visits")) == 0)
+        .select("a", "b")
+    )
+
+
+def _in_cells(
+    rows: DataFrame, side: str, reaches: Sequence[Reach], same: Sequence[str]
+) -> DataFrame:
+    """Each row once per cell, with a bit mask of the coordinates along which it is a visitor."""
+    homes, borders = {}, F.lit(0)
+    for axis, (coordinate, reach) in enumerate(reaches):
+        home = homes[f"_home_{axis}"] = F.floor(coordinate / reach / _CELL_EDGE)
+        reaches_next = F.floor((coordinate / reach + _REACH) / _CELL_EDGE) > home
+        borders += reaches_next.cast("int") * 2**axis
+
+    visits = F.col("_visits")
+    cell = F.xxhash64(*(F.col(home) + F.getbit(visits, F.lit(n)) for n, home in enumerate(homes)))
+    return (
+        rows.withColumns({**homes, "_borders": borders})
+        .withColumn("_visits", F.explode(F.sequence(F.lit(0), "_borders")))
+        .where(visits.bitwiseAND(F.col("_borders")) == visits)
+        .select(cell, *same, F.struct(*rows.columns), visits)
+        .toDF("_cell", *same, side, f"_{side}_visits")
+    )

@@ -12,12 +12,17 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Smaller slices are not worth their summaries, so a small micro-batch is never even sampled.
+MIN_SLICE_ROWS = 2000
+
 _SLICE = "_slice"
-_SLICES_PER_TASK = 4
+# Slices reach tasks by their hash, which evens out only if every task gets many.
+_SLICES_PER_TASK = 16
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 20
 
@@ -201,16 +206,18 @@ def _cuts_in_hot_keys(places: DataFrame) -> list[list[int]]:
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    slices = min(tasks * _SLICES_PER_TASK, _MAX_SLICES)
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(places.count(), 1))
+    size = places.count()
+    slices = min(tasks * _SLICES_PER_TASK, _MAX_SLICES, size // MIN_SLICE_ROWS)
+    if slices < 2:
+        return []
+    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / size)
     sample = sorted(place for (place,) in places.sample(fraction, seed=0).collect())
-    step = max(_SAMPLES_PER_SLICE, len(sample) // slices + 1)
-    marks = sample[::step]
-    return [mark for before, mark in zip(marks, marks[1:]) if before[0] == mark[0]]
+    marks = sample[:: len(sample) // slices + 1]
+    return [mark for before, mark in pairwise(marks) if before[0] == mark[0]]
 
 
 def _with_cuts_passed(cuts: list[list[int]], place: Column, rows: DataFrame) -> DataFrame:
-    """Number each row's slice by the sorted ``cuts`` at or before its ``place``; 0 if that is null.
+    """Number each row's slice by the sorted ``cuts`` up to its ``place``; 0 if that is null.
 
     This is a binary search with one projection per step, which Spark compiles into one function.
     """

@@ -15,7 +15,7 @@ from wakeline.functions.times import DAY, floor_to
 from wakeline.functions.totals import in_air, mean_airborne_altitude, pooled_altitude, subtotals
 from wakeline.operators.ranking import top
 from wakeline.operators.timeline import Timeline
-from wakeline.plans.flights import compact, current_rows, flight_rows, merge_stored
+from wakeline.plans.flights import compact, merge_events, merge_stored
 from wakeline.plans.polls import DEFAULT_CAP, publish_polls
 from wakeline.plans.topic import decode_addressed, split_decoded
 from wakeline.schema import FLIGHT_KEY
@@ -69,11 +69,12 @@ def sample_altitudes(flights: DataFrame, size: int = 5000) -> DataFrame:
 def altitude_buckets(flights: DataFrame, width: int = 250) -> DataFrame:
     """The number of rows aloft in each occupied altitude band of ``width`` metres."""
     start = floor_to(F.floor("baro_altitude"), width)
+    end = F.try_add("bucket_start", F.lit(width))
     return (
         flights.where(is_aloft())
         .groupBy(start.alias("bucket_start"))
         .agg(F.count("*").alias("flights"))
-        .select("bucket_start", F.try_add("bucket_start", F.lit(width)).alias("bucket_end"), "flights")
+        .select("bucket_start", end.alias("bucket_end"), "flights")
     )
 
 
@@ -161,8 +162,7 @@ def run_end_to_end(
     """
     topic = publish_polls(spark, input_dir, f"{home}/topic", f"{home}/polls", cap)
     events = split_decoded(decode_addressed(topic), f"{home}/events").accepted
-    merged = current_rows(flight_rows(events), "msg_offset")
-    flights = write_table(merged, f"{home}/flights")
+    flights = write_table(merge_events(events), f"{home}/flights")
     return publish_panels(flights, SUMMARY_PANELS, f"{home}/dashboard")
 
 

@@ -9,7 +9,7 @@ from wakeline.functions.events import is_airborne
 from wakeline.functions.geo import distance_m, earth_centred, position
 from wakeline.functions.times import floor_to
 from wakeline.operators.latest import newest
-from wakeline.operators.proximity import candidate_pairs
+from wakeline.operators.proximity import Reach, candidate_pairs
 from wakeline.plans.tracks import track_points
 from wakeline.sources.feeds import FLIGHT_EVENTS
 
@@ -24,22 +24,18 @@ def needs_separation() -> Column:
 
 
 def too_close(
-    left: DataFrame,
-    right: DataFrame,
-    same: Sequence[str] = (),
-    near: Sequence[tuple[Column, float]] = (),
+    positions: DataFrame, same: Sequence[str] = (), near: Sequence[Reach] = ()
 ) -> DataFrame:
-    """Pairs of a left position ``a`` and a right one ``b`` that are not separated.
+    """Ordered pairs of positions ``a`` and ``b`` that are not separated, with their ``distance_m``.
 
-    Their ``distance_m`` is added. ``same`` and ``near`` confine the search in time; they mean what
-    they do in ``candidate_pairs``.
+    ``same`` and ``near`` confine the search in time; they mean what they do in ``candidate_pairs``.
     """
     # A straight line is shorter than the arc, so no axis differs by more than the separation.
     reaches = [(axis, LATERAL_SEPARATION) for axis in earth_centred(position())]
     reaches += [(F.col("baro_altitude"), VERTICAL_SEPARATION), *near]
     a, b = F.col("a"), F.col("b")
     return (
-        candidate_pairs(left, right, reaches, same)
+        candidate_pairs(positions, positions, reaches, same)
         .where(F.abs(a.baro_altitude - b.baro_altitude) < VERTICAL_SEPARATION)
         .withColumn("distance_m", distance_m(a, b))
         .where(F.col("distance_m") < LATERAL_SEPARATION)
@@ -54,7 +50,7 @@ def encounters(points: DataFrame, slot_seconds: int = 10) -> DataFrame:
         "icao24", "slot", "latitude", "longitude", "baro_altitude"
     )
     return (
-        too_close(positions, positions, same=["slot"])
+        too_close(positions, same=["slot"])
         .where(F.col("a.icao24") < F.col("b.icao24"))
         .groupBy(F.col("a.icao24").alias("icao24_a"), F.col("b.icao24").alias("icao24_b"))
         .agg(

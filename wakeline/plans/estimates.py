@@ -78,7 +78,8 @@ def busiest_addresses(events: DataFrame, size: int = 10) -> DataFrame:
         .agg(F.count("*").alias("events"))
     )
     standing = Window.partitionBy("hour_start").orderBy(F.desc("events"), "icao24")
-    leaders = counts.withColumn("place", F.row_number().over(standing)).where(F.col("place") <= size)
+    placed = counts.withColumn("place", F.row_number().over(standing))
+    leaders = placed.where(F.col("place") <= size)
     hours = counts.groupBy("hour_start").agg(F.sum("events").alias("hour_events"))
     return leaders.join(hours, "hour_start").select(
         "hour_start", "place", "icao24", "events", "hour_events"

@@ -78,7 +78,7 @@ def replay_topic(
 
     table = FlightsTable(Location(spark, table_dir))
     existing = table.read(table.partitions_of(incoming))
-    is_incoming, version = F.col("msg_offset").isNotNull(), F.col("last_contact")
+    is_incoming, version = F.col("arrival_seq").isNotNull(), F.col("last_contact")
     new, old = F.col("new_last_contact"), F.col("old_last_contact")
     action = (
         F.when(old.isNull(), "inserted")
@@ -90,7 +90,7 @@ def replay_topic(
         existing.unionByName(incoming, allowMissingColumns=True)
         .groupBy(*FLIGHT_KEY)
         .agg(
-            F.max_by(F.struct(*EVENT_FIELDS), F.struct(version, "msg_offset")).alias("winner"),
+            F.max_by(F.struct(*EVENT_FIELDS), F.struct(version, "arrival_seq")).alias("winner"),
             F.max(F.when(is_incoming, version)).alias("new_last_contact"),
             F.max(F.when(~is_incoming, version)).alias("old_last_contact"),
         )
@@ -127,8 +127,9 @@ def downsample(stored: DataFrame, target_dir: str) -> DataFrame:
     time = F.col("time_position")
     period = F.when(time >= (newest_hour or 0) - HOUR, time).otherwise(floor_to(time, MINUTE))
     second = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(time, MINUTE).cast("int"))
+    recency = F.struct(time, "last_contact", "insert_seq")
     thinned = stored.groupBy("icao24", period).agg(
-        F.max_by(F.struct(*EVENT_FIELDS), F.struct(time, "last_contact", "insert_seq")).alias("row"),
+        F.max_by(F.struct(*EVENT_FIELDS), recency).alias("row"),
         F.bit_count(F.bit_or(second)).cast("long").alias("stands_for"),
     )
     return write_table(thinned.select("row.*", "stands_for"), target_dir)

@@ -66,9 +66,9 @@ def _routes(flown: DataFrame) -> DataFrame:
 
 def rank_places(flown: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of each place in the network of trips."""
-    return page_rank(_routes(flown), iterations, damping).select(
-        "node.*", F.col("outgoing").alias("departures"), F.col("incoming").alias("arrivals"), "score"
-    )
+    ranked = page_rank(_routes(flown), iterations, damping)
+    named = ranked.withColumnsRenamed({"outgoing": "departures", "incoming": "arrivals"})
+    return named.select("node.*", "departures", "arrivals", "score")
 
 
 def hops_from_hub(flown: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ which the first twelve are the event fields.
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType, VariantType
 
@@ -18,7 +18,7 @@ from wakeline.plans.topic import decode
 from wakeline.schema import EVENT, EVENT_FIELDS
 from wakeline.sinks.quarantine import Split, write_split
 from wakeline.sources.feeds import POLL_RESPONSES, TOPIC_MESSAGES
-from wakeline.storage import work_folder, write_table
+from wakeline.storage import materialize_measuring, work_folder, write_table
 
 # How many states of a poll are published, unless the cap is switched off with ``None``.
 DEFAULT_CAP = 200
@@ -30,6 +30,7 @@ _SQUAWK_POSITION = 14
 POLL_LOG = (
     StructType()
     .add("poll_id", "long")
+    .add("fetched_at", "timestamp")
     .add("outcome", "string")
     .add("problem", "string")
     .add("states", "long")
@@ -41,6 +42,7 @@ PUBLISHED_MESSAGES = (
 )
 
 _BODY = StructType().add("time", VariantType()).add("states", ArrayType(VariantType()))
+_ENVELOPE = StructType().add("body", _BODY).add("closed", "boolean")
 
 logger = logging.getLogger(__name__)
 
@@ -55,14 +57,16 @@ def _is_state(values: Column) -> Column:
 
 def _with_document(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by the parsed ``document``, null if the poll failed or is unreadable."""
-    body = F.when(_succeeded(), F.col("body"))
-    parsed = with_column_once(responses, "document", json_values.parse_object(body, _BODY))
-    document = F.when(json_values.was_read(F.col("document")), F.col("document"))
-    return parsed.withColumn("document", document).drop("body")
+    # The parser stops at the end of an object. Inside an envelope, text after the body is an error.
+    text = F.when(_succeeded(), F.concat(F.lit('{"body":'), "body", F.lit(',"closed":true}')))
+    parsed = with_column_once(responses, "envelope", json_values.parse_object(text, _ENVELOPE))
+    envelope = F.col("envelope")
+    document = F.when(json_values.was_read(envelope) & envelope.closed, envelope.body)
+    return parsed.withColumn("document", document).drop("body", "envelope")
 
 
 def _elements(polls: DataFrame, states: Column) -> DataFrame:
-    """One row per ``element`` of ``states``, with its ``state_no`` and, if a list, its ``values``."""
+    """One row per ``element`` of ``states``, with ``state_no`` and, if a list, its ``values``."""
     elements = polls.select("*", F.posexplode(states).alias("state_no", "element")).drop("document")
     return with_column_once(elements, "values", json_values.as_list(F.col("element")))
 
@@ -89,14 +93,12 @@ def _field_as_sent(name: str) -> Column:
     return value.alias(name)
 
 
-def poll_log(
-    responses: DataFrame, cap: int | None = DEFAULT_CAP, next_offset: int = 0
-) -> DataFrame:
-    """One row per poll: its ``outcome``, and which of its states go to which topic offsets.
+def poll_outcomes(responses: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
+    """One row per poll: its ``outcome``, and how many of its ``states`` are to be ``published``.
 
     A poll publishes its states in order, up to ``cap`` and up to the first element that is not a
     state. The outcome is the first that applies of ``failed``, ``unreadable``, ``empty``,
-    ``aborted``, ``capped`` and ``complete``. Offsets are handed out in the order of ``poll_id``.
+    ``aborted``, ``capped`` and ``complete``; ``problem`` says in words what went wrong.
     """
     states = F.col("document.states")
     offered = states if cap is None else F.slice(states, 1, cap)
@@ -105,6 +107,7 @@ def poll_log(
         _with_document(responses)
         .select(
             "poll_id",
+            "fetched_at",
             "http_status",
             F.col("document").isNotNull().alias("readable"),
             F.coalesce(F.array_size(states), F.lit(0)).cast("long").alias("states"),
@@ -129,17 +132,26 @@ def poll_log(
         .when(~F.col("readable"), "the body is not a JSON object with a list of states")
         .when(aborted, F.format_string("element %d is not a complete state", "first_unusable"))
     )
-    in_order = Timeline.balanced(responses, key=[], order=["poll_id"])
-    return in_order.annotate(polls, earlier=in_order.sum_before(published)).select(
+    return polls.select(
         "poll_id",
+        "fetched_at",
         outcome.alias("outcome"),
         problem.alias("problem"),
         "states",
         published.alias("published"),
-        (F.col("earlier") + next_offset).alias("first_offset"),
     )
 
 
+def poll_log(outcomes: DataFrame, next_offset: int = 0) -> DataFrame:
+    """Add the ``first_offset`` of each poll's messages, in the order of ``poll_id``.
+
+    ``outcomes`` is read several times: pass a stored or cached table.
+    """
+    in_order = Timeline.balanced(outcomes, key=[], order=["poll_id"])
+    summed = in_order.annotate(outcomes, first_offset=in_order.sum_before(F.col("published")))
+    return summed.withColumn("first_offset", F.col("first_offset") + next_offset)
+
+
 def poll_messages(responses: DataFrame, log: DataFrame) -> DataFrame:
     """The topic messages that ``log`` announces. Values are passed on unchecked and unchanged."""
     planned = log.where(F.col("published") > 0).select("poll_id", "published", "first_offset")
@@ -163,10 +175,9 @@ def publish_polls(
     A poll with a problem never stops the job; the table in ``log_dir`` says what was wrong.
     """
     responses = POLL_RESPONSES.read(spark, input_dir)
-    tally = Observation()
-    outcomes = poll_log(responses, cap).observe(tally, F.count("problem").alias("problems"))
-    log = write_table(outcomes, log_dir)
-    if problems := tally.get["problems"]:
+    outcomes, problems = materialize_measuring(poll_outcomes(responses, cap), F.count("problem"))
+    log = write_table(poll_log(outcomes), log_dir)
+    if problems:
         logger.warning("%d polls failed, were unreadable or cut short; see %s", problems, log_dir)
     return write_table(poll_messages(responses, log), topic_dir)
 

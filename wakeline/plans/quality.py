@@ -125,7 +125,9 @@ def novelty(events: DataFrame) -> DataFrame:
     )
     held = F.col("held_version")
     kind = (
-        F.when(held.isNull(), "new_key").when(event_time() >= held, "replaces").otherwise("outdated")
+        F.when(held.isNull(), "new_key")
+        .when(event_time() >= held, "replaces")
+        .otherwise("outdated")
     )
     tally = F.create_map(kind, F.lit(1), F.lit("repeat"), F.col("repeats"))
     return (

@@ -72,7 +72,7 @@ def along_track(
 
 
 def _with_next(points: DataFrame, within: int, *columns: str) -> DataFrame:
-    """Add the ``next`` point and the seconds of the ``step`` to it, if that is at most ``within``."""
+    """Add the ``next`` point and the seconds of the ``step`` to it, if at most ``within``."""
 
     def annotate(rows: DataFrame, track: WindowSpec) -> DataFrame:
         return rows.withColumn("next", F.lead(F.struct("time_position", *columns)).over(track))
@@ -129,7 +129,7 @@ def jumps(points: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
 
 
 def resample(points: DataFrame, period: int = 30, max_step: int = 2 * MINUTE) -> DataFrame:
-    """Positions at every multiple of ``period``, interpolated across steps of up to ``max_step``."""
+    """Positions at each multiple of ``period``, interpolated across steps up to ``max_step``."""
     steps = _with_next(points, max_step, "latitude", "longitude", "baro_altitude")
     time = F.col("time_position")
     covered = F.sequence(

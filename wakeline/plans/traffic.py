@@ -74,9 +74,8 @@ def traffic_rollup(flights: DataFrame) -> DataFrame:
         .agg(*subtotals())
         .withColumns({"hour": utc_hour(F.col("hour_start")), "day": utc_day(F.col("hour_start"))})
     )
-    groupings = [
-        [*period, *scope] for period in (["hour"], ["day"], []) for scope in (["origin_country"], [])
-    ]
+    periods, scopes = (["hour"], ["day"], []), (["origin_country"], [])
+    groupings = [[*period, *scope] for period in periods for scope in scopes]
     totals = aircraft.groupingSets(groupings, "hour", "day", "origin_country").agg(
         F.sum("flights").alias("flights"),
         F.sum("in_air").alias("in_air"),
@@ -125,7 +124,9 @@ def density_grid(points: DataFrame) -> DataFrame:
         .withColumn("cells_per_degree", F.explode(F.lit(list(GRID_RESOLUTIONS))))
     )
     scale = F.col("cells_per_degree") / finest
-    cell = [F.floor(visits.cell[axis] * scale).cast("int").alias(axis) for axis in ("cell_y", "cell_x")]
+    cell = [
+        F.floor(visits.cell[axis] * scale).cast("int").alias(axis) for axis in ("cell_y", "cell_x")
+    ]
     return visits.groupBy("cells_per_degree", *cell).agg(
         F.sum("flights").alias("points"),
         F.count_distinct("icao24").alias("aircraft"),

@@ -59,7 +59,7 @@ def _is_within_reach(before: Column, after: Column) -> Column:
 
 
 def _miss(before: Column, after: Column) -> Column:
-    """Metres by which ``after`` misses where ``before`` was heading; null if it cannot follow it."""
+    """Metres by which ``after`` misses where ``before`` was heading; null if it cannot follow."""
     seconds = _elapsed(before, after)
     way, course = before.velocity * seconds, F.radians(before.true_track)
     is_predictable = way.isNotNull() & course.isNotNull()
@@ -133,7 +133,8 @@ def _links_between_pieces(fixes: DataFrame) -> DataFrame:
     return (
         candidate_pairs(fixes.where("starts_piece"), fixes, reaches, same=["icao24"])
         .where(may_be_same | shares_name)
-        .select(start.piece.alias("src"), before.piece.alias("dst"), _miss(before, start).alias("miss"))
+        .select(start.piece, before.piece, _miss(before, start))
+        .toDF("src", "dst", "miss")
         .dropna()
         .groupBy("src")
         .agg(F.min_by("dst", F.struct("miss", "dst")).alias("dst"))
@@ -141,7 +142,7 @@ def _links_between_pieces(fixes: DataFrame) -> DataFrame:
 
 
 def split_tracks(reports: DataFrame) -> DataFrame:
-    """Add a ``track_id`` to position reports: the ``arrival_seq`` of an early report of the track."""
+    """Add a ``track_id`` to position reports: the ``arrival_seq`` of an early one of the track."""
     fixes = materialize(_with_pieces(materialize(_fixes(reports))))
     tracks = connected_components(_links_between_pieces(fixes)).withColumnRenamed("node", "piece")
     track_id = F.coalesce("component", "piece").alias("track_id")
@@ -156,11 +157,11 @@ def untangle(events: DataFrame) -> DataFrame:
     """
     mixed = materialize(events.join(materialize(suspect_addresses(events)), "icao24", "semi"))
     placed = materialize(split_tracks(mixed.where(is_position_report())))
-    along_tracks = Timeline.balanced(timed_events(placed), ["track_id"], ["event_time", "arrival_seq"])
+    by_track = Timeline.balanced(timed_events(placed), ["track_id"], ["event_time", "arrival_seq"])
     unplaced = mixed.where(~is_position_report().eqNullSafe(True))
     rate = F.col("rate")
     return (
-        with_rates(placed, along_tracks)
+        with_rates(placed, by_track)
         .unionByName(unplaced, allowMissingColumns=True)
         .select(
             "arrival_seq",

@@ -1,6 +1,7 @@
 """The four forms in which telemetry is kept, each with its declared schema."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,11 @@ class Feed:
     order: str
     schema: StructType
 
+    def only(self, *columns: str) -> Self:
+        """The same feed with just its order and the given columns, for a job that needs no more."""
+        fields = [self.schema[name] for name in (self.order, *columns)]
+        return replace(self, schema=StructType(fields))
+
     def path(self, data_dir: str) -> str:
         """Where a data folder keeps this feed."""
         return f"{data_dir}/{self.name}.parquet"
@@ -73,3 +79,5 @@ STORED_FLIGHTS = Feed(
     "insert_seq",
     StructType([*StructType().add("insert_seq", "long"), *EVENT]),
 )
+
+FEEDS = (POLL_RESPONSES, TOPIC_MESSAGES, FLIGHT_EVENTS, STORED_FLIGHTS)

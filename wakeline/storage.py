@@ -55,6 +55,11 @@ class Location:
         files, path = self._resolve()
         files.delete(path, True)
 
+    def remove_on_exit(self) -> None:
+        """Like ``remove``, but when the Spark application ends."""
+        files, path = self._resolve()
+        files.deleteOnExit(path)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -85,9 +90,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, cutting their lineage.
 
     The result survives the loss of any executor. Unlike an RDD checkpoint, it also lets later
-    steps skip columns and tells the planner its true size.
+    steps skip columns and tells the planner its true size. It is removed with the application.
     """
-    return write_table(rows, work_folder(rows.sparkSession, "step"))
+    folder = Location(rows.sparkSession, work_folder(rows.sparkSession, "step"))
+    stored = write_table(rows, folder.path)
+    folder.remove_on_exit()
+    return stored
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, float | None]:

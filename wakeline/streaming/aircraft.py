@@ -11,6 +11,8 @@ from wakeline.sources.feeds import FLIGHT_EVENTS
 from wakeline.storage import Location
 from wakeline.streaming.service import Branch, Service, cached
 
+_WHEREABOUTS = ("icao24", "callsign", "latitude", "longitude", "baro_altitude", "on_ground")
+
 _STATES = (
     "icao24 string, events long, last_contact long, callsign string, latitude double, "
     "longitude double, baro_altitude double, on_ground boolean"
@@ -29,7 +31,7 @@ class AircraftStates(Service):
     are folded into a full snapshot, so that reading the table stays cheap.
     """
 
-    feed = FLIGHT_EVENTS
+    feed = FLIGHT_EVENTS.only("last_contact", *_WHEREABOUTS)
 
     def __init__(self, home: Location, fold_every: int = 60):
         super().__init__(home)
@@ -42,7 +44,8 @@ class AircraftStates(Service):
             is_known = F.col(name).isNotNull()
             for other in together_with:
                 is_known &= F.col(other).isNotNull()
-            return F.max_by(name, F.when(is_known, F.struct(event_time(), "arrival_seq"))).alias(name)
+            recency = F.struct(event_time(), "arrival_seq")
+            return F.max_by(name, F.when(is_known, recency)).alias(name)
 
         states = (
             stream.where(has_address())
@@ -79,7 +82,7 @@ class AircraftSessions(Service):
     just before its oldest event on.
     """
 
-    feed = FLIGHT_EVENTS
+    feed = FLIGHT_EVENTS.only("icao24", "last_contact", "baro_altitude")
 
     def __init__(self, home: Location, gap: int = 30 * MINUTE):
         super().__init__(home)
@@ -111,7 +114,8 @@ class AircraftSessions(Service):
 
     def _join_neighbours(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("icao24").orderBy("first_contact")
-        heard_until = F.max("last_contact").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+        earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+        heard_until = F.max("last_contact").over(earlier)
         numbered = pieces.withColumn(
             "after_silence", F.col("first_contact") - heard_until > self.gap
         ).withColumn("session_no", F.count_if("after_silence").over(in_order))
@@ -129,13 +133,13 @@ def _fold_sessions(pieces: DataFrame, session: Column) -> DataFrame:
 
 
 class LostContacts(Service):
-    """Writes one of its ``notices`` when an airborne aircraft has been silent for ``silence`` seconds.
+    """Adds to its ``notices`` when an airborne aircraft has been silent for ``silence`` seconds.
 
     Each spell of contact is a session window over arrival time. Any event moves the watermark, and
     Spark emits a spell when that has passed its end, without waiting for the aircraft to return.
     """
 
-    feed = FLIGHT_EVENTS
+    feed = FLIGHT_EVENTS.only("arrived_at", *_WHEREABOUTS)
 
     def __init__(self, home: Location, silence: int = 5 * MINUTE):
         super().__init__(home)

@@ -11,6 +11,8 @@ from wakeline.sources.feeds import FLIGHT_EVENTS, STORED_FLIGHTS
 from wakeline.storage import Location
 from wakeline.streaming.service import Branch, Service
 
+_FIGURES = "origin_country string, flights long, in_air long, avg_altitude double"
+
 
 class FlightsUpsert(Service):
     """Upserts each batch of events into ``flights``, and sets aside those without an address."""
@@ -44,9 +46,7 @@ class LivePanels(Service):
         super().__init__(home)
         self.flights = FlightsTable(home / "flights")
         self.hours = SnapshotTable(home / "hours", f"hour long, origin_country string, {SUBTOTALS}")
-        self.figures = SnapshotTable(
-            home / "figures", "origin_country string, flights long, in_air long, avg_altitude double"
-        )
+        self.figures = SnapshotTable(home / "figures", _FIGURES)
 
     def branches(self, stream: DataFrame) -> list[Branch]:
         return [Branch("figures", flight_rows(stream), self._update)]

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.plans.polls import DEFAULT_CAP, POLL_LOG, PUBLISHED_MESSAGES, poll_log, poll_messages
+from wakeline.functions.times import hour_number
+from wakeline.plans.polls import (
+    DEFAULT_CAP,
+    POLL_LOG,
+    PUBLISHED_MESSAGES,
+    poll_log,
+    poll_messages,
+    poll_outcomes,
+)
 from wakeline.sinks.external import Forward
-from wakeline.sinks.tables import AppendLog
+from wakeline.sinks.tables import AppendLog, PartitionedTable
 from wakeline.sources.feeds import POLL_RESPONSES
 from wakeline.storage import Location
 from wakeline.streaming.drill import replay_with_crash
@@ -16,30 +24,42 @@ class Producer(Service):
     """Publishes each poll's states to the folder ``topic``, and its outcome to ``polls``.
 
     The log of outcomes doubles as the memory of which polls have been handled, so a poll that
-    lands again is never published twice, however much later that is.
+    lands again is never published twice, however much later that is. A copy has the fetch time of
+    its original, so a batch looks only at the hours of the log that its own polls belong to.
     """
 
     feed = POLL_RESPONSES
 
-    def __init__(self, home: Location, cap: int | None = DEFAULT_CAP, forward: Forward | None = None):
+    def __init__(
+        self, home: Location, cap: int | None = DEFAULT_CAP, forward: Forward | None = None
+    ):
         super().__init__(home)
         self.cap = cap
         self.forward = forward
         self.topic = AppendLog(home / "topic", PUBLISHED_MESSAGES)
-        self.polls = AppendLog(home / "polls", POLL_LOG)
+        hour = hour_number(F.unix_seconds("fetched_at"))
+        self.polls = PartitionedTable(home / "polls", POLL_LOG, hour)
 
     def branches(self, stream: DataFrame) -> list[Branch]:
         return [Branch("publish", stream, self._publish)]
 
     def _publish(self, responses: DataFrame, batch_id: int) -> None:
-        handled = self.polls.read(before=batch_id)
-        (next_offset,) = handled.agg(F.coalesce(F.sum("published"), F.lit(0))).first()
-        with cached(responses.join(handled, "poll_id", "anti")) as fresh:
-            self.polls.append(poll_log(fresh, self.cap, next_offset), batch_id)
-            self.topic.append(poll_messages(fresh, self.polls.read_step(batch_id)), batch_id)
+        handled = self.polls.read(self.polls.partitions_of(responses), before=batch_id)
+        with cached(poll_outcomes(responses, self.cap).join(handled, "poll_id", "anti")) as fresh:
+            log = poll_log(fresh, self._next_offset(batch_id))
+            self.topic.append(poll_messages(responses, log), batch_id)
+            self.polls.rewrite(self.polls.clustered(handled.unionByName(log)), batch_id)
         if self.forward:
             self.forward(self.topic.read_step(batch_id))
 
+    def _next_offset(self, batch_id: int) -> int:
+        """The offset after the last message of the batches before."""
+        for step in reversed(range(batch_id)):
+            (last,) = self.topic.read_step(step).agg(F.max("msg_offset")).first()
+            if last is not None:
+                return last + 1
+        return 0
+
 
 def poll_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer through a crash, and set each poll's outcome against the topic's content."""

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import MICROS
+from wakeline.functions.times import MICROS, floor_to
 from wakeline.plans.encounters import needs_separation, too_close
 from wakeline.plans.tracks import is_position_report
 from wakeline.sinks.tables import AppendLog, SnapshotTable
 from wakeline.sources.feeds import FLIGHT_EVENTS
 from wakeline.storage import Location
-from wakeline.streaming.service import Branch, Service
+from wakeline.streaming.service import Branch, Service, cached
+
+_FIX = ("icao24", "time_position", "latitude", "longitude", "baro_altitude")
 
 _ALERTS = "seq_a long, seq_b long, icao24_a string, icao24_b string, distance_m double"
 _REPORTS = (
@@ -29,7 +31,7 @@ class ProximityAlerts(Service):
     that, and would compare every copy with every other.
     """
 
-    feed = FLIGHT_EVENTS
+    feed = FLIGHT_EVENTS.only("arrived_at", "on_ground", *_FIX)
 
     def __init__(self, home: Location, max_wait: int = 30, max_offset: int = 5):
         super().__init__(home)
@@ -40,8 +42,7 @@ class ProximityAlerts(Service):
 
     def branches(self, stream: DataFrame) -> list[Branch]:
         arrived = F.unix_micros("arrived_at")
-        period = F.floor(arrived / self.max_wait_us).alias("period")
-        fix = F.struct("icao24", "time_position", "latitude", "longitude", "baro_altitude", period)
+        fix = F.struct(*_FIX, floor_to(arrived, self.max_wait_us).alias("period"))
         reports = stream.where(is_position_report() & needs_separation()).select(
             "arrival_seq", arrived.alias("arrived"), fix.alias("fix")
         )
@@ -49,27 +50,30 @@ class ProximityAlerts(Service):
 
     def _match(self, fresh: DataFrame, batch_id: int) -> None:
         known = self.recent.read(before=batch_id).unionByName(fresh)
-        self.alerts.append(self._close_pairs(known, fresh), batch_id)
+        with cached(self._close_fixes(known)) as fixes:
+            # Once Spark knows their size, it broadcasts the pairs if they are as few as usual.
+            fixes.count()
+            self.alerts.append(self._pairs_of_reports(fixes, known, fresh), batch_id)
         now = known.agg(F.max("arrived")).scalar()
         self.recent.replace(known.where(now - F.col("arrived") <= self.max_wait_us), batch_id)
 
-    def _close_pairs(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    def _close_fixes(self, reports: DataFrame) -> DataFrame:
         a, b = F.col("a"), F.col("b")
-        fixes = too_close(
-            earlier.select("fix.*").distinct(),
-            later.select("fix.*").distinct(),
-            near=[(F.col("time_position"), self.max_offset)],
-        ).where(
+        fixes = reports.select("fix.*").distinct()
+        return too_close(fixes, near=[(F.col("time_position"), self.max_offset)]).where(
             (a.icao24 != b.icao24)
             & (F.abs(a.time_position - b.time_position) <= self.max_offset)
-            & (b.period - a.period).between(0, 1)
+            & (b.period - a.period).between(0, self.max_wait_us)
         )
+
+    def _pairs_of_reports(self, fixes: DataFrame, known: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Unfold pairs of fixes again. A pair is raised in the batch of its later report."""
         waited = F.col("arrived_b") - F.col("arrived_a")
         return (
-            fixes.join(earlier.toDF("seq_a", "arrived_a", "a"), "a")
-            .join(later.toDF("seq_b", "arrived_b", "b"), "b")
+            fixes.join(known.toDF("seq_a", "arrived_a", "a"), "a")
+            .join(fresh.toDF("seq_b", "arrived_b", "b").join(fixes, "b", "semi"), "b")
             .where((F.col("seq_a") < F.col("seq_b")) & (waited <= self.max_wait_us))
-            .withColumns({"icao24_a": a.icao24, "icao24_b": b.icao24})
+            .withColumns({"icao24_a": F.col("a.icao24"), "icao24_b": F.col("b.icao24")})
         )
 
 

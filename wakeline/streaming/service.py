@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.sources.feeds import Feed
-from wakeline.sources.replay import replay
+from wakeline.sources.replay import MIN_BATCHES, replay
 from wakeline.storage import Location, work_folder
 
 # Called with a branch's name and a batch's number, once the batch's output is written.
@@ -75,9 +75,13 @@ class Service(ABC):
         """A fresh instance, at home in the cluster's shared folder."""
         return cls(Location(spark, work_folder(spark, cls.__name__)))
 
+    def archived(self, path: str, min_batches: int = MIN_BATCHES) -> DataFrame:
+        """The feed's archive at ``path`` as a stream, in the order in which it arrived."""
+        return replay(self.feed, Location(self.home.spark, path), self.home, min_batches)
+
     def replay(self, data_dir: str) -> Self:
         """Run over the feed as a data folder has archived it."""
-        return self.run(replay(self.home.spark, self.feed, self.feed.path(data_dir)))
+        return self.run(self.archived(self.feed.path(data_dir)))
 
     def _start(
         self, branch: Branch, interval: str | None, after_batch: AfterBatch | None
