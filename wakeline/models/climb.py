@@ -1,11 +1,11 @@
 """Learning about climbs and descents from an event and the one before it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.climb import raises_alert, rate_of_climb
+from wakeline.functions.climb import raises_alert
 from wakeline.models.learning import binned, clamped, fit_tree, is_held_out
-from wakeline.plans.alerts import arrival_order, timed_events, with_rates
+from wakeline.plans.alerts import rate_between, with_neighbours, with_rates
 from wakeline.sources.feeds import FLIGHT_EVENTS
 from wakeline.storage import materialize
 
@@ -42,23 +42,15 @@ def fill_vertical_rate(events: DataFrame) -> DataFrame:
 
 def forecast_alerts(events: DataFrame) -> DataFrame:
     """For held-out events, the probability that the aircraft's next event raises an alert."""
-
-    def rate(start: Column, end: Column) -> Column:
-        seconds = F.try_subtract(end.event_time, start.event_time)
-        return rate_of_climb(end.baro_altitude - start.baro_altitude, seconds)
-
-    order, compared = arrival_order(events), ("event_time", "baro_altitude")
-    neighbours = order.annotate(
-        timed_events(events), previous=order.previous(*compared), next=order.following(*compared)
-    )
-    alerts_next = raises_alert(rate(F.struct(*compared), F.col("next")))
+    alerts_next = raises_alert(rate_between("current", "next"))
+    followed = with_neighbours(events).where(F.col("next").isNotNull())
     examples = materialize(
-        neighbours.where(F.col("next").isNotNull()).select(
+        followed.select(
             "arrival_seq",
             "icao24",
             "baro_altitude",
             "vertical_rate",
-            rate(F.col("previous"), F.struct(*compared)).alias("rate"),
+            rate_between("previous", "current").alias("rate"),
             F.coalesce(alerts_next, F.lit(False)).alias("actual"),
         )
     )

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Smaller slices are not worth their summaries, so a small micro-batch is never even sampled.
-MIN_SLICE_ROWS = 2000
+MIN_SLICE_SETTING = "spark.wakeline.minSliceRows"
+_MIN_SLICE_ROWS = "2000"
 
 _SLICE = "_slice"
 # Slices reach tasks by their hash, which evens out only if every task gets many.
@@ -206,8 +207,8 @@ def _cuts_in_hot_keys(places: DataFrame) -> list[list[int]]:
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    size = places.count()
-    slices = min(tasks * _SLICES_PER_TASK, _MAX_SLICES, size // MIN_SLICE_ROWS)
+    size, smallest = places.count(), int(spark.conf.get(MIN_SLICE_SETTING, _MIN_SLICE_ROWS))
+    slices = min(tasks * _SLICES_PER_TASK, _MAX_SLICES, size // smallest)
     if slices < 2:
         return []
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / size)

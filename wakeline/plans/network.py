@@ -1,6 +1,6 @@
 """Airfields and the network of routes between them, found from ground positions alone."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.events import has_position
@@ -8,7 +8,7 @@ from wakeline.functions.geo import grid_cell
 from wakeline.operators.graph import connected_components, degrees, hop_counts, page_rank
 from wakeline.operators.ranking import exact_percentiles
 from wakeline.operators.timeline import Timeline
-from wakeline.plans.tracks import is_position_report
+from wakeline.plans.tracks import flown_steps, is_position_report, track_points
 from wakeline.sources.feeds import FLIGHT_EVENTS
 from wakeline.storage import materialize
 
@@ -124,6 +124,26 @@ def airfield_cells(busy: DataFrame) -> DataFrame:
     return materialize(labelled.select("node", F.coalesce("component", "node").alias("airfield")))
 
 
+def runways(points: DataFrame) -> DataFrame:
+    """Take-offs and landings per place and ``runway``, with its ``share`` of the place's movements.
+
+    A runway is named after its direction in tens of degrees, 36 being north. Of the two points
+    around a change of the ground flag, the airborne one gives the direction.
+    """
+    takes_off = F.col("on_ground")
+    course = F.when(takes_off, F.col("next.true_track")).otherwise(F.col("true_track"))
+    runway = F.pmod(F.floor((course + 5) / 10) - 1, 36) + 1
+    movements = F.col("takeoffs") + F.col("landings")
+    return (
+        flown_steps(points, "on_ground", "true_track")
+        .where((takes_off != F.col("next.on_ground")) & course.between(0, 360))
+        .groupBy(grid_cell(PLACES_PER_DEGREE).alias("place"), runway.cast("int").alias("runway"))
+        .agg(F.count_if(takes_off).alias("takeoffs"), F.count_if(~takes_off).alias("landings"))
+        .withColumn("share", movements / F.sum(movements).over(Window.partitionBy("place")))
+        .select("place.*", "runway", "takeoffs", "landings", "share")
+    )
+
+
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin and destination table."""
     return route_statistics(materialize(trips(FLIGHT_EVENTS.load(spark, data_dir))))
@@ -142,3 +162,8 @@ def route_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def airfield_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover airfields as connected patches of ground positions."""
     return airfields(FLIGHT_EVENTS.load(spark, data_dir))
+
+
+def runway_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the directions in which aircraft take off and land at each place."""
+    return runways(track_points(FLIGHT_EVENTS.load(spark, data_dir)))

@@ -1,5 +1,5 @@
 -- Moves between the places of two consecutive ground reports.
-SELECT icao24,
+SELECT icao24, time_position AS reached,
     floor(2 * latitude)::INT AS to_y,
     floor(2 * longitude)::INT AS to_x,
     lag(to_y) OVER reports AS from_y,

@@ -71,7 +71,7 @@ def along_track(
     return annotated.where(F.col("day") == _day(time))
 
 
-def _with_next(points: DataFrame, within: int, *columns: str) -> DataFrame:
+def with_next(points: DataFrame, within: int, *columns: str) -> DataFrame:
     """Add the ``next`` point and the seconds of the ``step`` to it, if at most ``within``."""
 
     def annotate(rows: DataFrame, track: WindowSpec) -> DataFrame:
@@ -83,9 +83,19 @@ def _with_next(points: DataFrame, within: int, *columns: str) -> DataFrame:
     )
 
 
+def flown_steps(points: DataFrame, *columns: str) -> DataFrame:
+    """The points whose ``next`` one follows within a minute, and at a speed that can be flown.
+
+    That leaves out the leaps between aircraft that share an address.
+    """
+    steps = with_next(points, MINUTE, "latitude", "longitude", *columns)
+    reach = MAX_SPEED * F.col("step")
+    return steps.where(distance_m(position(), F.col("next")) <= reach)
+
+
 def legs(points: DataFrame, max_step: int = MAX_SILENCE_SECONDS) -> DataFrame:
     """Single flights: chains of steps between airborne points, ended by the ground or a silence."""
-    steps = _with_next(
+    steps = with_next(
         points.withColumn("airborne", is_airborne()),
         max_step,
         "latitude",
@@ -130,7 +140,7 @@ def jumps(points: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
 
 def resample(points: DataFrame, period: int = 30, max_step: int = 2 * MINUTE) -> DataFrame:
     """Positions at each multiple of ``period``, interpolated across steps up to ``max_step``."""
-    steps = _with_next(points, max_step, "latitude", "longitude", "baro_altitude")
+    steps = with_next(points, max_step, "latitude", "longitude", "baro_altitude")
     time = F.col("time_position")
     covered = F.sequence(
         floor_to(time, period), F.coalesce(F.col("next.time_position") - 1, time), F.lit(period)
@@ -188,7 +198,7 @@ def reception_gaps(points: DataFrame, min_gap: int = MINUTE) -> DataFrame:
     """Per one-degree cell, the silences of over ``min_gap`` seconds that began there in the air."""
     gap = F.when(F.col("step") > min_gap, F.col("step"))
     return (
-        _with_next(points, MAX_SILENCE_SECONDS)
+        with_next(points, MAX_SILENCE_SECONDS)
         .where(is_airborne())
         .groupBy(grid_cell(1).alias("cell"))
         .agg(

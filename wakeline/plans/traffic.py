@@ -9,6 +9,7 @@ from wakeline.functions.events import (
     country,
     has_address,
     is_airborne,
+    is_aloft,
     window_start,
 )
 from wakeline.functions.geo import grid_cell
@@ -16,13 +17,16 @@ from wakeline.functions.times import HOUR, MINUTE, ceil_to, floor_to, utc_day, u
 from wakeline.functions.totals import in_air, mean_airborne_altitude, pooled_altitude, subtotals
 from wakeline.operators.latest import newest
 from wakeline.plans.flights import merge_events
-from wakeline.plans.tracks import track_points
+from wakeline.plans.tracks import flown_steps, track_points
 from wakeline.sources.feeds import FLIGHT_EVENTS
 from wakeline.storage import work_folder, write_table
 
 # Cells per degree of the heat map. Each must be a power of two, so that the cells nest exactly.
 GRID_RESOLUTIONS = (1, 4, 16)
 
+# Aircraft cruise at multiples of 1,000 feet, which is this many metres.
+_LEVEL_SPACING = 304.8
+
 
 def window_counts(events: DataFrame) -> DataFrame:
     """Events and distinct aircraft per country and counting window, however late they came."""
@@ -134,6 +138,23 @@ def density_grid(points: DataFrame) -> DataFrame:
     )
 
 
+def level_flight(points: DataFrame, max_rate: float = 1.0) -> DataFrame:
+    """The seconds flown level at each ``flight_level`` (hundreds of feet), eastward and westward.
+
+    A step is level if its altitude changes by less than ``max_rate`` metres per second.
+    """
+    climbed = F.col("next.baro_altitude") - F.col("baro_altitude")
+    level = F.floor(F.col("baro_altitude") / _LEVEL_SPACING + 0.5)
+    heading = F.when(F.col("true_track") % 360 < 180, "east").otherwise("west")
+    return (
+        flown_steps(points, "baro_altitude")
+        .where(is_aloft() & F.col("true_track").between(0, 360))
+        .where(F.abs(climbed) < max_rate * F.col("step"))
+        .groupBy(F.try_multiply(level, F.lit(10)).alias("flight_level"), heading.alias("heading"))
+        .agg(F.sum("step").alias("seconds"), F.count_distinct("icao24").alias("aircraft"))
+    )
+
+
 def country_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount the events per country and minute over the whole history."""
     return window_counts(FLIGHT_EVENTS.load(spark, data_dir))
@@ -158,3 +179,8 @@ def airspace_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat map of airborne traffic at three resolutions."""
     return density_grid(track_points(FLIGHT_EVENTS.load(spark, data_dir)))
+
+
+def cruise_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where aircraft really cruise, which a mean over climbs and approaches cannot tell."""
+    return level_flight(track_points(FLIGHT_EVENTS.load(spark, data_dir)))

@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when an aggregate on the join key then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch generates more classes than the default cache holds, and needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,6 +24,11 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
+    def is_mounted(self) -> bool:
+        """Whether this is a path of the operating system, such as a disk or an NFS share."""
+        files, _ = self._resolve()
+        return files.getUri().getScheme() == "file"
+
     def names(self, pattern: str) -> list[str]:
         """Sorted names of this folder's entries that match a glob pattern."""
         files, path = (self / pattern)._resolve()

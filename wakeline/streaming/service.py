@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,6 +19,29 @@ from wakeline.storage import Location, work_folder
 AfterBatch = Callable[[str, int], None]
 
 _POLL_SECONDS = 1
+# Starting a query borrows the session's settings, so threads take turns at it.
+_STARTING = threading.Lock()
+
+_DEFAULTS = {
+    # Keep state off the heap, and upload only its changes after a batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Fold an address's events into sessions before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Drop late events as soon as the watermark has passed their window, not one batch later.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
+_DEFAULTS_ON_MOUNTS = {
+    # There, Spark's usual way to rename a checkpoint file starts several processes each time.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class Branch(NamedTuple):
@@ -55,7 +79,7 @@ class Service(ABC):
         """
         queries: list[StreamingQuery] = []
         try:
-            with _state_defaults(stream.sparkSession):
+            with _stream_defaults(self.home):
                 for branch in self.branches(stream):
                     queries.append(self._start(branch, interval, after_batch))
             yield queries
@@ -111,26 +135,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(home: Location) -> Iterator[None]:
     """Settings for the queries started inside, which copy them. The session's own choices win."""
-    defaults = {
-        # Keep state off the heap, and upload only its changes after a batch.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Counting the rows of the state would cost a lookup with every write.
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # Fold an address's events into sessions before the shuffle.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # Every state partition is a store of its own, which cannot be coalesced later.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    settings = home.spark.conf
+    # Every state partition is a store of its own, which cannot be coalesced later.
+    partitions = {"spark.sql.shuffle.partitions": str(home.spark.sparkContext.defaultParallelism)}
+    defaults = _DEFAULTS | partitions | (_DEFAULTS_ON_MOUNTS if home.is_mounted() else {})
+    with _STARTING:
+        unset = [name for name in defaults if settings.get(name, None) is None]
+        try:
+            for name in unset:
+                settings.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                settings.unset(name)
