@@ -7,15 +7,17 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wakeline.sources.feeds import FLIGHT_EVENTS, POLL_RESPONSES, STORED_FLIGHTS, TOPIC_MESSAGES
+from wakeline.sources.feeds import FEEDS
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement over those feeds that a data folder has."""
+def run_sql(statement: str, data_dir: str, **tables: pa.Table) -> pa.Table:
+    """Run a statement over those feeds that a data folder has, and over further ``tables``."""
     with duckdb.connect() as database:
-        for feed in (FLIGHT_EVENTS, POLL_RESPONSES, STORED_FLIGHTS, TOPIC_MESSAGES):
+        for feed in FEEDS:
             if Path(feed.path(data_dir)).exists():
                 database.read_parquet(feed.path(data_dir)).create_view(feed.name)
+        for name, table in tables.items():
+            database.register(name, table)
         return database.sql(statement).to_arrow_table()
 
 

@@ -1,11 +1,22 @@
 """Fixtures that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from tests.awkward import write_awkward_data
+from tests.builders import Inbox, archive
+from wakeline.catalog import named_queries
+from wakeline.operators.timeline import MIN_SLICE_SETTING
 from wakeline.session import build_session
+from wakeline.sources.feeds import FEEDS, FLIGHT_EVENTS
+from wakeline.storage import SHARED_FOLDER_SETTING, Location
+
+# Tests run many short jobs, for which the JVM's optimizing compiler never pays off.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -15,22 +26,72 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             # Not UTC, and with a clock change during the sample data: no result may depend on it.
             "spark.sql.session.timeZone": "Europe/Berlin",
+            # Slice hot keys even in small tables, as happens in large ones.
+            MIN_SLICE_SETTING: "20",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample data in several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_data(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for feed in FEEDS:
+        archive(folder, feed, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def running_queries(request, spark, data_dir):
+    """The named queries that the selected tests ask for. They are small, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    wanted = dict.fromkeys(case["query"] for case in cases if "query" in case)
+    queries = named_queries()
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(_run, queries[name], spark, data_dir) for name in wanted}
+        pool.shutdown(cancel_futures=True)
+
+
+def _run(query, spark, data_dir) -> pa.Table:
+    return query(spark, data_dir).toArrow()
+
+
+@pytest.fixture
+def result(running_queries, query) -> pa.Table:
+    """What the named query in the test's parameter ``query`` returns for ``data_dir``."""
+    return running_queries[query].result()
+
+
+@pytest.fixture
+def home(spark, tmp_path) -> Location:
+    return Location(spark, tmp_path / "home")
+
+
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    return Inbox(spark, FLIGHT_EVENTS, tmp_path / "inbox")
