@@ -22,7 +22,7 @@ from wakeline.sources.feeds import (
 _ADDRESSES = ["000000"] * 4 + [None, "", "abc12c", "ABC12C", "abc12c ", "~00beef", "\uffe0", "𝔞"]
 _CALLSIGNS = ["WKL1    ", "wkl1", " WKL2", "", "    ", "straße", "STRASSE", 'A"\\\t' * 300]
 _COUNTRIES = ["", " ", "Unknown", "Aland", "aland", "Aland ", "C\u00f4te", "Co\u0302te", "青, 国"]
-_PLACES = [(0.0, 0.0), (0.0, 0.5), (10.0, 179.99), (10.0, -179.99), (89.99, 20.0), (89.99, -160.0)]
+_PLACES = [(0, 0.375), (0, 0.5), (10.0, 179.99), (10.0, -179.99), (89.99, 20.0), (89.99, -160.0)]
 
 # Deliberately broken or unusual message values.
 _ODD_VALUES = [

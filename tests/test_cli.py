@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import Inbox, archive, heard, poll, state, values
+from tests.builders import MIDNIGHT, Inbox, archive, heard, poll, state, values
 from wakeline.catalog import named_queries
 from wakeline.cli import SERVICES, main
 from wakeline.sources.feeds import POLL_RESPONSES, TOPIC_MESSAGES
@@ -48,18 +48,34 @@ def test_batch_jobs_lead_from_polls_to_clean_events_and_a_table(wakeline, read,
     assert read(tmp_path / "audit/report", "time_position", "action") == [(200, "inserted")] * 2
 
 
+def test_landed_documents_are_packed_or_followed(wakeline, read, tmp_path):
+    landed, body = tmp_path / "landed", POLLS[0]["body"].replace(", ", ",\n")
+    landed.mkdir()
+    (landed / f"{MIDNIGHT}000007.json").write_text(body)
+    (landed / "unfinished.json").write_text(body[:20])
+
+    wakeline("pack", landed, tmp_path / "polls")
+    assert read(tmp_path / "polls", "poll_id", "body") == [(MIDNIGHT * 10**6 + 7, body)]
+    wakeline("stream", "producer", tmp_path / "producer", "--documents", landed)
+    assert read(tmp_path / "producer/topic", "msg_key") == [b"abc123", b"b"]
+
+
 def test_end_to_end_applies_the_cap(wakeline, read, tmp_path):
     wakeline("end-to-end", archive(tmp_path, POLL_RESPONSES, POLLS), tmp_path / "run", "--cap", 1)
     assert read(tmp_path / "run/flights", "icao24") == ["abc123"] * 3
 
 
-def test_services_lead_from_polls_to_alerts_and_the_dashboard(spark, wakeline, read, tmp_path):
+def test_services_lead_from_polls_to_the_dashboard(spark, wakeline, read, tmp_path, capsys):
     Inbox(spark, POLL_RESPONSES, tmp_path / "polls").deliver(POLLS)
     topic, log = tmp_path / "producer/topic", tmp_path / "job/flights"
     wakeline("stream", "producer", topic.parent, "--follow", tmp_path / "polls", "--set", "cap=off")
     wakeline("stream", "telemetry", log.parent, "--topic-dir", topic, "--set", "threshold=8")
-    assert read(tmp_path / "job/alerts", "event_time") == [200]
-    assert read(tmp_path / "job/counts", "country", "counted") == [("Aland", 3), ("Unknown", 3)]
+    wakeline("tail", log.parent)
+    assert sorted(capsys.readouterr().out.splitlines()) == [
+        "ALERT> CLIMBING icao24=abc123 callsign=? rate=14.8 m/s alt=2000 m",
+        "COUNTRY-WINDOW> country=Aland count=3",
+        "COUNTRY-WINDOW> country=Unknown count=3",
+    ]
 
     wakeline("stream", "dedup", tmp_path / "dedup", "--topic-dir", topic)
     assert read(tmp_path / "dedup/events", "last_contact") == [60, 60, 70, 70, 200, 200]

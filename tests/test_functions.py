@@ -80,6 +80,7 @@ def test_times_round_to_multiples_also_before_1970(evaluate, time, down, up):
 def test_hours_are_named_in_utc(evaluate):
     assert evaluate(times.utc_hour(F.lit(MIDNIGHT - 1))) == "2025-03-29T23"
     assert evaluate(times.utc_hour(F.lit(MIDNIGHT + 7200))) == "2025-03-30T02"
+    assert evaluate(times.utc_hour(F.lit(10**17))) == "9999-12-31T23"
 
 
 @pytest.mark.parametrize(
@@ -103,6 +104,14 @@ def test_moving_by_an_offset_arrives_there_across_the_date_line(evaluate):
     )
 
 
+def test_the_velocity_vector_is_the_way_flown_in_one_second(evaluate):
+    start, course = at(-35.0, 140.0), F.degrees(F.atan2(F.lit(-4.0), F.lit(3.0)))
+    end = geo.moved(start, north=F.lit(3.0), east=F.lit(-4.0))
+    way = F.array(*(to - fro for fro, to in zip(geo.earth_centred(start), geo.earth_centred(end))))
+    velocity = F.array(*geo.earth_centred_velocity(start, F.lit(5.0), course))
+    assert evaluate(velocity) == pytest.approx(evaluate(way), abs=1e-4)
+
+
 def test_cross_track_distance_is_positive_to_the_right(evaluate):
     south_of_eastward_line = geo.cross_track_m(at(0.0, 0.0), at(0.0, 10.0), at(-1.0, 4.0))
     assert evaluate(south_of_eastward_line) == pytest.approx(geo.METRES_PER_DEGREE)

@@ -99,6 +99,27 @@ def test_next_position_is_learned(result, data_dir, is_realistic):
         assert missed.median() <= flown.median() / 5
 
 
+@pytest.mark.parametrize("query", ["landing_time_forecast"])
+def test_time_to_touchdown_is_learned(result, data_dir, is_realistic):
+    statement = f"""
+        WITH points AS (FROM ({equivalent_sql("track_points")}) WHERE {HELD_OUT})
+        SELECT here.*, down.time_position - here.time_position AS actual,
+            down.latitude AS north, down.longitude AS east
+        FROM points AS here
+        ASOF JOIN (FROM points WHERE on_ground AND velocity <= 100) AS down
+            ON here.icao24 = down.icao24 AND here.time_position < down.time_position
+        WHERE here.airborne AND here.vertical_rate < 0 AND actual <= 1200
+    """
+    descents = run_sql(statement, data_dir).to_pandas()
+    to_go = arc(descents.latitude, descents.longitude, descents.north, descents.east) * 6_371_000
+    rows, known = result.to_pandas(), ["icao24", "time_position", "actual"]
+    expected = descents[to_go <= 400 * descents.actual]
+    assert sorted(rows[known].values.tolist()) == sorted(expected[known].values.tolist())
+    assert rows.predicted.between(0, 1200).all()
+    if is_realistic:
+        assert mean_error(rows) <= 0.6 * (rows.actual - rows.actual.median()).abs().mean()
+
+
 @pytest.mark.parametrize("query", ["country_traffic_forecast"])
 def test_traffic_level_is_learned(result, data_dir, is_realistic):
     statement = """

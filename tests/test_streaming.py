@@ -3,10 +3,23 @@
 from itertools import chain
 
 import pytest
-
-from tests.builders import MIDNIGHT, Inbox, heard, message, poll, seen, state, stored, values
+from pyspark.errors import StreamingQueryException
+
+from tests.builders import (
+    MIDNIGHT,
+    Inbox,
+    archive,
+    heard,
+    message,
+    poll,
+    seen,
+    state,
+    stored,
+    values,
+)
 from tests.comparison import assert_same_table, run_sql
 from wakeline.catalog import equivalent_sql
+from wakeline.plans.flights import replay_topic
 from wakeline.sources.feeds import FLIGHT_EVENTS, POLL_RESPONSES, TOPIC_MESSAGES
 from wakeline.streaming.aircraft import AircraftSessions, AircraftStates, LostContacts
 from wakeline.streaming.alerts import Alerts
@@ -41,14 +54,59 @@ class Recorder(Service):
 
 
 def test_a_replay_delivers_consecutive_batches_and_resumes_after_a_crash(spark, home, awkward_dir):
-    archive, first, second = FLIGHT_EVENTS.path(awkward_dir), Recorder(home), Recorder(home)
-    run_until_crash(first, first.archived(archive, min_batches=5), last_batch=2)
-    second.run(second.archived(archive, min_batches=5))
+    path, first, second = FLIGHT_EVENTS.path(awkward_dir), Recorder(home), Recorder(home)
+    run_until_crash(first, first.archived(path, min_batches=5), last_batch=2)
+    second.run(second.archived(path, min_batches=5))
 
     assert (list(first.batches), list(second.batches)) == ([0, 1, 2], [2, 3, 4])
     assert first.batches[2] == second.batches[2]
     delivered = chain(*(first.batches | second.batches).values())
-    assert list(delivered) == values(FLIGHT_EVENTS.read(spark, archive), "arrival_seq")
+    assert list(delivered) == values(FLIGHT_EVENTS.read(spark, path), "arrival_seq")
+
+
+def test_one_archive_can_be_replayed_after_another(home, tmp_path_factory):
+    service = Recorder(home)
+    for number in (1, 2):
+        path = archive(tmp_path_factory.mktemp("day"), FLIGHT_EVENTS, [{"arrival_seq": number}])
+        service.run(service.archived(path))
+    assert list(chain(*service.batches.values())) == [1, 2]
+
+
+def test_a_live_service_takes_what_arrives_while_it_runs(home, inbox):
+    service = Recorder(home)
+    with service.running(inbox.deliver([{}]), interval="100 milliseconds") as (query,):
+        query.processAllAvailable()
+        inbox.deliver([{}, {}])
+        for _ in range(2):
+            query.processAllAvailable()
+    assert service.batches == {0: [0], 1: [1, 2]}
+    assert not query.isActive
+
+
+def test_a_failing_branch_stops_the_service_and_leaves_the_session_as_it_was(spark, home, inbox):
+    class HalfBroken(Recorder):
+        def branches(self, stream):
+            return [*super().branches(stream), Branch("broken", stream, lambda rows, _: 1 / 0)]
+
+    settings = spark.conf.getAll
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        HalfBroken(home).run(inbox.deliver([{}]), interval="100 milliseconds")
+    assert spark.streams.active == []
+    assert spark.conf.getAll == settings
+
+
+def test_a_home_that_has_lost_its_checkpoints_is_refused(home, inbox):
+    Recorder(home).run(inbox.deliver([{}]))
+    (home / "checkpoints").remove()
+    with pytest.raises(ValueError, match="checkpoints"):
+        Recorder(home).run(inbox.deliver([{}]))
+
+
+def test_the_home_of_another_service_is_refused(home, inbox):
+    stream = inbox.deliver([{}])
+    Recorder(home).run(stream)
+    with pytest.raises(ValueError, match="Recorder"):
+        Deduplication(home).run(stream)
 
 
 def test_a_window_is_emitted_once_and_then_drops_its_late_events(home, inbox):
@@ -166,6 +224,14 @@ def test_an_upsert_replaces_whole_rows_unless_it_is_older(spark, home, inbox):
     assert values(service.quarantine.read(), "arrival_seq") == [3]
 
 
+def test_a_topic_can_be_replayed_into_the_table_of_a_stopped_service(spark, home, inbox, tmp_path):
+    table_dir = FlightsUpsert(home).run(inbox.deliver([heard("before", 1)])).flights.home.path
+    topic_dir = archive(tmp_path, TOPIC_MESSAGES, [message(heard("replayed", 2))])
+    replay_topic(spark, topic_dir, table_dir, f"{tmp_path}/audit")
+    flights = FlightsUpsert(home).run(inbox.deliver([heard("after", 3)])).flights.read()
+    assert values(flights, "time_position") == [1, 2, 3]
+
+
 def test_live_panels_withdraw_a_replaced_row(home, inbox):
     stream = inbox.deliver(
         [heard("a", 5, 1e18, origin_country="Old"), heard("b", MIDNIGHT, 100)],

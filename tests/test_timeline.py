@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import values
-from wakeline.operators.timeline import Look, Timeline
+from wakeline.operators.timeline import Timeline
 
 # (key, time, number, value): a third of the rows are "hot", and half of those share time 0.
 _chance = random.Random(3)
@@ -75,12 +75,8 @@ def test_without_a_key_all_rows_form_one_timeline(rows):
     assert values(counted, "number", "earlier") == [(n, n) for n in range(len(ROWS))]
 
 
-def test_no_slice_is_large_even_where_one_key_and_time_hold_many_rows(rows):
-    slice_size = Look(
-        within=lambda window: F.row_number().over(window),
-        summary=F.count("*"),
-        across=lambda summary, window: summary,
-        combine=lambda within, inherited: within,
-    )
-    sized = Timeline.balanced(rows, ["key"], ["time", "number"]).annotate(rows, size=slice_size)
-    assert max(values(sized, "size")) < len(ROWS) / 30
+def test_only_the_hot_key_is_cut_even_where_one_time_holds_half_its_rows(rows):
+    timeline = Timeline.balanced(rows, ["key"], ["time", "number"])
+    slices = values(rows.groupBy("key", timeline.slice_no).count(), "count", "key")
+    assert max(slices)[0] < len(ROWS) / 30
+    assert len([key for _, key in slices if key != "hot"]) == len(KEYS) - 1

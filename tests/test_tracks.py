@@ -5,15 +5,17 @@ from collections import Counter, defaultdict
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import MIDNIGHT, events, heard, seen, values
 from tests.comparison import run_sql
 from wakeline.catalog import equivalent_sql
 from wakeline.plans.alerts import alerts_of, with_rates
-from wakeline.plans.encounters import encounters
+from wakeline.plans.encounters import conflicts, encounters
 from wakeline.plans.network import airfields, runways
 from wakeline.plans.tracks import circling, jumps, legs, resample, track_points
 from wakeline.plans.untangling import untangle
+from wakeline.sources.feeds import FLIGHT_EVENTS
 
 
 def points(spark, *rows):
@@ -109,6 +111,19 @@ def test_untangling_separates_aircraft_with_and_without_callsigns(spark):
     assert {(latitude, alert) for latitude, _, alert in split if alert} == {(3.0, "CLIMBING")}
 
 
+@pytest.mark.parametrize("hidden", [[], ["callsign", "origin_country"]])
+def test_untangling_finds_the_sample_aircraft_behind_one_address(spark, sample_dir, hidden):
+    truth = FLIGHT_EVENTS.load(spark, sample_dir).where(F.col("icao24").rlike("^[1-5][0-9a-f]{5}$"))
+    mixed = truth.withColumns({name: F.lit("") for name in ("icao24", *hidden)})
+    tracks = untangle(mixed).select("arrival_seq", "track_id").dropna()
+    rows = tracks.join(truth, "arrival_seq").toArrow().to_pandas().sort_values("time_position")
+
+    with_majority = rows.groupby(["track_id", "icao24"]).size().groupby("track_id").max().sum()
+    assert with_majority >= 0.95 * len(rows)
+    steps = rows.groupby("icao24")[["time_position", "track_id"]].diff()
+    assert (steps[steps.time_position.between(1, 30)].track_id == 0).mean() >= 0.98
+
+
 def test_a_leg_goes_on_past_midnight_and_ends_on_the_ground_or_in_silence(spark):
     times = [-1000, -10, 1790, 3591, 3600, 3610, 3620]
     rows = [seen("a", MIDNIGHT + at, 0, n, on_ground=at == 3610) for n, at in enumerate(times)]
@@ -159,6 +174,20 @@ def test_encounters_reach_over_the_pole_and_the_date_line(spark):
     assert found == [("line1", "line2"), ("pole1", "pole2")]
 
 
+def test_only_converging_aircraft_are_predicted_to_conflict(spark):
+    def flying(address, longitude, course, altitude=3000, climb=None):
+        motion = {"velocity": 250.0, "true_track": course, "vertical_rate": climb}
+        return seen(address, 60, 0, longitude, altitude=altitude, **motion)
+
+    rows = [flying("eastbound", 179.9, 90), flying("head on", -179.9, 270)]
+    rows += [flying("leaving", 179.7, 270), flying("sinking", 179.9, 90, 3500, climb=-5.0)]
+    assert values(conflicts(points(spark, *rows)), "icao24_a", "icao24_b", "seconds_ahead") == [
+        ("eastbound", "head on", 30),
+        ("eastbound", "sinking", 45),
+        ("head on", "sinking", 45),
+    ]
+
+
 def test_an_airfield_is_a_chain_of_busy_cells(spark):
     def parked(y, x, count):
         return [seen(f"a{n}", 0, y / 128, x / 128, on_ground=True) for n in range(count)]

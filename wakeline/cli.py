@@ -12,9 +12,11 @@ from wakeline.catalog import named_queries
 from wakeline.plans import adhoc, dashboard, flights, polls, quality, topic
 from wakeline.session import build_session
 from wakeline.sinks.external import to_jdbc, to_kafka
+from wakeline.sinks.tables import AppendLog
+from wakeline.sources.documents import follow_documents, read_documents
 from wakeline.sources.feeds import FLIGHT_EVENTS, POLL_RESPONSES, STORED_FLIGHTS, TOPIC_MESSAGES
 from wakeline.sources.kafka import follow_topic
-from wakeline.storage import Location
+from wakeline.storage import Location, write_table
 from wakeline.streaming.aircraft import AircraftSessions, AircraftStates, LostContacts
 from wakeline.streaming.alerts import Alerts
 from wakeline.streaming.dedup import Deduplication
@@ -68,6 +70,11 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(adhoc.query_flights(stored, args.statement), args)
 
 
+def _pack(args: argparse.Namespace) -> None:
+    """Pack landed JSON documents, named <epoch microseconds>.json, into poll responses."""
+    write_table(read_documents(build_session(), args.documents_dir), args.polls_dir)
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Turn landed poll responses into topic messages, and log each poll's outcome."""
     polls.publish_polls(build_session(), args.polls_dir, args.topic_dir, args.log_dir, args.cap)
@@ -137,6 +144,16 @@ def _stream(args: argparse.Namespace) -> None:
     service.run(_source(service, args), args.interval)
 
 
+def _tail(args: argparse.Namespace) -> None:
+    """Print the ALERT and COUNTRY-WINDOW lines of a service's last batches."""
+    home = Location(build_session(), args.home)
+    for name in home.names("{alerts,counts}"):
+        log = AppendLog(home / name, "label string, message string")
+        lines = log.read(after=log.next_step() - args.batches - 1).dropna()
+        for label, message in lines.take(args.rows):
+            print(f"{label}> {message}")
+
+
 def _check_fit(kind: type[Service], settings: dict, args: argparse.Namespace) -> None:
     misfits = sorted(settings.keys() - inspect.signature(kind).parameters.keys() - {"forward"})
     if args.to_kafka and kind is not Producer:
@@ -145,6 +162,8 @@ def _check_fit(kind: type[Service], settings: dict, args: argparse.Namespace) ->
         misfits.append("--to-jdbc")
     if kind.feed is POLL_RESPONSES and (args.kafka or args.topic_dir):
         misfits.append("a topic as its source")
+    if kind.feed is not POLL_RESPONSES and args.documents:
+        misfits.append("--documents")
     if misfits:
         raise SystemExit(f"{args.service} does not take {', '.join(misfits)}")
 
@@ -155,6 +174,8 @@ def _source(service: Service, args: argparse.Namespace) -> DataFrame:
         return service.archived(args.archive)
     if args.follow:
         return feed.follow(spark, args.follow)
+    if args.documents:
+        return follow_documents(spark, args.documents)
     if args.kafka:
         messages = follow_topic(spark, *args.kafka, args.messages_per_batch)
     else:
@@ -207,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument("--output", help="write the whole result to this new Parquet folder")
         report.add_argument("--rows", type=int, default=50, help="rows to print without --output")
 
+    command("pack", _pack, "documents_dir", "polls_dir")
     publish = command("publish", _publish, "polls_dir", "topic_dir", "log_dir")
     for ingest in (publish, command("end-to-end", _end_to_end, "polls_dir", "home")):
         ingest.add_argument(
@@ -222,7 +244,11 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "stored_dir", "target_dir")
     command("downsample", _downsample, "stored_dir", "target_dir")
     command("refresh", _refresh, "stored_dir", "dashboard_dir")
+
     _add_stream_arguments(command("stream", _stream))
+    tail = command("tail", _tail, "home")
+    tail.add_argument("--batches", type=int, default=3, help="how many batches to look back")
+    tail.add_argument("--rows", type=int, default=50, help="lines to print under each label")
     return parser
 
 
@@ -232,6 +258,7 @@ def _add_stream_arguments(stream: argparse.ArgumentParser) -> None:
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--follow", metavar="DIR", help="follow a folder of the service's own feed")
     source.add_argument("--archive", metavar="PATH", help="replay an archive of that feed in order")
+    source.add_argument("--documents", metavar="DIR", help="follow JSON documents; see 'pack'")
     source.add_argument("--topic-dir", metavar="DIR", help="follow a topic folder")
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="follow a topic")
     stream.add_argument("--messages-per-batch", type=int, metavar="N", help="limit for --kafka")

@@ -1,6 +1,7 @@
 """Geometry on a spherical Earth. A position is a struct with ``latitude`` and ``longitude``."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +67,23 @@ def earth_centred(at: Column) -> list[Column]:
     ]
 
 
+def earth_centred_velocity(at: Column, speed: Column, course: Column) -> list[Column]:
+    """Level flight on a ``course`` in degrees, as its speed along the ``earth_centred`` axes."""
+    latitude, longitude = F.radians(at.latitude), F.radians(at.longitude)
+    north, east = speed * F.cos(F.radians(course)), speed * F.sin(F.radians(course))
+    outward = -north * F.sin(latitude)
+    return [
+        outward * F.cos(longitude) - east * F.sin(longitude),
+        outward * F.sin(longitude) + east * F.cos(longitude),
+        north * F.cos(latitude),
+    ]
+
+
+def length(vector: Iterable[Column]) -> Column:
+    """The length of a vector."""
+    return F.sqrt(sum(F.pow(part, 2) for part in vector))
+
+
 def wrap_degrees(angle: Column) -> Column:
     """Bring an angle into [-180, 180). One that is there already keeps its exact value."""
     return angle - 360 * F.floor((angle + 180) / 360)

@@ -8,9 +8,10 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
-# The hour in which the year 2100 begins, and the second in which the year 9999 ends.
+# The hour in which the year 2100 begins.
 _LAST_HOUR = 1_139_568
-_LAST_SECOND = 253_402_300_799
+# The seconds in which the year 1 begins and the year 9999 ends.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def floor_to(value: Column, step: int) -> Column:
@@ -33,12 +34,16 @@ def as_timestamp(seconds: Column) -> Column:
     return F.timestamp_seconds(F.greatest(F.lit(0), F.least(seconds, F.lit(_LAST_SECOND))))
 
 
+def _on_calendar(seconds: Column) -> Column:
+    return F.greatest(F.lit(_FIRST_SECOND), F.least(seconds, F.lit(_LAST_SECOND)))
+
+
 def utc_day(seconds: Column) -> Column:
-    """The UTC day of a time, such as ``2025-03-29``."""
-    return F.date_from_unix_date(F.floor(seconds / DAY).cast("int")).cast("string")
+    """The UTC day of a time, such as ``2025-03-29``. Absurd times get the first or the last day."""
+    return F.date_from_unix_date(F.floor(_on_calendar(seconds) / DAY).cast("int")).cast("string")
 
 
 def utc_hour(seconds: Column) -> Column:
     """The UTC hour of a time, such as ``2025-03-29T21``."""
-    hour = F.floor(F.pmod(seconds, DAY) / HOUR).cast("string")
+    hour = F.floor(F.pmod(_on_calendar(seconds), DAY) / HOUR).cast("string")
     return F.concat(utc_day(seconds), F.lit("T"), F.lpad(hour, 2, "0"))

@@ -22,14 +22,19 @@ def mean_airborne_altitude() -> Column:
     return F.avg(_airborne_altitude())
 
 
+def contributions() -> dict[str, Column]:
+    """What the current row adds to each of the ``SUBTOTALS``."""
+    return {
+        "flights": F.lit(1),
+        "in_air": is_airborne().cast("int"),
+        "altitude_sum": _airborne_altitude(),
+        "altitudes": _airborne_altitude().isNotNull().cast("int"),
+    }
+
+
 def subtotals() -> list[Column]:
-    """The same figures in a form that can be summed into larger groups; see ``SUBTOTALS``."""
-    return [
-        F.count("*").alias("flights"),
-        in_air().alias("in_air"),
-        F.sum(_airborne_altitude()).alias("altitude_sum"),
-        F.count(_airborne_altitude()).alias("altitudes"),
-    ]
+    """The same figures in a form that can be summed into larger groups."""
+    return [F.sum(value).alias(name) for name, value in contributions().items()]
 
 
 def pooled_altitude() -> Column:

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from wakeline.functions.climb import raises_alert
 from wakeline.models.learning import binned, clamped, fit_tree, is_held_out
 from wakeline.plans.alerts import rate_between, with_neighbours, with_rates
+from wakeline.plans.tracks import MAX_CLIMB
 from wakeline.sources.feeds import FLIGHT_EVENTS
 from wakeline.storage import materialize
 
-# Faster climbs and descents, in metres per second, are measuring errors.
-_PLAUSIBLE_RATE = 30
-
 
 def fill_vertical_rate(events: DataFrame) -> DataFrame:
     """The vertical rate that an event would report, for those held out or without one.
@@ -28,11 +26,11 @@ def fill_vertical_rate(events: DataFrame) -> DataFrame:
     predict = fit_tree(
         examples.where(reported.isNotNull() & ~is_held_out()),
         features=[
-            binned(F.col("rate"), -_PLAUSIBLE_RATE, _PLAUSIBLE_RATE, step=0.5),
+            binned(F.col("rate"), -MAX_CLIMB, MAX_CLIMB, step=0.5),
             binned(F.col("delta_seconds"), 0, 60, step=10),
             binned(F.col("baro_altitude"), 0, 13_000, step=1000),
         ],
-        label=clamped(reported, -_PLAUSIBLE_RATE, _PLAUSIBLE_RATE),
+        label=clamped(reported, -MAX_CLIMB, MAX_CLIMB),
         depth=7,
     )
     return predict(examples.where(reported.isNull() | is_held_out())).select(
@@ -57,7 +55,7 @@ def forecast_alerts(events: DataFrame) -> DataFrame:
     predict = fit_tree(
         examples.where(~is_held_out()),
         features=[
-            binned(F.abs("rate"), 0, _PLAUSIBLE_RATE, step=1),
+            binned(F.abs("rate"), 0, MAX_CLIMB, step=1),
             binned(F.abs("vertical_rate"), 0, 15, step=0.5),
             binned(F.col("baro_altitude"), 0, 13_000, step=1000),
         ],

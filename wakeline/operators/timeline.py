@@ -9,17 +9,16 @@ from one pre-aggregated summary row per slice. Results are exact wherever the cu
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Smaller slices are not worth their summaries, so a small micro-batch is never even sampled.
 MIN_SLICE_SETTING = "spark.wakeline.minSliceRows"
-_MIN_SLICE_ROWS = "2000"
+_MIN_SLICE_ROWS = "1000"
 
 _SLICE = "_slice"
 # Slices reach tasks by their hash, which evens out only if every task gets many.
@@ -52,14 +51,14 @@ class Timeline:
 
     key: Sequence[str]
     order: Sequence[str]
-    _with_slices: Callable[[DataFrame], DataFrame]
+    slice_no: Column
     # Marks the keys that have several slices, if those slices are few enough to broadcast.
     _is_hot: Column | None = None
 
     @classmethod
     def periodic(cls, key: Sequence[str], order: Sequence[str], period: Column) -> Timeline:
         """Cut every key where ``period`` changes, which must never fall along the order."""
-        return cls(key, order, lambda rows: rows.withColumn(_SLICE, period))
+        return cls(key, order, period)
 
     @classmethod
     def balanced(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -73,7 +72,7 @@ class Timeline:
         place = F.array(key_hash, *order)
         cuts = _cuts_in_hot_keys(rows.select(place))
         is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
-        return cls(key, order, partial(_with_cuts_passed, cuts, F.when(is_hot, place)), is_hot)
+        return cls(key, order, F.when(is_hot, _cuts_passed(cuts, place)).otherwise(0), is_hot)
 
     def previous(self, *columns: str) -> Look:
         """A struct of the given columns of the row before; null for a key's first row."""
@@ -96,7 +95,7 @@ class Timeline:
 
     def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per look. The rows are read twice and shuffled once."""
-        sliced = self._with_slices(rows)
+        sliced = rows.withColumn(_SLICE, self.slice_no)
         within = self._within_slice()
         local = sliced.withColumns({name: look.within(within) for name, look in looks.items()})
         whole = {
@@ -125,7 +124,7 @@ class Timeline:
         """
         within = self._within_slice()
         pieces = (
-            self._with_slices(rows)
+            rows.withColumn(_SLICE, self.slice_no)
             .withColumn("_row", F.struct(*self.order, *columns))
             .withColumns(
                 {
@@ -199,7 +198,7 @@ def _breaks_so_far(breaks: Callable, current: Column, window: WindowSpec) -> Col
 
 
 def _cuts_in_hot_keys(places: DataFrame) -> list[list[int]]:
-    """Evenly spaced ``[key hash, *order]`` values that end a whole slice of a single key.
+    """Evenly spaced ``[key hash, *order]`` values, in the keys that get more than one.
 
     There are at most ``_MAX_SLICES`` of them, so the hot keys have at most twice as many slices.
     """
@@ -214,18 +213,21 @@ def _cuts_in_hot_keys(places: DataFrame) -> list[list[int]]:
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / size)
     sample = sorted(place for (place,) in places.sample(fraction, seed=0).collect())
     marks = sample[:: len(sample) // slices + 1]
-    return [mark for before, mark in pairwise(marks) if before[0] == mark[0]]
+    marks_per_key = Counter(mark[0] for mark in marks)
+    return [mark for mark in marks if marks_per_key[mark[0]] > 1]
 
 
-def _with_cuts_passed(cuts: list[list[int]], place: Column, rows: DataFrame) -> DataFrame:
-    """Number each row's slice by the sorted ``cuts`` up to its ``place``; 0 if that is null.
-
-    This is a binary search with one projection per step, which Spark compiles into one function.
-    """
+def _cuts_passed(cuts: list[list[int]], place: Column) -> Column:
+    """How many of the sorted ``cuts`` lie at or before ``place``, by binary search."""
     table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    searched = rows.withColumns({_SLICE: F.lit(0), "_place": place})
-    for power in reversed(range(len(cuts).bit_length())):
-        further = F.col(_SLICE) + 2**power
-        is_passed = F.get(table, further - 1) <= F.col("_place")
-        searched = searched.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
-    return searched.drop("_place")
+    strides = F.lit([2**power for power in range(len(cuts).bit_length() - 1, 0, -1)] + [1])
+
+    def search(at: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.get(table, further - 1) <= at, further).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # As the element of an array, the place is computed once rather than at every stride.
+    return F.transform(F.array(place), search)[0]

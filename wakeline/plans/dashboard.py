@@ -1,10 +1,10 @@
 """The dashboard's panels.
 
-Every panel takes flight rows. The named queries pass the merged table; passing the stored rows
-as they are gives the figures of a table whose versions have not been merged yet.
+Panels take flight rows or their ``tallies``. The named queries pass the merged table; passing the
+stored rows as they are gives the figures of a table whose versions have not been merged yet.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.events import is_aloft
 from wakeline.functions.times import DAY, floor_to
-from wakeline.functions.totals import in_air, mean_airborne_altitude, pooled_altitude, subtotals
+from wakeline.functions.totals import contributions, pooled_altitude, subtotals
 from wakeline.operators.ranking import top
 from wakeline.operators.timeline import Timeline
 from wakeline.plans.flights import compact, merge_events, merge_stored
@@ -23,6 +23,8 @@ from wakeline.sinks.tables import SnapshotTable
 from wakeline.sources.feeds import POLL_RESPONSES, STORED_FLIGHTS
 from wakeline.storage import Location, materialize, work_folder, write_table
 
+SAMPLE_SIZE = 5000
+FEED_SIZE = 50
 FEED_COLUMNS = (
     "icao24",
     "callsign",
@@ -42,49 +44,95 @@ def _is_named_country() -> Column:
     return F.col("origin_country") != ""
 
 
-def headline_figures(flights: DataFrame) -> DataFrame:
-    """One row with the single-number panels. Spark computes only the ones that are selected."""
-    return flights.agg(
-        F.count("*").alias("total_flights"),
-        in_air().alias("in_air"),
+def _has_callsign() -> Column:
+    return F.col("callsign").isNotNull()
+
+
+def tallies(flights: DataFrame, width: int = 250) -> DataFrame:
+    """Each row's part in the figures, with its country and, if aloft, its band of ``width`` metres.
+
+    Summing the tallies of a country and band changes no panel.
+    """
+    start = F.when(is_aloft(), floor_to(F.floor("baro_altitude"), width))
+    end = F.try_add(start, F.lit(width))
+    columns = {"bucket_start": start, "bucket_end": end, **contributions()}
+    return flights.withColumns(columns).select("origin_country", *columns)
+
+
+def _figures() -> list[Column]:
+    return [
+        F.coalesce(F.sum("flights"), F.lit(0)).alias("total_flights"),
+        F.coalesce(F.sum("in_air"), F.lit(0)).alias("in_air"),
         F.count_distinct("origin_country").alias("countries"),
-        F.bround(mean_airborne_altitude()).alias("avg_altitude"),
-    )
+        F.bround(pooled_altitude()).alias("avg_altitude"),
+    ]
+
 
+def headline_figures(tallied: DataFrame) -> DataFrame:
+    """One row with the single-number panels. Spark computes only the ones that are selected."""
+    return tallied.agg(*_figures())
 
-def busiest_countries(flights: DataFrame, size: int = 15, unnamed: bool = False) -> DataFrame:
+
+def busiest_countries(tallied: DataFrame, size: int = 15, unnamed: bool = False) -> DataFrame:
     """The countries with the most rows; with ``unnamed``, the empty name competes too."""
-    counts = flights.groupBy("origin_country").agg(F.count("*").alias("flights"))
+    counts = tallied.groupBy("origin_country").agg(F.sum("flights").alias("flights"))
     competing = counts if unnamed else counts.where(_is_named_country())
     return top(competing, size, F.desc("flights"), "origin_country")
 
 
-def sample_altitudes(flights: DataFrame, size: int = 5000) -> DataFrame:
+def _ticket() -> Column:
+    """A key's place in the draw for the sample, spread evenly from 0 to 1."""
+    return F.xxhash64(*FLIGHT_KEY) / 2.0**64 + 0.5
+
+
+def sample_altitudes(flights: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """A uniform, repeatable sample of the rows that are aloft, numbered by altitude."""
     aloft = flights.where(is_aloft()).select(*FLIGHT_KEY, "baro_altitude")
-    drawn = aloft.withColumn("ticket", F.xxhash64(*FLIGHT_KEY)).orderBy("ticket").limit(size)
+    drawn = aloft.withColumn("ticket", _ticket()).orderBy("ticket").limit(size)
     return top(drawn, size, "baro_altitude", *FLIGHT_KEY).select("place", *aloft.columns)
 
 
-def altitude_buckets(flights: DataFrame, width: int = 250) -> DataFrame:
-    """The number of rows aloft in each occupied altitude band of ``width`` metres."""
-    start = floor_to(F.floor("baro_altitude"), width)
-    end = F.try_add("bucket_start", F.lit(width))
-    return (
-        flights.where(is_aloft())
-        .groupBy(start.alias("bucket_start"))
-        .agg(F.count("*").alias("flights"))
-        .select("bucket_start", end.alias("bucket_end"), "flights")
-    )
+def merge_drawn(stored: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+    """As much of the merged table as ``sample_altitudes`` needs: the keys with the lowest tickets.
+
+    All versions of a key hold the same ticket, so the sample is the one of the whole table.
+    """
+    share = 3 * size / max(stored.count(), 1)
+    while share < 1:
+        drawn = merge_stored(stored.where(_ticket() < share))
+        if drawn.where(is_aloft()).count() >= size:
+            return drawn
+        share *= 10
+    return merge_stored(stored)
+
 
+def altitude_buckets(tallied: DataFrame) -> DataFrame:
+    """The number of rows aloft in each occupied altitude band."""
+    aloft = tallied.where(F.col("bucket_start").isNotNull())
+    return aloft.groupBy("bucket_start", "bucket_end").agg(F.sum("flights").alias("flights"))
 
-def latest_contacts(flights: DataFrame, size: int = 50) -> DataFrame:
+
+def latest_contacts(flights: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     """The most recent rows that have a callsign, be it a blank one."""
-    named = flights.where(F.col("callsign").isNotNull())
+    named = flights.where(_has_callsign())
     recent = top(named, size, F.desc("last_contact"), "icao24", F.desc("time_position"))
     return recent.select("place", *FEED_COLUMNS)
 
 
+def merge_recent(stored: DataFrame, size: int = FEED_SIZE) -> DataFrame:
+    """As much of the merged table as its ``latest_contacts`` need.
+
+    A key's greatest contact time is its current version, so merging the contacts since some time
+    gives exactly the current rows since then. That spares the feed a shuffle of the whole table,
+    unless too few of those rows have a callsign.
+    """
+    times = stored.where(_has_callsign()).select("last_contact").distinct()
+    newest_times = times.orderBy(F.desc("last_contact")).limit(2 * size)
+    (since,) = newest_times.agg(F.min("last_contact")).first()
+    recent = merge_stored(stored.where(F.col("last_contact") >= since))
+    return recent if recent.where(_has_callsign()).count() >= size else merge_stored(stored)
+
+
 def look_up_tracks(flights: DataFrame, addresses: Iterable[str]) -> DataFrame:
     """The numbered track points of a few aircraft.
 
@@ -107,50 +155,48 @@ def _panel(rows: DataFrame, name: str, label: str, amount: str) -> DataFrame:
     )
 
 
-def _figure_panels(flights: DataFrame) -> DataFrame:
+def _summed_tallies(flights: DataFrame) -> DataFrame:
+    """One pass over the table, stored as the few rows that all counting panels then share."""
+    groups = tallies(flights).groupBy("origin_country", "bucket_start", "bucket_end")
+    return materialize(groups.agg(*(F.sum(name).alias(name) for name in contributions())))
+
+
+def _summary_panels(tallied: DataFrame) -> list[DataFrame]:
     titles = {
         "in_air": "in_air_now",
         "countries": "countries_represented",
         "avg_altitude": "avg_cruise_altitude",
     }
-    figures = headline_figures(flights).withColumnsRenamed(titles)
+    figures = headline_figures(tallied).withColumnsRenamed(titles)
     rows = figures.unpivot([], figures.columns, "panel", "amount")
-    return rows.withColumns({"place": F.lit(1), "label": F.lit("")})
-
+    return [
+        rows.withColumns({"place": F.lit(1), "label": F.lit("")}),
+        _panel(busiest_countries(tallied), "top_countries", "origin_country", "flights"),
+    ]
 
-def _country_panel(flights: DataFrame) -> DataFrame:
-    return _panel(busiest_countries(flights), "top_countries", "origin_country", "flights")
 
-
-def _histogram_panel(flights: DataFrame) -> DataFrame:
+def _histogram_panel(tallied: DataFrame) -> DataFrame:
     upwards = Timeline.periodic([], ["bucket_start"], floor_to(F.col("bucket_start"), 1_000_000))
-    buckets = upwards.annotate(altitude_buckets(flights), lower=upwards.sum_before(F.lit(1)))
+    buckets = upwards.annotate(altitude_buckets(tallied), lower=upwards.sum_before(F.lit(1)))
     placed = buckets.withColumn("place", F.col("lower") + 1)
     return _panel(placed, "altitude_histogram", "bucket_start", "flights")
 
 
-def _feed_panel(flights: DataFrame) -> DataFrame:
-    return _panel(latest_contacts(flights), "live_feed", "icao24", "last_contact")
-
-
-SUMMARY_PANELS = (_figure_panels, _country_panel)
-ALL_PANELS = (*SUMMARY_PANELS, _histogram_panel, _feed_panel)
-
-
-def publish_panels(
-    flights: DataFrame, panels: Iterable[Callable[[DataFrame], DataFrame]], dashboard_dir: str
-) -> DataFrame:
-    """Replace the dashboard in ``dashboard_dir`` in one step. Each panel scans ``flights``."""
-    dashboard = SnapshotTable(Location(flights.sparkSession, dashboard_dir), PANEL_ROWS)
-    rows = reduce(DataFrame.unionByName, (panel(flights) for panel in panels))
-    dashboard.replace(rows, dashboard.next_step())
+def _publish(panels: list[DataFrame], dashboard_dir: str) -> DataFrame:
+    dashboard = SnapshotTable(Location(panels[0].sparkSession, dashboard_dir), PANEL_ROWS)
+    dashboard.replace(reduce(DataFrame.unionByName, panels), dashboard.next_step())
     return dashboard.read()
 
 
 def refresh(stored: DataFrame, dashboard_dir: str) -> DataFrame:
-    """Merge the stored rows once, and publish all panels from that one state of the table."""
-    flights = materialize(merge_stored(stored).select("time_position", *FEED_COLUMNS))
-    return publish_panels(flights, ALL_PANELS, dashboard_dir)
+    """Replace all panels in ``dashboard_dir`` in one step.
+
+    They show one state of the table: a DataFrame of files keeps to those that it first listed,
+    whatever is appended meanwhile.
+    """
+    tallied = _summed_tallies(merge_stored(stored))
+    feed = _panel(latest_contacts(merge_recent(stored)), "live_feed", "icao24", "last_contact")
+    return _publish([*_summary_panels(tallied), _histogram_panel(tallied), feed], dashboard_dir)
 
 
 def run_end_to_end(
@@ -163,7 +209,7 @@ def run_end_to_end(
     topic = publish_polls(spark, input_dir, f"{home}/topic", f"{home}/polls", cap)
     events = split_decoded(decode_addressed(topic), f"{home}/events").accepted
     flights = write_table(merge_events(events), f"{home}/flights")
-    return publish_panels(flights, SUMMARY_PANELS, f"{home}/dashboard")
+    return _publish(_summary_panels(tallies(flights)), f"{home}/dashboard")
 
 
 def summary_line(flights: DataFrame, basis: str) -> DataFrame:
@@ -172,62 +218,59 @@ def summary_line(flights: DataFrame, basis: str) -> DataFrame:
     standing = F.when(_is_named_country(), F.struct(-F.col("flights"), "origin_country"))
     return countries.agg(
         F.lit(basis).alias("basis"),
-        F.coalesce(F.sum("flights"), F.lit(0)).alias("total_flights"),
-        F.coalesce(F.sum("in_air"), F.lit(0)).alias("in_air"),
-        F.count("*").alias("countries"),
-        F.bround(pooled_altitude()).alias("avg_altitude"),
+        *_figures(),
         F.min_by("origin_country", standing).alias("top_country"),
         F.min_by("flights", standing).alias("top_country_flights"),
     )
 
 
-def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_stored(STORED_FLIGHTS.load(spark, data_dir))
+def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tallies(merge_stored(STORED_FLIGHTS.load(spark, data_dir)))
 
 
 def total_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many position records the flights table holds."""
-    return headline_figures(_flights(spark, data_dir)).select("total_flights")
+    return headline_figures(_tallies(spark, data_dir)).select("total_flights")
 
 
 def in_air_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of the flights table are airborne."""
-    return headline_figures(_flights(spark, data_dir)).select("in_air")
+    return headline_figures(_tallies(spark, data_dir)).select("in_air")
 
 
 def countries_represented(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct countries in the flights table."""
-    return headline_figures(_flights(spark, data_dir)).select("countries")
+    return headline_figures(_tallies(spark, data_dir)).select("countries")
 
 
 def avg_cruise_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean altitude of the airborne records, in whole metres."""
-    return headline_figures(_flights(spark, data_dir)).select("avg_altitude")
+    return headline_figures(_tallies(spark, data_dir)).select("avg_altitude")
 
 
 def top_countries_15(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 named countries with the most records."""
-    return busiest_countries(_flights(spark, data_dir), 15)
+    return busiest_countries(_tallies(spark, data_dir), 15)
 
 
 def top_countries_10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 countries with the most records, the unnamed one included."""
-    return busiest_countries(_flights(spark, data_dir), 10, unnamed=True)
+    return busiest_countries(_tallies(spark, data_dir), 10, unnamed=True)
 
 
 def altitude_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 5,000 airborne altitudes that show the whole distribution."""
-    return sample_altitudes(_flights(spark, data_dir))
+    return sample_altitudes(merge_drawn(STORED_FLIGHTS.load(spark, data_dir)))
 
 
 def altitude_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of all airborne altitudes, in bands of 250 metres."""
-    return altitude_buckets(_flights(spark, data_dir))
+    return altitude_buckets(_tallies(spark, data_dir))
 
 
 def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most recent records that have a callsign."""
-    return latest_contacts(_flights(spark, data_dir))
+    return latest_contacts(merge_recent(STORED_FLIGHTS.load(spark, data_dir)))
 
 
 def live_feed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.events import is_airborne
-from wakeline.functions.geo import distance_m, earth_centred, position
-from wakeline.functions.times import floor_to
+from wakeline.functions.geo import (
+    distance_m,
+    earth_centred,
+    earth_centred_velocity,
+    length,
+    position,
+)
+from wakeline.functions.times import MINUTE, ceil_to, floor_to
 from wakeline.operators.latest import newest
 from wakeline.operators.proximity import Reach, candidate_pairs
-from wakeline.plans.tracks import track_points
+from wakeline.plans.tracks import MAX_CLIMB, MAX_SPEED, track_points, with_checked_motion
 from wakeline.sources.feeds import FLIGHT_EVENTS
 
 # Standard separation in metres: five nautical miles sideways, or about 1,000 feet in height.
 LATERAL_SEPARATION = 9260
 VERTICAL_SEPARATION = 300
 
+_AXES = ("x", "y", "z", "altitude")
+# Metres by which a projected altitude may be off through floating-point arithmetic alone.
+_ROUNDING = 1e-6
+
 
 def needs_separation() -> Column:
     """Whether a position report is of an aircraft in the air at a known altitude."""
@@ -62,6 +72,66 @@ def encounters(points: DataFrame, slot_seconds: int = 10) -> DataFrame:
     )
 
 
+def _courses(points: DataFrame) -> DataFrame:
+    """At each whole minute ``at_time``, where an aircraft's last report of that minute puts it."""
+    known = with_checked_motion(points.where(needs_separation())).dropna(
+        subset=["velocity", "true_track"]
+    )
+    minutes = known.withColumn("at_time", ceil_to(F.col("time_position"), MINUTE))
+    climb = F.when(F.abs("vertical_rate") <= MAX_CLIMB, F.col("vertical_rate")).otherwise(0.0)
+    speeds = [*earth_centred_velocity(position(), F.col("velocity"), F.col("true_track")), climb]
+    places = [*earth_centred(position()), F.col("baro_altitude")]
+    age = F.col("at_time") - F.col("time_position")
+    return newest(minutes, ["icao24", "at_time"], ["time_position"]).select(
+        "icao24",
+        "at_time",
+        *((at + speed * age).alias(axis) for axis, at, speed in zip(_AXES, places, speeds)),
+        *(speed.alias(f"{axis}_speed") for axis, speed in zip(_AXES, speeds)),
+    )
+
+
+def conflicts(points: DataFrame, look_ahead: int = MINUTE) -> DataFrame:
+    """At each minute, the separated pairs that will not be so if both fly on as they do.
+
+    ``seconds_ahead`` is when separation would be lost, and ``distance_m`` how far apart the two
+    still are. A pair is tested every five seconds up to ``look_ahead``.
+    """
+    half = look_ahead / 2
+    sideways = LATERAL_SEPARATION + MAX_SPEED * look_ahead
+    upwards = VERTICAL_SEPARATION + MAX_CLIMB * look_ahead
+    # Halfway through, each aircraft is within half its way of every place that it passes.
+    halfway = [F.col(axis) + F.col(f"{axis}_speed") * half for axis in _AXES]
+    reaches = list(zip(halfway, (sideways, sideways, sideways, upwards)))
+    a, b = F.col("a"), F.col("b")
+
+    def apart(seconds: Column) -> tuple[Column, Column]:
+        *lateral, vertical = (
+            b[axis] - a[axis] + (b[f"{axis}_speed"] - a[f"{axis}_speed"]) * seconds
+            for axis in _AXES
+        )
+        return length(lateral), F.abs(vertical)
+
+    def is_too_close(seconds: Column) -> Column:
+        lateral, vertical = apart(seconds)
+        return (vertical < VERTICAL_SEPARATION - _ROUNDING) & (lateral < LATERAL_SEPARATION)
+
+    courses, ahead = _courses(points), F.col("ahead")
+    return (
+        candidate_pairs(courses, courses, reaches, same=["at_time"])
+        .where((a.icao24 < b.icao24) & (apart(F.lit(half))[0] <= sideways))
+        .withColumn("ahead", F.explode(F.lit(list(range(0, look_ahead + 1, 5)))))
+        .where(is_too_close(ahead))
+        .groupBy("a.at_time", a.icao24.alias("icao24_a"), b.icao24.alias("icao24_b"))
+        .agg(F.min(ahead).alias("seconds_ahead"), F.min(apart(F.lit(0))[0]).alias("distance_m"))
+        .where(F.col("seconds_ahead") > 0)
+    )
+
+
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the airborne aircraft that came within five nautical miles and 300 metres."""
     return encounters(track_points(FLIGHT_EVENTS.load(spark, data_dir)))
+
+
+def predicted_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the aircraft that were on course to lose their separation within a minute."""
+    return conflicts(track_points(FLIGHT_EVENTS.load(spark, data_dir)))

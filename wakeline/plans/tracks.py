@@ -18,8 +18,8 @@ from wakeline.schema import FLIGHT_KEY
 from wakeline.sources.feeds import FLIGHT_EVENTS
 from wakeline.storage import materialize
 
-# No aircraft in the feed is faster than this, in metres per second.
-MAX_SPEED = 400
+# No aircraft in the feed flies, or climbs and descends, faster than this, in metres per second.
+MAX_SPEED, MAX_CLIMB = 400, 30
 # After a longer silence, an aircraft is no longer taken to be on the same flight.
 MAX_SILENCE_SECONDS = 30 * MINUTE
 

@@ -19,7 +19,7 @@ from wakeline.operators.latest import newest
 from wakeline.plans.flights import merge_events
 from wakeline.plans.tracks import flown_steps, track_points
 from wakeline.sources.feeds import FLIGHT_EVENTS
-from wakeline.storage import work_folder, write_table
+from wakeline.storage import materialize, work_folder, write_table
 
 # Cells per degree of the heat map. Each must be a power of two, so that the cells nest exactly.
 GRID_RESOLUTIONS = (1, 4, 16)
@@ -138,6 +138,27 @@ def density_grid(points: DataFrame) -> DataFrame:
     )
 
 
+def sector_peaks(points: DataFrame) -> DataFrame:
+    """Per one-degree cell and hour, its airborne aircraft and the most of them in any one minute.
+
+    ``peak_minute`` is the first minute with that many.
+    """
+    minute = floor_to(F.col("time_position"), MINUTE).alias("minute")
+    sector = ["cell", floor_to(F.col("minute"), HOUR).alias("hour_start")]
+    visits = materialize(
+        points.where(is_airborne()).select(grid_cell(1).alias("cell"), minute, "icao24").distinct()
+    )
+    totals = visits.groupBy(*sector).agg(
+        F.count_distinct("icao24").alias("aircraft"), F.count("*").alias("aircraft_minutes")
+    )
+    minutes = visits.groupBy("cell", "minute").agg(F.count("*").alias("present"))
+    peaks = minutes.groupBy(*sector).agg(
+        F.max("present").alias("peak_aircraft"),
+        F.min_by("minute", F.struct(-F.col("present"), "minute")).alias("peak_minute"),
+    )
+    return totals.join(peaks, ["cell", "hour_start"]).select("cell.*", "*").drop("cell")
+
+
 def level_flight(points: DataFrame, max_rate: float = 1.0) -> DataFrame:
     """The seconds flown level at each ``flight_level`` (hundreds of feet), eastward and westward.
 
@@ -181,6 +202,11 @@ def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_grid(track_points(FLIGHT_EVENTS.load(spark, data_dir)))
 
 
+def sector_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how crowded each piece of airspace gets at its busiest, hour by hour."""
+    return sector_peaks(track_points(FLIGHT_EVENTS.load(spark, data_dir)))
+
+
 def cruise_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where aircraft really cruise, which a mean over climbs and approaches cannot tell."""
     return level_flight(track_points(FLIGHT_EVENTS.load(spark, data_dir)))

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.climb import direction, raises_alert
 from wakeline.functions.events import flight_name
-from wakeline.functions.geo import distance_m, earth_centred, moved, position
+from wakeline.functions.geo import earth_centred, earth_centred_velocity, length, position
 from wakeline.functions.times import MINUTE, floor_to
 from wakeline.operators.graph import connected_components
 from wakeline.operators.proximity import candidate_pairs
 from wakeline.operators.timeline import Timeline
 from wakeline.plans.alerts import timed_events, with_rates
 from wakeline.plans.tracks import (
+    MAX_CLIMB,
     MAX_SILENCE_SECONDS,
     MAX_SPEED,
     is_position_report,
@@ -28,12 +29,14 @@ from wakeline.storage import materialize
 # Motion alone links fixes that are at most this many seconds apart.
 _LINK_SECONDS = MINUTE
 # How far a fix may be from its prediction: a measuring error in metres, plus what an aircraft can
-# do in the meantime, as an acceleration in m/s² and a vertical rate in m/s.
-_POSITION_ERROR, _MAX_ACCELERATION = 500, 6
-_ALTITUDE_ERROR, _MAX_VERTICAL_RATE = 100, 30
+# do in the meantime, as an acceleration in m/s².
+_POSITION_ERROR, _ALTITUDE_ERROR = 500, 100
+_MAX_ACCELERATION = 6
 
 _FIX_KEY = ["icao24", "time_position", "latitude", "longitude"]
-_MOTION = ["time_position", "latitude", "longitude", "baro_altitude", "velocity", "true_track"]
+# A fix has its position and velocity as vectors, so that comparing two takes no trigonometry.
+_AXES, _SPEEDS = ("x", "y", "z"), ("x_speed", "y_speed", "z_speed")
+_MOTION = ["time_position", "baro_altitude", *_AXES, *_SPEEDS]
 
 
 def suspect_addresses(events: DataFrame, min_minutes: int = 2) -> DataFrame:
@@ -54,22 +57,25 @@ def _elapsed(before: Column, after: Column) -> Column:
     return after.time_position - before.time_position
 
 
+def _way(before: Column, after: Column) -> list[Column]:
+    return [after[axis] - before[axis] for axis in _AXES]
+
+
 def _is_within_reach(before: Column, after: Column) -> Column:
-    return distance_m(before, after) <= _POSITION_ERROR + MAX_SPEED * _elapsed(before, after)
+    return length(_way(before, after)) <= _POSITION_ERROR + MAX_SPEED * _elapsed(before, after)
 
 
 def _miss(before: Column, after: Column) -> Column:
     """Metres by which ``after`` misses where ``before`` was heading; null if it cannot follow."""
     seconds = _elapsed(before, after)
-    way, course = before.velocity * seconds, F.radians(before.true_track)
-    is_predictable = way.isNotNull() & course.isNotNull()
-    expected = moved(before, way * F.cos(course), way * F.sin(course))
-    miss = F.when(is_predictable, distance_m(expected, after)).otherwise(distance_m(before, after))
+    expected = [F.coalesce(before[speed], F.lit(0.0)) * seconds for speed in _SPEEDS]
+    miss = length(went - meant for went, meant in zip(_way(before, after), expected))
+    is_predictable = before.x_speed.isNotNull()
     leeway = F.when(is_predictable, _MAX_ACCELERATION * seconds / 2).otherwise(MAX_SPEED) * seconds
     climbed = F.coalesce(F.abs(after.baro_altitude - before.baro_altitude), F.lit(0))
     is_possible = (
         seconds.between(1, _LINK_SECONDS)
-        & (climbed <= _ALTITUDE_ERROR + _MAX_VERTICAL_RATE * seconds)
+        & (climbed <= _ALTITUDE_ERROR + MAX_CLIMB * seconds)
         & (miss <= _POSITION_ERROR + leeway)
     )
     return F.when(is_possible, miss)
@@ -77,6 +83,7 @@ def _miss(before: Column, after: Column) -> Column:
 
 def _fixes(reports: DataFrame) -> DataFrame:
     """Fold the copies of a report. An unknown ``name`` or ``country`` is the empty text."""
+    velocity = earth_centred_velocity(position(), F.col("velocity"), F.col("true_track"))
     return (
         with_checked_motion(reports)
         .groupBy(*_FIX_KEY)
@@ -87,6 +94,8 @@ def _fixes(reports: DataFrame) -> DataFrame:
             *(F.max(name).alias(name) for name in ("baro_altitude", "velocity", "true_track")),
         )
         .fillna("", subset=["name", "country"])
+        .withColumns(dict(zip(_AXES + _SPEEDS, earth_centred(position()) + velocity)))
+        .drop("velocity", "true_track")
     )
 
 
@@ -120,7 +129,7 @@ def _with_pieces(fixes: DataFrame) -> DataFrame:
 
 def _links_between_pieces(fixes: DataFrame) -> DataFrame:
     """Link each piece to the one that holds the best predecessor of its first fix."""
-    reaches = [(axis, MAX_SPEED * _LINK_SECONDS) for axis in earth_centred(position())]
+    reaches = [(axis, MAX_SPEED * _LINK_SECONDS) for axis in map(F.col, _AXES)]
     reaches.append((F.col("time_position"), _LINK_SECONDS))
     start, before = F.col("a"), F.col("b")
 

@@ -11,6 +11,9 @@ from wakeline.sources.feeds import FLIGHT_EVENTS, STORED_FLIGHTS
 from wakeline.storage import Location
 from wakeline.streaming.service import Branch, Service
 
+# The steps in between are left for the table's first rows, and for replays while the service rests.
+_STEPS_PER_BATCH = 1_000_000
+
 _FIGURES = "origin_country string, flights long, in_air long, avg_altitude double"
 
 
@@ -29,8 +32,7 @@ class FlightsUpsert(Service):
 
     def _upsert(self, events: DataFrame, batch_id: int) -> None:
         self.quarantine.append(events.where(~has_address()), batch_id)
-        # Step 0 is kept for the rows that the table starts from.
-        self.flights.upsert(flight_rows(events), "arrival_seq", step=batch_id + 1)
+        self.flights.upsert(flight_rows(events), "arrival_seq", (batch_id + 1) * _STEPS_PER_BATCH)
 
 
 class LivePanels(Service):

@@ -44,11 +44,14 @@ class Producer(Service):
         return [Branch("publish", stream, self._publish)]
 
     def _publish(self, responses: DataFrame, batch_id: int) -> None:
-        handled = self.polls.read(self.polls.partitions_of(responses), before=batch_id)
+        hours, offset = self.polls.partitions_of(responses), self._next_offset(batch_id)
+        handled = self.polls.read(hours, before=batch_id)
         with cached(poll_outcomes(responses, self.cap).join(handled, "poll_id", "anti")) as fresh:
-            log = poll_log(fresh, self._next_offset(batch_id))
-            self.topic.append(poll_messages(responses, log), batch_id)
-            self.polls.rewrite(self.polls.clustered(handled.unionByName(log)), batch_id)
+            log = handled.unionByName(poll_log(fresh, offset))
+            self.polls.rewrite(self.polls.clustered(log), batch_id)
+
+        announced = self.polls.read(hours).where(F.col("first_offset") >= offset)
+        self.topic.append(poll_messages(responses, announced), batch_id)
         if self.forward:
             self.forward(self.topic.read_step(batch_id))
 

@@ -67,11 +67,14 @@ class ProximityAlerts(Service):
         )
 
     def _pairs_of_reports(self, fixes: DataFrame, known: DataFrame, fresh: DataFrame) -> DataFrame:
-        """Unfold pairs of fixes again. A pair is raised in the batch of its later report."""
+        """Unfold pairs of fixes again. A pair is raised in the batch of its later report.
+
+        Each join is a stage of its own, which lets Spark split the copies of a fix over tasks.
+        """
         waited = F.col("arrived_b") - F.col("arrived_a")
         return (
             fixes.join(known.toDF("seq_a", "arrived_a", "a"), "a")
-            .join(fresh.toDF("seq_b", "arrived_b", "b").join(fixes, "b", "semi"), "b")
+            .join(fresh.toDF("seq_b", "arrived_b", "b"), "b")
             .where((F.col("seq_a") < F.col("seq_b")) & (waited <= self.max_wait_us))
             .withColumns({"icao24_a": F.col("a.icao24"), "icao24_b": F.col("b.icao24")})
         )

@@ -64,6 +64,7 @@ class Service(ABC):
 
     def __init__(self, home: Location):
         self.home = home
+        self._checkpoints = home / "checkpoints"
 
     @abstractmethod
     def branches(self, stream: DataFrame) -> list[Branch]:
@@ -77,6 +78,7 @@ class Service(ABC):
 
         They take a batch every ``interval``, or without one, end after the input there is now.
         """
+        self._claim_home()
         queries: list[StreamingQuery] = []
         try:
             with _stream_defaults(self.home):
@@ -107,6 +109,16 @@ class Service(ABC):
         """Run over the feed as a data folder has archived it."""
         return self.run(self.archived(self.feed.path(data_dir)))
 
+    def _claim_home(self) -> None:
+        """Refuse to number batches from 0 again in a used home: they would pass for repeats."""
+        claim, claims = f"_home-of-{type(self).__name__}", self.home.names("_home-of-*")
+        if claims and claims != [claim]:
+            raise ValueError(f"{self.home.path} belongs to another service: see {claims[0]}")
+        if claims and not self._checkpoints.exists():
+            raise ValueError(f"{self.home.path} has lost its checkpoints; start in a new home")
+        self._checkpoints.create()
+        (self.home / claim).create()
+
     def _start(
         self, branch: Branch, interval: str | None, after_batch: AfterBatch | None
     ) -> StreamingQuery:
@@ -119,7 +131,7 @@ class Service(ABC):
         return (
             branch.rows.writeStream.foreachBatch(handle)
             .outputMode(branch.output_mode)
-            .option("checkpointLocation", (self.home / "checkpoints" / branch.name).path)
+            .option("checkpointLocation", (self._checkpoints / branch.name).path)
             .trigger(**trigger)
             .start()
         )
