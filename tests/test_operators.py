@@ -67,6 +67,12 @@ def test_a_dead_end_passes_its_rank_to_all_nodes(frame):
     assert scores == pytest.approx({node: 1 / 6 + share / 2 for node, share in received.items()})
 
 
+def test_a_cycle_without_dead_ends_keeps_a_node_that_nothing_points_to(frame):
+    edges = frame([("a", "b", 1), ("b", "a", 1), ("c", "a", 1)], "src", "dst", "weight")
+    scores = dict(values(page_rank(edges, iterations=7, damping=0.5), "node", "score"))
+    assert (scores["c"], sum(scores.values())) == pytest.approx((1 / 6, 1))
+
+
 def test_hops_follow_edges_in_their_direction_only(frame):
     edges = frame([(0, 1), (1, 2), (2, 3), (0, 2), (3, 0), (9, 0)], "src", "dst")
     found = hop_counts(edges, frame([(0,)], "node"))

@@ -1,7 +1,7 @@
 """Iterative graph algorithms over an edge table with the columns ``src`` and ``dst``.
 
-Every iteration ends in a table in the shared folder. That keeps plans short, lets a job go on
-after losing executors, and gives each join two stored sides of known size, which Spark broadcasts
+Iterations hand on their results as tables in the shared folder. That keeps plans short, lets a job
+go on after losing executors, and gives joins stored sides of known size, which Spark broadcasts
 when they are small and splits where one node has a large share of the edges.
 """
 
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from wakeline.storage import materialize, materialize_measuring
 
+# PageRank iterations in one plan share one shuffle of the edges.
+_ITERATIONS_PER_PLAN = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge to another: its ``component`` and that one's ``members``.
@@ -82,32 +85,47 @@ def degrees(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``degrees`` of each node with its PageRank ``score``; the scores sum to 1.
 
-    A node passes its score along its edges in proportion to their ``weight``. A node without
-    outgoing edges passes it to all nodes, which takes one number rather than an edge to each.
+    A node passes its score along its edges in proportion to their ``weight``, and a dead end to
+    all nodes. To spare each dead end an edge to every node, an extra node named null holds the sum
+    of their scores and passes that on for them.
     """
     edges = materialize(edges)
-    nodes, size = materialize_measuring(degrees(edges), F.count("*"))
+    nodes, size, dead_ends = materialize_measuring(
+        degrees(edges), F.count("*"), F.count_if(F.col("outgoing") == 0)
+    )
     equal_share = 1 / max(size, 1)
-    in_dead_ends = F.coalesce(F.sum(F.when(F.col("outgoing") == 0, F.col("score"))), F.lit(0.0))
-
-    scores = nodes.withColumn("score", F.lit(equal_share))
-    for _ in range(iterations):
-        scores, stranded = materialize_measuring(scores, in_dead_ends)
-        sent = edges.join(scores.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"),
-            (F.col("score") * F.col("weight") / F.col("outgoing")).alias("received"),
-        )
-        received = F.coalesce(F.sum("received"), F.lit(0.0)) + stranded * equal_share
+    shares = materialize(_shares(edges, nodes, equal_share))
+
+    start = F.when(F.col("node").isNull(), dead_ends).otherwise(1) * equal_share
+    scores = shares.select(F.col("dst").alias("node")).distinct().withColumn("score", start)
+    for done in range(1, iterations + 1):
         scores = (
-            nodes.unionByName(sent, allowMissingColumns=True)
+            shares.join(scores, F.col("src").eqNullSafe(F.col("node")))
+            .select(F.col("dst").alias("node"), (F.col("share") * F.col("score")).alias("passed"))
             .groupBy("node")
-            .agg(
-                F.max("outgoing").alias("outgoing"),
-                F.max("incoming").alias("incoming"),
-                ((1 - damping) * equal_share + damping * received).alias("score"),
-            )
+            .agg(((1 - damping) * start + damping * F.sum("passed")).alias("score"))
         )
-    return scores
+        if done % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return nodes.join(scores, "node")
+
+
+def _shares(edges: DataFrame, nodes: DataFrame, equal_share: float) -> DataFrame:
+    """The ``share`` of its score that ``src`` passes to ``dst``; null stands for all dead ends."""
+    along_edges = edges.join(nodes.withColumnRenamed("node", "src"), "src").select(
+        "src", "dst", (F.col("weight") / F.col("outgoing")).alias("share")
+    )
+    from_dead_ends = nodes.select(F.col("node").alias("dst"), F.lit(equal_share).alias("share"))
+    # The null node gets a copy of what any dead end gets. If there is none, it still gets zeros.
+    copied = F.when(F.col("outgoing") == 0, F.col("share")).otherwise(0.0)
+    copy = F.struct(F.lit(None).alias("dst"), copied.alias("share"))
+    return (
+        along_edges.unionByName(from_dead_ends, allowMissingColumns=True)
+        .join(nodes.withColumnRenamed("node", "dst"), "dst")
+        .select("src", F.inline(F.array(F.struct("dst", "share"), copy)))
+        .groupBy("src", "dst")
+        .agg(F.sum("share").alias("share"))
+    )
 
 
 def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:

@@ -39,18 +39,16 @@ def _in_cells(
     rows: DataFrame, side: str, reaches: Sequence[Reach], same: Sequence[str]
 ) -> DataFrame:
     """Each row once per cell, with a bit mask of the coordinates along which it is a visitor."""
-    homes, borders = {}, F.lit(0)
-    for axis, (coordinate, reach) in enumerate(reaches):
-        home = homes[f"_home_{axis}"] = F.floor(coordinate / reach / _CELL_EDGE)
-        reaches_next = F.floor((coordinate / reach + _REACH) / _CELL_EDGE) > home
-        borders += reaches_next.cast("int") * 2**axis
-
-    visits = F.col("_visits")
-    cell = F.xxhash64(*(F.col(home) + F.getbit(visits, F.lit(n)) for n, home in enumerate(homes)))
+    in_edges = {f"_at_{n}": axis / (reach * _CELL_EDGE) for n, (axis, reach) in enumerate(reaches)}
+    visits, borders, indexes = F.col("_visits"), F.lit(0), []
+    for bit, at in enumerate(map(F.col, in_edges)):
+        borders += (F.floor(at + _REACH / _CELL_EDGE) > F.floor(at)).cast("int") * 2**bit
+        indexes.append(F.floor(at) + F.getbit(visits, F.lit(bit)))
     return (
-        rows.withColumns({**homes, "_borders": borders})
+        rows.withColumns(in_edges)
+        .withColumn("_borders", borders)
         .withColumn("_visits", F.explode(F.sequence(F.lit(0), "_borders")))
         .where(visits.bitwiseAND(F.col("_borders")) == visits)
-        .select(cell, *same, F.struct(*rows.columns), visits)
+        .select(F.xxhash64(*indexes), *same, F.struct(*rows.columns), visits)
         .toDF("_cell", *same, side, f"_{side}_visits")
     )

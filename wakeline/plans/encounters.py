@@ -15,15 +15,18 @@ from wakeline.functions.geo import (
 )
 from wakeline.functions.times import MINUTE, ceil_to, floor_to
 from wakeline.operators.latest import newest
+from wakeline.operators.projection import with_column_once
 from wakeline.operators.proximity import Reach, candidate_pairs
 from wakeline.plans.tracks import MAX_CLIMB, MAX_SPEED, track_points, with_checked_motion
 from wakeline.sources.feeds import FLIGHT_EVENTS
+from wakeline.storage import materialize
 
 # Standard separation in metres: five nautical miles sideways, or about 1,000 feet in height.
 LATERAL_SEPARATION = 9260
 VERTICAL_SEPARATION = 300
 
 _AXES = ("x", "y", "z", "altitude")
+_SPEEDS = tuple(f"{axis}_speed" for axis in _AXES)
 # Metres by which a projected altitude may be off through floating-point arithmetic alone.
 _ROUNDING = 1e-6
 
@@ -82,11 +85,12 @@ def _courses(points: DataFrame) -> DataFrame:
     speeds = [*earth_centred_velocity(position(), F.col("velocity"), F.col("true_track")), climb]
     places = [*earth_centred(position()), F.col("baro_altitude")]
     age = F.col("at_time") - F.col("time_position")
-    return newest(minutes, ["icao24", "at_time"], ["time_position"]).select(
-        "icao24",
-        "at_time",
-        *((at + speed * age).alias(axis) for axis, at, speed in zip(_AXES, places, speeds)),
-        *(speed.alias(f"{axis}_speed") for axis, speed in zip(_AXES, speeds)),
+    moved_on = [at + F.col(speed) * age for at, speed in zip(places, _SPEEDS)]
+    return (
+        newest(minutes, ["icao24", "at_time"], ["time_position"])
+        .withColumns(dict(zip(_SPEEDS, speeds)))
+        .withColumns(dict(zip(_AXES, moved_on)))
+        .select("icao24", "at_time", *_AXES, *_SPEEDS)
     )
 
 
@@ -100,14 +104,14 @@ def conflicts(points: DataFrame, look_ahead: int = MINUTE) -> DataFrame:
     sideways = LATERAL_SEPARATION + MAX_SPEED * look_ahead
     upwards = VERTICAL_SEPARATION + MAX_CLIMB * look_ahead
     # Halfway through, each aircraft is within half its way of every place that it passes.
-    halfway = [F.col(axis) + F.col(f"{axis}_speed") * half for axis in _AXES]
+    halfway = [F.col(axis) + F.col(speed) * half for axis, speed in zip(_AXES, _SPEEDS)]
     reaches = list(zip(halfway, (sideways, sideways, sideways, upwards)))
     a, b = F.col("a"), F.col("b")
 
     def apart(seconds: Column) -> tuple[Column, Column]:
         *lateral, vertical = (
-            b[axis] - a[axis] + (b[f"{axis}_speed"] - a[f"{axis}_speed"]) * seconds
-            for axis in _AXES
+            b[axis] - a[axis] + (b[speed] - a[speed]) * seconds
+            for axis, speed in zip(_AXES, _SPEEDS)
         )
         return length(lateral), F.abs(vertical)
 
@@ -115,15 +119,16 @@ def conflicts(points: DataFrame, look_ahead: int = MINUTE) -> DataFrame:
         lateral, vertical = apart(seconds)
         return (vertical < VERTICAL_SEPARATION - _ROUNDING) & (lateral < LATERAL_SEPARATION)
 
-    courses, ahead = _courses(points), F.col("ahead")
+    moments = F.lit(list(range(0, look_ahead + 1, 5)))
+    may_meet = apart(F.lit(half))[0] <= sideways
+    first_loss = F.when(may_meet, F.array_min(F.filter(moments, is_too_close)))
+    courses = materialize(_courses(points))
+    pairs = candidate_pairs(courses, courses, reaches, same=["at_time"]).where(a.icao24 < b.icao24)
     return (
-        candidate_pairs(courses, courses, reaches, same=["at_time"])
-        .where((a.icao24 < b.icao24) & (apart(F.lit(half))[0] <= sideways))
-        .withColumn("ahead", F.explode(F.lit(list(range(0, look_ahead + 1, 5)))))
-        .where(is_too_close(ahead))
-        .groupBy("a.at_time", a.icao24.alias("icao24_a"), b.icao24.alias("icao24_b"))
-        .agg(F.min(ahead).alias("seconds_ahead"), F.min(apart(F.lit(0))[0]).alias("distance_m"))
+        with_column_once(pairs, "seconds_ahead", first_loss)
         .where(F.col("seconds_ahead") > 0)
+        .select("a.at_time", a.icao24, b.icao24, "seconds_ahead", apart(F.lit(0))[0])
+        .toDF("at_time", "icao24_a", "icao24_b", "seconds_ahead", "distance_m")
     )
 
 

@@ -103,8 +103,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, float | None]:
-    """Materialize ``rows`` and compute one aggregate over them in the same pass."""
+def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple:
+    """The materialized ``rows``, followed by aggregates over them from the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    stored = materialize(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    return stored, *(observation.get[name] for name in named)
