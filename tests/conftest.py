@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         "wakeline-tests",
         master="local[*]",
         settings={
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",

@@ -1,5 +1,6 @@
 """The services, batch by batch. Running a new instance is a restart from the checkpoint."""
 
+import shutil
 from itertools import chain
 
 import pytest
@@ -97,7 +98,7 @@ def test_a_failing_branch_stops_the_service_and_leaves_the_session_as_it_was(spa
 
 def test_a_home_that_has_lost_its_checkpoints_is_refused(home, inbox):
     Recorder(home).run(inbox.deliver([{}]))
-    (home / "checkpoints").remove()
+    shutil.rmtree((home / "checkpoints").path)
     with pytest.raises(ValueError, match="checkpoints"):
         Recorder(home).run(inbox.deliver([{}]))
 
@@ -251,6 +252,13 @@ def test_copies_are_recognised_across_batches_and_a_crash(home, inbox):
     assert [values(passed.read_step(step), "icao24") for step in range(3)] == [[None], ["a"], ["A"]]
 
 
+def test_deduplication_with_a_bounded_memory_forgets(home, inbox):
+    arrivals = [("a", 0), ("a", 50), ("b", 500), ("c", 510), ("a", 520)]
+    stream = inbox.deliver(*([heard(name, 1, at=MIDNIGHT + at)] for name, at in arrivals))
+    passed = Deduplication(home, memory_seconds=60).run(stream).events.read()
+    assert values(passed, "icao24") == ["a", "a", "b", "c"]
+
+
 def test_a_late_event_fills_gaps_in_the_state_but_overwrites_nothing(home, inbox):
     stream = inbox.deliver(
         [heard("a", 9, 900, latitude=1.0), heard("b", None)],
@@ -300,3 +308,9 @@ def test_sliding_counts_take_each_aircraft_once_and_accept_late_events(home, inb
     counts = through_crash(SlidingAircraftCounts, home, stream, window_minutes=2).counts.read()
     found = values(counts, "window_start", "aircraft")
     assert found == [(3480, 1), (3540, 2), (3600, 1), (3660, 1)]
+
+
+def test_sliding_windows_close_if_they_are_given_a_delay(home, inbox):
+    stream = inbox.deliver([heard("a", 3600)], [heard("a", 3660)], [heard("b", 3599)])
+    counts = SlidingAircraftCounts(home, window_minutes=2, delay=30).run(stream).counts.read()
+    assert values(counts, "window_start", "aircraft") == [(3540, 2), (3600, 1), (3660, 1)]

@@ -5,6 +5,7 @@ which the first twelve are the event fields.
 """
 
 import logging
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,14 @@ def _field_as_sent(name: str) -> Column:
     return value.alias(name)
 
 
+@cache
+def _key_and_value() -> tuple[Column, Column]:
+    """The message of the current state. The expression is large, and every batch needs it."""
+    key = F.coalesce(_field("icao24"), F.lit(""))
+    value = json_values.to_object(map(_field_as_sent, EVENT_FIELDS))
+    return key.cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")
+
+
 def poll_outcomes(responses: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
     """One row per poll: its ``outcome``, and how many of its ``states`` are to be ``published``.
 
@@ -160,8 +169,7 @@ def poll_messages(responses: DataFrame, log: DataFrame) -> DataFrame:
     return _elements(polls, states).select(
         (F.col("first_offset") + F.col("state_no")).alias("msg_offset"),
         F.col("fetched_at").alias("appended_at"),
-        F.coalesce(_field("icao24"), F.lit("")).cast("binary").alias("msg_key"),
-        json_values.to_object(map(_field_as_sent, EVENT_FIELDS)).cast("binary").alias("msg_value"),
+        *_key_and_value(),
         "poll_id",
         "state_no",
     )

@@ -6,21 +6,20 @@ that is repeated after a crash needs. Like Spark's streaming checkpoints, this r
 per table and on a file system with atomic renames.
 """
 
-import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from wakeline.sinks.retry import with_retries
-from wakeline.storage import Location
+from wakeline.storage import Location, OwnFolder
 
 
 class _SteppedTable:
     def __init__(self, home: Location, schema: StructType | str):
         self.home = home
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._own_steps: set[int] = set()
+        self._own_steps: dict[int, OwnFolder] = {}
         home.create()
 
     def steps(self, before: int | None = None) -> list[int]:
@@ -42,12 +41,11 @@ class _SteppedTable:
         # A repeated step is computed and then discarded, not skipped: a stateful stream only
         # saves its state if its output is consumed.
         def attempt() -> None:
-            draft = self.home / f"_draft-{uuid.uuid4().hex}"
+            draft = self.home.new_folder("_draft")
             try:
                 write(draft)
                 if not self._folder(step).exists():
-                    draft.rename(self._folder(step))
-                    self._own_steps.add(step)
+                    self._own_steps[step] = draft.move_to(self._folder(step))
             finally:
                 draft.remove()
 
@@ -79,9 +77,8 @@ class SnapshotTable(_SteppedTable):
         """Publish new content. The content before it stays for running readers and for a repeat
         of this step; older snapshots are removed if this object wrote them."""
         self._publish_rows(rows, step)
-        for outdated in self._own_steps.intersection(self.steps(before=step)[:-1]):
-            self._folder(outdated).remove()
-            self._own_steps.remove(outdated)
+        for outdated in self._own_steps.keys() & self.steps(before=step)[:-1]:
+            self._own_steps.pop(outdated).remove()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content as a given step found it."""
@@ -156,11 +153,10 @@ class PartitionedTable(_SteppedTable):
         for own in [own for own in self._own_steps if own < step]:
             parts = self._parts(own)
             for part in [part for part in parts if needed[part] != own]:
-                (self._folder(own) / f"part={part}").remove()
+                (self._own_steps[own] / f"part={part}").remove()
                 parts.remove(part)
             if not parts:
-                self._folder(own).remove()
-                self._own_steps.remove(own)
+                self._own_steps.pop(own).remove()
                 del self._parts_by_step[own]
 
 

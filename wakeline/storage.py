@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,8 +18,8 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         files, path = self._resolve()
@@ -44,10 +45,24 @@ class Location:
         files, path = self._resolve()
         files.mkdirs(path)
 
-    def rename(self, target: Location) -> None:
+    def new_folder(self, prefix: str) -> OwnFolder:
+        """Name a folder below this one that nobody has used before."""
+        return OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Location):
+    """What the running job has put into a ``new_folder``. Nothing else can be moved or removed."""
+
+    def move_to(self, target: Location) -> OwnFolder:
+        """Give this folder a name that is still free, in one step."""
         files, path = self._resolve()
-        if not files.rename(path, target._resolve()[1]):
+        if target.exists() or not files.rename(path, target._resolve()[1]):
             raise OSError(f"could not rename {self.path} to {target.path}")
+        return OwnFolder(self.spark, target.path)
 
     def set_modified(self, epoch_millis: int) -> None:
         files, path = self._resolve()
@@ -56,18 +71,23 @@ class Location:
             raise OSError(f"the file system of {self.path} does not let file times be set")
 
     def remove(self) -> None:
-        """Delete this location. Only for what the running job has written itself."""
         files, path = self._resolve()
         files.delete(path, True)
 
     def remove_on_exit(self) -> None:
-        """Like ``remove``, but when the Spark application ends."""
+        """Remove this folder when the Spark application ends."""
         files, path = self._resolve()
         files.deleteOnExit(path)
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+def _shared_folder(spark: SparkSession) -> Location:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
+        shared = spark.sparkContext.getCheckpointDir()
+    return Location(spark, shared) / "wakeline"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -76,13 +96,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     Only a single-machine session may leave the setting out: on a cluster, a temporary folder
     would be a different one on every executor.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/wakeline/{purpose}-{uuid.uuid4().hex}"
+    return _shared_folder(spark).new_folder(purpose).path
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -97,7 +111,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of any executor. Unlike an RDD checkpoint, it also lets later
     steps skip columns and tells the planner its true size. It is removed with the application.
     """
-    folder = Location(rows.sparkSession, work_folder(rows.sparkSession, "step"))
+    folder = _shared_folder(rows.sparkSession).new_folder("step")
     stored = write_table(rows, folder.path)
     folder.remove_on_exit()
     return stored

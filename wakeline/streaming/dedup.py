@@ -30,16 +30,22 @@ class Deduplication(Service):
     """Passes each event on to ``events`` once, dropping resent messages and unchanged repeats.
 
     A copy is recognised however late it comes, so the state store grows with the distinct events.
+    To bound it, set ``memory_seconds``: a copy that arrives later than that may then pass again.
     """
 
     feed = FLIGHT_EVENTS
 
-    def __init__(self, home: Location):
+    def __init__(self, home: Location, memory_seconds: int | None = None):
         super().__init__(home)
+        self.memory_seconds = memory_seconds
         self.events = AppendLog(home / "events", EVENT)
 
     def branches(self, stream: DataFrame) -> list[Branch]:
-        new_events = first_sightings(stream.select(*EVENT_FIELDS))
+        if self.memory_seconds is None:
+            new_events = first_sightings(stream.select(*EVENT_FIELDS))
+        else:
+            recent = stream.withWatermark("arrived_at", f"{self.memory_seconds} seconds")
+            new_events = recent.dropDuplicatesWithinWatermark(list(EVENT_FIELDS))
         return [Branch("events", new_events, self.events.append, "update")]
 
 
