@@ -1,6 +1,7 @@
 """The services, batch by batch. Running a new instance is a restart from the checkpoint."""
 
 import shutil
+from functools import partial
 from itertools import chain
 
 import pytest
@@ -22,6 +23,8 @@ from tests.comparison import assert_same_table, run_sql
 from wakeline.catalog import equivalent_sql
 from wakeline.plans.flights import replay_topic
 from wakeline.sources.feeds import FLIGHT_EVENTS, POLL_RESPONSES, TOPIC_MESSAGES
+from wakeline.sources.replay import Replay
+from wakeline.storage import Location
 from wakeline.streaming.aircraft import AircraftSessions, AircraftStates, LostContacts
 from wakeline.streaming.alerts import Alerts
 from wakeline.streaming.dedup import Deduplication
@@ -56,8 +59,9 @@ class Recorder(Service):
 
 def test_a_replay_delivers_consecutive_batches_and_resumes_after_a_crash(spark, home, awkward_dir):
     path, first, second = FLIGHT_EVENTS.path(awkward_dir), Recorder(home), Recorder(home)
-    run_until_crash(first, first.archived(path, min_batches=5), last_batch=2)
-    second.run(second.archived(path, min_batches=5))
+    replay = partial(Replay, Recorder.feed, Location(spark, path), home, min_batches=5)
+    run_until_crash(first, replay().stream, last_batch=2)
+    second.run(replay().stream)
 
     assert (list(first.batches), list(second.batches)) == ([0, 1, 2], [2, 3, 4])
     assert first.batches[2] == second.batches[2]
@@ -65,12 +69,19 @@ def test_a_replay_delivers_consecutive_batches_and_resumes_after_a_crash(spark,
     assert list(delivered) == values(FLIGHT_EVENTS.read(spark, path), "arrival_seq")
 
 
-def test_one_archive_can_be_replayed_after_another(home, tmp_path_factory):
+def test_each_archive_is_replayed_once_and_leaves_no_copy(home, tmp_path_factory):
     service = Recorder(home)
     for number in (1, 2):
         path = archive(tmp_path_factory.mktemp("day"), FLIGHT_EVENTS, [{"arrival_seq": number}])
-        service.run(service.archived(path))
+        service.catch_up(path).catch_up(path)
     assert list(chain(*service.batches.values())) == [1, 2]
+    assert home.names("replay-*/*") == []
+
+
+def test_a_service_goes_on_live_after_catching_up(home, inbox, tmp_path):
+    service = Recorder(home).catch_up(archive(tmp_path, FLIGHT_EVENTS, [{"arrival_seq": -1}]))
+    service.run(inbox.deliver([{}, {}]))
+    assert list(chain(*service.batches.values())) == [-1, 0, 1]
 
 
 def test_a_live_service_takes_what_arrives_while_it_runs(home, inbox):

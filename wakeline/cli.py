@@ -47,6 +47,7 @@ SERVICES: dict[str, type[Service]] = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wakeline").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)
     return args.run(args) or 0
 
@@ -141,7 +142,10 @@ def _stream(args: argparse.Namespace) -> None:
     _check_fit(kind, settings, args)
 
     service = kind(Location(build_session(), args.home), **settings)
-    service.run(_source(service, args), args.interval)
+    if args.archive:
+        service.catch_up(args.archive)
+    else:
+        service.run(_live_source(service, args), args.interval)
 
 
 def _tail(args: argparse.Namespace) -> None:
@@ -168,10 +172,8 @@ def _check_fit(kind: type[Service], settings: dict, args: argparse.Namespace) ->
         raise SystemExit(f"{args.service} does not take {', '.join(misfits)}")
 
 
-def _source(service: Service, args: argparse.Namespace) -> DataFrame:
+def _live_source(service: Service, args: argparse.Namespace) -> DataFrame:
     spark, feed = service.home.spark, service.feed
-    if args.archive:
-        return service.archived(args.archive)
     if args.follow:
         return feed.follow(spark, args.follow)
     if args.documents:
@@ -180,9 +182,7 @@ def _source(service: Service, args: argparse.Namespace) -> DataFrame:
         messages = follow_topic(spark, *args.kafka, args.messages_per_batch)
     else:
         messages = TOPIC_MESSAGES.follow(spark, args.topic_dir)
-    if feed is TOPIC_MESSAGES:
-        return messages
-    return topic.accepted_events(topic.decode(messages)).select(*feed.schema.names)
+    return messages if feed is TOPIC_MESSAGES else topic.accepted_events(topic.decode(messages))
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

@@ -76,11 +76,11 @@ class Timeline:
 
     def previous(self, *columns: str) -> Look:
         """A struct of the given columns of the row before; null for a key's first row."""
-        return self._neighbour(F.struct(*columns), F.lag, F.max_by)
+        return self._neighbour(columns, F.lag, F.max_by)
 
     def following(self, *columns: str) -> Look:
         """A struct of the given columns of the row after; null for a key's last row."""
-        return self._neighbour(F.struct(*columns), F.lead, F.min_by)
+        return self._neighbour(columns, F.lead, F.min_by)
 
     @staticmethod
     def sum_before(value: Column) -> Look:
@@ -164,10 +164,16 @@ class Timeline:
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.key, _SLICE).orderBy(*self.order)
 
-    def _neighbour(self, row: Column, step: Callable, outermost: Callable) -> Look:
+    def _neighbour(self, columns: Sequence[str], step: Callable, outermost: Callable) -> Look:
+        row = F.struct(*columns)
+        if len(self.order) == 1:
+            # Plain numbers are aggregated in a hash table, whereas structs need the rows sorted.
+            edge = F.struct(*(outermost(name, *self.order).alias(name) for name in columns))
+        else:
+            edge = outermost(row, F.struct(*self.order))
         return Look(
             within=lambda window: step(row).over(window),
-            summary=outermost(row, F.struct(*self.order)),
+            summary=edge,
             across=lambda summary, window: step(summary).over(window),
             combine=F.coalesce,
         )

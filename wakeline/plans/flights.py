@@ -1,17 +1,22 @@
 """The flights table: one row per aircraft and position time, the newest contact winning."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.functions.events import has_address
 from wakeline.functions.times import HOUR, MINUTE, floor_to, hour_number
 from wakeline.operators.latest import newest
 from wakeline.plans.topic import decode_addressed, split_decoded
 from wakeline.schema import EVENT, EVENT_FIELDS, FLIGHT_DEFAULTS, FLIGHT_KEY
-from wakeline.sinks.tables import PartitionedTable
+from wakeline.sinks.tables import AppendLog, PartitionedTable
 from wakeline.sources.feeds import FLIGHT_EVENTS, STORED_FLIGHTS, TOPIC_MESSAGES
 from wakeline.storage import Location, materialize, work_folder, write_table
 
+_CHANGES = StructType([*EVENT]).add("batch", "long").add("arrival_seq", "long")
+# An upsert rewrites at most this many of the table's rows for each row that it brings in.
+_MAX_ROWS_PER_CHANGE = 4
+
 
 def flight_rows(events: DataFrame) -> DataFrame:
     """Events as the table stores them: those with an address, with defaults for some nulls."""
@@ -33,31 +38,64 @@ def merge_events(events: DataFrame) -> DataFrame:
     return current_rows(flight_rows(events), "arrival_seq")
 
 
-class FlightsTable(PartitionedTable):
+def position_hour() -> Column:
+    """What tables of flight rows are partitioned by. All versions of a key share it."""
+    return hour_number(F.col("time_position"))
+
+
+class FlightsTable:
     """A flights table that takes upserts.
 
-    It is partitioned by the hour of the position time, which is part of the key. Fresh events
-    therefore rewrite the last hour or two, however long the history is.
+    Its rows are ``merged`` per hour of their position time, so fresh events concern the last hour
+    or two, however long the history is. Even those are too much to rewrite for every small batch.
+    Such batches are kept ``waiting`` until they add up to a share of the hours that they touch,
+    which keeps all writing in proportion to the input. Reading applies what is waiting.
     """
 
     def __init__(self, home: Location):
-        super().__init__(home, EVENT, hour_number(F.col("time_position")))
+        self.home = home
+        self.merged = PartitionedTable(home / "merged", EVENT, position_hour())
+        self.waiting = AppendLog(home / "waiting", _CHANGES)
 
     def start_from(self, stored: DataFrame) -> None:
         """Fill the table with the merged ``stored`` rows as step 0, unless it is in use already."""
-        if not self.steps():
-            self.rewrite(self.clustered(merge_stored(stored)), step=0)
-
-    def upsert(self, incoming: DataFrame, written: str, step: int) -> set[int]:
-        """Merge flight rows in, and return the partitions that they touched.
-
-        Of equal versions, an incoming row beats the table's, and the one ``written`` last wins.
-        """
-
-        def combine(existing: DataFrame, changes: DataFrame) -> DataFrame:
-            return current_rows(existing.unionByName(changes, allowMissingColumns=True), written)
-
-        return self.merge(incoming, step, combine)
+        if not self.merged.steps():
+            self.merged.rewrite(self.merged.clustered(merge_stored(stored)), step=0)
+
+    def upsert(self, events: DataFrame, step: int) -> None:
+        """Take events in. Of equal versions, an event beats the table's row, and the last wins."""
+        rows = flight_rows(events).withColumn("batch", F.lit(step).cast("long"))
+        changes = self._changes(before=step).unionByName(rows.select(*_CHANGES.names))
+        touched = self.merged.partitions_of(changes)
+        existing = self.merged.read(touched, before=step)
+        if existing.count() > _MAX_ROWS_PER_CHANGE * sum(touched.values()):
+            self.waiting.append(rows, step)
+        else:
+            self.merged.rewrite(_with_changes(existing, changes), step)
+            self.waiting.forget(before=self.merged.last_step(before=step))
+
+    def settle(self) -> PartitionedTable:
+        """Merge whatever is waiting, and return the hours, which then hold the whole table."""
+        if self.waiting.next_step() > self.merged.next_step():
+            changes = self._changes()
+            existing = self.merged.read(self.merged.partitions_of(changes))
+            self.merged.rewrite(_with_changes(existing, changes), self.waiting.next_step())
+        return self.merged
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        changes = self._changes()
+        touched = self.merged.partitions_of(changes)
+        untouched = self.merged.read(self.merged.partitions().keys() - touched)
+        return untouched.unionByName(_with_changes(self.merged.read(touched), changes))
+
+    def _changes(self, before: int | None = None) -> DataFrame:
+        return self.waiting.read(after=self.merged.last_step(before), before=before)
+
+
+def _with_changes(existing: DataFrame, changes: DataFrame) -> DataFrame:
+    versions = existing.unionByName(changes, allowMissingColumns=True)
+    return current_rows(versions, "batch", "arrival_seq")
 
 
 def replay_topic(
@@ -76,7 +114,7 @@ def replay_topic(
     events = split_decoded(decode_addressed(messages), f"{audit_dir}/messages").accepted
     incoming = flight_rows(events)
 
-    table = FlightsTable(Location(spark, table_dir))
+    table = FlightsTable(Location(spark, table_dir)).settle()
     existing = table.read(table.partitions_of(incoming))
     is_incoming, version = F.col("arrival_seq").isNotNull(), F.col("last_contact")
     new, old = F.col("new_last_contact"), F.col("old_last_contact")

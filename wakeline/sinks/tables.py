@@ -26,6 +26,9 @@ class _SteppedTable:
         """The numbers of the complete steps, ascending; optionally only those before one."""
         return [step for step in _numbers(self.home, "step") if before is None or step < before]
 
+    def last_step(self, before: int | None = None) -> int | None:
+        return max(self.steps(before), default=None)
+
     def next_step(self) -> int:
         """The number for a change that is not part of a stream."""
         return max(self.steps(), default=-1) + 1
@@ -54,9 +57,13 @@ class _SteppedTable:
     def _publish_rows(self, rows: DataFrame, step: int) -> None:
         self._publish(step, lambda draft: rows.select(*self.schema.names).write.parquet(draft.path))
 
+    def _remove_own_steps(self, before: int | None) -> None:
+        for step in [step for step in self._own_steps if before is not None and step < before]:
+            self._own_steps.pop(step).remove()
+
 
 class AppendLog(_SteppedTable):
-    """A table that only grows. Its folder is an ordinary Parquet table, partitioned by step."""
+    """A table that steps add to. Its folder is an ordinary Parquet table, partitioned by step."""
 
     def append(self, rows: DataFrame, step: int) -> None:
         self._publish_rows(rows, step)
@@ -69,6 +76,10 @@ class AppendLog(_SteppedTable):
     def read_step(self, step: int) -> DataFrame:
         return self._read([self._folder(step)])
 
+    def forget(self, before: int | None) -> None:
+        """Remove earlier steps that this object wrote, once another table has taken them over."""
+        self._remove_own_steps(before)
+
 
 class SnapshotTable(_SteppedTable):
     """A table that every step replaces as a whole."""
@@ -77,8 +88,7 @@ class SnapshotTable(_SteppedTable):
         """Publish new content. The content before it stays for running readers and for a repeat
         of this step; older snapshots are removed if this object wrote them."""
         self._publish_rows(rows, step)
-        for outdated in self._own_steps.keys() & self.steps(before=step)[:-1]:
-            self._own_steps.pop(outdated).remove()
+        self._remove_own_steps(before=self.last_step(before=step))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content as a given step found it."""
@@ -97,9 +107,9 @@ class PartitionedTable(_SteppedTable):
         self.partition = partition
         self._parts_by_step: dict[int, set[int]] = {}
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that the given rows belong to."""
-        return {part for (part,) in rows.select(self.partition).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> dict[int, int]:
+        """The partitions that the given rows belong to, each with its number of those rows."""
+        return dict(rows.groupBy(self.partition).count().collect())
 
     def partitions(self, before: int | None = None) -> dict[int, int]:
         """Each partition of the table, with the step that holds it."""
@@ -140,7 +150,7 @@ class PartitionedTable(_SteppedTable):
         """
         touched = self.partitions_of(changes)
         self.rewrite(combine(self.read(touched, before=step), changes), step)
-        return touched
+        return set(touched)
 
     def _parts(self, step: int) -> set[int]:
         if step not in self._parts_by_step:

@@ -7,7 +7,7 @@ A file is named after the time of its request in epoch microseconds, as in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.sources.feeds import POLL_RESPONSES
+from wakeline.sources.feeds import POLL_RESPONSES, file_stream
 
 _FILES = {"wholetext": True, "pathGlobFilter": "[0-9]" * 16 + ".json", "recursiveFileLookup": True}
 
@@ -19,7 +19,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def follow_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The same as a stream, with the documents that are still to come."""
-    return _as_responses(spark.readStream.text(folder, **_FILES))
+    return _as_responses(file_stream(spark).text(folder, **_FILES))
 
 
 def _as_responses(files: DataFrame) -> DataFrame:

@@ -4,11 +4,17 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wakeline.schema import EVENT
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default, Spark skips those dated over a week ago."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 @dataclass(frozen=True)
 class Feed:
     """A Parquet table whose rows arrived in ascending order of the column ``order``."""
@@ -38,7 +44,7 @@ class Feed:
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """Stream the files that are, or will be, below a folder, from the oldest on."""
-        reader = spark.readStream.schema(self.schema)
+        reader = file_stream(spark).schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(folder, recursiveFileLookup=True)

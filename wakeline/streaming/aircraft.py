@@ -64,7 +64,7 @@ class AircraftStates(Service):
 
     def table(self) -> DataFrame:
         """The current row of every aircraft."""
-        folded = max(self.snapshot.steps(), default=None)
+        folded = self.snapshot.last_step()
         versions = self.snapshot.read().unionByName(self.changes.read(after=folded))
         return newest(versions, ["icao24"], ["events"])
 
@@ -72,6 +72,7 @@ class AircraftStates(Service):
         self.changes.append(states, batch_id)
         if (batch_id + 1) % self.fold_every == 0:
             self.snapshot.replace(self.table(), batch_id)
+            self.changes.forget(before=self.snapshot.last_step(before=batch_id))
 
 
 class AircraftSessions(Service):

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.events import has_address
 from wakeline.functions.totals import SUBTOTALS, pooled_altitude, subtotals
-from wakeline.plans.flights import FlightsTable, flight_rows
-from wakeline.sinks.tables import AppendLog, SnapshotTable
+from wakeline.operators.latest import newest
+from wakeline.plans.flights import FlightsTable, flight_rows, position_hour
+from wakeline.schema import FLIGHT_KEY
+from wakeline.sinks.tables import AppendLog, PartitionedTable, SnapshotTable
 from wakeline.sources.feeds import FLIGHT_EVENTS, STORED_FLIGHTS
 from wakeline.storage import Location
 from wakeline.streaming.service import Branch, Service
@@ -32,7 +34,7 @@ class FlightsUpsert(Service):
 
     def _upsert(self, events: DataFrame, batch_id: int) -> None:
         self.quarantine.append(events.where(~has_address()), batch_id)
-        self.flights.upsert(flight_rows(events), "arrival_seq", (batch_id + 1) * _STEPS_PER_BATCH)
+        self.flights.upsert(events, step=(batch_id + 1) * _STEPS_PER_BATCH)
 
 
 class LivePanels(Service):
@@ -42,11 +44,13 @@ class LivePanels(Service):
     hour of the table has its own subtotals, which are counted anew when that hour changes.
     """
 
-    feed = FLIGHT_EVENTS
+    feed = FLIGHT_EVENTS.only(
+        *FLIGHT_KEY, "last_contact", "origin_country", "baro_altitude", "on_ground"
+    )
 
     def __init__(self, home: Location):
         super().__init__(home)
-        self.flights = FlightsTable(home / "flights")
+        self.flights = PartitionedTable(home / "flights", self.feed.schema, position_hour())
         self.hours = SnapshotTable(home / "hours", f"hour long, origin_country string, {SUBTOTALS}")
         self.figures = SnapshotTable(home / "figures", _FIGURES)
 
@@ -54,7 +58,11 @@ class LivePanels(Service):
         return [Branch("figures", flight_rows(stream), self._update)]
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
-        changed = self.flights.upsert(rows, "arrival_seq", batch_id)
+        def winners(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+            versions = existing.unionByName(incoming)
+            return newest(versions, FLIGHT_KEY, ["last_contact", "arrival_seq"])
+
+        changed = self.flights.merge(rows, batch_id, winners)
         recounted = (
             self.flights.read(changed)
             .groupBy(self.flights.partition.alias("hour"), "origin_country")

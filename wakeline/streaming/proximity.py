@@ -72,10 +72,12 @@ class ProximityAlerts(Service):
         Each join is a stage of its own, which lets Spark split the copies of a fix over tasks.
         """
         waited = F.col("arrived_b") - F.col("arrived_a")
+        # Offsets of different Kafka partitions say nothing about order, so they only break ties.
+        is_later = (waited > 0) | ((waited == 0) & (F.col("seq_a") < F.col("seq_b")))
         return (
             fixes.join(known.toDF("seq_a", "arrived_a", "a"), "a")
             .join(fresh.toDF("seq_b", "arrived_b", "b"), "b")
-            .where((F.col("seq_a") < F.col("seq_b")) & (waited <= self.max_wait_us))
+            .where(is_later & (waited <= self.max_wait_us))
             .withColumns({"icao24_a": F.col("a.icao24"), "icao24_b": F.col("b.icao24")})
         )
 

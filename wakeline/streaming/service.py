@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.sources.feeds import Feed
-from wakeline.sources.replay import MIN_BATCHES, replay
+from wakeline.sources.replay import Replay
 from wakeline.storage import Location, work_folder
 
 # Called with a branch's name and a batch's number, once the batch's output is written.
@@ -43,6 +45,8 @@ _DEFAULTS_ON_MOUNTS = {
     ),
 }
 
+logger = logging.getLogger(__name__)
+
 
 class Branch(NamedTuple):
     """One streaming query: its rows, and the function that writes each numbered batch of them."""
@@ -82,7 +86,7 @@ class Service(ABC):
         queries: list[StreamingQuery] = []
         try:
             with _stream_defaults(self.home):
-                for branch in self.branches(stream):
+                for branch in self.branches(stream.select(*self.feed.schema.names)):
                     queries.append(self._start(branch, interval, after_batch))
             yield queries
         finally:
@@ -101,13 +105,16 @@ class Service(ABC):
         """A fresh instance, at home in the cluster's shared folder."""
         return cls(Location(spark, work_folder(spark, cls.__name__)))
 
-    def archived(self, path: str, min_batches: int = MIN_BATCHES) -> DataFrame:
-        """The feed's archive at ``path`` as a stream, in the order in which it arrived."""
-        return replay(self.feed, Location(self.home.spark, path), self.home, min_batches)
+    def catch_up(self, archive: str) -> Self:
+        """Run over an archive of the feed, in the order in which its rows arrived."""
+        replay = Replay(self.feed, Location(self.home.spark, archive), self.home)
+        self.run(replay.stream)
+        replay.finish()
+        return self
 
     def replay(self, data_dir: str) -> Self:
         """Run over the feed as a data folder has archived it."""
-        return self.run(self.archived(self.feed.path(data_dir)))
+        return self.catch_up(self.feed.path(data_dir))
 
     def _claim_home(self) -> None:
         """Refuse to number batches from 0 again in a used home: they would pass for repeats."""
@@ -123,7 +130,10 @@ class Service(ABC):
         self, branch: Branch, interval: str | None, after_batch: AfterBatch | None
     ) -> StreamingQuery:
         def handle(batch: DataFrame, batch_id: int) -> None:
+            started = time.monotonic()
             branch.write(batch, batch_id)
+            seconds = time.monotonic() - started
+            logger.info("%s: wrote batch %d in %.1f s", branch.name, batch_id, seconds)
             if after_batch:
                 after_batch(branch.name, batch_id)
 
