@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
             "spark.sql.leafNodeDefaultParallelism": "2",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             # Not UTC, and with a clock change during the sample data: no result may depend on it.
@@ -72,9 +73,10 @@ def running_queries(request, spark, data_dir):
     """The named queries that the selected tests ask for. They are small, so several run at once."""
     cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     wanted = dict.fromkeys(case["query"] for case in cases if "query" in case)
+    longest_first = sorted(wanted, key=lambda name: "stream" not in name)
     queries = named_queries()
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {name: pool.submit(_run, queries[name], spark, data_dir) for name in wanted}
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        yield {name: pool.submit(_run, queries[name], spark, data_dir) for name in longest_first}
         pool.shutdown(cancel_futures=True)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.builders import as_frame, heard, message, stored, values
+from wakeline.session import parallelism
 from wakeline.sinks.external import as_kafka_records, to_jdbc, to_kafka
 from wakeline.sinks.retry import with_retries
 from wakeline.sinks.tables import AppendLog, PartitionedTable, SnapshotTable
@@ -95,6 +96,12 @@ def test_a_cluster_must_name_a_shared_folder(master):
         work_folder(session, "step")
 
 
+def test_a_cluster_that_is_still_starting_is_planned_for_at_its_full_size():
+    settings = {"spark.sql.shuffle.partitions": "4000"}
+    session = Mock(conf=settings, sparkContext=Mock(master="yarn", defaultParallelism=2))
+    assert parallelism(session) == 4000
+
+
 def test_an_existing_folder_is_never_overwritten(spark, home):
     first = write_table(spark.range(1), home.path)
     with pytest.raises(AnalysisException, match="already exists"):

@@ -38,14 +38,19 @@ def candidate_pairs(
 def _in_cells(
     rows: DataFrame, side: str, reaches: Sequence[Reach], same: Sequence[str]
 ) -> DataFrame:
-    """Each row once per cell, with a bit mask of the coordinates along which it is a visitor."""
-    in_edges = {f"_at_{n}": axis / (reach * _CELL_EDGE) for n, (axis, reach) in enumerate(reaches)}
+    """Each row once for every cell that it lives in or visits.
+
+    ``_borders`` has a bit for each coordinate along which the next cell is within reach. Every
+    subset of those bits, ``_visits``, leads to one cell; the empty subset is the row's own.
+    """
+    scaled = {f"_at_{n}": axis / (reach * _CELL_EDGE) for n, (axis, reach) in enumerate(reaches)}
     visits, borders, indexes = F.col("_visits"), F.lit(0), []
-    for bit, at in enumerate(map(F.col, in_edges)):
-        borders += (F.floor(at + _REACH / _CELL_EDGE) > F.floor(at)).cast("int") * 2**bit
-        indexes.append(F.floor(at) + F.getbit(visits, F.lit(bit)))
+    for bit, name in enumerate(scaled):
+        own_cell, furthest_cell = F.floor(name), F.floor(F.col(name) + _REACH / _CELL_EDGE)
+        borders += (furthest_cell > own_cell).cast("int") * 2**bit
+        indexes.append(own_cell + F.getbit(visits, F.lit(bit)))
     return (
-        rows.withColumns(in_edges)
+        rows.withColumns(scaled)
         .withColumn("_borders", borders)
         .withColumn("_visits", F.explode(F.sequence(F.lit(0), "_borders")))
         .where(visits.bitwiseAND(F.col("_borders")) == visits)

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after each of its stages, even if there is no web page to show it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when an aggregate on the join key then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -22,3 +24,16 @@ def build_session(
     """Return the application's session. Without ``master``, ``spark-submit`` decides on it."""
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to plan for. A cluster may have started only a few of its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -27,6 +27,7 @@ class _SteppedTable:
         return [step for step in _numbers(self.home, "step") if before is None or step < before]
 
     def last_step(self, before: int | None = None) -> int | None:
+        """The greatest of ``steps``; None if there is none."""
         return max(self.steps(before), default=None)
 
     def next_step(self) -> int:

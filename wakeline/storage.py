@@ -8,6 +8,8 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from wakeline.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -83,7 +85,7 @@ class OwnFolder(Location):
 def _shared_folder(spark: SparkSession) -> Location:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
         shared = spark.sparkContext.getCheckpointDir()

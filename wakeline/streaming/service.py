@@ -13,6 +13,7 @@ from typing import ClassVar, NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.session import parallelism
 from wakeline.sources.feeds import Feed
 from wakeline.sources.replay import Replay
 from wakeline.storage import Location, work_folder
@@ -161,7 +162,7 @@ def _stream_defaults(home: Location) -> Iterator[None]:
     """Settings for the queries started inside, which copy them. The session's own choices win."""
     settings = home.spark.conf
     # Every state partition is a store of its own, which cannot be coalesced later.
-    partitions = {"spark.sql.shuffle.partitions": str(home.spark.sparkContext.defaultParallelism)}
+    partitions = {"spark.sql.shuffle.partitions": str(parallelism(home.spark))}
     defaults = _DEFAULTS | partitions | (_DEFAULTS_ON_MOUNTS if home.is_mounted() else {})
     with _STARTING:
         unset = [name for name in defaults if settings.get(name, None) is None]
