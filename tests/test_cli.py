@@ -1,11 +1,16 @@
 """The commands, chained so that each reads what the one before wrote."""
 
+import os
+import signal
+
 import pytest
 
 from tests.builders import MIDNIGHT, Inbox, archive, heard, poll, state, values
 from wakeline.catalog import named_queries
 from wakeline.cli import SERVICES, main
 from wakeline.sources.feeds import POLL_RESPONSES, TOPIC_MESSAGES
+from wakeline.streaming.dedup import Deduplication
+from wakeline.streaming.service import Branch
 
 POLLS = [
     poll([state(heard("abc123", time, altitude, origin_country="Aland")), state(heard("b", time))])
@@ -89,6 +94,20 @@ def test_services_lead_from_polls_to_the_dashboard(spark, wakeline, read, tmp_pa
     assert read(tmp_path / "answer", "n") == [8]
 
 
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_stops_a_live_service(spark, wakeline, home, inbox, monkeypatch, number):
+    def branches(self, stream):
+        return [Branch("signal", stream, lambda rows, batch_id: os.kill(os.getpid(), number))]
+
+    monkeypatch.setattr(Deduplication, "branches", branches)
+    handler = signal.getsignal(number)
+    inbox.deliver([{}])
+    live = "--follow", inbox.folder, "--interval", "1 second"
+    assert wakeline("stream", "dedup", home.path, *live) == 0
+    assert spark.streams.active == []
+    assert signal.getsignal(number) is handler
+
+
 def test_a_topic_that_breaks_the_data_contract_fails_the_check(wakeline, awkward_dir, capsys):
     assert wakeline("check-contract", TOPIC_MESSAGES.path(awkward_dir)) == 1
     assert "FAIL" in capsys.readouterr().out

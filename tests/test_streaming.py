@@ -73,7 +73,7 @@ def test_each_archive_is_replayed_once_and_leaves_no_copy(home, tmp_path_factory
     service = Recorder(home)
     for number in (1, 2):
         path = archive(tmp_path_factory.mktemp("day"), FLIGHT_EVENTS, [{"arrival_seq": number}])
-        service.catch_up(path).catch_up(path)
+        service.catch_up(path).catch_up(f"file://{path}")
     assert list(chain(*service.batches.values())) == [1, 2]
     assert home.names("replay-*/*") == []
 

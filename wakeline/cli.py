@@ -4,7 +4,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+import signal
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -132,7 +135,7 @@ def _end_to_end(args: argparse.Namespace) -> None:
     figures.show(truncate=False)
 
 
-def _stream(args: argparse.Namespace) -> None:
+def _stream(args: argparse.Namespace) -> int:
     """Run a streaming service. Started again with the same home folder, it resumes."""
     kind, settings = SERVICES[args.service], dict(args.settings)
     if args.to_kafka:
@@ -144,8 +147,11 @@ def _stream(args: argparse.Namespace) -> None:
     service = kind(Location(build_session(), args.home), **settings)
     if args.archive:
         service.catch_up(args.archive)
-    else:
-        service.run(_live_source(service, args), args.interval)
+        return 0
+    with _stop_on_signal() as stop:
+        service.run(_live_source(service, args), args.interval, stop)
+    # A signal is how a live service ends, but it leaves a finite run unfinished.
+    return 1 if stop.is_set() and not args.interval else 0
 
 
 def _tail(args: argparse.Namespace) -> None:
@@ -172,6 +178,19 @@ def _check_fit(kind: type[Service], settings: dict, args: argparse.Namespace) ->
         raise SystemExit(f"{args.service} does not take {', '.join(misfits)}")
 
 
+@contextmanager
+def _stop_on_signal() -> Iterator[threading.Event]:
+    """An event that Ctrl-C and ``kill`` set, instead of breaking off a call to the JVM."""
+    stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+    try:
+        yield stop
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def _live_source(service: Service, args: argparse.Namespace) -> DataFrame:
     spark, feed = service.home.spark, service.feed
     if args.follow:

@@ -27,10 +27,14 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
+    def uri(self) -> str:
+        """The one full name of this location, however its path was spelled."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
     def is_mounted(self) -> bool:
         """Whether this is a path of the operating system, such as a disk or an NFS share."""
-        files, _ = self._resolve()
-        return files.getUri().getScheme() == "file"
+        return self.uri().startswith("file:")
 
     def names(self, pattern: str) -> list[str]:
         """Sorted names of this folder's entries that match a glob pattern."""

@@ -94,10 +94,12 @@ class Service(ABC):
             for query in queries:
                 query.stop()
 
-    def run(self, stream: DataFrame, interval: str | None = None) -> Self:
-        """Run until all branches end. If one fails, stop the others and raise its error."""
+    def run(
+        self, stream: DataFrame, interval: str | None = None, stop: threading.Event | None = None
+    ) -> Self:
+        """Run until all branches end or ``stop`` is set. A branch that fails stops the others."""
         with self.running(stream, interval) as active:
-            while active:
+            while active and not (stop and stop.is_set()):
                 active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]
         return self
 
