@@ -105,6 +105,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return _shared_folder(spark).new_folder(purpose).path
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """Make a new folder below the shared folder. It is removed with the application."""
+    folder = _shared_folder(spark).new_folder(purpose)
+    folder.create()
+    folder.remove_on_exit()
+    return folder
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that must not exist yet, and read them back."""
     rows.write.partitionBy(*partition_by).parquet(path)
