@@ -9,6 +9,7 @@ from tests.builders import MIDNIGHT, events, heard, seen, values
 from tests.comparison import assert_same_table, run_sql
 from wakeline.catalog import equivalent_sql
 from wakeline.models.climb import fill_vertical_rate
+from wakeline.models.landing import forecast_landings
 from wakeline.models.phases import MEASURES, regimes
 from wakeline.models.routes import score_flights
 
@@ -106,15 +107,16 @@ def test_time_to_touchdown_is_learned(result, data_dir, is_realistic):
         SELECT here.*, down.time_position - here.time_position AS actual,
             down.latitude AS north, down.longitude AS east
         FROM points AS here
-        ASOF JOIN (FROM points WHERE on_ground AND velocity <= 100) AS down
+        ASOF LEFT JOIN (FROM points WHERE on_ground AND velocity <= 100) AS down
             ON here.icao24 = down.icao24 AND here.time_position < down.time_position
-        WHERE here.airborne AND here.vertical_rate < 0 AND actual <= 1200
+        WHERE here.airborne AND here.vertical_rate < 0
     """
     descents = run_sql(statement, data_dir).to_pandas()
     to_go = arc(descents.latitude, descents.longitude, descents.north, descents.east) * 6_371_000
     rows, known = result.to_pandas(), ["icao24", "time_position", "actual"]
-    expected = descents[to_go <= 400 * descents.actual]
-    assert sorted(rows[known].values.tolist()) == sorted(expected[known].values.tolist())
+    lands = (descents.actual <= 1200) & (to_go <= 400 * descents.actual)
+    expected = descents.assign(actual=descents.actual.where(lands, -1))
+    assert sorted(rows[known].fillna(-1).values.tolist()) == sorted(expected[known].values.tolist())
     assert rows.predicted.between(0, 1200).all()
     if is_realistic:
         assert mean_error(rows) <= 0.6 * (rows.actual - rows.actual.median()).abs().mean()
@@ -168,7 +170,7 @@ def test_regimes_are_compact_and_numbered_by_altitude(result, data_dir, is_reali
 
 
 @pytest.mark.parametrize("query", ["unusual_tracks"])
-def test_each_trip_with_a_believable_airborne_point_is_scored(result, data_dir, is_realistic):
+def test_each_trip_has_a_row_and_if_believable_a_score(result, data_dir, is_realistic):
     statement = f"""
         SELECT *, reached - seconds AS start_time
         FROM ({equivalent_sql("trips")}) JOIN ({equivalent_sql("track_points")}) USING (icao24)
@@ -181,7 +183,9 @@ def test_each_trip_with_a_believable_airborne_point_is_scored(result, data_dir,
     )
     flown = points[via_point <= 400 * points.seconds / 6_371_000 + math.radians(2)]
 
-    rows = result.to_pandas()
+    every_trip = f"SELECT icao24, reached - seconds AS start_time FROM ({equivalent_sql('trips')})"
+    assert_rows(result, every_trip, data_dir)
+    rows = result.to_pandas().dropna(subset="score")
     flights = set(zip(flown.icao24, flown.start_time))
     assert sorted(zip(rows.icao24, rows.start_time)) == sorted(flights)
     assert np.isfinite(rows.score).all() and (rows.unusual == (rows.score >= 3)).all()
@@ -222,3 +226,33 @@ def test_a_detour_and_a_low_flight_stand_out_on_their_route(spark):
     scores = score_flights(events(spark, *rows))
     found = dict(values(scores, "icao24", "unusual"))
     assert found == {"detour": True, "low": True, **{f"usual{n}": False for n in range(8)}}
+
+
+def test_a_flight_is_compared_with_the_others_on_its_route_but_not_with_itself(spark):
+    def flight(address, latitude, altitude):
+        return [
+            seen(address, 300 * n, latitude, 0.25 + n / 2, altitude=altitude, on_ground=n != 1)
+            for n in range(3)
+        ]
+
+    rows = [row for n in range(9) for row in flight(f"alone{n}", n + 0.25, 1000)]
+    rows += [row for height in (3000, 5000, 9000) for row in flight(f"{height}", 12.25, height)]
+    unseen = flight("unseen", 14.25, 0)[::2]
+    scores = score_flights(events(spark, *rows, *unseen), stages=1).where(
+        "icao24 NOT LIKE 'alone%'"
+    )
+    assert values(scores, "icao24", "stages", "route_weight", "max_altitude_deviation_m") == [
+        ("3000", 1, 0.5, 1000),
+        ("5000", 1, 0.5, 1500),
+        ("9000", 1, 0.5, 6500),
+        ("unseen", 0, None, None),
+    ]
+
+
+def test_an_aircraft_that_is_still_on_its_approach_gets_a_forecast(spark):
+    sinking = {"altitude": 300, "velocity": 70.0, "vertical_rate": -4.0}
+    landed = [
+        seen("000001", 0, 0, 0, **sinking), seen("000001", 75, 0, 0, on_ground=True, velocity=9)
+    ]
+    forecast = forecast_landings(events(spark, *landed, seen("00000f", 70, 1, 1, **sinking)))
+    assert values(forecast, "icao24", "actual", "predicted") == [("00000f", None, 75)]

@@ -11,6 +11,7 @@ from tests.builders import MIDNIGHT, events, heard, seen, values
 from tests.comparison import run_sql
 from wakeline.catalog import equivalent_sql
 from wakeline.plans.alerts import alerts_of, with_rates
+from wakeline.functions.geo import METRES_PER_DEGREE
 from wakeline.plans.encounters import conflicts, encounters
 from wakeline.plans.network import airfields, runways
 from wakeline.plans.tracks import circling, jumps, legs, resample, track_points
@@ -181,13 +182,25 @@ def test_only_converging_aircraft_are_predicted_to_conflict(spark):
 
     rows = [flying("eastbound", 179.9, 90), flying("head on", -179.9, 270)]
     rows += [flying("leaving", 179.7, 270), flying("sinking", 179.9, 90, 3500, climb=-5.0)]
-    assert values(conflicts(points(spark, *rows)), "icao24_a", "icao24_b", "seconds_ahead") == [
-        ("eastbound", "head on", 30),
-        ("eastbound", "sinking", 45),
-        ("head on", "sinking", 45),
+    found = values(conflicts(points(spark, *rows)), "icao24_a", "icao24_b", "seconds_ahead")
+    assert found == [
+        ("eastbound", "head on", pytest.approx(25.96, abs=0.01)),
+        ("eastbound", "sinking", pytest.approx(40)),
+        ("head on", "sinking", pytest.approx(40)),
     ]
 
 
+def test_a_conflict_that_lasts_two_seconds_is_found(spark):
+    # They pass each other 9,246 m apart after 32.5 s; the third passes 20 m further out.
+    def flying(address, north, east, course):
+        place = (metres / METRES_PER_DEGREE for metres in (north, east))
+        return seen(address, 60, *place, altitude=3000, velocity=250.0, true_track=course)
+
+    rows = flying("a", 0, 0, 90), flying("b", 9246, 16_250, 270), flying("c", -9266, 16_250, 270)
+    found = values(conflicts(points(spark, *rows)), "icao24_a", "icao24_b", "seconds_ahead")
+    assert found == [("a", "b", pytest.approx(31.5, abs=0.1))]
+
+
 def test_an_airfield_is_a_chain_of_busy_cells(spark):
     def parked(y, x, count):
         return [seen(f"a{n}", 0, y / 128, x / 128, on_ground=True) for n in range(count)]
@@ -208,3 +221,18 @@ def test_runways_are_named_after_the_airborne_course(spark):
     rows = change("a", None, 2) + change("b", 356, None) + change("c", None, 85)
     found = runways(points(spark, *rows, *change("shared", None, 200, moved=0.3)))
     assert values(found, "runway", "takeoffs", "landings") == [(9, 1, 0), (36, 1, 1)]
+
+
+def test_a_ground_flag_that_flickers_at_cruise_speed_is_no_runway(spark):
+    rows = [
+        seen(f"{speed}", 10 * n, 0.02 * n, 0, on_ground=n == 1, true_track=0.0, velocity=speed)
+        for speed in (230.0, None)
+        for n in range(3)
+    ]
+    assert runways(points(spark, *rows)).isEmpty()
+
+
+@pytest.mark.parametrize("query", ["shared_address_split"])
+def test_every_contested_address_is_split(result, data_dir):
+    contested = run_sql(equivalent_sql("shared_addresses"), data_dir)["icao24"].to_pylist()
+    assert set(contested) <= set(result["icao24"].to_pylist())

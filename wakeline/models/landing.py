@@ -7,29 +7,28 @@ from wakeline.functions.events import is_airborne
 from wakeline.functions.geo import distance_m, position
 from wakeline.functions.times import MINUTE
 from wakeline.models.learning import binned, fit_tree, is_held_out
-from wakeline.plans.tracks import MAX_SPEED, along_track, track_points
+from wakeline.plans.tracks import MAX_ROLLING_SPEED, MAX_SPEED, along_track, track_points
 from wakeline.sources.feeds import FLIGHT_EVENTS
 from wakeline.storage import materialize
 
-# An aircraft that reports being on the ground at a higher speed, in m/s, has a faulty flag.
-_MAX_ROLLING_SPEED = 100
 
-
-def _arrivals(points: DataFrame, horizon: int) -> DataFrame:
-    """Descending points that a touchdown follows within ``horizon``, ``actual`` seconds later."""
+def _descents(points: DataFrame, horizon: int) -> DataFrame:
+    """Descending points, with the ``actual`` seconds to a touchdown within ``horizon``, if any."""
 
     def annotate(rows: DataFrame, track: WindowSpec) -> DataFrame:
-        is_down = F.col("on_ground") & (F.col("velocity") <= _MAX_ROLLING_SPEED)
+        is_down = F.col("on_ground") & (F.col("velocity") <= MAX_ROLLING_SPEED)
         down = F.when(is_down, F.struct("time_position", "latitude", "longitude"))
         backwards = track.orderBy(F.desc("time_position"))
         return rows.withColumn("touchdown", F.last(down, ignorenulls=True).over(backwards))
 
     seconds = F.col("touchdown.time_position") - F.col("time_position")
+    lands = (seconds <= horizon) & (
+        distance_m(position(), F.col("touchdown")) <= MAX_SPEED * seconds
+    )
     return (
         along_track(points, annotate, ahead=horizon)
-        .where(is_airborne() & (F.col("vertical_rate") < 0) & (seconds <= horizon))
-        .where(distance_m(position(), F.col("touchdown")) <= MAX_SPEED * seconds)
-        .withColumn("actual", seconds)
+        .where(is_airborne() & (F.col("vertical_rate") < 0))
+        .withColumn("actual", F.when(lands, seconds))
         .select("icao24", "time_position", "baro_altitude", "velocity", "vertical_rate", "actual")
     )
 
@@ -39,10 +38,11 @@ def forecast_landings(points: DataFrame, horizon: int = 20 * MINUTE) -> DataFram
 
     Only a point's own altitude, speed and rate of descent are used, so the model needs no map of
     airfields. It is learned from the descents that ended on the ground within ``horizon`` seconds.
+    An aircraft that is still on its approach gets a forecast too, and a null ``actual``.
     """
-    examples = materialize(_arrivals(points, horizon))
+    examples = materialize(_descents(points, horizon))
     predict = fit_tree(
-        examples.where(~is_held_out()),
+        examples.where(~is_held_out() & F.col("actual").isNotNull()),
         features=[
             binned(F.col("baro_altitude"), 0, 12_000, step=100),
             binned(F.col("velocity"), 0, 300, step=10),

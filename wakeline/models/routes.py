@@ -1,6 +1,8 @@
 """Learning the usual path and altitude profile of each route, to find flights that stray."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.events import is_airborne
@@ -30,9 +32,9 @@ def _median(value: Column | str) -> Column:
     return F.percentile_approx(value, 0.5, 1000)
 
 
-def _points_of_trips(events: DataFrame) -> DataFrame:
+def _points_of_trips(events: DataFrame, flown: DataFrame) -> DataFrame:
     """Airborne track points with the trip they belong to, carried along each aircraft's track."""
-    departures = materialize(trips(events)).select(
+    departures = flown.select(
         "icao24",
         F.col("left").alias("time_position"),
         F.lit(1).alias("is_departure"),
@@ -49,7 +51,7 @@ def _points_of_trips(events: DataFrame) -> DataFrame:
     )
 
 
-def flight_profiles(events: DataFrame, stages: int) -> DataFrame:
+def flight_profiles(events: DataFrame, flown: DataFrame, stages: int) -> DataFrame:
     """Each flight's ``offset`` from the direct line and its ``altitude``, per ``stage`` of the way.
 
     Points that no aircraft could have visited in the time are errors rather than detours, and are
@@ -60,7 +62,7 @@ def flight_profiles(events: DataFrame, stages: int) -> DataFrame:
     stage = F.least(F.floor(stages * behind / (behind + ahead)), F.lit(stages - 1))
     reach = MAX_SPEED * (F.col("reached") - F.col("left")) + 2 * METRES_PER_DEGREE
     return (
-        _points_of_trips(events)
+        _points_of_trips(events, flown)
         .where(behind + ahead <= reach)
         .groupBy(*_FLIGHT, stage.alias("stage"))
         .agg(
@@ -71,39 +73,67 @@ def flight_profiles(events: DataFrame, stages: int) -> DataFrame:
     )
 
 
-def _usual(profiles: DataFrame, key: list[str], name: str) -> DataFrame:
+def _medians(rows: DataFrame, key: list[str], name: str) -> DataFrame:
     medians = [_median(measure).alias(measure) for measure in _LEAST_SCATTER]
-    return materialize(
-        profiles.groupBy(*key).agg(F.struct(*medians, F.count("*").alias("flights")).alias(name))
+    return materialize(rows.groupBy(*key).agg(F.struct(*medians).alias(name)))
+
+
+def _with_others_on_route(profiles: DataFrame, measure: str) -> DataFrame:
+    """Add ``others_<measure>``: its ``median`` among the other ``flights`` of route and stage."""
+    ordered = Window.partitionBy("src", "dst", "stage").orderBy(F.asc_nulls_last(measure))
+    route = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, middle, n_known = F.col("_place"), F.floor(F.col("_known") / 2), F.col("_known")
+    central = F.array(
+        *(F.max(F.when(place == middle + n, F.col(measure))).over(route) for n in range(3))
+    )
+
+    def among_others(rank: Column) -> Column:
+        return F.get("_central", (rank + (rank >= place).cast("int") - middle).cast("int"))
+
+    flights = n_known - F.col(measure).isNotNull().cast("int")
+    median = (among_others(F.ceil(flights / 2)) + among_others(F.floor(flights / 2) + 1)) / 2
+    return (
+        profiles.withColumn("_place", F.row_number().over(ordered))
+        .withColumn("_known", F.count(measure).over(route))
+        .withColumn("_central", central)
+        .withColumn(f"others_{measure}", F.struct(median.alias("median"), flights.alias("flights")))
+        .drop("_place", "_known", "_central")
     )
 
 
 def score_flights(
-    events: DataFrame, stages: int = 10, min_flights: int = 5, threshold: float = 3.0
+    events: DataFrame, stages: int = 10, prior_flights: float = 2.0, threshold: float = 3.0
 ) -> DataFrame:
-    """Score each flight between two places by how far it strays from what is usual.
+    """Score every flight between two places by how far it strays from what is usual.
+
+    What is usual at each stage of the way lies between two medians: that of the route's other
+    flights, which weighs as much as there are of them, and that of all routes of about its length,
+    which weighs ``prior_flights``. ``route_weight`` is the mean share of the first. The ``score``
+    is the root mean square of the deviations, each measured in the robust scatter among such
+    routes.
 
-    Usual is the median of the route's flights at each stage of the way. A route with fewer than
-    ``min_flights`` borrows it from all routes of about its length; ``route_stages`` tells for how
-    many ``stages`` the route's own was used. The ``score`` is the root mean square of the
-    deviations, each measured in the robust scatter among such flights.
+    A flight without a believable airborne position has 0 ``stages``, and null for all the rest.
     """
-    profiles = materialize(flight_profiles(events, stages))
-    on_route, alike = ["src", "dst", "stage"], ["length_class", "stage"]
-    is_familiar = F.col("on_route.flights") >= min_flights
-    usual = F.when(is_familiar, F.col("on_route")).otherwise(F.col("alike"))
+    flown = materialize(trips(events))
+    profiles = materialize(flight_profiles(events, flown, stages))
+    alike = ["length_class", "stage"]
+
+    def route_weight(measure: str) -> Column:
+        others = F.col(f"others_{measure}.flights")
+        return others / (others + prior_flights)
+
+    def deviation(measure: str) -> Column:
+        general = F.col("general")[measure]
+        usual = general + route_weight(measure) * (F.col(f"others_{measure}.median") - general)
+        return F.abs(F.col(measure) - F.coalesce(usual, general)).alias(measure)
+
     deviations = materialize(
-        profiles.join(_usual(profiles, on_route, "on_route"), on_route)
-        .join(_usual(profiles, alike, "alike"), alike)
-        .select(
-            *_FLIGHT,
-            *alike,
-            is_familiar.alias("is_familiar"),
-            *(F.abs(F.col(measure) - usual[measure]).alias(measure) for measure in _LEAST_SCATTER),
-        )
+        reduce(_with_others_on_route, _LEAST_SCATTER, profiles)
+        .join(_medians(profiles, alike, "general"), alike)
+        .withColumn("route_weight", route_weight("offset"))
+        .select(*_FLIGHT, *alike, "route_weight", *map(deviation, _LEAST_SCATTER))
     )
 
-    peers = [*alike, "is_familiar"]
     scatter = F.col("scatter")
     surprises = [
         F.pow(F.col(measure) / F.greatest(scatter[measure] * _MAD_TO_SIGMA, F.lit(least)), 2)
@@ -111,7 +141,8 @@ def score_flights(
     ]
     mean_surprise = sum(F.coalesce(F.avg(each), F.lit(0)) for each in surprises) / len(surprises)
     return (
-        deviations.join(_usual(deviations, peers, "scatter"), peers)
+        deviations.join(_medians(deviations, alike, "scatter"), alike)
+        .unionByName(flown, allowMissingColumns=True)
         .groupBy(
             "icao24",
             F.col("left").alias("start_time"),
@@ -119,11 +150,11 @@ def score_flights(
             *route_columns(),
         )
         .agg(
-            F.count("*").alias("stages"),
-            F.count_if("is_familiar").alias("route_stages"),
+            F.count("stage").alias("stages"),
+            F.avg("route_weight").alias("route_weight"),
             F.max("offset").alias("max_path_deviation_m"),
             F.max("altitude").alias("max_altitude_deviation_m"),
-            F.sqrt(mean_surprise).alias("score"),
+            F.when(F.count("stage") > 0, F.sqrt(mean_surprise)).alias("score"),
         )
         .withColumn("unusual", F.col("score") >= threshold)
     )

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Edge of a cell, in reaches. Wider cells copy fewer rows but compare more of them.
-_CELL_EDGE = 5
 # Slightly more than one reach, so that a rounding error cannot hide a pair.
 _REACH = 1.000001
 
@@ -15,7 +13,11 @@ Reach = tuple[Column, float]
 
 
 def candidate_pairs(
-    left: DataFrame, right: DataFrame, reaches: Sequence[Reach], same: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    reaches: Sequence[Reach],
+    same: Sequence[str] = (),
+    cell_edge: int = 5,
 ) -> DataFrame:
     """Pairs of a left row ``a`` and a right row ``b`` that may be near each other.
 
@@ -25,28 +27,29 @@ def candidate_pairs(
     Along each coordinate, a row lives in one cell and visits the next if that is within its reach.
     Two rows are paired in the one cell where they are not both visitors along any coordinate. As
     cells are a fixed multiple of the reach, the candidates stay in proportion to the rows and the
-    pairs that really are near.
+    pairs that really are near. That multiple is ``cell_edge``, at least 2: wider cells copy fewer
+    rows but compare more of them.
     """
     return (
-        _in_cells(left, "a", reaches, same)
-        .join(_in_cells(right, "b", reaches, same), ["_cell", *same])
+        _in_cells(left, "a", reaches, same, cell_edge)
+        .join(_in_cells(right, "b", reaches, same, cell_edge), ["_cell", *same])
         .where(F.col("_a_visits").bitwiseAND(F.col("_b_visits")) == 0)
         .select("a", "b")
     )
 
 
 def _in_cells(
-    rows: DataFrame, side: str, reaches: Sequence[Reach], same: Sequence[str]
+    rows: DataFrame, side: str, reaches: Sequence[Reach], same: Sequence[str], cell_edge: int
 ) -> DataFrame:
     """Each row once for every cell that it lives in or visits.
 
     ``_borders`` has a bit for each coordinate along which the next cell is within reach. Every
     subset of those bits, ``_visits``, leads to one cell; the empty subset is the row's own.
     """
-    scaled = {f"_at_{n}": axis / (reach * _CELL_EDGE) for n, (axis, reach) in enumerate(reaches)}
+    scaled = {f"_at_{n}": axis / (reach * cell_edge) for n, (axis, reach) in enumerate(reaches)}
     visits, borders, indexes = F.col("_visits"), F.lit(0), []
     for bit, name in enumerate(scaled):
-        own_cell, furthest_cell = F.floor(name), F.floor(F.col(name) + _REACH / _CELL_EDGE)
+        own_cell, furthest_cell = F.floor(name), F.floor(F.col(name) + _REACH / cell_edge)
         borders += (furthest_cell > own_cell).cast("int") * 2**bit
         indexes.append(own_cell + F.getbit(visits, F.lit(bit)))
     return (

@@ -29,6 +29,9 @@ _AXES = ("x", "y", "z", "altitude")
 _SPEEDS = tuple(f"{axis}_speed" for axis in _AXES)
 # Metres by which a projected altitude may be off through floating-point arithmetic alone.
 _ROUNDING = 1e-6
+# Two speeds that differ by no more metres per second than this are the same.
+_STANDSTILL = 1e-9
+_LEG_SECONDS = 15
 
 
 def needs_separation() -> Column:
@@ -94,40 +97,53 @@ def _courses(points: DataFrame) -> DataFrame:
     )
 
 
+def _time_within(axes: Sequence[str], limit: float) -> Column:
+    """The seconds ``since`` and ``until`` which ``a`` and ``b`` are within ``limit``, if ever."""
+    a, b = F.col("a"), F.col("b")
+    gaps = [b[axis] - a[axis] for axis in axes]
+    drifts = [b[f"{axis}_speed"] - a[f"{axis}_speed"] for axis in axes]
+    pace = sum(drift * drift for drift in drifts)
+    closing = -sum(gap * drift for gap, drift in zip(gaps, drifts))
+    closest = F.when(pace > _STANDSTILL**2, closing / pace).otherwise(0.0)
+    depth = limit**2 - sum((gap + drift * closest) ** 2 for gap, drift in zip(gaps, drifts))
+    half = F.sqrt(depth / F.greatest(pace, F.lit(_STANDSTILL**2)))
+    since, until = (closest - half).alias("since"), (closest + half).alias("until")
+    return F.when(depth > 0, F.struct(since, until))
+
+
 def conflicts(points: DataFrame, look_ahead: int = MINUTE) -> DataFrame:
     """At each minute, the separated pairs that will not be so if both fly on as they do.
 
-    ``seconds_ahead`` is when separation would be lost, and ``distance_m`` how far apart the two
-    still are. A pair is tested every five seconds up to ``look_ahead``.
+    ``seconds_ahead`` is the exact moment, up to ``look_ahead``, at which separation would be lost,
+    however briefly. ``distance_m`` is how far apart the two still are.
+
+    Each course is cut into short legs, and only aircraft whose legs are near each other at the same
+    time are compared. A pair is reported from the leg in which its conflict begins.
     """
-    half = look_ahead / 2
-    sideways = LATERAL_SEPARATION + MAX_SPEED * look_ahead
-    upwards = VERTICAL_SEPARATION + MAX_CLIMB * look_ahead
-    # Halfway through, each aircraft is within half its way of every place that it passes.
-    halfway = [F.col(axis) + F.col(speed) * half for axis, speed in zip(_AXES, _SPEEDS)]
+    leg = F.col("leg")
+    legs = materialize(_courses(points)).withColumn(
+        "leg", F.explode(F.lit(list(range(0, look_ahead, _LEG_SECONDS))))
+    )
+    sideways = LATERAL_SEPARATION + MAX_SPEED * _LEG_SECONDS
+    upwards = VERTICAL_SEPARATION + MAX_CLIMB * _LEG_SECONDS
+    # Halfway through a leg, each aircraft is within half its way of every place that it passes.
+    middle = leg + _LEG_SECONDS / 2
+    halfway = [F.col(axis) + F.col(speed) * middle for axis, speed in zip(_AXES, _SPEEDS)]
     reaches = list(zip(halfway, (sideways, sideways, sideways, upwards)))
     a, b = F.col("a"), F.col("b")
+    pairs = candidate_pairs(legs, legs, reaches, ["at_time", "leg"], cell_edge=2)
 
-    def apart(seconds: Column) -> tuple[Column, Column]:
-        *lateral, vertical = (
-            b[axis] - a[axis] + (b[speed] - a[speed]) * seconds
-            for axis, speed in zip(_AXES, _SPEEDS)
-        )
-        return length(lateral), F.abs(vertical)
-
-    def is_too_close(seconds: Column) -> Column:
-        lateral, vertical = apart(seconds)
-        return (vertical < VERTICAL_SEPARATION - _ROUNDING) & (lateral < LATERAL_SEPARATION)
-
-    moments = F.lit(list(range(0, look_ahead + 1, 5)))
-    may_meet = apart(F.lit(half))[0] <= sideways
-    first_loss = F.when(may_meet, F.array_min(F.filter(moments, is_too_close)))
-    courses = materialize(_courses(points))
-    pairs = candidate_pairs(courses, courses, reaches, same=["at_time"]).where(a.icao24 < b.icao24)
+    spans = F.struct(
+        _time_within(_AXES[:3], LATERAL_SEPARATION).alias("beside"),
+        _time_within(_AXES[3:], VERTICAL_SEPARATION - _ROUNDING).alias("level"),
+    )
+    beside, level = F.col("spans.beside"), F.col("spans.level")
+    begins = F.greatest(beside.since, level.since)
     return (
-        with_column_once(pairs, "seconds_ahead", first_loss)
-        .where(F.col("seconds_ahead") > 0)
-        .select("a.at_time", a.icao24, b.icao24, "seconds_ahead", apart(F.lit(0))[0])
+        with_column_once(pairs.where(a.icao24 < b.icao24), "spans", spans)
+        .where((begins < beside.until) & (begins < level.until) & (begins <= look_ahead))
+        .where((begins > a.leg) & (begins <= a.leg + _LEG_SECONDS))
+        .select(a.at_time, a.icao24, b.icao24, begins, length(b[x] - a[x] for x in _AXES[:3]))
         .toDF("at_time", "icao24_a", "icao24_b", "seconds_ahead", "distance_m")
     )
 

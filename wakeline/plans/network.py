@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.events import has_position
-from wakeline.functions.geo import grid_cell
+from wakeline.functions.geo import distance_m, grid_cell, position
 from wakeline.operators.graph import connected_components, degrees, hop_counts, page_rank
 from wakeline.operators.ranking import exact_percentiles
 from wakeline.operators.timeline import Timeline
-from wakeline.plans.tracks import flown_steps, is_position_report, track_points
+from wakeline.plans.tracks import MAX_ROLLING_SPEED, flown_steps, is_position_report, track_points
 from wakeline.sources.feeds import FLIGHT_EVENTS
 from wakeline.storage import materialize
 
@@ -128,15 +128,21 @@ def runways(points: DataFrame) -> DataFrame:
     """Take-offs and landings per place and ``runway``, with its ``share`` of the place's movements.
 
     A runway is named after its direction in tens of degrees, 36 being north. Of the two points
-    around a change of the ground flag, the airborne one gives the direction.
+    around a change of the ground flag, the airborne one gives the direction. The other must be
+    at a speed that an aircraft can roll at; if it reports none, that between the two points counts.
     """
     takes_off = F.col("on_ground")
+    rolling = F.coalesce(
+        F.when(takes_off, F.col("velocity")).otherwise(F.col("next.velocity")),
+        distance_m(position(), F.col("next")) / F.col("step"),
+    )
     course = F.when(takes_off, F.col("next.true_track")).otherwise(F.col("true_track"))
     runway = F.pmod(F.floor((course + 5) / 10) - 1, 36) + 1
     movements = F.col("takeoffs") + F.col("landings")
     return (
-        flown_steps(points, "on_ground", "true_track")
+        flown_steps(points, "on_ground", "true_track", "velocity")
         .where((takes_off != F.col("next.on_ground")) & course.between(0, 360))
+        .where(rolling <= MAX_ROLLING_SPEED)
         .groupBy(grid_cell(PLACES_PER_DEGREE).alias("place"), runway.cast("int").alias("runway"))
         .agg(F.count_if(takes_off).alias("takeoffs"), F.count_if(~takes_off).alias("landings"))
         .withColumn("share", movements / F.sum(movements).over(Window.partitionBy("place")))

@@ -1,5 +1,5 @@
 WITH reports AS (
-    SELECT icao24, time_position, (time_position + 59) // 60 * 60 AS at_time, baro_altitude,
+    SELECT icao24, time_position, ceil(time_position / 60)::BIGINT * 60 AS at_time, baro_altitude,
         radians(latitude) AS phi, radians(longitude) AS lam,
         velocity * cos(radians(true_track)) AS north, velocity * sin(radians(true_track)) AS east,
         if(abs(vertical_rate) <= 30, vertical_rate, 0) AS climb
@@ -7,26 +7,37 @@ WITH reports AS (
     WHERE airborne AND baro_altitude IS NOT NULL
         AND velocity BETWEEN 0 AND 400 AND true_track BETWEEN 0 AND 360
     QUALIFY time_position = max(time_position) OVER (PARTITION BY icao24, at_time)
-), flown_on AS (
-    SELECT icao24, at_time, ahead, at_time + ahead - time_position AS seconds,
-        baro_altitude + climb * seconds AS altitude,
-        6371000 * cos(phi) - north * seconds * sin(phi) AS from_axis,
+), courses AS (
+    SELECT icao24, at_time, climb, at_time - time_position AS age,
+        baro_altitude + climb * age AS altitude,
         [
-            from_axis * cos(lam) - east * seconds * sin(lam),
-            from_axis * sin(lam) + east * seconds * cos(lam),
-            6371000 * sin(phi) + north * seconds * cos(phi)
-        ] AS place
-    FROM (SELECT *, unnest(range(0, 61, 5)) AS ahead FROM reports)
+            -north * sin(phi) * cos(lam) - east * sin(lam),
+            -north * sin(phi) * sin(lam) + east * cos(lam),
+            north * cos(phi)
+        ] AS speed,
+        [cos(phi) * cos(lam), cos(phi) * sin(lam), sin(phi)] AS unit,
+        [6371000 * unit[i] + speed[i] * age FOR i IN [1, 2, 3]] AS place
+    FROM reports
 ), pairs AS (
-    SELECT at_time, ahead, a.icao24 AS icao24_a, b.icao24 AS icao24_b,
-        list_distance(a.place, b.place) AS distance, abs(a.altitude - b.altitude) AS height
-    FROM flown_on AS a
-    JOIN flown_on AS b USING (at_time, ahead)
+    SELECT at_time, a.icao24 AS icao24_a, b.icao24 AS icao24_b,
+        [b.place[i] - a.place[i] FOR i IN [1, 2, 3]] AS gap,
+        [b.speed[i] - a.speed[i] FOR i IN [1, 2, 3]] AS drift,
+        b.altitude - a.altitude AS height, b.climb - a.climb AS rise
+    FROM courses AS a
+    JOIN courses AS b USING (at_time)
     WHERE a.icao24 < b.icao24
+), approaches AS (
+    -- Sideways and in height: when the two are closest, and how long before and after too close.
+    SELECT *, list_dot_product(drift, drift) AS pace,
+        if(pace > 1e-18, -list_dot_product(gap, drift) / pace, 0) AS passing,
+        9260 ** 2 - list_sum([(gap[i] + drift[i] * passing) ** 2 FOR i IN [1, 2, 3]]) AS depth,
+        sqrt(greatest(depth, 0) / greatest(pace, 1e-18)) AS beside,
+        if(abs(rise) > 1e-9, -height / rise, 0) AS level,
+        greatest(300 - 1e-6 - abs(height + rise * level), 0) / greatest(abs(rise), 1e-18) AS near
+    FROM pairs
 )
-SELECT at_time, icao24_a, icao24_b,
-    min(ahead) FILTER (distance < 9260 AND height < 300 - 1e-6)::INT AS seconds_ahead,
-    min(distance) FILTER (ahead = 0) AS distance_m
-FROM pairs
-GROUP BY ALL
-HAVING seconds_ahead > 0
+SELECT at_time, icao24_a, icao24_b, greatest(passing - beside, level - near) AS seconds_ahead,
+    sqrt(list_dot_product(gap, gap)) AS distance_m
+FROM approaches
+WHERE seconds_ahead > 0 AND seconds_ahead <= 60
+    AND seconds_ahead < least(passing + beside, level + near)

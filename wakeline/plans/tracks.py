@@ -20,6 +20,8 @@ from wakeline.storage import materialize
 
 # No aircraft in the feed flies, or climbs and descends, faster than this, in metres per second.
 MAX_SPEED, MAX_CLIMB = 400, 30
+# An aircraft that reports being on the ground at a higher speed has a faulty flag.
+MAX_ROLLING_SPEED = 100
 # After a longer silence, an aircraft is no longer taken to be on the same flight.
 MAX_SILENCE_SECONDS = 30 * MINUTE
 

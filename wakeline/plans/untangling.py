@@ -16,6 +16,7 @@ from wakeline.operators.graph import connected_components
 from wakeline.operators.proximity import candidate_pairs
 from wakeline.operators.timeline import Timeline
 from wakeline.plans.alerts import timed_events, with_rates
+from wakeline.plans.identity import contested_addresses
 from wakeline.plans.tracks import (
     MAX_CLIMB,
     MAX_SILENCE_SECONDS,
@@ -39,18 +40,18 @@ _AXES, _SPEEDS = ("x", "y", "z"), ("x_speed", "y_speed", "z_speed")
 _MOTION = ["time_position", "baro_altitude", *_AXES, *_SPEEDS]
 
 
-def suspect_addresses(events: DataFrame, min_minutes: int = 2) -> DataFrame:
-    """Addresses that, in several minutes, had two callsigns or were in two distant places."""
+def suspect_addresses(events: DataFrame) -> DataFrame:
+    """Addresses that, in any one minute, had two callsigns or were in two distant places."""
     extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in earth_centred(position())))
     in_conflict = (extent > MAX_SPEED * MINUTE) | (F.min(flight_name()) != F.max(flight_name()))
-    return (
+    by_position = (
         events.where(is_position_report())
         .groupBy("icao24", floor_to(F.col("time_position"), MINUTE))
         .agg(in_conflict.alias("in_conflict"))
-        .groupBy("icao24")
-        .agg(F.count_if("in_conflict").alias("minutes"))
-        .where(F.col("minutes") >= min_minutes)
+        .where("in_conflict")
     )
+    contested = contested_addresses(events).select("icao24")
+    return by_position.select("icao24").union(contested).distinct()
 
 
 def _elapsed(before: Column, after: Column) -> Column:
