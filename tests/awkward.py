@@ -1,8 +1,8 @@
 """A small data folder in which the awkward case is the usual one. All of it is made up.
 
 One address sends a third of the events. Values come from coarse scales, so that ties and exact
-thresholds are frequent. The clock passes midnight, and the places include a pole, the equator and
-both sides of the 180th meridian.
+thresholds are frequent. The clock passes midnight, the first contacts lie before 1970, and the
+places include a pole, the equator and both sides of the 180th meridian.
 """
 
 import random
@@ -51,6 +51,8 @@ def write_awkward_data(folder: Path, size: int = 1500, seed: int = 1) -> None:
         archive(folder, feed, numbered)
 
     events = _events(chance, size)
+    for event, before_1970 in zip(events, (-100, -90, -1)):
+        event["last_contact"] = before_1970
     write(FLIGHT_EVENTS, events)
     write(STORED_FLIGHTS, _stored(events[::3] + _events(chance, size // 2)), copies=50)
     write(TOPIC_MESSAGES, [_message(chance, event) for event in events])
@@ -123,6 +125,7 @@ def _polls(chance: random.Random, events: list[dict]) -> list[dict]:
     # Deliberately broken bodies.
     whole = poll(states(2))["body"]
     bodies = [None, "", "{}", "[]", "null", "<html>", whole[:-1], whole + "}", whole + " more"]
+    bodies += [whole + ',"x":1', whole.replace("], [", '], {"a": 1, "a": 2}, [')]
     polls += [poll(None, body=body) for body in bodies]
     chance.shuffle(polls)
     return [{**row, "at": MIDNIGHT - 3000 + 150.5 * number} for number, row in enumerate(polls)]

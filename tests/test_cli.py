@@ -2,10 +2,11 @@
 
 import os
 import signal
+from unittest.mock import patch
 
 import pytest
 
-from tests.builders import MIDNIGHT, Inbox, archive, heard, poll, state, values
+from tests.builders import MIDNIGHT, Inbox, archive, heard, message, poll, state, values
 from wakeline.catalog import named_queries
 from wakeline.cli import SERVICES, main
 from wakeline.sources.feeds import POLL_RESPONSES, TOPIC_MESSAGES
@@ -94,6 +95,38 @@ def test_services_lead_from_polls_to_the_dashboard(spark, wakeline, read, tmp_pa
     assert read(tmp_path / "answer", "n") == [8]
 
 
+def test_commands_see_the_newer_row_after_a_tied_upsert(wakeline, read, inbox, tmp_path):
+    table, panels = tmp_path / "upsert/flights", tmp_path / "dashboard"
+    for altitude in (100, 200):
+        inbox.deliver([heard("a", MIDNIGHT, altitude)])
+        wakeline("stream", "flights-upsert", table.parent, "--follow", inbox.folder)
+        wakeline("refresh", table, panels)
+    assert ("avg_cruise_altitude", 200) in read(panels, "panel", "amount")
+    wakeline("sql", table, "SELECT baro_altitude FROM flights", "--output", tmp_path / "answer")
+    wakeline("compact", table, tmp_path / "compacted")
+    for folder in (table, tmp_path / "answer", tmp_path / "compacted"):
+        assert read(folder, "baro_altitude") == [200]
+
+
+def test_flight_rows_without_their_order_of_insertion_are_refused(wakeline, inbox):
+    inbox.deliver([heard("a", 1)])
+    with pytest.raises(ValueError, match="lacks the columns insert_seq"):
+        wakeline("sql", inbox.folder, "SELECT 1")
+
+
+def test_connector_options_reach_the_topic_and_the_database(spark, wakeline, read, tmp_path):
+    topic = Inbox(spark, TOPIC_MESSAGES, tmp_path / "topic").deliver([message(heard("a", 1))])
+    source = "--kafka", "broker:1", "events", "--source-option", "kafka.group.id=a=b"
+    sink = "--to-jdbc", "url", "flights", "--sink-option", "driver=org.example.Driver"
+    with patch("wakeline.cli.follow_topic", return_value=topic) as follow:
+        with patch("wakeline.cli.to_jdbc") as to_jdbc:
+            wakeline("stream", "live-dashboard", tmp_path / "home", *source, *sink)
+    follow.assert_called_once_with(spark, "broker:1", "events", None, {"kafka.group.id": "a=b"})
+    to_jdbc.assert_called_once_with("url", "flights", {"driver": "org.example.Driver"})
+    to_jdbc.return_value.assert_called_once()
+    assert ("total_flights", 1) in read(tmp_path / "home/dashboard", "panel", "amount")
+
+
 @pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
 def test_a_signal_stops_a_live_service(spark, wakeline, home, inbox, monkeypatch, number):
     def branches(self, stream):

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.builders import MIDNIGHT, archive, as_frame, heard, poll, state, values
-from wakeline.plans.polls import backfill_events, emergencies, poll_outcomes, publish_polls
+from wakeline.plans.polls import backfill_events, emergencies, publish_polls, read_polls
 from wakeline.schema import EVENT_FIELDS
 from wakeline.sources.feeds import POLL_RESPONSES
 
@@ -24,6 +24,9 @@ EVENT = {
     "vertical_rate": None,
 }
 STATE = state(EVENT)
+WHOLE = poll([STATE])["body"]
+REPEATED_KEY = '{"a": 1, "a": 2}'
+ODD_ELEMENT = poll(None, body=poll([STATE, {}, STATE])["body"].replace("{}", REPEATED_KEY))
 
 # A poll under a cap of 3, with its outcome, its states and how many of them are published.
 OUTCOMES = [
@@ -33,6 +36,8 @@ OUTCOMES = [
     (poll([STATE] * 3 + [None]), "capped", 4, 3),
     (poll([STATE, STATE[:11], STATE, STATE]), "aborted", 4, 1),
     (poll([json.dumps(STATE), STATE]), "aborted", 2, 0),
+    (ODD_ELEMENT, "aborted", 3, 1),
+    (poll(None, body=WHOLE.replace("[7, 8]", REPEATED_KEY)), "complete", 1, 1),
     (poll([]), "empty", 0, 0),
     (poll(None), "empty", 0, 0),
     (poll(None, body=" {}\n"), "empty", 0, 0),
@@ -41,6 +46,10 @@ OUTCOMES = [
     (poll(None, body='{"states": []'), "unreadable", 0, 0),
     (poll(None, body='{"states": []} <!-- -->'), "unreadable", 0, 0),
     (poll(None, body='{"states": [[NaN]]}'), "unreadable", 0, 0),
+    (poll(None, body=WHOLE + ',"x":1'), "unreadable", 0, 0),
+    (poll(None, body=f"{WHOLE},{WHOLE}]"), "unreadable", 0, 0),
+    (poll(None, body=f"[{WHOLE}]"), "unreadable", 0, 0),
+    (poll(None, body='"text"'), "unreadable", 0, 0),
     (poll([STATE], http_status=400), "failed", 0, 0),
     (poll([STATE], http_status=None), "failed", 0, 0),
 ]
@@ -56,7 +65,7 @@ def publish(spark, tmp_path):
 
 
 def test_each_poll_gets_the_first_outcome_that_applies(spark):
-    outcomes = poll_outcomes(as_frame(spark, POLL_RESPONSES, [case[0] for case in OUTCOMES]), cap=3)
+    outcomes = read_polls(as_frame(spark, POLL_RESPONSES, [case[0] for case in OUTCOMES]), cap=3)
     found = values(outcomes, "poll_id", "outcome", "states", "published")
     assert [row[1:] for row in found] == [case[1:] for case in OUTCOMES]
 
@@ -81,6 +90,25 @@ def test_the_cap_can_be_switched_off(publish):
     assert publish(poll([STATE] * 250), cap=None).count() == 250
 
 
+def test_the_states_that_the_cap_drops_are_reported(publish, caplog):
+    publish(poll([STATE] * 250), poll([STATE] * 201))
+    assert "The cap dropped 51 states" in caplog.text
+
+
+def test_a_body_is_parsed_once_and_never_shuffled(spark, awkward_dir, capsys):
+    read_polls(POLL_RESPONSES.load(spark, awkward_dir)).where("published > 0").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("from_json(") == 1
+    assert "Exchange" not in plan
+
+
+def test_an_element_with_a_repeated_key_does_not_harm_its_neighbours(spark, home):
+    accepted, quarantined = backfill_events(
+        as_frame(spark, POLL_RESPONSES, [ODD_ELEMENT]), home.path
+    )
+    assert (values(accepted, "state_no"), values(quarantined, "state_no")) == ([0, 2], [1])
+
+
 def test_problems_are_logged_with_their_reason(spark, tmp_path, publish, caplog):
     assert publish(poll([], http_status=503), poll([STATE, 1]), poll([STATE])).count() == 2
     assert values(spark.read.parquet(f"{tmp_path}/log"), "poll_id", "problem") == [

@@ -15,7 +15,7 @@ from wakeline.sinks.retry import with_retries
 from wakeline.sinks.tables import AppendLog, PartitionedTable, SnapshotTable
 from wakeline.sources.feeds import TOPIC_MESSAGES
 from wakeline.sources.kafka import follow_topic
-from wakeline.storage import SHARED_FOLDER_SETTING, materialize, work_folder, write_table
+from wakeline.storage import SHARED_FOLDER_SETTING, Location, materialize, work_folder, write_table
 
 
 @pytest.fixture(autouse=True)
@@ -26,11 +26,11 @@ def no_pauses():
 
 def recording(kind):
     """Watch the options that Spark's readers or writers of a kind are given."""
-    return patch.object(kind, "option", autospec=True, side_effect=kind.option)
+    return patch.object(kind, "options", autospec=True, side_effect=kind.options)
 
 
 def options_of(recorded):
-    return dict(call.args[1:] for call in recorded.call_args_list)
+    return recorded.call_args.kwargs
 
 
 def test_a_repeated_step_is_not_appended_twice(spark, home):
@@ -50,22 +50,49 @@ def test_a_step_that_keeps_failing_leaves_nothing_behind(spark, home):
 def test_a_snapshot_table_removes_only_its_own_old_snapshots(spark, home):
     SnapshotTable(home, "id long").replace(spark.range(1), 0)
     table = SnapshotTable(home, "id long")
-    for step in (1, 2, 3):
+    for step in (1, 2, 3, 2):
         table.replace(spark.range(step, step + 1), step)
-    assert table.steps() == [0, 2, 3]
-    assert (values(table.read(), "id"), values(table.read(before=3), "id")) == ([3], [2])
+    assert values(spark.read.parquet(home.path), "id") == values(table.read(), "id") == [3]
+    assert values(spark.read.parquet(f"{home.path}/_superseded/step=0"), "id") == [0]
+    assert home.names("_superseded/*") == ["_superseded/step=0"]
+
+
+def by_tens(home, **options) -> PartitionedTable:
+    return PartitionedTable(home, "id long", F.floor(F.col("id") / 10), **options)
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, home):
-    table = PartitionedTable(home, "id long", F.floor(F.col("id") / 10))
+    table = by_tens(home)
     table.rewrite(spark.range(0, 30, 10), step=0)
     for step in (1, 2, 3, 3):
         table.merge(spark.range(10 + step, 11 + step), step, lambda old, new: old.union(new))
-    assert table.partitions() == {0: 0, 1: 3, 2: 0}
-    assert table.steps() == [0, 2, 3]
+    assert home.names("part=*/*") == ["part=0/step=0", "part=1/step=3", "part=2/step=0"]
 
     table.rewrite(spark.range(0), step=4, parts=[0])
-    assert values(table.read(), "id") == [10, 11, 12, 13, 20]
+    for _ in range(2):
+        table.append(spark.range(29, 31), step=5)
+    assert table.partitions() == {0: 4, 1: 3, 2: 5, 3: 5}
+    assert values(spark.read.parquet(home.path), "id") == [10, 11, 12, 13, 20, 29, 30]
+    assert not (home / "_superseded").exists()
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3, 4])
+def test_a_step_that_a_crash_interrupts_is_completed_by_the_next_writer(spark, home, moves):
+    by_tens(home).rewrite(spark.range(0, 30, 10), step=0)
+    allowed, move = iter(range(moves)), Location.move_to
+
+    def move_until_crash(folder, target):
+        if next(allowed, None) is None:
+            raise SystemExit
+        return move(folder, target)
+
+    with patch.object(Location, "move_to", move_until_crash), pytest.raises(SystemExit):
+        by_tens(home).rewrite(spark.range(1, 20, 10), step=1)
+    with pytest.raises(OSError, match="middle of a change"), by_tens(
+        home, read_only=True
+    ).at_rest():
+        pass
+    assert values(by_tens(home).read(), "id") == [1, 11, 20]
 
 
 def test_a_write_is_retried_three_times():
@@ -112,8 +139,9 @@ def test_an_existing_folder_is_never_overwritten(spark, home):
 def test_flight_rows_go_to_a_database_in_batches_with_retries(spark):
     flaky = patch.object(DataFrameWriter, "jdbc", side_effect=[OSError, None])
     with recording(DataFrameWriter) as option, flaky as jdbc:
-        to_jdbc("jdbc:example://host/base", "flights")(stored(spark, heard("a", 1)))
-    assert options_of(option) == {"batchsize": 1000}
+        forward = to_jdbc("jdbc:example://host/base", "flights", {"driver": "org.example.Driver"})
+        forward(stored(spark, heard("a", 1)))
+    assert options_of(option) == {"batchsize": 1000, "driver": "org.example.Driver"}
     assert jdbc.call_count == 2
     jdbc.assert_called_with("jdbc:example://host/base", "flights", mode="append")
 
@@ -122,8 +150,12 @@ def test_messages_go_to_kafka_as_key_and_value(spark):
     messages = as_frame(spark, TOPIC_MESSAGES, [{"msg_key": b"a", "msg_value": b"{}"}])
     assert values(as_kafka_records(messages), "key", "value") == [(b"a", b"{}")]
     with recording(DataFrameWriter) as option, patch.object(DataFrameWriter, "save") as save:
-        to_kafka("broker:1", "events")(messages)
-    assert options_of(option) == {"kafka.bootstrap.servers": "broker:1", "topic": "events"}
+        to_kafka("broker:1", "events", {"kafka.acks": "all"})(messages)
+    assert options_of(option) == {
+        "kafka.bootstrap.servers": "broker:1",
+        "topic": "events",
+        "kafka.acks": "all",
+    }
     save.assert_called_once()
 
 
@@ -132,10 +164,12 @@ def test_kafka_is_read_from_the_earliest_offset_as_topic_messages(spark):
     records = messages.toDF("offset", "timestamp", "key", "value").withColumn("partition", F.lit(0))
     broker = patch.object(DataStreamReader, "load", return_value=records)
     with recording(DataStreamReader) as option, broker:
-        assert follow_topic(spark, "broker:1", "events", 500).toArrow() == messages.toArrow()
+        followed = follow_topic(spark, "broker:1", "events", 500, {"kafka.group.id": "alerts"})
+    assert followed.toArrow() == messages.toArrow()
     assert options_of(option) == {
         "kafka.bootstrap.servers": "broker:1",
         "subscribe": "events",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": 500,
+        "kafka.group.id": "alerts",
     }

@@ -2,10 +2,13 @@
 
 import shutil
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import (
     MIDNIGHT,
@@ -23,13 +26,14 @@ from tests.comparison import assert_same_table, run_sql
 from wakeline.catalog import equivalent_sql
 from wakeline.plans.flights import replay_topic
 from wakeline.sources.feeds import FLIGHT_EVENTS, POLL_RESPONSES, TOPIC_MESSAGES
+from wakeline.sources.kafka import as_topic_messages
 from wakeline.sources.replay import Replay
 from wakeline.storage import Location
 from wakeline.streaming.aircraft import AircraftSessions, AircraftStates, LostContacts
 from wakeline.streaming.alerts import Alerts
 from wakeline.streaming.dedup import Deduplication
-from wakeline.streaming.drill import run_until_crash
-from wakeline.streaming.flights import FlightsUpsert, LivePanels
+from wakeline.streaming.drill import run_until_crash, staged_crash
+from wakeline.streaming.flights import FlightsUpsert, LiveDashboard, LivePanels
 from wakeline.streaming.producer import Producer
 from wakeline.streaming.proximity import ProximityAlerts
 from wakeline.streaming.service import Branch, Service
@@ -59,14 +63,27 @@ class Recorder(Service):
 
 def test_a_replay_delivers_consecutive_batches_and_resumes_after_a_crash(spark, home, awkward_dir):
     path, first, second = FLIGHT_EVENTS.path(awkward_dir), Recorder(home), Recorder(home)
-    replay = partial(Replay, Recorder.feed, Location(spark, path), home, min_batches=5)
-    run_until_crash(first, replay().stream, last_batch=2)
-    second.run(replay().stream)
+    replay = partial(Replay, Recorder.feed, Location(spark, path), home, span=1800)
+    with staged_crash(last_batch=2) as crash:
+        first.run_replay(replay(), crash)
+    second.run_replay(replay())
 
-    assert (list(first.batches), list(second.batches)) == ([0, 1, 2], [2, 3, 4])
+    assert (list(first.batches), min(second.batches)) == ([0, 1, 2], 2)
     assert first.batches[2] == second.batches[2]
-    delivered = chain(*(first.batches | second.batches).values())
-    assert list(delivered) == values(FLIGHT_EVENTS.read(spark, path), "arrival_seq")
+    archived = FLIGHT_EVENTS.read(spark, path)
+    rows = values(archived, "arrival_seq", F.floor(F.unix_seconds("arrived_at") / 1800))
+    spans = [[number for number, _ in span] for _, span in groupby(rows, lambda row: row[1])]
+    assert list((first.batches | second.batches).values()) == spans
+
+
+def test_a_replay_gives_the_same_counts_on_any_number_of_cores(home, awkward_dir, monkeypatch):
+    def counts(cores):
+        monkeypatch.setattr("wakeline.sources.replay.parallelism", lambda spark: cores)
+        emitted = CountryWindows(home / str(cores)).replay(awkward_dir).counts.read()
+        return values(emitted, *emitted.columns)
+
+    monkeypatch.setattr("wakeline.sources.replay._MIN_FILE_BYTES", 1000)
+    assert counts(2) == counts(4)
 
 
 def test_each_archive_is_replayed_once_and_leaves_no_copy(home, tmp_path_factory):
@@ -75,7 +92,7 @@ def test_each_archive_is_replayed_once_and_leaves_no_copy(home, tmp_path_factory
         path = archive(tmp_path_factory.mktemp("day"), FLIGHT_EVENTS, [{"arrival_seq": number}])
         service.catch_up(path).catch_up(f"file://{path}")
     assert list(chain(*service.batches.values())) == [1, 2]
-    assert home.names("replay-*/*") == []
+    assert home.names("replay-*/*/span=*") == []
 
 
 def test_a_service_goes_on_live_after_catching_up(home, inbox, tmp_path):
@@ -132,6 +149,16 @@ def test_a_window_is_emitted_once_and_then_drops_its_late_events(home, inbox):
     assert counts_after(91, 400) == [first, (120, "COUNTRY-WINDOW", "country=Unknown count=2")]
 
 
+@pytest.mark.parametrize("kind", [CountryWindows, Telemetry])
+def test_times_before_1970_keep_their_own_windows(spark, home, tmp_path, kind):
+    as_row = message if kind is Telemetry else dict
+    batches = [[-100, -90, -56], [-61, -55], [-62, -1, 10], [59, 65], [0]]
+    inbox = Inbox(spark, kind.feed, tmp_path / "inbox")
+    stream = inbox.deliver(*([as_row(heard("a", time)) for time in times] for times in batches))
+    counts = through_crash(kind, home, stream).counts.read()
+    assert values(counts, "window_start", "counted") == [(-120, 3), (-60, 3), (0, 2)]
+
+
 @pytest.mark.parametrize("query", ["country_window_counts_stream"])
 def test_closed_windows_count_at_least_their_punctual_events(result, data_dir):
     statement = f"""
@@ -152,11 +179,12 @@ def test_closed_windows_count_at_least_their_punctual_events(result, data_dir):
 @pytest.mark.parametrize("query", ["telemetry_stream_job"])
 def test_the_three_outputs_of_the_stream_job_agree_with_the_topic(result, data_dir):
     statement = f"""
-        SELECT last_contact // 60 * 60 AS window_start, count(*) AS stored_rows,
+        SELECT closing - 65 AS window_start, count(*) AS stored_rows,
             count(*) FILTER (rate >= 6) AS climbing, count(*) FILTER (rate <= -6) AS descending,
             count(*) FILTER (so_far < closing) AS punctual, bool_or(overall >= closing) AS closed
         FROM (
-            SELECT *, last_contact // 60 * 60 + 65 AS closing, max(last_contact) OVER () AS overall,
+            SELECT *, floor(last_contact / 60)::BIGINT * 60 + 65 AS closing,
+                max(last_contact) OVER () AS overall,
                 max(last_contact) OVER (ORDER BY msg_offset) AS so_far
             FROM ({equivalent_sql("rated_messages")})
         )
@@ -179,7 +207,7 @@ def test_a_crash_loses_and_repeats_nothing_and_late_events_still_alert(spark, ho
     stream = Inbox(spark, TOPIC_MESSAGES, tmp_path / "topic").deliver(*batches)
     crashed = Telemetry(home)
     run_until_crash(crashed, stream, last_batch=1)
-    assert crashed.flights.steps() == [0, 1] and crashed.counts.read_step(1).count() == 1
+    assert crashed.flights.steps() == [0, 1] and crashed.counts.read().count() == 1
 
     forwarded = []
     job = Telemetry(home, lambda rows: forwarded.extend(values(rows, "insert_seq"))).run(stream)
@@ -202,15 +230,47 @@ def test_alerts_remember_an_aircraft_for_just_under_thirty_minutes(home, inbox):
         [heard("in time", 1, 9, at=MIDNIGHT + 1800 - 1e-6)],
         [heard("too late", 1, 9, at=MIDNIGHT + 1800), heard("in time", 2, 0, at=MIDNIGHT + 3000)],
     )
-    service = through_crash(Alerts, home, stream)
+    service = through_crash(Alerts, home, stream, fold_every=2)
     assert values(service.watch.alerts.read(), "icao24", "rate") == [
         ("in time", -9),
         ("in time", 9),
     ]
-    assert values(service.watch.last_events.read(), "icao24") == ["in time", "too late"]
+    assert values(service.watch.remembered(2), "icao24") == ["in time", "too late"]
     assert values(service.quarantine.read(), "arrival_seq") == [3]
 
 
+@pytest.mark.parametrize("kind", [Alerts, Telemetry])
+def test_a_batch_is_read_once_and_only_its_own_aircraft_are_written(spark, home, tmp_path, kind):
+    as_row = message if kind is Telemetry else dict
+    batches = [[as_row(heard(f"{n}", 0, 0)) for n in range(100)], [as_row(heard("7", 1, 9))]]
+    service = kind(home)
+    with service.running(Inbox(spark, kind.feed, tmp_path / "inbox").deliver(*batches)) as queries:
+        for query in queries:
+            query.awaitTermination()
+    assert [batch.numInputRows for query in queries for batch in query.recentProgress] == [100, 1]
+    assert values(service.watch.last_events.read_step(1), "icao24") == ["7"]
+    assert values(service.watch.alerts.read(), "icao24") == ["7"]
+
+
+@pytest.mark.parametrize("cut", [1, 3])
+def test_an_aircraft_may_move_to_a_partition_with_lower_offsets(spark, home, tmp_path, cut):
+    climb = [message(heard("a", 10 * n, 100 * n, at=MIDNIGHT + n)) for n in range(3)]
+    rows = [row | {"msg_offset": offset} for row, offset in zip(climb, (900, 5, 6))]
+    stream = Inbox(spark, TOPIC_MESSAGES, tmp_path / "topic").deliver(rows[:cut], rows[cut:])
+    records = stream.toDF("offset", "timestamp", "key", "value")
+    records = records.withColumn("partition", (F.col("offset") == 900).cast("int"))
+    job = Telemetry(home).run(as_topic_messages(records))
+    assert values(job.watch.alerts.read(), "arrival_seq", "rate") == [(5, 10), (6, 10)]
+    assert values(job.flights.read(), "insert_seq") == [5, 6, 2**48 + 900]
+
+
+def test_the_producer_has_no_cap_unless_it_is_given_one(spark, home, tmp_path, caplog):
+    stream = Inbox(spark, POLL_RESPONSES, tmp_path / "polls").deliver([poll([state({})] * 250)])
+    assert Producer(home / "all").run(stream).topic.read().count() == 250
+    assert Producer(home / "capped", cap=200).run(stream).topic.read().count() == 200
+    assert "The cap dropped 50 states" in caplog.text
+
+
 def test_the_producer_publishes_a_poll_once_however_late_it_lands_again(spark, home, tmp_path):
     def landed(number):
         return poll([state(heard("a", number))] * 2, poll_id=number, at=MIDNIGHT + 3000 * number)
@@ -254,6 +314,41 @@ def test_live_panels_withdraw_a_replaced_row(home, inbox):
     assert values(figures, *figures.columns) == [("", 2, 1, 100)]
 
 
+def test_live_panels_write_no_more_rows_than_a_batch_brings(home, inbox):
+    def files() -> set[Path]:
+        return set(Path(home.path).glob("versions/part=*/*/*.parquet"))
+
+    LivePanels(home).run(inbox.deliver([heard(f"{n}", MIDNIGHT + n, 10) for n in range(2000)]))
+    before = files()
+    replacing = [heard(f"{n}", MIDNIGHT + n, 30) for n in range(100)]
+    figures = LivePanels(home).run(inbox.deliver(replacing)).figures.read()
+    assert before < files()
+    assert sum(pq.read_metadata(file).num_rows for file in files() - before) == 100
+    assert values(figures, "flights", "avg_altitude") == [(2000, 11)]
+
+
+def test_the_live_dashboard_follows_the_table_through_a_crash(spark, home, tmp_path):
+    LiveDashboard(home).flights.start_from(stored(spark, heard("a", 5, 1), heard("b", MIDNIGHT, 1)))
+    batches = [
+        [heard("a", 5, 100)], [heard("c", MIDNIGHT, 400), heard(None, 1)], [heard("a", 5, 199)]
+    ]
+    inbox = Inbox(spark, TOPIC_MESSAGES, tmp_path / "topic")
+    service = through_crash(
+        LiveDashboard, home, inbox.deliver(*([*map(message, b)] for b in batches))
+    )
+    panels = values(spark.read.parquet(f"{home.path}/dashboard"), "panel", "label", "amount")
+    assert panels == [
+        ("altitude_histogram", "0", 2),
+        ("altitude_histogram", "250", 1),
+        ("avg_cruise_altitude", "", 200),
+        ("countries_represented", "", 1),
+        ("in_air_now", "", 3),
+        ("total_flights", "", 3),
+    ]
+    assert values(service.sql("SELECT * FROM flights"), "baro_altitude") == [1, 199, 400]
+    assert values(service.quarantine.read(), "reason") == ["no_address"]
+
+
 def test_copies_are_recognised_across_batches_and_a_crash(home, inbox):
     first, second = heard(None, None, 0.0), heard("a", 1)
     stream = inbox.deliver(
@@ -294,6 +389,13 @@ def test_a_late_event_joins_two_sessions(home, inbox):
     assert sessions_after(7200, 7200) == [(3599, 3), (7200, 3)]
 
 
+def test_one_old_event_rewrites_one_hour_of_the_sessions(home, inbox):
+    two_days = [heard("a", MIDNIGHT + 3600 * hour) for hour in range(48)]
+    sessions = AircraftSessions(home).run(inbox.deliver(two_days, [heard("a", 0)])).sessions
+    assert [hour for hour, step in sessions.partitions().items() if step == 1] == [0]
+    assert sessions.read().count() == 49
+
+
 def test_any_event_moves_the_clock_that_raises_a_notice(home, inbox):
     def notices_after(*batch):
         return values(LostContacts(home).run(inbox.deliver(list(batch))).notices.read(), "icao24")

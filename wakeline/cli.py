@@ -12,22 +12,23 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from wakeline.catalog import named_queries
-from wakeline.plans import adhoc, dashboard, flights, polls, quality, topic
+from wakeline.plans import adhoc, dashboard, flights, polls, quality, serving, topic
 from wakeline.session import build_session
 from wakeline.sinks.external import to_jdbc, to_kafka
 from wakeline.sinks.tables import AppendLog
 from wakeline.sources.documents import follow_documents, read_documents
-from wakeline.sources.feeds import FLIGHT_EVENTS, POLL_RESPONSES, STORED_FLIGHTS, TOPIC_MESSAGES
+from wakeline.sources.feeds import FLIGHT_EVENTS, POLL_RESPONSES, TOPIC_MESSAGES
 from wakeline.sources.kafka import follow_topic
+from wakeline.sources.replay import BATCH_SPAN
 from wakeline.storage import Location, write_table
 from wakeline.streaming.aircraft import AircraftSessions, AircraftStates, LostContacts
 from wakeline.streaming.alerts import Alerts
 from wakeline.streaming.dedup import Deduplication
-from wakeline.streaming.flights import FlightsUpsert, LivePanels
+from wakeline.streaming.flights import FlightsUpsert, LiveDashboard, LivePanels
 from wakeline.streaming.producer import Producer
 from wakeline.streaming.proximity import ProximityAlerts
 from wakeline.streaming.service import Service
-from wakeline.streaming.telemetry import RawSink, Telemetry
+from wakeline.streaming.telemetry import RawSink, Telemetry, TopicConsumer
 from wakeline.streaming.windows import CountryWindows, SlidingAircraftCounts
 
 SERVICES: dict[str, type[Service]] = {
@@ -37,6 +38,7 @@ SERVICES: dict[str, type[Service]] = {
     "alerts": Alerts,
     "country-windows": CountryWindows,
     "flights-upsert": FlightsUpsert,
+    "live-dashboard": LiveDashboard,
     "live-panels": LivePanels,
     "dedup": Deduplication,
     "aircraft-states": AircraftStates,
@@ -70,7 +72,7 @@ def _query(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     """Run Spark SQL on the views flights (merged) and flights_raw (as appended)."""
-    stored = STORED_FLIGHTS.read(build_session(), args.stored_dir)
+    stored = _read_flights(args.stored_dir)
     _deliver(adhoc.query_flights(stored, args.statement), args)
 
 
@@ -109,24 +111,31 @@ def _replay_topic(args: argparse.Namespace) -> None:
     spark = build_session()
     if args.start_from:
         table = flights.FlightsTable(Location(spark, args.table_dir))
-        table.start_from(STORED_FLIGHTS.read(spark, args.start_from))
+        table.start_from(_read_flights(args.start_from))
     folders = args.topic_dir, args.table_dir, args.audit_dir
     flights.replay_topic(spark, *folders, start=args.from_offset).groupBy("action").count().show()
 
 
 def _compact(args: argparse.Namespace) -> None:
     """Merge stored flights down to one row per key, in key order."""
-    flights.compact(STORED_FLIGHTS.read(build_session(), args.stored_dir), args.target_dir)
+    flights.compact(_read_flights(args.stored_dir), args.target_dir)
 
 
 def _downsample(args: argparse.Namespace) -> None:
     """Copy stored flights, thinning older rows to one per aircraft and minute."""
-    flights.downsample(STORED_FLIGHTS.read(build_session(), args.stored_dir), args.target_dir)
+    flights.downsample(_read_flights(args.stored_dir), args.target_dir)
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Replace all dashboard panels from one state of the stored flights."""
-    dashboard.refresh(STORED_FLIGHTS.read(build_session(), args.stored_dir), args.dashboard_dir)
+    spark = build_session()
+    refresh = serving.refresher(
+        Location(spark, args.stored_dir), Location(spark, args.dashboard_dir)
+    )
+    with _stop_on_signal() as stop:
+        refresh()
+        while args.every and not stop.wait(args.every):
+            refresh()
 
 
 def _end_to_end(args: argparse.Namespace) -> None:
@@ -139,14 +148,16 @@ def _stream(args: argparse.Namespace) -> int:
     """Run a streaming service. Started again with the same home folder, it resumes."""
     kind, settings = SERVICES[args.service], dict(args.settings)
     if args.to_kafka:
-        settings["forward"] = to_kafka(*args.to_kafka)
+        settings["forward"] = to_kafka(*args.to_kafka, dict(args.sink_option))
     if args.to_jdbc:
-        settings["forward"] = to_jdbc(*args.to_jdbc)
+        settings["forward"] = to_jdbc(*args.to_jdbc, dict(args.sink_option))
     _check_fit(kind, settings, args)
 
     service = kind(Location(build_session(), args.home), **settings)
+    if args.start_from:
+        service.flights.start_from(_read_flights(args.start_from))
     if args.archive:
-        service.catch_up(args.archive)
+        service.catch_up(args.archive, args.span)
         return 0
     with _stop_on_signal() as stop:
         service.run(_live_source(service, args), args.interval, stop)
@@ -168,8 +179,14 @@ def _check_fit(kind: type[Service], settings: dict, args: argparse.Namespace) ->
     misfits = sorted(settings.keys() - inspect.signature(kind).parameters.keys() - {"forward"})
     if args.to_kafka and kind is not Producer:
         misfits.append("--to-kafka")
-    if args.to_jdbc and not issubclass(kind, RawSink):
+    if args.to_jdbc and not issubclass(kind, TopicConsumer):
         misfits.append("--to-jdbc")
+    if args.start_from and kind not in (FlightsUpsert, LiveDashboard):
+        misfits.append("--start-from")
+    if args.source_option and not args.kafka:
+        misfits.append("--source-option without --kafka")
+    if args.sink_option and "forward" not in settings:
+        misfits.append("--sink-option without --to-kafka or --to-jdbc")
     if kind.feed is POLL_RESPONSES and (args.kafka or args.topic_dir):
         misfits.append("a topic as its source")
     if kind.feed is not POLL_RESPONSES and args.documents:
@@ -198,12 +215,17 @@ def _live_source(service: Service, args: argparse.Namespace) -> DataFrame:
     if args.documents:
         return follow_documents(spark, args.documents)
     if args.kafka:
-        messages = follow_topic(spark, *args.kafka, args.messages_per_batch)
+        options = dict(args.source_option)
+        messages = follow_topic(spark, *args.kafka, args.messages_per_batch, options)
     else:
         messages = TOPIC_MESSAGES.follow(spark, args.topic_dir)
     return messages if feed is TOPIC_MESSAGES else topic.accepted_events(topic.decode(messages))
 
 
+def _read_flights(path: str) -> DataFrame:
+    return flights.read_flights(Location(build_session(), path))
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -226,6 +248,13 @@ def _setting(text: str) -> tuple[str, float | None]:
     return name, None if value == "off" else json.loads(value)
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -249,10 +278,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("pack", _pack, "documents_dir", "polls_dir")
     publish = command("publish", _publish, "polls_dir", "topic_dir", "log_dir")
-    for ingest in (publish, command("end-to-end", _end_to_end, "polls_dir", "home")):
-        ingest.add_argument(
-            "--cap", type=_cap, default=polls.DEFAULT_CAP, help="states per poll, or 'off'"
-        )
+    publish.add_argument(
+        "--cap", type=_cap, default=polls.DEFAULT_CAP, help="states per poll, or 'off'"
+    )
+    end_to_end = command("end-to-end", _end_to_end, "polls_dir", "home")
+    end_to_end.add_argument("--cap", type=_cap, help="states per poll; by default all")
 
     decode = command("decode", _decode, "topic_dir", "target_dir")
     decode.add_argument("--strict", action="store_true", help="fail at a bad message")
@@ -262,7 +292,8 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--start-from", metavar="STORED_DIR", help="rows that a new table gets")
     command("compact", _compact, "stored_dir", "target_dir")
     command("downsample", _downsample, "stored_dir", "target_dir")
-    command("refresh", _refresh, "stored_dir", "dashboard_dir")
+    refresh = command("refresh", _refresh, "stored_dir", "dashboard_dir")
+    refresh.add_argument("--every", type=float, metavar="SECONDS", help="repeat until stopped")
 
     _add_stream_arguments(command("stream", _stream))
     tail = command("tail", _tail, "home")
@@ -281,6 +312,10 @@ def _add_stream_arguments(stream: argparse.ArgumentParser) -> None:
     source.add_argument("--topic-dir", metavar="DIR", help="follow a topic folder")
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="follow a topic")
     stream.add_argument("--messages-per-batch", type=int, metavar="N", help="limit for --kafka")
+    stream.add_argument(
+        "--span", type=int, default=BATCH_SPAN, help="seconds of --archive per batch (%(default)s)"
+    )
+    stream.add_argument("--start-from", metavar="STORED_DIR", help="rows that a new table gets")
     stream.add_argument(
         "--interval", help="such as '30 seconds'; without it, end after the input there is now"
     )
@@ -296,3 +331,12 @@ def _add_stream_arguments(stream: argparse.ArgumentParser) -> None:
     onward = stream.add_mutually_exclusive_group()
     onward.add_argument("--to-kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="for messages")
     onward.add_argument("--to-jdbc", nargs=2, metavar=("URL", "TABLE"), help="for flight rows")
+    for side, example in (("source", "kafka.group.id=alerts"), ("sink", "user=loader")):
+        stream.add_argument(
+            f"--{side}-option",
+            action="append",
+            default=[],
+            type=_option,
+            metavar="NAME=VALUE",
+            help=f"passed on to the {side}'s connector, such as {example}",
+        )

@@ -6,7 +6,7 @@ into numbers. Reading a value as a VARIANT keeps its JSON type, so that it can b
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
@@ -23,6 +23,14 @@ def parse_object(text: Column, fields: Iterable[StructField]) -> Column:
     return F.from_json(text, StructType([*fields, StructField(_UNREAD, StringType())]), _STRICT)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key count inside variants too, for the rest of the session.
+
+    By default, Spark rejects a whole text for one such object. It has no option for a single parse.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def was_read(parsed: Column) -> Column:
     """Whether ``parse_object`` found a complete object whose values fit the fields."""
     return parsed.isNotNull() & parsed[_UNREAD].isNull()

@@ -12,6 +12,7 @@ MICROS = 1_000_000
 _LAST_HOUR = 1_139_568
 # The seconds in which the year 1 begins and the year 9999 ends.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+_CLOCK_SHIFT = 40_000_000 * DAY
 
 
 def floor_to(value: Column, step: int) -> Column:
@@ -29,9 +30,14 @@ def hour_number(seconds: Column) -> Column:
     return F.greatest(F.lit(0), F.least(F.floor(seconds / HOUR), F.lit(_LAST_HOUR)))
 
 
-def as_timestamp(seconds: Column) -> Column:
-    """A time as a timestamp. An absurd one is clamped, where an overflow would stop a stream."""
-    return F.timestamp_seconds(F.greatest(F.lit(0), F.least(seconds, F.lit(_LAST_SECOND))))
+def watermark_clock(seconds: Column) -> Column:
+    """A time as a timestamp for watermarks, moved into the future by a fixed number of days.
+
+    A watermark starts at 1970, so any time before that would be late from the start. Times more
+    than 100,000 years away are clamped, where an overflow would stop a stream.
+    """
+    clamped = F.greatest(F.lit(1 - _CLOCK_SHIFT), F.least(seconds, F.lit(_CLOCK_SHIFT)))
+    return F.timestamp_seconds(clamped + _CLOCK_SHIFT)
 
 
 def _on_calendar(seconds: Column) -> Column:

@@ -61,16 +61,19 @@ class Timeline:
         return cls(key, order, period)
 
     @classmethod
-    def balanced(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
+    def balanced(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], size: int | None = None
+    ) -> Timeline:
         """Cut every key that is too large for a share of one task, and no other.
 
         The cuts come from a sample whose size depends on the cluster, not on the data. They only
         balance the work, so ``rows`` may be any cheap stand-in for the rows to be ordered. Order
-        columns must be integers; without key columns, all rows form one timeline.
+        columns must be integers; without key columns, all rows form one timeline. Pass the ``size``
+        of ``rows`` if it is known, to spare counting them.
         """
         key_hash = F.xxhash64(F.lit(0), *key)
         place = F.array(key_hash, *order)
-        cuts = _cuts_in_hot_keys(rows.select(place))
+        cuts = _cuts_in_hot_keys(rows.select(place), rows.count() if size is None else size)
         is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
         return cls(key, order, F.when(is_hot, _cuts_passed(cuts, place)).otherwise(0), is_hot)
 
@@ -203,7 +206,7 @@ def _breaks_so_far(breaks: Callable, current: Column, window: WindowSpec) -> Col
     return F.count(F.when(before.isNotNull() & breaks(before, current), 1)).over(so_far)
 
 
-def _cuts_in_hot_keys(places: DataFrame) -> list[list[int]]:
+def _cuts_in_hot_keys(places: DataFrame, size: int) -> list[list[int]]:
     """Evenly spaced ``[key hash, *order]`` values, in the keys that get more than one.
 
     There are at most ``_MAX_SLICES`` of them, so the hot keys have at most twice as many slices.
@@ -212,7 +215,7 @@ def _cuts_in_hot_keys(places: DataFrame) -> list[list[int]]:
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    size, smallest = places.count(), int(spark.conf.get(MIN_SLICE_SETTING, _MIN_SLICE_ROWS))
+    smallest = int(spark.conf.get(MIN_SLICE_SETTING, _MIN_SLICE_ROWS))
     slices = min(tasks * _SLICES_PER_TASK, _MAX_SLICES, size // smallest)
     if slices < 2:
         return []

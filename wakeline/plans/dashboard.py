@@ -5,7 +5,6 @@ stored rows as they are gives the figures of a table whose versions have not bee
 """
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +43,17 @@ def _is_named_country() -> Column:
     return F.col("origin_country") != ""
 
 
-def _has_callsign() -> Column:
+def has_callsign() -> Column:
+    """Whether a row may appear in the live feed. A blank callsign is enough."""
     return F.col("callsign").isNotNull()
 
 
-def tallies(flights: DataFrame, width: int = 250) -> DataFrame:
+def feed_order() -> list[Column]:
+    """The most recent contact first."""
+    return [F.desc("last_contact"), F.asc("icao24"), F.desc("time_position")]
+
+
+def tallies(flights: DataFrame, width: int = 250, keep: Iterable[str] = ()) -> DataFrame:
     """Each row's part in the figures, with its country and, if aloft, its band of ``width`` metres.
 
     Summing the tallies of a country and band changes no panel.
@@ -56,7 +61,7 @@ def tallies(flights: DataFrame, width: int = 250) -> DataFrame:
     start = F.when(is_aloft(), floor_to(F.floor("baro_altitude"), width))
     end = F.try_add(start, F.lit(width))
     columns = {"bucket_start": start, "bucket_end": end, **contributions()}
-    return flights.withColumns(columns).select("origin_country", *columns)
+    return flights.withColumns(columns).select(*keep, "origin_country", *columns)
 
 
 def _figures() -> list[Column]:
@@ -114,9 +119,7 @@ def altitude_buckets(tallied: DataFrame) -> DataFrame:
 
 def latest_contacts(flights: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     """The most recent rows that have a callsign, be it a blank one."""
-    named = flights.where(_has_callsign())
-    recent = top(named, size, F.desc("last_contact"), "icao24", F.desc("time_position"))
-    return recent.select("place", *FEED_COLUMNS)
+    return top(flights.where(has_callsign()), size, *feed_order()).select("place", *FEED_COLUMNS)
 
 
 def merge_recent(stored: DataFrame, size: int = FEED_SIZE) -> DataFrame:
@@ -126,11 +129,11 @@ def merge_recent(stored: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     gives exactly the current rows since then. That spares the feed a shuffle of the whole table,
     unless too few of those rows have a callsign.
     """
-    times = stored.where(_has_callsign()).select("last_contact").distinct()
+    times = stored.where(has_callsign()).select("last_contact").distinct()
     newest_times = times.orderBy(F.desc("last_contact")).limit(2 * size)
     (since,) = newest_times.agg(F.min("last_contact")).first()
     recent = merge_stored(stored.where(F.col("last_contact") >= since))
-    return recent if recent.where(_has_callsign()).count() >= size else merge_stored(stored)
+    return recent if recent.where(has_callsign()).count() >= size else merge_stored(stored)
 
 
 def look_up_tracks(flights: DataFrame, addresses: Iterable[str]) -> DataFrame:
@@ -146,7 +149,8 @@ def look_up_tracks(flights: DataFrame, addresses: Iterable[str]) -> DataFrame:
     return numbered.select(*FLIGHT_KEY, (F.col("earlier") + 1).alias("point_no"), *details)
 
 
-def _panel(rows: DataFrame, name: str, label: str, amount: str) -> DataFrame:
+def as_panel(rows: DataFrame, name: str, label: str, amount: str) -> DataFrame:
+    """Rows that have a ``place`` in the layout ``PANEL_ROWS``."""
     return rows.select(
         F.lit(name).alias("panel"),
         F.col("place").cast("int"),
@@ -161,7 +165,7 @@ def _summed_tallies(flights: DataFrame) -> DataFrame:
     return materialize(groups.agg(*(F.sum(name).alias(name) for name in contributions())))
 
 
-def _summary_panels(tallied: DataFrame) -> list[DataFrame]:
+def _summary_panels(tallied: DataFrame) -> DataFrame:
     titles = {
         "in_air": "in_air_now",
         "countries": "countries_represented",
@@ -169,22 +173,30 @@ def _summary_panels(tallied: DataFrame) -> list[DataFrame]:
     }
     figures = headline_figures(tallied).withColumnsRenamed(titles)
     rows = figures.unpivot([], figures.columns, "panel", "amount")
-    return [
-        rows.withColumns({"place": F.lit(1), "label": F.lit("")}),
-        _panel(busiest_countries(tallied), "top_countries", "origin_country", "flights"),
-    ]
+    countries = as_panel(busiest_countries(tallied), "top_countries", "origin_country", "flights")
+    return rows.withColumns({"place": F.lit(1), "label": F.lit("")}).unionByName(countries)
 
 
 def _histogram_panel(tallied: DataFrame) -> DataFrame:
     upwards = Timeline.periodic([], ["bucket_start"], floor_to(F.col("bucket_start"), 1_000_000))
     buckets = upwards.annotate(altitude_buckets(tallied), lower=upwards.sum_before(F.lit(1)))
     placed = buckets.withColumn("place", F.col("lower") + 1)
-    return _panel(placed, "altitude_histogram", "bucket_start", "flights")
+    return as_panel(placed, "altitude_histogram", "bucket_start", "flights")
+
+
+def all_panels(tallied: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The seven panels, from summed tallies and from ``contacts`` that include the live feed's.
+
+    A tally may have a country, a band or both.
+    """
+    countries = tallied.where(F.col("origin_country").isNotNull())
+    feed = as_panel(top(contacts, FEED_SIZE, *feed_order()), "live_feed", "icao24", "last_contact")
+    return _summary_panels(countries).unionByName(_histogram_panel(tallied)).unionByName(feed)
 
 
-def _publish(panels: list[DataFrame], dashboard_dir: str) -> DataFrame:
-    dashboard = SnapshotTable(Location(panels[0].sparkSession, dashboard_dir), PANEL_ROWS)
-    dashboard.replace(reduce(DataFrame.unionByName, panels), dashboard.next_step())
+def _publish(panels: DataFrame, dashboard_dir: str) -> DataFrame:
+    dashboard = SnapshotTable(Location(panels.sparkSession, dashboard_dir), PANEL_ROWS)
+    dashboard.replace(panels, dashboard.next_step())
     return dashboard.read()
 
 
@@ -195,12 +207,11 @@ def refresh(stored: DataFrame, dashboard_dir: str) -> DataFrame:
     whatever is appended meanwhile.
     """
     tallied = _summed_tallies(merge_stored(stored))
-    feed = _panel(latest_contacts(merge_recent(stored)), "live_feed", "icao24", "last_contact")
-    return _publish([*_summary_panels(tallied), _histogram_panel(tallied), feed], dashboard_dir)
+    return _publish(all_panels(tallied, merge_recent(stored).where(has_callsign())), dashboard_dir)
 
 
 def run_end_to_end(
-    spark: SparkSession, input_dir: str, home: str, cap: int | None = DEFAULT_CAP
+    spark: SparkSession, input_dir: str, home: str, cap: int | None = None
 ) -> DataFrame:
     """Take poll responses through topic, events and flights table to the summary panels.
 
@@ -288,7 +299,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def polls_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the system end to end, from poll responses to the dashboard's figures."""
     home = work_folder(spark, "end-to-end")
-    return run_end_to_end(spark, POLL_RESPONSES.path(data_dir), home).drop("place")
+    return run_end_to_end(spark, POLL_RESPONSES.path(data_dir), home, DEFAULT_CAP).drop("place")
 
 
 def panels_before_and_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:

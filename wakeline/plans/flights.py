@@ -2,27 +2,29 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wakeline.functions.events import has_address
 from wakeline.functions.times import HOUR, MINUTE, floor_to, hour_number
 from wakeline.operators.latest import newest
 from wakeline.plans.topic import decode_addressed, split_decoded
-from wakeline.schema import EVENT, EVENT_FIELDS, FLIGHT_DEFAULTS, FLIGHT_KEY
-from wakeline.sinks.tables import AppendLog, PartitionedTable
+from wakeline.schema import EVENT_FIELDS, FLIGHT_DEFAULTS, FLIGHT_KEY
+from wakeline.sinks.retry import with_retries
+from wakeline.sinks.tables import PartitionedTable
 from wakeline.sources.feeds import FLIGHT_EVENTS, STORED_FLIGHTS, TOPIC_MESSAGES
 from wakeline.storage import Location, materialize, work_folder, write_table
 
-_CHANGES = StructType([*EVENT]).add("batch", "long").add("arrival_seq", "long")
-# An upsert rewrites at most this many of the table's rows for each row that it brings in.
-_MAX_ROWS_PER_CHANGE = 4
-
 
 def flight_rows(events: DataFrame) -> DataFrame:
     """Events as the table stores them: those with an address, with defaults for some nulls."""
     return events.where(has_address()).fillna(FLIGHT_DEFAULTS)
 
 
+def as_stored(events: DataFrame) -> DataFrame:
+    """The ``flight_rows`` in the layout of ``STORED_FLIGHTS``, inserted as they arrived."""
+    rows = flight_rows(events).withColumnRenamed("arrival_seq", "insert_seq")
+    return rows.select(*STORED_FLIGHTS.schema.names)
+
+
 def current_rows(rows: DataFrame, *written: str) -> DataFrame:
     """The current row of each key. Of equal versions, the one ``written`` last wins."""
     return newest(rows, FLIGHT_KEY, ["last_contact", *written]).select(*EVENT_FIELDS)
@@ -43,59 +45,56 @@ def position_hour() -> Column:
     return hour_number(F.col("time_position"))
 
 
-class FlightsTable:
-    """A flights table that takes upserts.
+class FlightsTable(PartitionedTable):
+    """A flights table that takes upserts. Its folder holds one row per key, as ``STORED_FLIGHTS``.
 
-    Its rows are ``merged`` per hour of their position time, so fresh events concern the last hour
-    or two, however long the history is. Even those are too much to rewrite for every small batch.
-    Such batches are kept ``waiting`` until they add up to a share of the hours that they touch,
-    which keeps all writing in proportion to the input. Reading applies what is waiting.
+    It is partitioned by the hour of the position time, and an upsert rewrites the hours that it
+    touches. Fresh events thus concern the last hour or two, however long the history is.
     """
 
-    def __init__(self, home: Location):
-        self.home = home
-        self.merged = PartitionedTable(home / "merged", EVENT, position_hour())
-        self.waiting = AppendLog(home / "waiting", _CHANGES)
+    def __init__(self, home: Location, read_only: bool = False):
+        super().__init__(home, STORED_FLIGHTS.schema, position_hour(), read_only)
 
     def start_from(self, stored: DataFrame) -> None:
         """Fill the table with the merged ``stored`` rows as step 0, unless it is in use already."""
-        if not self.merged.steps():
-            self.merged.rewrite(self.merged.clustered(merge_stored(stored)), step=0)
+        if not self.steps():
+            merged = newest(stored, FLIGHT_KEY, ["last_contact", "insert_seq"])
+            self.rewrite(self.clustered(merged), step=0)
 
     def upsert(self, events: DataFrame, step: int) -> None:
         """Take events in. Of equal versions, an event beats the table's row, and the last wins."""
-        rows = flight_rows(events).withColumn("batch", F.lit(step).cast("long"))
-        changes = self._changes(before=step).unionByName(rows.select(*_CHANGES.names))
-        touched = self.merged.partitions_of(changes)
-        existing = self.merged.read(touched, before=step)
-        if existing.count() > _MAX_ROWS_PER_CHANGE * sum(touched.values()):
-            self.waiting.append(rows, step)
-        else:
-            self.merged.rewrite(_with_changes(existing, changes), step)
-            self.waiting.forget(before=self.merged.last_step(before=step))
-
-    def settle(self) -> PartitionedTable:
-        """Merge whatever is waiting, and return the hours, which then hold the whole table."""
-        if self.waiting.next_step() > self.merged.next_step():
-            changes = self._changes()
-            existing = self.merged.read(self.merged.partitions_of(changes))
-            self.merged.rewrite(_with_changes(existing, changes), self.waiting.next_step())
-        return self.merged
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        changes = self._changes()
-        touched = self.merged.partitions_of(changes)
-        untouched = self.merged.read(self.merged.partitions().keys() - touched)
-        return untouched.unionByName(_with_changes(self.merged.read(touched), changes))
-
-    def _changes(self, before: int | None = None) -> DataFrame:
-        return self.waiting.read(after=self.merged.last_step(before), before=before)
-
-
-def _with_changes(existing: DataFrame, changes: DataFrame) -> DataFrame:
-    versions = existing.unionByName(changes, allowMissingColumns=True)
-    return current_rows(versions, "batch", "arrival_seq")
+        self.absorb(as_stored(events), step)
+
+    def absorb(self, stored: DataFrame, step: int) -> None:
+        """Like ``upsert``, for rows that a sink has stored."""
+
+        def winners(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+            marked = incoming.withColumn("is_new", F.lit(True))
+            versions = marked.unionByName(existing, allowMissingColumns=True)
+            return newest(versions, FLIGHT_KEY, ["last_contact", "is_new", "insert_seq"])
+
+        self.merge(stored, step, winners)
+
+
+def read_flights(folder: Location) -> DataFrame:
+    """The rows of a flights table, a service's log, a compacted table or a ``STORED_FLIGHTS`` file.
+
+    Anything else is refused: without ``insert_seq``, equal versions could not be put in order.
+    """
+
+    def read() -> DataFrame:
+        rows = STORED_FLIGHTS.read(folder.spark, folder.path)
+        if not rows.isEmpty():
+            found = folder.spark.read.parquet(folder.path, recursiveFileLookup=True).columns
+            if missing := [name for name in rows.columns if name not in found]:
+                raise ValueError(f"{folder.path} lacks the columns {', '.join(missing)}")
+        return rows
+
+    def read_at_rest() -> DataFrame:
+        with FlightsTable(folder, read_only=True).at_rest():
+            return read()
+
+    return with_retries(read_at_rest) if folder.numbers("part") else read()
 
 
 def replay_topic(
@@ -112,11 +111,12 @@ def replay_topic(
     if start is not None:
         messages = messages.where(F.col("msg_offset") >= start)
     events = split_decoded(decode_addressed(messages), f"{audit_dir}/messages").accepted
-    incoming = flight_rows(events)
+    incoming = as_stored(events).withColumn("is_incoming", F.lit(True))
 
-    table = FlightsTable(Location(spark, table_dir)).settle()
-    existing = table.read(table.partitions_of(incoming))
-    is_incoming, version = F.col("arrival_seq").isNotNull(), F.col("last_contact")
+    table = FlightsTable(Location(spark, table_dir))
+    existing = table.read(table.partitions_of(incoming)).withColumn("is_incoming", F.lit(False))
+    is_incoming, version = F.col("is_incoming"), F.col("last_contact")
+    precedence = F.struct(version, is_incoming, "insert_seq")
     new, old = F.col("new_last_contact"), F.col("old_last_contact")
     action = (
         F.when(old.isNull(), "inserted")
@@ -125,17 +125,18 @@ def replay_topic(
         .when(new < old, "ignored")
     )
     merged = materialize(
-        existing.unionByName(incoming, allowMissingColumns=True)
+        existing.unionByName(incoming)
         .groupBy(*FLIGHT_KEY)
         .agg(
-            F.max_by(F.struct(*EVENT_FIELDS), F.struct(version, "arrival_seq")).alias("winner"),
+            F.max_by(F.struct(*table.schema.names), precedence).alias("winner"),
             F.max(F.when(is_incoming, version)).alias("new_last_contact"),
             F.max(F.when(~is_incoming, version)).alias("old_last_contact"),
         )
         .select("winner.*", action.alias("action"), old)
     )
     table.rewrite(table.clustered(merged), table.next_step())
-    return write_table(merged.where(F.col("action").isNotNull()), f"{audit_dir}/report")
+    report = merged.where(F.col("action").isNotNull()).drop("insert_seq")
+    return write_table(report, f"{audit_dir}/report")
 
 
 def compact(stored: DataFrame, target_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.events import has_address
 from wakeline.functions.times import DAY, HOUR, MINUTE, floor_to
 from wakeline.operators.timeline import Timeline
-from wakeline.plans.polls import DEFAULT_CAP, poll_outcomes
+from wakeline.plans.polls import DEFAULT_CAP, poll_outcomes, read_polls
 from wakeline.plans.topic import decode, is_rejected
 from wakeline.schema import FLIGHT_KEY
 from wakeline.sources.feeds import FLIGHT_EVENTS, POLL_RESPONSES, TOPIC_MESSAGES
@@ -18,7 +18,7 @@ def hourly_polls(responses: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFra
     """Per hour, the polls that fell short in each way, and the share of states that got through."""
     hour = floor_to(F.unix_seconds("fetched_at"), HOUR)
     return (
-        poll_outcomes(responses, cap)
+        poll_outcomes(read_polls(responses, cap))
         .groupBy(hour.alias("hour_start"))
         .agg(
             F.count("*").alias("polls"),

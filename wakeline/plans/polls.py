@@ -13,15 +13,16 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType, Varia
 
 from wakeline.functions import json_values
 from wakeline.functions.events import country, has_address
+from wakeline.operators.latest import newest
 from wakeline.operators.projection import with_column_once
 from wakeline.operators.timeline import Timeline
 from wakeline.plans.topic import decode
 from wakeline.schema import EVENT, EVENT_FIELDS
 from wakeline.sinks.quarantine import Split, write_split
 from wakeline.sources.feeds import POLL_RESPONSES, TOPIC_MESSAGES
-from wakeline.storage import materialize_measuring, work_folder, write_table
+from wakeline.storage import materialize, materialize_measuring, work_folder, write_table
 
-# How many states of a poll are published, unless the cap is switched off with ``None``.
+# The usual cap on the states that one poll publishes, where a cap is wanted.
 DEFAULT_CAP = 200
 
 # Transponder codes for hijacking, radio failure and general emergency, and their place in a state.
@@ -42,8 +43,8 @@ PUBLISHED_MESSAGES = (
     StructType([*TOPIC_MESSAGES.schema]).add("poll_id", "long").add("state_no", "integer")
 )
 
-_BODY = StructType().add("time", VariantType()).add("states", ArrayType(VariantType()))
-_ENVELOPE = StructType().add("body", _BODY).add("closed", "boolean")
+_BODY = StructType().add("time", VariantType()).add("states", VariantType())
+_ENVELOPE = StructType().add("parts", ArrayType(_BODY))
 
 logger = logging.getLogger(__name__)
 
@@ -58,12 +59,25 @@ def _is_state(values: Column) -> Column:
 
 def _with_document(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by the parsed ``document``, null if the poll failed or is unreadable."""
-    # The parser stops at the end of an object. Inside an envelope, text after the body is an error.
-    text = F.when(_succeeded(), F.concat(F.lit('{"body":'), "body", F.lit(',"closed":true}')))
-    parsed = with_column_once(responses, "envelope", json_values.parse_object(text, _ENVELOPE))
-    envelope = F.col("envelope")
-    document = F.when(json_values.was_read(envelope) & envelope.closed, envelope.body)
-    return parsed.withColumn("document", document).drop("body", "envelope")
+    json_values.allow_repeated_keys(responses.sparkSession)
+    # The parser ignores what follows a value. So the body is put into a list between two seals with
+    # its hash, which no text inside it can anticipate. Only one whole value leaves both in place.
+    seal = F.xxhash64("body")
+    text = F.format_string('{"parts":[{"time":%1$d},%2$s,{"time":%1$d}]}', seal, "body")
+    envelope = json_values.parse_object(F.when(_succeeded(), text), _ENVELOPE)
+    parsed = with_column_once(responses, "envelope", envelope)
+
+    before, body, after = (F.get("envelope.parts", place) for place in range(3))
+    is_whole = json_values.was_read(F.col("envelope")) & body.isNotNull()
+    for end in (before, after):
+        is_whole &= json_values.as_type(end.time, LongType()) == seal
+    states = F.col("states")
+    is_readable = is_whole & (states.isNotNull() | ~json_values.is_given(body.states))
+    return (
+        with_column_once(parsed, "states", json_values.as_list(body.states))
+        .withColumn("document", F.when(is_readable, F.struct(body.time.alias("time"), states)))
+        .drop("body", "envelope", "states")
+    )
 
 
 def _elements(polls: DataFrame, states: Column) -> DataFrame:
@@ -102,27 +116,23 @@ def _key_and_value() -> tuple[Column, Column]:
     return key.cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")
 
 
-def poll_outcomes(responses: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
-    """One row per poll: its ``outcome``, and how many of its ``states`` are to be ``published``.
+def read_polls(responses: DataFrame, cap: int | None = None) -> DataFrame:
+    """Parse each response once, for its ``outcome``, its ``states`` and those ``to_publish``.
 
     A poll publishes its states in order, up to ``cap`` and up to the first element that is not a
-    state. The outcome is the first that applies of ``failed``, ``unreadable``, ``empty``,
-    ``aborted``, ``capped`` and ``complete``; ``problem`` says in words what went wrong.
+    state; ``published`` counts them. The outcome is the first that applies of ``failed``,
+    ``unreadable``, ``empty``, ``aborted``, ``capped`` and ``complete``; ``problem`` says in words
+    what went wrong.
     """
     states = F.col("document.states")
     offered = states if cap is None else F.slice(states, 1, cap)
     usable = F.transform(offered, lambda element: _is_state(json_values.as_list(element)))
-    polls = (
-        _with_document(responses)
-        .select(
-            "poll_id",
-            "fetched_at",
-            "http_status",
-            F.col("document").isNotNull().alias("readable"),
-            F.coalesce(F.array_size(states), F.lit(0)).cast("long").alias("states"),
-            (F.array_position(usable, False) - 1).alias("first_unusable"),
-        )
-        .distinct()
+    polls = _with_document(responses).withColumns(
+        {
+            "readable": F.col("document").isNotNull(),
+            "states": F.coalesce(F.array_size(states), F.lit(0)).cast("long"),
+            "first_unusable": F.array_position(usable, False) - 1,
+        }
     )
 
     aborted = F.col("first_unusable") >= 0
@@ -148,9 +158,15 @@ def poll_outcomes(responses: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFr
         problem.alias("problem"),
         "states",
         published.alias("published"),
+        F.slice(states, 1, published.cast("int")).alias("to_publish"),
     )
 
 
+def poll_outcomes(polls: DataFrame) -> DataFrame:
+    """One row for each poll of ``read_polls``, however often it has landed, without its states."""
+    return polls.drop("to_publish").distinct()
+
+
 def poll_log(outcomes: DataFrame, next_offset: int = 0) -> DataFrame:
     """Add the ``first_offset`` of each poll's messages, in the order of ``poll_id``.
 
@@ -161,12 +177,14 @@ def poll_log(outcomes: DataFrame, next_offset: int = 0) -> DataFrame:
     return summed.withColumn("first_offset", F.col("first_offset") + next_offset)
 
 
-def poll_messages(responses: DataFrame, log: DataFrame) -> DataFrame:
-    """The topic messages that ``log`` announces. Values are passed on unchecked and unchanged."""
-    planned = log.where(F.col("published") > 0).select("poll_id", "published", "first_offset")
-    polls = _with_document(responses.dropDuplicates(["poll_id"]).join(planned, "poll_id"))
-    states = F.slice("document.states", 1, F.col("published").cast("int"))
-    return _elements(polls, states).select(
+def poll_messages(polls: DataFrame, log: DataFrame) -> DataFrame:
+    """The topic messages of those ``polls`` that ``log`` announces.
+
+    Values are passed on unchecked and unchanged.
+    """
+    distinct = newest(polls.where(F.col("published") > 0), ["poll_id"], ["fetched_at"])
+    announced = distinct.join(log.select("poll_id", "first_offset"), "poll_id")
+    return _elements(announced, F.col("to_publish")).select(
         (F.col("first_offset") + F.col("state_no")).alias("msg_offset"),
         F.col("fetched_at").alias("appended_at"),
         *_key_and_value(),
@@ -175,6 +193,20 @@ def poll_messages(responses: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def shortfalls() -> list[Column]:
+    """Aggregates over outcomes: the polls with a problem, and the states that the cap dropped."""
+    dropped = F.when(F.col("outcome") == "capped", F.col("states") - F.col("published"))
+    return [F.count("problem"), F.sum(dropped)]
+
+
+def report_shortfalls(problems: int, dropped: int | None, log_dir: str) -> None:
+    """Warn of the ``shortfalls``, if there are any."""
+    if problems:
+        logger.warning("%d polls failed, were unreadable or cut short; see %s", problems, log_dir)
+    if dropped:
+        logger.warning("The cap dropped %d states; see %s", dropped, log_dir)
+
+
 def publish_polls(
     spark: SparkSession, input_dir: str, topic_dir: str, log_dir: str, cap: int | None = DEFAULT_CAP
 ) -> DataFrame:
@@ -182,12 +214,11 @@ def publish_polls(
 
     A poll with a problem never stops the job; the table in ``log_dir`` says what was wrong.
     """
-    responses = POLL_RESPONSES.read(spark, input_dir)
-    outcomes, problems = materialize_measuring(poll_outcomes(responses, cap), F.count("problem"))
+    polls = materialize(read_polls(POLL_RESPONSES.read(spark, input_dir), cap))
+    outcomes, *shortfall = materialize_measuring(poll_outcomes(polls), *shortfalls())
     log = write_table(poll_log(outcomes), log_dir)
-    if problems:
-        logger.warning("%d polls failed, were unreadable or cut short; see %s", problems, log_dir)
-    return write_table(poll_messages(responses, log), topic_dir)
+    report_shortfalls(*shortfall, log_dir)
+    return write_table(poll_messages(polls, log), topic_dir)
 
 
 def backfill_events(responses: DataFrame, folder: str) -> Split:

@@ -1,7 +1,7 @@
 WITH states AS (
     SELECT *
     FROM (
-        SELECT *, last_contact // 60 * 60 + unnest(range(0, 360, 60)) AS at_time
+        SELECT *, floor(last_contact / 60)::BIGINT * 60 + unnest(range(0, 360, 60)) AS at_time
         FROM flight_events
         WHERE icao24 IS NOT NULL
     )

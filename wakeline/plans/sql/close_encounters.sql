@@ -1,5 +1,5 @@
 WITH positions AS (
-    SELECT *, time_position // 10 * 10 AS slot
+    SELECT *, floor(time_position / 10)::BIGINT * 10 AS slot
     FROM $track_points
     WHERE airborne AND baro_altitude IS NOT NULL
     QUALIFY time_position = max(time_position) OVER (PARTITION BY icao24, slot)

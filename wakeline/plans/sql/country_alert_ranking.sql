@@ -1,4 +1,4 @@
-SELECT coalesce(last_contact, 0) // 3600 * 3600 AS hour_start,
+SELECT floor(coalesce(last_contact, 0) / 3600)::BIGINT * 3600 AS hour_start,
     coalesce(origin_country, 'Unknown') AS country,
     count(*) AS events,
     count(alerting) AS alerts,

@@ -1,5 +1,5 @@
 WITH counts AS (
-    SELECT last_contact // 60 * 60 AS window_start,
+    SELECT floor(last_contact / 60)::BIGINT * 60 AS window_start,
         coalesce(origin_country, 'Unknown') AS country,
         count(*) AS events
     FROM flight_events

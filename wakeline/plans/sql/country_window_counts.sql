@@ -1,4 +1,4 @@
-SELECT coalesce(last_contact, 0) // 60 * 60 AS window_start,
+SELECT floor(coalesce(last_contact, 0) / 60)::BIGINT * 60 AS window_start,
     window_start + 60 AS window_end,
     coalesce(origin_country, 'Unknown') AS country,
     count(*) AS events,

@@ -1,6 +1,6 @@
 WITH placed AS (
     SELECT icao24, floor(latitude)::INT AS cell_y, floor(longitude)::INT AS cell_x,
-        time_position // 3600 * 3600 AS hour_start, time_position // 60 * 60 AS minute,
+        floor(time_position / 3600)::BIGINT * 3600 AS hour_start, floor(time_position / 60)::BIGINT * 60 AS minute,
         count(DISTINCT icao24) OVER (PARTITION BY cell_y, cell_x, minute) AS present
     FROM $track_points
     WHERE airborne

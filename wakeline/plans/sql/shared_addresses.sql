@@ -4,7 +4,7 @@ SELECT icao24,
     max(names) AS max_callsigns,
     min(minute_start) FILTER (names > 1) AS first_contested
 FROM (
-    SELECT icao24, last_contact // 60 * 60 AS minute_start, count(DISTINCT name) AS names
+    SELECT icao24, floor(last_contact / 60)::BIGINT * 60 AS minute_start, count(DISTINCT name) AS names
     FROM $named_events
     WHERE last_contact IS NOT NULL AND name IS NOT NULL
     GROUP BY ALL

@@ -1,4 +1,4 @@
-SELECT time_position // 3600 * 3600 AS hour_start,
+SELECT floor(time_position / 3600)::BIGINT * 3600 AS hour_start,
     CASE
         WHEN held.icao24 IS NULL THEN 'stream_only'
         WHEN sent.icao24 IS NULL THEN 'table_only'

@@ -3,10 +3,13 @@
 import logging
 import time
 from collections.abc import Callable
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+Result = TypeVar("Result")
+
 WRITE_RETRIES = 3
 _FIRST_PAUSE_SECONDS = 0.2
 
@@ -16,7 +19,7 @@ _STOP_SIGNS = ("InterruptedException", "ClosedByInterruptException", "SPARK_JOB_
 logger = logging.getLogger(__name__)
 
 
-def with_retries(write: Callable[[], None], retries: int = WRITE_RETRIES) -> None:
+def with_retries(write: Callable[[], Result], retries: int = WRITE_RETRIES) -> Result:
     """Call ``write``, and again after a growing pause if it fails, up to ``retries`` times."""
     for attempt in range(retries):
         try:

@@ -1,12 +1,18 @@
 """Parquet tables that change in numbered steps, each of which takes effect exactly once.
 
-A step is written under a hidden name and then renamed to ``step=<number>``, so readers see all of
-it or nothing. Writing a step again leaves the first result in place, which is what a micro-batch
-that is repeated after a crash needs. Like Spark's streaming checkpoints, this relies on one writer
-per table and on a file system with atomic renames.
+A table's folder is an ordinary Parquet table with its current rows and no others. A step is written
+under a hidden name, and counts from the moment that it is renamed to ``step=<number>``. Writing a
+step again changes nothing, which is what a micro-batch that is repeated after a crash needs. A
+batch with several outputs therefore writes the table that the others are computed from last.
+
+Like Spark's streaming checkpoints, this relies on one writer per table and on atomic renames.
+
+A table object removes only what it has written itself. When it replaces the rows of an earlier run,
+it sets them aside in the hidden folder ``_superseded``, which nothing reads.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
@@ -17,159 +23,167 @@ from wakeline.storage import Location, OwnFolder
 
 class _SteppedTable:
     def __init__(self, home: Location, schema: StructType | str):
-        self.home = home
+        self.home = self._steps_home = home
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._own_steps: dict[int, OwnFolder] = {}
+        self._own: dict[str, OwnFolder] = {}
         home.create()
 
-    def steps(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete steps, ascending; optionally only those before one."""
-        return [step for step in _numbers(self.home, "step") if before is None or step < before]
+    def steps(self) -> list[int]:
+        """The numbers of the steps that are still on record, ascending."""
+        return self._steps_home.numbers("step")
 
-    def last_step(self, before: int | None = None) -> int | None:
+    def last_step(self) -> int | None:
         """The greatest of ``steps``; None if there is none."""
-        return max(self.steps(before), default=None)
+        return max(self.steps(), default=None)
 
     def next_step(self) -> int:
         """The number for a change that is not part of a stream."""
         return max(self.steps(), default=-1) + 1
 
     def _folder(self, step: int) -> Location:
-        return self.home / f"step={step}"
+        return self._steps_home / f"step={step}"
 
-    def _read(self, folders: list[Location]) -> DataFrame:
+    def _read(self, folders: Iterable[Location]) -> DataFrame:
         reader = self.home.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _publish(self, step: int, write: Callable[[Location], None]) -> None:
+    def _publish(self, step: int, is_repeat: bool, write: Callable[[Location], None]) -> None:
         # A repeated step is computed and then discarded, not skipped: a stateful stream only
         # saves its state if its output is consumed.
         def attempt() -> None:
-            draft = self.home.new_folder("_draft")
+            draft, target = self.home.new_folder("_draft"), self._folder(step)
             try:
                 write(draft)
-                if not self._folder(step).exists():
-                    self._own_steps[step] = draft.move_to(self._folder(step))
+                if not is_repeat:
+                    self._own[target.path] = draft.move_to(target)
             finally:
                 draft.remove()
 
         with_retries(attempt)
 
-    def _publish_rows(self, rows: DataFrame, step: int) -> None:
-        self._publish(step, lambda draft: rows.select(*self.schema.names).write.parquet(draft.path))
+    def _publish_rows(self, rows: DataFrame, step: int, is_repeat: bool) -> None:
+        writer = rows.select(*self.schema.names).write
+        self._publish(step, is_repeat, lambda draft: writer.parquet(draft.path))
 
-    def _remove_own_steps(self, before: int | None) -> None:
-        for step in [step for step in self._own_steps if before is not None and step < before]:
-            self._own_steps.pop(step).remove()
+    def _retire_steps(self, parent: Location, before: int) -> None:
+        for folder in (parent / f"step={step}" for step in parent.numbers("step") if step < before):
+            if folder.path in self._own:
+                self._own.pop(folder.path).remove()
+            else:
+                folder.move_to(self.home / f"_superseded{folder.path.removeprefix(self.home.path)}")
 
 
 class AppendLog(_SteppedTable):
-    """A table that steps add to. Its folder is an ordinary Parquet table, partitioned by step."""
+    """A table that steps add to."""
 
     def append(self, rows: DataFrame, step: int) -> None:
-        self._publish_rows(rows, step)
+        self._publish_rows(rows, step, is_repeat=self._folder(step).exists())
 
-    def read(self, after: int | None = None, before: int | None = None) -> DataFrame:
-        """All rows, or those of the steps strictly between two numbers."""
-        steps = [step for step in self.steps(before) if after is None or step > after]
-        return self._read([self._folder(step) for step in steps])
+    def read(self, after: int | None = None) -> DataFrame:
+        """All rows, or those of the steps after a given one."""
+        return self.read_steps(step for step in self.steps() if after is None or step > after)
 
     def read_step(self, step: int) -> DataFrame:
-        return self._read([self._folder(step)])
+        return self.read_steps([step])
 
-    def forget(self, before: int | None) -> None:
-        """Remove earlier steps that this object wrote, once another table has taken them over."""
-        self._remove_own_steps(before)
+    def read_steps(self, steps: Iterable[int]) -> DataFrame:
+        return self._read(map(self._folder, steps))
+
+    def forget(self, before: int) -> None:
+        """Remove earlier steps that this object wrote, once their rows are kept elsewhere."""
+        for path in [path for path in self._own if int(path.rpartition("=")[2]) < before]:
+            self._own.pop(path).remove()
 
 
 class SnapshotTable(_SteppedTable):
     """A table that every step replaces as a whole."""
 
     def replace(self, rows: DataFrame, step: int) -> None:
-        """Publish new content. The content before it stays for running readers and for a repeat
-        of this step; older snapshots are removed if this object wrote them."""
-        self._publish_rows(rows, step)
-        self._remove_own_steps(before=self.last_step(before=step))
+        self._publish_rows(rows, step, is_repeat=step < self.next_step())
+        self._retire_steps(self.home, before=step)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current content, or the content as a given step found it."""
-        return self._read([self._folder(step) for step in self.steps(before)[-1:]])
+    def read(self) -> DataFrame:
+        return self._read(map(self._folder, self.steps()[-1:]))
 
 
 class PartitionedTable(_SteppedTable):
-    """A large table of which a step rewrites only the partitions that it changes.
+    """A large table of which a step changes only some partitions.
 
-    ``partition`` maps a row to an integer, such as its hour. A partition's current rows are in
-    the newest step that has a folder ``part=<integer>``.
+    ``partition`` maps a row to an integer, such as its hour. A step is committed as a whole in
+    ``_commits``, and its partitions are then moved to ``part=<integer>/step=<number>``. Opening the
+    table, unless ``read_only``, completes the moves that a crash has interrupted.
     """
 
-    def __init__(self, home: Location, schema: StructType | str, partition: Column):
+    def __init__(
+        self, home: Location, schema: StructType | str, partition: Column, read_only: bool = False
+    ):
         super().__init__(home, schema)
         self.partition = partition
-        self._parts_by_step: dict[int, set[int]] = {}
-
-    def partitions_of(self, rows: DataFrame) -> dict[int, int]:
-        """The partitions that the given rows belong to, each with its number of those rows."""
-        return dict(rows.groupBy(self.partition).count().collect())
-
-    def partitions(self, before: int | None = None) -> dict[int, int]:
-        """Each partition of the table, with the step that holds it."""
-        return {part: step for step in self.steps(before) for part in self._parts(step)}
-
-    def read(self, parts: Collection[int] | None = None, before: int | None = None) -> DataFrame:
-        """All partitions or the given ones, as they are or as a given step found them."""
-        return self._read(
-            [
-                self._folder(step) / f"part={part}"
-                for part, step in self.partitions(before).items()
-                if parts is None or part in parts
-            ]
-        )
+        self._steps_home = home / "_commits"
+        if not read_only and (step := self.last_step()) is not None:
+            self._install(step)
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that the given rows belong to."""
+        return {part for (part,) in rows.select(self.partition).distinct().collect()}
+
+    def partitions(self) -> dict[int, int]:
+        """Each partition of the table, with the last step that changed it."""
+        names = (name.split("/") for name in self.home.names("part=*/step=*"))
+        return dict(sorted([int(level.partition("=")[2]) for level in name] for name in names))
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """All partitions or the given ones."""
+        folders = [self.home] if parts is None else [self.home / f"part={part}" for part in parts]
+        return self._read(folder for folder in folders if folder.exists())
+
+    @contextmanager
+    def at_rest(self) -> Iterator[int | None]:
+        """For readers beside the writer: the last step, and an error if the block saw any other."""
+        step = self.last_step()
+        is_moving = self._folder(step).numbers("part")
+        yield step
+        if is_moving or step != self.last_step():
+            raise OSError(f"{self.home.path} is in the middle of a change")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Group rows that span many partitions into evenly sized tasks, to write few files."""
         return rows.withColumn("part", self.partition).hint("rebalance", "part")
 
+    def append(self, rows: DataFrame, step: int) -> None:
+        """Add ``rows`` to their partitions."""
+        self._commit(rows, step, marks=["_append"])
+
     def rewrite(self, rows: DataFrame, step: int, parts: Collection[int] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and ``parts`` even if none do."""
-
-        def write(draft: Location) -> None:
-            placed = rows.select(*self.schema.names, self.partition.alias("part"))
-            placed.write.partitionBy("part").parquet(draft.path)
-            for part in parts:
-                (draft / f"part={part}").create()
-
-        self._publish(step, write)
-        self._remove_outdated(step)
+        self._commit(rows, step, marks=[f"part={part}" for part in parts])
 
     def merge(
         self, changes: DataFrame, step: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> set[int]:
+    ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
 
-        Returns those partitions. ``changes`` is read twice.
+        ``changes`` is read twice.
         """
-        touched = self.partitions_of(changes)
-        self.rewrite(combine(self.read(touched, before=step), changes), step)
-        return set(touched)
-
-    def _parts(self, step: int) -> set[int]:
-        if step not in self._parts_by_step:
-            self._parts_by_step[step] = set(_numbers(self._folder(step), "part"))
-        return self._parts_by_step[step]
-
-    def _remove_outdated(self, step: int) -> None:
-        """Remove what this object wrote and neither ``step`` nor the state before it needs."""
-        needed = self.partitions(before=step)
-        for own in [own for own in self._own_steps if own < step]:
-            parts = self._parts(own)
-            for part in [part for part in parts if needed[part] != own]:
-                (self._own_steps[own] / f"part={part}").remove()
-                parts.remove(part)
-            if not parts:
-                self._own_steps.pop(own).remove()
-                del self._parts_by_step[own]
-
-
-def _numbers(folder: Location, label: str) -> list[int]:
-    return sorted(int(name.partition("=")[2]) for name in folder.names(f"{label}=*"))
+        self.rewrite(combine(self.read(self.partitions_of(changes)), changes), step)
+
+    def _commit(self, rows: DataFrame, step: int, marks: list[str]) -> None:
+        def write(draft: Location) -> None:
+            placed = rows.select(*self.schema.names, self.partition.alias("part"))
+            placed.write.partitionBy("part").parquet(draft.path)
+            for mark in marks:
+                (draft / mark).create()
+
+        self._publish(step, step < self.next_step(), write)
+        self._install(step)
+
+    def _install(self, step: int) -> None:
+        commit = self._own.get(self._folder(step).path, self._folder(step))
+        replaces = not (commit / "_append").exists()
+        for name in commit.names("part=*"):
+            if replaces:
+                self._retire_steps(self.home / name, before=step)
+            moved = (commit / name).move_to(self.home / name / f"step={step}")
+            if isinstance(moved, OwnFolder):
+                self._own[moved.path] = moved
+        self._retire_steps(self._steps_home, before=step)

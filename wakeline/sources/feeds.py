@@ -9,25 +9,38 @@ from pyspark.sql.types import StructType
 
 from wakeline.schema import EVENT
 
+MAX_FILE_AGE_SETTING = "spark.wakeline.maxFileAge"
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every new file. By default, Spark skips those dated over a week ago."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A reader that takes every new file. By default, Spark skips those dated over a week ago.
+
+    A stream has to remember the name of each file that it might still take. If files never land
+    late, bound that memory with the setting ``spark.wakeline.maxFileAge``, such as ``2d``.
+    """
+    return spark.readStream.option("maxFileAge", spark.conf.get(MAX_FILE_AGE_SETTING, "36500d"))
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A Parquet table whose rows arrived in ascending order of the column ``order``."""
+    """A Parquet table whose rows arrived in ascending order of ``order``, at the time ``clock``."""
 
     name: str
     order: str
     schema: StructType
+    clock: str | None = None
 
     def only(self, *columns: str) -> Self:
         """The same feed with just its order and the given columns, for a job that needs no more."""
         fields = [self.schema[name] for name in (self.order, *columns)]
         return replace(self, schema=StructType(fields))
 
+    def with_clock(self) -> Self:
+        """The same feed, with the time of arrival even if ``only`` has left it out."""
+        if self.clock in self.schema.names:
+            return self
+        return replace(self, schema=StructType([*self.schema]).add(self.clock, "timestamp"))
+
     def path(self, data_dir: str) -> str:
         """Where a data folder keeps this feed."""
         return f"{data_dir}/{self.name}.parquet"
@@ -59,6 +72,7 @@ POLL_RESPONSES = Feed(
     .add("fetched_at", "timestamp")
     .add("http_status", "integer")
     .add("body", "string"),
+    clock="fetched_at",
 )
 
 # The event topic: JSON events as bytes, keyed by aircraft address.
@@ -70,6 +84,7 @@ TOPIC_MESSAGES = Feed(
     .add("appended_at", "timestamp")
     .add("msg_key", "binary")
     .add("msg_value", "binary"),
+    clock="appended_at",
 )
 
 # Decoded events as they arrived, before any defaults or deduplication.
@@ -77,6 +92,7 @@ FLIGHT_EVENTS = Feed(
     "flight_events",
     "arrival_seq",
     StructType([*StructType().add("arrival_seq", "long").add("arrived_at", "timestamp"), *EVENT]),
+    clock="arrived_at",
 )
 
 # The flights table before it is merged: every version of every key, retried writes included.

@@ -1,29 +1,38 @@
 """The event topic on a Kafka broker. Needs Spark's Kafka connector on the class path."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.sources.feeds import TOPIC_MESSAGES
 
+_OFFSET_BITS = 48
+
 
 def as_topic_messages(records: DataFrame) -> DataFrame:
     """Kafka records in the layout of ``TOPIC_MESSAGES``.
 
-    Offsets count per partition. That is enough to order each aircraft's events, because messages
-    are keyed by address.
+    Offsets count per partition. To make ``msg_offset`` unique, it has the offset in its lower 48
+    bits and the partition above them.
     """
-    return records.select("offset", "timestamp", "key", "value").toDF(*TOPIC_MESSAGES.schema.names)
+    place = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
+    return records.select(place, "timestamp", "key", "value").toDF(*TOPIC_MESSAGES.schema.names)
 
 
 def follow_topic(
-    spark: SparkSession, servers: str, topic: str, messages_per_batch: int | None = None
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    messages_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stream a topic from its earliest offset, or from where the job's checkpoint left off."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-    )
+    """Stream a topic from its earliest offset, or from where the job's checkpoint left off.
+
+    ``options``, such as ``kafka.group.id``, go to the connector and win over those set here.
+    """
+    own = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
     if messages_per_batch:
-        reader = reader.option("maxOffsetsPerTrigger", messages_per_batch)
+        own["maxOffsetsPerTrigger"] = messages_per_batch
+    reader = spark.readStream.format("kafka").options(**own | dict(options or {}))
     return as_topic_messages(reader.load())

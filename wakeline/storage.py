@@ -37,9 +37,18 @@ class Location:
         return self.uri().startswith("file:")
 
     def names(self, pattern: str) -> list[str]:
-        """Sorted names of this folder's entries that match a glob pattern."""
+        """Sorted names, from this folder down, of the entries that match a glob pattern."""
         files, path = (self / pattern)._resolve()
-        return sorted(entry.getPath().getName() for entry in files.globStatus(path) or [])
+        if not (entries := files.globStatus(path)):
+            return []
+        # Joined in the JVM, because every call to it is a round trip.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.uri()}/")[1:])
+
+    def numbers(self, label: str) -> list[int]:
+        """The numbers of this folder's entries ``<label>=<number>``, ascending."""
+        return sorted(int(name.partition("=")[2]) for name in self.names(f"{label}=*"))
 
     def size(self) -> int:
         """Bytes stored at or below this location."""
@@ -55,26 +64,21 @@ class Location:
         """Name a folder below this one that nobody has used before."""
         return OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
 
+    def move_to(self, target: Location) -> Self:
+        """Give this folder a name that is still free, in one step."""
+        (files, path), (_, new_path) = self._resolve(), target._resolve()
+        files.mkdirs(new_path.getParent())
+        if files.exists(new_path) or not files.rename(path, new_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+        return type(self)(self.spark, target.path)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
 class OwnFolder(Location):
-    """What the running job has put into a ``new_folder``. Nothing else can be moved or removed."""
-
-    def move_to(self, target: Location) -> OwnFolder:
-        """Give this folder a name that is still free, in one step."""
-        files, path = self._resolve()
-        if target.exists() or not files.rename(path, target._resolve()[1]):
-            raise OSError(f"could not rename {self.path} to {target.path}")
-        return OwnFolder(self.spark, target.path)
-
-    def set_modified(self, epoch_millis: int) -> None:
-        files, path = self._resolve()
-        files.setTimes(path, epoch_millis, -1)
-        if files.getFileStatus(path).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} does not let file times be set")
+    """What the running job has put into a ``new_folder``. Nothing else can be removed."""
 
     def remove(self) -> None:
         files, path = self._resolve()

@@ -72,15 +72,15 @@ class AircraftStates(Service):
         self.changes.append(states, batch_id)
         if (batch_id + 1) % self.fold_every == 0:
             self.snapshot.replace(self.table(), batch_id)
-            self.changes.forget(before=self.snapshot.last_step(before=batch_id))
+            self.changes.forget(before=batch_id)
 
 
 class AircraftSessions(Service):
     """Keeps the ``sessions`` in which each aircraft was heard without a silence above ``gap``.
 
     No event is too late to extend a session or to join two, which rules out a watermark. The table
-    is partitioned by the hour in which a session ends, and a batch rewrites only the hours from
-    just before its oldest event on.
+    is partitioned by the hour in which a session ends, and a batch rewrites only the hours of its
+    own events and of the sessions that these reach.
     """
 
     feed = FLIGHT_EVENTS.only("icao24", "last_contact", "baro_altitude")
@@ -108,10 +108,22 @@ class AircraftSessions(Service):
             hours = self.sessions.partitions_of(fresh)
             if not hours:
                 return
-            earliest = min(hours) - (2 * self.gap + HOUR - 1) // HOUR
-            reachable = {hour for hour in self.sessions.partitions(batch_id) if hour >= earliest}
-            pieces = self.sessions.read(reachable, before=batch_id).unionByName(fresh)
-            self.sessions.rewrite(self._join_neighbours(pieces), batch_id, reachable)
+            hours |= self.sessions.partitions_of(self._reached_by(fresh, hours))
+            pieces = self.sessions.read(hours).unionByName(fresh)
+            self.sessions.rewrite(self._join_neighbours(pieces), batch_id, hours)
+
+    def _reached_by(self, fresh: DataFrame, hours: set[int]) -> DataFrame:
+        """The sessions within ``gap`` of one of the ``fresh`` pieces, which end in ``hours``."""
+        earliest = min(hours) - (2 * self.gap + HOUR - 1) // HOUR
+        known = self.sessions.read(
+            [hour for hour in self.sessions.partitions() if hour >= earliest]
+        )
+        is_near = (
+            (known.icao24 == fresh.icao24)
+            & (known.first_contact - fresh.last_contact <= self.gap)
+            & (fresh.first_contact - known.last_contact <= self.gap)
+        )
+        return known.join(fresh, is_near, "semi")
 
     def _join_neighbours(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("icao24").orderBy("first_contact")

@@ -1,22 +1,42 @@
 """Keeping the flights table, and the figures drawn from it, current as events arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.events import has_address
-from wakeline.functions.totals import SUBTOTALS, pooled_altitude, subtotals
-from wakeline.operators.latest import newest
+from wakeline.functions.totals import contributions
+from wakeline.plans.adhoc import query_flights
+from wakeline.plans.dashboard import as_panel
 from wakeline.plans.flights import FlightsTable, flight_rows, position_hour
+from wakeline.plans.serving import Dashboard
 from wakeline.schema import FLIGHT_KEY
+from wakeline.sinks.external import Forward
 from wakeline.sinks.tables import AppendLog, PartitionedTable, SnapshotTable
 from wakeline.sources.feeds import FLIGHT_EVENTS, STORED_FLIGHTS
 from wakeline.storage import Location
-from wakeline.streaming.service import Branch, Service
+from wakeline.streaming.service import Branch, Service, cached, write_together
+from wakeline.streaming.telemetry import TopicConsumer
 
 # The steps in between are left for the table's first rows, and for replays while the service rests.
 _STEPS_PER_BATCH = 1_000_000
 
 _FIGURES = "origin_country string, flights long, in_air long, avg_altitude double"
+_DIGITS = "decimal(38, 17)"
+_TOTALS = (
+    "origin_country string, exponent long, flights long, in_air long, altitudes long, "
+    f"digits {_DIGITS}"
+)
+_BUSIEST_COUNTRIES = """
+    SELECT *, row_number() OVER (ORDER BY flights DESC, origin_country) AS place
+    FROM (
+        SELECT origin_country, count(*) AS flights FROM flights
+        GROUP BY origin_country ORDER BY flights DESC, origin_country LIMIT 10
+    )
+"""
+
+
+def _step_of(batch_id: int) -> int:
+    return (batch_id + 1) * _STEPS_PER_BATCH
 
 
 class FlightsUpsert(Service):
@@ -33,15 +53,36 @@ class FlightsUpsert(Service):
         return [Branch("flights", stream, self._upsert)]
 
     def _upsert(self, events: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(events.where(~has_address()), batch_id)
-        self.flights.upsert(events, step=(batch_id + 1) * _STEPS_PER_BATCH)
+        write_together(
+            lambda: self.quarantine.append(events.where(~has_address()), batch_id),
+            lambda: self.flights.upsert(events, _step_of(batch_id)),
+        )
+
+
+class LiveDashboard(TopicConsumer):
+    """Upserts the topic into ``flights``, and refreshes the ``dashboard`` after every batch."""
+
+    def __init__(self, home: Location, forward: Forward | None = None):
+        super().__init__(home, forward)
+        self.flights = FlightsTable(home / "flights")
+        self.dashboard = Dashboard(self.flights, home / "dashboard")
+
+    def accept(self, events: DataFrame, batch_id: int) -> None:
+        self.flights.upsert(events, _step_of(batch_id))
+        self.dashboard.refresh()
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL on the table as it is now, which the statement finds as ``flights``."""
+        return query_flights(self.flights.read(), statement)
 
 
 class LivePanels(Service):
     """Keeps the dashboard's per-country ``figures`` in step with the flights table.
 
-    A replaced row must stop counting. Subtracting it would let rounding errors pile up, so each
-    hour of the table has its own subtotals, which are counted anew when that hour changes.
+    A batch looks up the rows that it replaces, and adds the difference to the ``totals``. Those
+    hold altitudes as decimal digits, summed per power of ten, so a withdrawn row leaves no rounding
+    error behind, however absurd its altitude was. Only the rows that took over are added to
+    ``versions``: a batch never writes more rows than it brought.
     """
 
     feed = FLIGHT_EVENTS.only(
@@ -50,44 +91,81 @@ class LivePanels(Service):
 
     def __init__(self, home: Location):
         super().__init__(home)
-        self.flights = PartitionedTable(home / "flights", self.feed.schema, position_hour())
-        self.hours = SnapshotTable(home / "hours", f"hour long, origin_country string, {SUBTOTALS}")
+        self.versions = PartitionedTable(home / "versions", self.feed.schema, position_hour())
+        self.totals = SnapshotTable(home / "totals", _TOTALS)
         self.figures = SnapshotTable(home / "figures", _FIGURES)
 
     def branches(self, stream: DataFrame) -> list[Branch]:
         return [Branch("figures", flight_rows(stream), self._update)]
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
-        def winners(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-            versions = existing.unionByName(incoming)
-            return newest(versions, FLIGHT_KEY, ["last_contact", "arrival_seq"])
-
-        changed = self.flights.merge(rows, batch_id, winners)
-        recounted = (
-            self.flights.read(changed)
-            .groupBy(self.flights.partition.alias("hour"), "origin_country")
-            .agg(*subtotals())
-        )
-        unchanged = self.hours.read(before=batch_id).where(~F.col("hour").isin(changed))
-        self.hours.replace(unchanged.unionByName(recounted), batch_id)
-
-        figures = (
-            self.hours.read()
-            .groupBy("origin_country")
-            .agg(
-                F.sum("flights").alias("flights"),
-                F.sum("in_air").alias("in_air"),
-                pooled_altitude().alias("avg_altitude"),
+        with cached(self._replacements(rows)) as replacements:
+            differences = _contributions(replacements, "new", 1).unionByName(
+                _contributions(replacements, "old", -1)
             )
+            totals = (
+                differences.unionByName(self.totals.read())
+                .groupBy("origin_country", "exponent")
+                .agg(*(F.sum(name).alias(name) for name in self.totals.schema.names[2:]))
+            )
+            self.totals.replace(totals.where(F.col("flights") > 0), batch_id)
+            write_together(
+                lambda: self.figures.replace(_figures(self.totals.read()), batch_id),
+                lambda: self.versions.append(
+                    self.versions.clustered(replacements.select("new.*")), batch_id
+                ),
+            )
+
+    def _replacements(self, rows: DataFrame) -> DataFrame:
+        """The ``old`` row, if any, and the ``new`` one of each key whose current row changes."""
+
+        def current(among: Column) -> Column:
+            version = F.struct("last_contact", "arrival_seq")
+            return F.max_by(F.struct(*rows.columns), F.when(among, version))
+
+        known = self.versions.read(self.versions.partitions_of(rows))
+        known = known.join(rows.select(*FLIGHT_KEY).distinct(), list(FLIGHT_KEY), "semi")
+        return (
+            rows.withColumn("is_known", F.lit(False))
+            .unionByName(known.withColumn("is_known", F.lit(True)))
+            .groupBy(*FLIGHT_KEY)
+            .agg(current(F.col("is_known")).alias("old"), current(F.lit(True)).alias("new"))
+            .where(~F.col("new").eqNullSafe(F.col("old")))
         )
-        self.figures.replace(figures, batch_id)
+
+
+def _contributions(replacements: DataFrame, side: str, sign: int) -> DataFrame:
+    parts = {name: value * sign for name, value in contributions().items()}
+    altitude = parts.pop("altitude_sum")
+    exponent = F.floor(F.log10(F.greatest(F.abs(altitude), F.lit(1e-300))))
+    parts |= {"exponent": exponent, "digits": (altitude / F.pow(10.0, exponent)).cast(_DIGITS)}
+    rows = replacements.where(F.col(side).isNotNull()).select(f"{side}.*")
+    return rows.withColumns(parts).select("origin_country", *parts)
+
+
+def _figures(totals: DataFrame) -> DataFrame:
+    altitude_sum = F.sum(F.col("digits").cast("double") * F.pow(10.0, "exponent"))
+    return totals.groupBy("origin_country").agg(
+        F.sum("flights").alias("flights"),
+        F.sum("in_air").alias("in_air"),
+        F.try_divide(altitude_sum, F.sum("altitudes")).alias("avg_altitude"),
+    )
 
 
 def flights_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a flights table from the stored rows, replay the events into it, and return it."""
     service = FlightsUpsert.in_work_folder(spark)
     service.flights.start_from(STORED_FLIGHTS.load(spark, data_dir))
-    return service.replay(data_dir).flights.read()
+    return service.replay(data_dir).flights.read().drop("insert_seq")
+
+
+def topic_to_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the topic into the stored flights, and return the last panels and an SQL answer."""
+    service = LiveDashboard.in_work_folder(spark)
+    service.flights.start_from(STORED_FLIGHTS.load(spark, data_dir))
+    panels = service.replay(data_dir).dashboard.refresh()
+    answer = service.sql(_BUSIEST_COUNTRIES)
+    return panels.unionByName(as_panel(answer, "adhoc_countries", "origin_country", "flights"))
 
 
 def live_panels_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,12 @@ from wakeline.plans.polls import (
     poll_log,
     poll_messages,
     poll_outcomes,
+    read_polls,
+    report_shortfalls,
+    shortfalls,
 )
 from wakeline.sinks.external import Forward
-from wakeline.sinks.tables import AppendLog, PartitionedTable
+from wakeline.sinks.tables import AppendLog, PartitionedTable, SnapshotTable
 from wakeline.sources.feeds import POLL_RESPONSES
 from wakeline.storage import Location
 from wakeline.streaming.drill import replay_with_crash
@@ -26,47 +29,44 @@ class Producer(Service):
     The log of outcomes doubles as the memory of which polls have been handled, so a poll that
     lands again is never published twice, however much later that is. A copy has the fetch time of
     its original, so a batch looks only at the hours of the log that its own polls belong to.
+
+    All states are published, unless ``cap`` limits those of one poll.
     """
 
     feed = POLL_RESPONSES
 
-    def __init__(
-        self, home: Location, cap: int | None = DEFAULT_CAP, forward: Forward | None = None
-    ):
+    def __init__(self, home: Location, cap: int | None = None, forward: Forward | None = None):
         super().__init__(home)
         self.cap = cap
         self.forward = forward
         self.topic = AppendLog(home / "topic", PUBLISHED_MESSAGES)
         hour = hour_number(F.unix_seconds("fetched_at"))
         self.polls = PartitionedTable(home / "polls", POLL_LOG, hour)
+        self.next_offset = SnapshotTable(home / "next_offset", "msg_offset long")
 
     def branches(self, stream: DataFrame) -> list[Branch]:
-        return [Branch("publish", stream, self._publish)]
+        return [Branch("publish", read_polls(stream, self.cap), self._publish)]
 
-    def _publish(self, responses: DataFrame, batch_id: int) -> None:
-        hours, offset = self.polls.partitions_of(responses), self._next_offset(batch_id)
-        handled = self.polls.read(hours, before=batch_id)
-        with cached(poll_outcomes(responses, self.cap).join(handled, "poll_id", "anti")) as fresh:
-            log = handled.unionByName(poll_log(fresh, offset))
-            self.polls.rewrite(self.polls.clustered(log), batch_id)
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        (offset,) = self.next_offset.read().first() or (0,)
+        with cached(batch) as polls:
+            handled = self.polls.read(self.polls.partitions_of(polls))
+            with cached(poll_outcomes(polls).join(handled, "poll_id", "anti")) as fresh:
+                report_shortfalls(*fresh.agg(*shortfalls()).first(), self.polls.home.path)
+                log = poll_log(fresh, offset)
+                self.topic.append(poll_messages(polls, log), batch_id)
+                self.polls.append(self.polls.clustered(log), batch_id)
 
-        announced = self.polls.read(hours).where(F.col("first_offset") >= offset)
-        self.topic.append(poll_messages(responses, announced), batch_id)
+        messages = self.topic.read_step(batch_id)
+        following = F.coalesce(F.max("msg_offset") + 1, F.lit(offset)).alias("msg_offset")
+        self.next_offset.replace(messages.agg(following), batch_id)
         if self.forward:
-            self.forward(self.topic.read_step(batch_id))
-
-    def _next_offset(self, batch_id: int) -> int:
-        """The offset after the last message of the batches before."""
-        for step in reversed(range(batch_id)):
-            (last,) = self.topic.read_step(step).agg(F.max("msg_offset")).first()
-            if last is not None:
-                return last + 1
-        return 0
+            self.forward(messages)
 
 
 def poll_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer through a crash, and set each poll's outcome against the topic's content."""
-    producer = replay_with_crash(Producer, spark, data_dir)
+    producer = replay_with_crash(Producer, spark, data_dir, cap=DEFAULT_CAP)
     in_topic = producer.topic.read().groupBy("poll_id").agg(F.count("*").alias("published"))
     outcomes = producer.polls.read().select("poll_id", "outcome", "states")
     return outcomes.join(in_topic, "poll_id", "left").fillna({"published": 0})

@@ -49,7 +49,7 @@ class ProximityAlerts(Service):
         return [Branch("alerts", reports, self._match)]
 
     def _match(self, fresh: DataFrame, batch_id: int) -> None:
-        known = self.recent.read(before=batch_id).unionByName(fresh)
+        known = self.recent.read().unionByName(fresh)
         with cached(self._close_fixes(known)) as fixes:
             # Once Spark knows their size, it broadcasts the pairs if they are as few as usual.
             fixes.count()

@@ -7,19 +7,23 @@ import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import ClassVar, NamedTuple, Self
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.session import parallelism
 from wakeline.sources.feeds import Feed
-from wakeline.sources.replay import Replay
+from wakeline.sources.replay import BATCH_SPAN, Replay
 from wakeline.storage import Location, work_folder
 
 # Called with a branch's name and a batch's number, once the batch's output is written.
 AfterBatch = Callable[[str, int], None]
+# Writes one of a batch's outputs.
+Write = Callable[[], None]
 
 _POLL_SECONDS = 1
 # Starting a query borrows the session's settings, so threads take turns at it.
@@ -104,17 +108,27 @@ class Service(ABC):
         return self
 
     @classmethod
-    def in_work_folder(cls, spark: SparkSession) -> Self:
+    def in_work_folder(cls, spark: SparkSession, **settings) -> Self:
         """A fresh instance, at home in the cluster's shared folder."""
-        return cls(Location(spark, work_folder(spark, cls.__name__)))
+        return cls(Location(spark, work_folder(spark, cls.__name__)), **settings)
 
-    def catch_up(self, archive: str) -> Self:
-        """Run over an archive of the feed, in the order in which its rows arrived."""
-        replay = Replay(self.feed, Location(self.home.spark, archive), self.home)
-        self.run(replay.stream)
-        replay.finish()
+    def run_replay(self, replay: Replay, after_batch: AfterBatch | None = None) -> Self:
+        """Run over the batches of a replay that have not been processed yet."""
+
+        def await_processing() -> None:
+            # The first wait may be ended by a look for input that began before the release.
+            for query in 2 * queries:
+                query.processAllAvailable()
+
+        with self.running(replay.stream, "0 seconds", after_batch) as queries:
+            replay.deliver(await_processing)
         return self
 
+    def catch_up(self, archive: str, span: int = BATCH_SPAN) -> Self:
+        """Run over an archive of the feed, taking ``span`` seconds of its arrivals at a time."""
+        spark = self.home.spark
+        return self.run_replay(Replay(self.feed, Location(spark, archive), self.home, span))
+
     def replay(self, data_dir: str) -> Self:
         """Run over the feed as a data folder has archived it."""
         return self.catch_up(self.feed.path(data_dir))
@@ -159,6 +173,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def write_together(*writes: Write) -> None:
+    """Run independent writes at once. A small batch spends most of its time waiting for each."""
+    # The threads take over the job group of the stream, so that stopping it cancels their jobs.
+    context = SparkContext.getOrCreate()._jsc.sc()
+    properties = context.getLocalProperties()
+
+    def run(write: Write) -> None:
+        context.setLocalProperties(properties.clone())
+        write()
+
+    with ThreadPoolExecutor(len(writes)) as pool:
+        list(pool.map(run, writes))
+
+
 @contextmanager
 def _stream_defaults(home: Location) -> Iterator[None]:
     """Settings for the queries started inside, which copy them. The session's own choices win."""
