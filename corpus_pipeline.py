@@ -1,7 +1,7 @@
 """From raw documents to training tokens.
 
-Each stage works on what the one before has kept. Its result is written as Parquet to the folder that
-``spark.checkpoint.dir`` names, so a lost executor never repeats an earlier stage.
+Each stage works on what the one before has kept. Its result is written as Parquet to the folder
+that ``spark.checkpoint.dir`` names, so a lost executor never repeats an earlier stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from wakeline.llm.workspace import Workspace
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty ones among them."""
+    """Drop the documents that the current quality policy rejects, null and empty ones too."""
     return keep_passing(docs)
 
 
@@ -27,7 +27,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with ten consecutive words of a test item, or with all of a shorter one."""
+    """Drop the documents with ten consecutive words of a test item, or all of a shorter one."""
     return drop_contaminated(docs, load_benchmark(spark, sf_dir))
 
 

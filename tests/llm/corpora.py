@@ -19,7 +19,9 @@ CLASHING_NAMES = (
 
 def prose(seed: int, n_words: int, syllables: str = "ka lo mi nu pe ra si tu vö zé") -> str:
     chance = random.Random(seed)
-    words = ("".join(chance.choices(syllables.split(), k=chance.randint(2, 4))) for _ in range(n_words))
+    words = (
+        "".join(chance.choices(syllables.split(), k=chance.randint(2, 4))) for _ in range(n_words)
+    )
     return "".join(word + chance.choice("          \n") for word in words).strip()
 
 
@@ -69,7 +71,9 @@ def frame(spark: SparkSession, documents: Iterable[Document]) -> DataFrame:
     """The documents in several partitions, with null-ridden columns of all ``CLASHING_NAMES``."""
     table = as_table(documents)
     for name in CLASHING_NAMES:
-        clutter = [None if i is None or i % 2 else f"{name} {i}" for i in table["doc_id"].to_pylist()]
+        clutter = [
+            None if i is None or i % 2 else f"{name} {i}" for i in table["doc_id"].to_pylist()
+        ]
         table = table.append_column(name, pa.array(clutter, pa.string()))
     return spark.createDataFrame(table).repartition(3)
 

@@ -29,7 +29,9 @@ def in_dictionaries(documents, order: int, prior: float = 1000.0) -> list[tuple]
         return n, tokens[max(0, last - n + 1) : last + 1]
 
     def model(members: list[tuple]) -> Counter:
-        counts = Counter(gram(t, p, n + 1) for t in members for p in range(len(t)) for n in range(order))
+        counts = Counter(
+            gram(t, p, n + 1) for t in members for p in range(len(t)) for n in range(order)
+        )
         counts[0, ()] = sum(len(tokens) - 1 for tokens in members)
         return counts
 
@@ -38,8 +40,12 @@ def in_dictionaries(documents, order: int, prior: float = 1000.0) -> list[tuple]
         for place in range(1, len(tokens)):
             chance = 1 / len(vocabulary)
             for n in range(1, order + 1):
-                seen, context = counts[gram(tokens, place, n)], counts[gram(tokens, place - 1, n - 1)]
-                chance = (weight * (seen - own) + prior * chance) / (weight * (context - own) + prior)
+                seen, context = (
+                    counts[gram(tokens, place, n)], counts[gram(tokens, place - 1, n - 1)]
+                )
+                chance = (weight * (seen - own) + prior * chance) / (
+                    weight * (context - own) + prior
+                )
             bits -= math.log2(chance)
         return bits / (len(tokens) - 1)
 
@@ -51,7 +57,9 @@ def assert_same_losses(spark, documents, order: int) -> None:
     docs, even = frame(spark, documents), F.col("doc_id") % 2 == 0
     found = cross_entropy_difference(docs, even, order, shard_tokens=10_000).collect()
     both = [found, in_dictionaries(documents, order)]
-    for row, wanted in zip(*(sorted(rows, key=lambda r: (str(r[0]), *r[1:])) for rows in both), strict=True):
+    for row, wanted in zip(
+        *(sorted(rows, key=lambda r: (str(r[0]), *r[1:])) for rows in both), strict=True
+    ):
         assert row[:2] == wanted[:2]
         assert row[2:] == pytest.approx([*wanted[2:], wanted[2] - wanted[3]], abs=1e-9)
 
@@ -73,8 +81,12 @@ def test_without_a_target_all_scores_are_zero(spark):
 def test_held_out_good_documents_score_below_junk(spark, sample_dir):
     quality = read_quality(sample_dir)
     taught = [i for i, good in quality.items() if good and i % 2 == 0]
-    scores = cross_entropy_difference(load_documents(spark, sample_dir), F.col("doc_id").isin(taught))
-    held_out = [(quality[i], score) for i, score in bag(scores, "doc_id", "score") if i % 2 and i in quality]
+    scores = cross_entropy_difference(
+        load_documents(spark, sample_dir), F.col("doc_id").isin(taught)
+    )
+    held_out = [
+        (quality[i], score) for i, score in bag(scores, "doc_id", "score") if i % 2 and i in quality
+    ]
     ordered = [good < junk for a, good in held_out if a for b, junk in held_out if not b]
     assert sum(ordered) >= 0.9 * len(ordered) > 0
 

@@ -54,7 +54,9 @@ def benchmark(spark, items):
 
 def few_words(seed: int, n_texts: int, longest: int) -> list[tuple[int, str]]:
     chance = random.Random(seed)
-    return [(i, " ".join(chance.choices("aabc", k=chance.randint(3, longest)))) for i in range(n_texts)]
+    return [
+        (i, " ".join(chance.choices("aabc", k=chance.randint(3, longest)))) for i in range(n_texts)
+    ]
 
 
 @pytest.mark.parametrize("items", [ODD_ITEMS, []])
@@ -82,7 +84,9 @@ def test_every_test_suffix_gets_its_longest_match_and_a_place(spark):
     for item_id, item_start, length, i, start in found:
         suffix = words_of(items[int(item_id)][1])[item_start:]
         assert texts[i][start:][:length] == suffix[:length]
-        assert length == max(len(os.path.commonprefix([suffix, t[p:]])) for t in texts for p in range(len(t)))
+        assert length == max(
+            len(os.path.commonprefix([suffix, t[p:]])) for t in texts for p in range(len(t))
+        )
 
 
 def test_the_filter_returns_whole_clean_rows(spark):

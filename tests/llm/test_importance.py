@@ -28,13 +28,17 @@ def test_weights_equal_the_ratio_of_unhashed_models(spark):
     docs = frame(spark, enumerate(texts))
     ids = spark.createDataFrame([(0,), (1,), (1,), (None,), (99,)], "doc_id long")
     weights = importance_weights(docs, fit_log_ratios(docs, ids))
-    assert [weight for _, weight in sorted(bag(weights, "doc_id", "log_weight"))] == pytest.approx(expected)
+    assert [weight for _, weight in sorted(bag(weights, "doc_id", "log_weight"))] == pytest.approx(
+        expected
+    )
 
 
 @pytest.mark.parametrize("k", [7, 10_000])
 def test_every_row_is_drawn_once_and_k_are_kept(spark, documents, k):
     docs = frame(spark, documents)
-    drawn = gumbel_top_k(importance_weights(docs, fit_log_ratios(docs, docs.where("doc_id > 102"))), k)
+    drawn = gumbel_top_k(
+        importance_weights(docs, fit_log_ratios(docs, docs.where("doc_id > 102"))), k
+    )
     assert bag(drawn, "doc_id") == Counter((i,) for i, _ in documents)
     assert bag(drawn, "draw", "kept") == Counter((n + 1, n < k) for n in range(len(documents)))
 

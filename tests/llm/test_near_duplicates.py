@@ -19,7 +19,10 @@ from wakeline.llm.workspace import Workspace
 
 def by_all_pairs(documents, size: int) -> Counter:
     split = [(text or "").encode().lower().split() for _, text in documents]
-    sets = [{hash(tuple(w[p : p + size])) for p in range(max(len(w) - size + 1, bool(w)))} for w in split]
+    sets = [
+        {hash(tuple(w[p : p + size])) for p in range(max(len(w) - size + 1, bool(w)))}
+        for w in split
+    ]
     groups = list(range(len(sets)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and groups[i] != groups[j] and 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)):
@@ -58,14 +61,18 @@ def test_a_large_family_is_cut_into_blocks_without_losing_a_link(spark):
     family = [edited(base, seed, 1 + seed % 14) for seed in range(240)]
     sharing_a_passage = [f"{base[:600]} {prose(seed, 50)}" for seed in range(1, 150)]
     documents = list(enumerate([*family, *[family[0]] * 100, *sharing_a_passage]))
-    found = group_near_duplicates(frame(spark, documents), 2, Forest(0.8, leaf_size=8), block_size=16)
+    found = group_near_duplicates(
+        frame(spark, documents), 2, Forest(0.8, leaf_size=8), block_size=16
+    )
     assert bag(found) == by_all_pairs(documents, 2)
 
 
 def test_trees_find_as_many_pairs_as_predicted(spark):
     forest = Forest(0.8, recall=0.75, rounds=1)
     pairs = [numbered(first, first + 45, f"p{n}-") for n in range(1500) for first in (0, 5)]
-    found = group_near_duplicates(frame(spark, enumerate(pairs)), 1, forest).where("NOT kept").count()
+    found = (
+        group_near_duplicates(frame(spark, enumerate(pairs)), 1, forest).where("NOT kept").count()
+    )
     assert found / 1500 == pytest.approx(forest.chance_to_find(forest.n_trees, 4), abs=0.15)
 
 

@@ -19,14 +19,18 @@ def digits(value: str) -> list[int]:
 
 
 def passes_luhn(value: str) -> bool:
-    terms = (sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1]))
+    terms = (
+        sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])
+    )
     return sum(terms) % 10 == 0
 
 
 PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and passes_luhn(value)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and passes_luhn(value)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
 }
 
@@ -50,7 +54,12 @@ def assert_same_base_spans(spark, documents) -> None:
 
 def redacted(spark, texts: list[str], **settings) -> list[str]:
     docs = frame(spark, enumerate(texts))
-    return [text for _, text in sorted(bag(redact(docs, find_personal_data(docs, **settings)), "doc_id", "text"))]
+    return [
+        text
+        for _, text in sorted(
+            bag(redact(docs, find_personal_data(docs, **settings)), "doc_id", "text")
+        )
+    ]
 
 
 def test_base_spans_equal_plain_expressions(spark, documents):
@@ -59,8 +68,11 @@ def test_base_spans_equal_plain_expressions(spark, documents):
 
 def test_identifiers_that_touch_overlap_or_nearly_match(spark):
     chance = random.Random(0)
-    parts = "a@b.c|_x@y-z.org|@|.|-| |+|😀|\n|é|0|7|255|256|1.2.3.4|0000000000001.2|+49 (30) 123456|4111 1111 1111 1111"
-    texts = ("".join(chance.choices(parts.split("|"), k=chance.randint(1, 12))) for _ in range(2000))
+    parts = "a@b.c|_x@y-z.org|@|.|-| |+|😀|\n|é|0|7|255|256|1.2.3.4|0000000000001.2"
+    parts += "|+49 (30) 123456|4111 1111 1111 1111"
+    texts = (
+        "".join(chance.choices(parts.split("|"), k=chance.randint(1, 12))) for _ in range(2000)
+    )
     assert_same_base_spans(spark, list(enumerate(texts)))
 
 
@@ -71,18 +83,28 @@ def test_long_runs_and_many_mentions(spark):
 
 def test_patterns_discover_values_and_these_further_patterns(spark):
     known = [f"Please call +49 30 555 01{n:02d}" for n in range(90)]
-    unseen = [f"{context} 030 555 02{n:02d}" for context in ("Please call", "Fax:") for n in range(20)]
+    unseen = [
+        f"{context} 030 555 02{n:02d}" for context in ("Please call", "Fax:") for n in range(20)
+    ]
     known += [f"Fax: +49 30 555 03{n:02d}" for n in range(15)]
     texts = [*known, *unseen, "Fax: 555-0999", "Elsewhere 555-0999 too", "Invoice 030 555 0777"]
     assert redacted(spark, texts, rounds=1)[-4:] == ["Fax: [LIKELY_PHONE]", *texts[-3:]]
-    assert redacted(spark, texts)[-3:] == ["Fax: [LIKELY_PHONE]", "Elsewhere [LIKELY_PHONE] too", texts[-1]]
+    assert redacted(spark, texts)[-3:] == [
+        "Fax: [LIKELY_PHONE]", "Elsewhere [LIKELY_PHONE] too", texts[-1]
+    ]
 
 
 def test_given_seeds_teach_a_new_kind(spark):
     seeds = [*((f"KD-100{n}", "customer") for n in range(20)), (None, None)]
-    texts = [*(f"customer no. KD-100{n} has paid" for n in range(20)), "Customer no. zx_81/b", "model KD-9999"]
+    texts = [
+        *(f"customer no. KD-100{n} has paid" for n in range(20)),
+        "Customer no. zx_81/b",
+        "model KD-9999",
+    ]
     found = redacted(spark, texts, seeds=spark.createDataFrame(seeds, "value string, kind string"))
-    assert found[-3:] == ["customer no. [KNOWN_CUSTOMER] has paid", "Customer no. [LIKELY_CUSTOMER]", texts[-1]]
+    assert found[-3:] == [
+        "customer no. [KNOWN_CUSTOMER] has paid", "Customer no. [LIKELY_CUSTOMER]", texts[-1]
+    ]
 
 
 def test_copies_chance_and_mixed_contexts_teach_nothing(spark):
@@ -112,5 +134,7 @@ def test_the_report_lists_spans_by_kind(spark, sample_dir):
     for i, text in read_texts(sample_dir):
         kinds = Counter(kind for kind, *_ in plain_spans(text))
         listed = ",".join(":".join(map(str, span)) for span in plain_spans(text))
-        assert rows[i][1:6] == (*(kinds[kind] for kind in BASE_KINDS), hashlib.sha256(listed.encode()).hexdigest())
+        assert rows[i][1:6] == (
+            *(kinds[kind] for kind in BASE_KINDS), hashlib.sha256(listed.encode()).hexdigest()
+        )
         assert rows[i].spans.startswith(listed)

@@ -55,7 +55,9 @@ def test_each_rule_sets_its_bit(spark):
 
 
 def test_values_at_a_limit_pass_and_no_text_has_only_too_few_words(spark):
-    at_limits = [" ".join(WORDS[:50]), " ".join(WORDS[:75] + WORDS[:25]), " ".join(WORDS) + "#" * 10]
+    at_limits = [
+        " ".join(WORDS[:50]), " ".join(WORDS[:75] + WORDS[:25]), " ".join(WORDS) + "#" * 10
+    ]
     ledger = rule_ledger(frame(spark, enumerate([*at_limits, None])))
     assert sorted(bag(ledger, "doc_id", "failure_bits")) == [(0, 0), (1, 0), (2, 0), (3, 1)]
 
@@ -81,7 +83,12 @@ def test_ablations_equal_applying_each_changed_policy(spark):
 
 def test_a_newer_policy_only_rejects_more(spark):
     ledger = rule_ledger(frame(spark, enumerate([" ".join(WORDS), *FAILING.values()])))
-    moves = bag(compare_policies(ledger, BASE_POLICY, CURRENT_POLICY), "kept_before", "kept_after", "documents")
+    moves = bag(
+        compare_policies(ledger, BASE_POLICY, CURRENT_POLICY),
+        "kept_before",
+        "kept_after",
+        "documents",
+    )
     assert set(moves) == {(True, True, 1), (True, False, 8), (False, False, 2)}
 
 

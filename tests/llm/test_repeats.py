@@ -76,8 +76,12 @@ def test_a_passage_in_many_surroundings_is_split_without_loss(spark):
 def test_199_bytes_stay_and_matches_end_with_their_documents(spark):
     text = prose(1, 200, "ka lo mi nu pe ra si tu")
     halves = [text[600:700], text[700:800], text[600:800]]
-    texts = [f"<{text[:199]}>", f"[{text[:199]}]", f"<{text[300:500]}>", f"[{text[300:500]}]", *halves]
-    found = remove_repeats(frame(spark, enumerate(texts)).coalesce(1).sortWithinPartitions("doc_id"))
+    texts = [
+        f"<{text[:199]}>", f"[{text[:199]}]", f"<{text[300:500]}>", f"[{text[300:500]}]", *halves
+    ]
+    found = remove_repeats(
+        frame(spark, enumerate(texts)).coalesce(1).sortWithinPartitions("doc_id")
+    )
     assert sorted(bag(found.where("size(removed) > 0"), "doc_id", "removed")) == [
         (2, ((1, 201),)),
         (3, ((1, 201),)),

@@ -32,9 +32,16 @@ def library() -> SentencePieceProcessor:
 
 def jumbled_pieces(library: SentencePieceProcessor) -> list[str]:
     chance = random.Random(0)
-    pieces = [library.id_to_piece(i).replace("▁", " ") for i in range(259, library.get_piece_size())]
+    pieces = [
+        library.id_to_piece(i).replace("▁", " ") for i in range(259, library.get_piece_size())
+    ]
     pieces += [*"aaeel=-. \n\r", "𓀀", "𓀀𓀁"] * 1000
-    runs = [unit * n + tail for unit in (" ", "=", "a", "ab", "-") for n in range(70) for tail in ("", "a")]
+    runs = [
+        unit * n + tail
+        for unit in (" ", "=", "a", "ab", "-")
+        for n in range(70)
+        for tail in ("", "a")
+    ]
     return [*runs, *("".join(chance.choices(pieces, k=12)) for _ in range(5000))]
 
 
@@ -68,12 +75,16 @@ def test_a_unigram_model_takes_the_most_probable_path(tmp_path, library, byte_fa
     path = tmp_path / "unigram.model"
     path.write_bytes(unigram.SerializeToString())
     texts = jumbled_pieces(library)
-    assert encoded(PieceModel(path), texts) == SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert encoded(PieceModel(path), texts) == SentencePieceProcessor(model_file=str(path)).encode(
+        texts
+    )
 
 
 def test_odd_ids_are_decoded_as_the_library_does(spark, model, library):
     lists = [[], [1], [1, 261, 2, 261], [0, 261], [35, 261], [200, 261], [259, 261], [28705, 261]]
-    rows = spark.createDataFrame(enumerate([*lists, None, [None, -1, 32000]]), "doc_id long, piece_ids array<int>")
+    rows = spark.createDataFrame(
+        enumerate([*lists, None, [None, -1, 32000]]), "doc_id long, piece_ids array<int>"
+    )
     texts = [text for _, text in sorted(bag(decode_documents(rows, model)))]
     assert texts == [library.decode(ids) for ids in [*lists, [], [0, 0, 0]]]
 

@@ -58,7 +58,9 @@ def test_flat_files_give_each_documents_count(spark, tmp_path, documents):
     path = str(tmp_path / "flat 100%")
     counts = count_tokens(write_flat_tokens(frame(spark, documents), path, encoder), path, encoder)
     expected = zip(documents, library_ids(documents, special_as_text=True))
-    assert bag(counts, "doc_id", "n_tokens") == Counter((i, len(ids) + 1) for (i, _), ids in expected)
+    assert bag(counts, "doc_id", "n_tokens") == Counter(
+        (i, len(ids) + 1) for (i, _), ids in expected
+    )
 
 
 def test_an_end_id_inside_a_text_is_refused(spark, tmp_path):
@@ -67,10 +69,17 @@ def test_an_end_id_inside_a_text_is_refused(spark, tmp_path):
         write_flat_tokens(frame(spark, [(1, "a <|endoftext|> b")]), str(tmp_path / "flat"), encoder)
 
 
-@pytest.mark.parametrize(("id_type", "block_size"), [("<u2", 1), ("<u2", 4), (">u4", 7), ("<u2", 999)])
+@pytest.mark.parametrize(
+    ("id_type", "block_size"), [("<u2", 1), ("<u2", 4), (">u4", 7), ("<u2", 999)]
+)
 def test_documents_are_stitched_across_blocks(spark, tmp_path, id_type, block_size):
     # The ids 1 and 256 put the two zero bytes of the end id side by side.
-    files = {"a.bin": [0, 0, 1, 256, 0, *[7] * 30, 0], "b/c.bin": [5, 5, 5, 0, 6, 6], "d.bin": [9] * 9, "e.bin": []}
+    files = {
+        "a.bin": [0, 0, 1, 256, 0, *[7] * 30, 0],
+        "b/c.bin": [5, 5, 5, 0, 6, 6],
+        "d.bin": [9] * 9,
+        "e.bin": [],
+    }
     (tmp_path / "b").mkdir()
     for name, ids in files.items():
         (tmp_path / name).write_bytes(np.array(ids, id_type).tobytes() + b"\0" * (name > "d"))
@@ -88,7 +97,9 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_type, block_si
 @pytest.mark.parametrize("plane_bits", [1, 8])
 def test_planes_give_back_all_ids_in_order(spark, tmp_path, encoder, documents, plane_bits):
     path = str(tmp_path / "planes")
-    write_token_planes(frame(spark, documents), path, encoder, block_size=1001, plane_bits=plane_bits)
+    write_token_planes(
+        frame(spark, documents), path, encoder, block_size=1001, plane_bits=plane_bits
+    )
     rows = read_token_planes(spark, path).orderBy("start").collect()
     expected = Counter((i, packed(ids)) for (i, _), ids in zip(documents, library_ids(documents)))
     assert Counter((row.doc_id, row.ids) for row in rows) == expected

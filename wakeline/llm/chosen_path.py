@@ -2,8 +2,8 @@
 
 Every set is embedded as a signature of minwise tokens. In a tree, each node chooses a few places of
 the signature and sends its sets to one child per token that they have there. Two sets agree at a
-place with a probability equal to their similarity. With 1 / threshold places per node, a pair at the
-threshold is expected to share one node on every level, while dissimilar pairs soon part.
+place with a probability equal to their similarity. With 1 / threshold places per node, a pair at
+the threshold is expected to share one node on every level, while dissimilar pairs soon part.
 """
 
 import math
@@ -29,7 +29,7 @@ _DENSITY_BITS = 32
 
 
 def signatures(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """``N_TOKENS`` minwise tokens of 16 bits for each set of 64-bit hashes; zeros for an empty set."""
+    """``N_TOKENS`` minwise tokens of 16 bits for each set of 64-bit hashes; zeros if it is empty."""
     tokens = np.zeros((len(offsets) - 1, N_TOKENS), np.uint16)
     filled = np.flatnonzero(np.diff(offsets))
     values = (elements >> 32).astype(np.uint32)
@@ -44,8 +44,8 @@ class Forest:
     """Enough independent trees to find a pair of similarity ``threshold`` with chance ``recall``.
 
     That holds for a pair that has to descend all ``rounds`` times ``levels_per_round`` levels. Most
-    pairs are more similar, or reach a small node in the first round, and are missed far more rarely.
-    A node is small with at most ``leaf_size`` sets.
+    pairs are more similar, or reach a small node in the first round, and are missed far more
+    rarely. A node is small with at most ``leaf_size`` sets.
     """
 
     threshold: float
@@ -75,7 +75,7 @@ class Forest:
         return next(n for n in count(1) if self.chance_to_find(n, depth) >= self.recall)
 
     def chance_to_find(self, n_trees: int, depth: int) -> float:
-        """How likely a pair at the threshold shares a node at ``depth`` and passes its comparison."""
+        """How likely a pair at the threshold shares a node at ``depth`` and is not sifted out."""
         extra, certain = math.modf(1 / self.threshold)
         agreement, together = np.arange(N_TOKENS + 1) / N_TOKENS, 1.0
         for _ in range(depth):
@@ -86,7 +86,7 @@ class Forest:
 
 
 def _descend(batches: Batches, forest: Forest) -> Batches:
-    """Follow each set from its ``node`` through the levels of one round. A node is a path's hash."""
+    """Follow each set from its ``node`` through one round. A node is the hash of its path."""
     extra, certain = math.modf(1 / forest.threshold)
     for batch in batches:
         tokens = unpack(batch["signature"], np.uint16)[0].reshape(-1, N_TOKENS)
@@ -95,13 +95,15 @@ def _descend(batches: Batches, forest: Forest) -> Batches:
         for _ in range(forest.levels_per_round):
             n_places = int(certain) + (nodes / 2.0**64 < extra)
             choices = ranges(np.ones_like(n_places), n_places).view(np.uint64)
-            rows, branches = np.repeat(rows, n_places), scramble(np.repeat(nodes, n_places) + choices)
+            rows, branches = np.repeat(rows, n_places), scramble(
+                np.repeat(nodes, n_places) + choices
+            )
             nodes = scramble(branches + tokens[rows, branches % N_TOKENS])
         yield pa.record_batch({"node": nodes.view(np.int64), "set_id": batch["set_id"].take(rows)})
 
 
 def _compare_signatures(batches: Batches, min_agreement: int) -> Batches:
-    """Compare all ``members`` of each small node, and report the groups that resemble each other."""
+    """Compare all ``members`` of each small node, and report the groups of similar ones."""
     for batch in batches:
         sizes = batch["members"].value_lengths().to_numpy()
         set_ids, packed = batch["members"].flatten().flatten()
@@ -113,10 +115,14 @@ def _compare_signatures(batches: Batches, min_agreement: int) -> Batches:
             apart = rows[groups[rows] != groups[rows + distance]]
             agreement = (tokens[apart] == tokens[apart + distance]).sum(axis=1, dtype=np.uint8)
             if (alike := apart[agreement >= min_agreement]).size:
-                groups = smallest_connected(len(tokens), groups[alike], groups[alike + distance])[groups]
+                groups = smallest_connected(
+                    len(tokens), groups[alike], groups[alike + distance]
+                )[groups]
         grouped = np.flatnonzero(np.bincount(groups)[groups] > 1)
         grouped = grouped[np.argsort(groups[grouped], kind="stable")]
-        yield pa.record_batch({"set_ids": lists(set_ids.take(grouped), run_offsets(groups[grouped]))})
+        yield pa.record_batch(
+            {"set_ids": lists(set_ids.take(grouped), run_offsets(groups[grouped]))}
+        )
 
 
 def _with_density(members: DataFrame, forest: Forest) -> DataFrame:
@@ -129,7 +135,7 @@ def _with_density(members: DataFrame, forest: Forest) -> DataFrame:
 
 
 def candidate_groups(sets: DataFrame, forest: Forest, workspace: Workspace) -> DataFrame:
-    """Rows of ``group`` and ``set_id`` such that similar ``sets`` (with a ``signature``) share a group.
+    """Rows of ``group`` and ``set_id`` in which ``sets`` with a like ``signature`` share a group.
 
     A node stops branching when it is small, dense or at the last level. Small nodes are compared
     exhaustively by their signatures. The others, which may be of any size, are groups as they are.
@@ -138,7 +144,9 @@ def candidate_groups(sets: DataFrame, forest: Forest, workspace: Workspace) -> D
     roots = F.sequence(F.lit(1), F.lit(forest.n_trees)).cast("array<long>")
     branching, small, large = sets.withColumn("nodes", roots), [], []
     for rounds_left in reversed(range(forest.rounds)):
-        reached = workspace.store(map_batches(branching, _descend, "node long, set_id long", forest=forest))
+        reached = workspace.store(
+            map_batches(branching, _descend, "node long, set_id long", forest=forest)
+        )
         sizes = reached.groupBy("node").count().where(F.col("count") > 1)
         is_large = F.col("count") > forest.leaf_size
         members, n_large = workspace.store_measuring(
@@ -160,7 +168,9 @@ def candidate_groups(sets: DataFrame, forest: Forest, workspace: Workspace) -> D
     leaves = reduce(DataFrame.unionByName, small).groupBy("node")
     leaves = leaves.agg(F.collect_list(F.struct(*sets.columns)).alias("members"))
     alike = (
-        map_batches(leaves, _compare_signatures, "set_ids array<long>", min_agreement=forest.min_agreement)
+        map_batches(
+            leaves, _compare_signatures, "set_ids array<long>", min_agreement=forest.min_agreement
+        )
         .select(F.sort_array("set_ids").alias("set_ids"))
         .distinct()
         .select(F.xxhash64("set_ids").alias("group"), F.explode("set_ids").alias("set_id"))

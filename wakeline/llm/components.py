@@ -51,13 +51,15 @@ def _propose_leaders(batches: Batches, n_links: int, seed: int) -> Batches:
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components, where they have one."""
     moves = components.select(F.col("node").alias(column), F.col("component").alias("_to"))
-    return rows.join(moves, column, "left").withColumn(column, F.coalesce("_to", column)).drop("_to")
+    return (
+        rows.join(moves, column, "left").withColumn(column, F.coalesce("_to", column)).drop("_to")
+    )
 
 
 def connected_components(
     links: DataFrame, workspace: Workspace, links_per_task: int = 1_000_000
 ) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link (``src``, ``dst``), named after a member."""
+    """The ``component`` of each ``node`` with a link (``src``, ``dst``), named after a member."""
 
     def stored(rows: DataFrame) -> tuple[DataFrame, int]:
         ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
@@ -76,7 +78,9 @@ def connected_components(
         leaders = proposals.groupBy("node").agg(F.min_by("leader", "lot").alias("component"))
         merges.append(workspace.store(leaders))
         merged = links
-        links, remaining = stored(relabel(relabel(links, "src", merges[-1]), "dst", merges[-1]).distinct())
+        links, remaining = stored(
+            relabel(relabel(links, "src", merges[-1]), "dst", merges[-1]).distinct()
+        )
         workspace.discard(merged)
 
     components = merges.pop()

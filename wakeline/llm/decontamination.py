@@ -69,8 +69,8 @@ class _Texts:
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
     """The positions of all tokens but 0, ordered by what follows them up to the next 0.
 
-    No match goes beyond a 0, so suffixes that agree up to there may stay in any order. The method is
-    prefix doubling, in which each round sorts only the groups that are still tied.
+    No match goes beyond a 0, so suffixes that agree up to there may stay in any order. The method
+    is prefix doubling, in which each round sorts only the groups that are still tied.
     """
     stops = np.flatnonzero(tokens == 0)
     reach = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(tokens))
@@ -115,7 +115,7 @@ def _search(items: _Texts, shard: _Texts, suffixes: np.ndarray) -> Iterator[tupl
 
 
 def _overlap(texts: pa.Array, item_ids: pa.Array, items: _Texts, window: int) -> pa.Array:
-    """Per text of one shard: its words, its maximal matches, and the items that have a window in it."""
+    """Per text of one shard: its words, its maximal matches, and the items that match."""
     shard = _Texts.of(texts, items.vocabulary)
     suffixes = suffix_array(shard.tokens)
     needed = np.repeat(np.minimum(items.n_words, window), items.n_words + 1)

@@ -32,7 +32,9 @@ def _write_part(batches: Batches, folder_uri: str, encoder: Broadcast) -> Batche
         for chunk in text_chunks(batches):
             ids, _ = encoder.value.encode(chunk["text"])
             if np.count_nonzero(ids == encoder.value.end_id) > len(chunk):
-                raise ValueError("the end id occurs inside a text; choose one that no text can have")
+                raise ValueError(
+                    "the end id occurs inside a text; choose one that no text can have"
+                )
             doc_ids.extend(chunk["doc_id"].to_pylist())
             yield ids.tobytes()
 
@@ -47,7 +49,7 @@ def _write_part(batches: Batches, folder_uri: str, encoder: Broadcast) -> Batche
 
 
 def write_flat_tokens(docs: DataFrame, path: str, encoder: Encoder) -> DataFrame:
-    """Write one flat file per partition of ``docs`` into the new folder ``path``, without a shuffle.
+    """Write one flat file per partition of ``docs`` into the new folder ``path``.
 
     Returns the provenance, which is kept in ``_documents``: the ``file`` and the ``ordinal`` in it
     of each row's ``doc_id``. A null or empty text is the end id alone.
@@ -75,7 +77,9 @@ def _search_blocks(
         for file, first, n_ids in zip(*batch.to_pydict().values()):
             stop = min(first + block_size, n_ids)
             with files.open_input_file(f"{folder}/{file}") as source:
-                content = source.read_at((stop - first) * id_type.itemsize, first * id_type.itemsize)
+                content = source.read_at(
+                    (stop - first) * id_type.itemsize, first * id_type.itemsize
+                )
             is_end = np.frombuffer(content, id_type) == end_id
             is_cut_off = stop == n_ids and not is_end[-1]
             is_end[-1] |= is_cut_off
@@ -94,15 +98,17 @@ def scan_documents(
 ) -> DataFrame:
     """One row per document in the flat token files at or below the folder ``path``.
 
-    The columns are ``file`` (relative to the folder), the document's ``ordinal`` and ``start`` in it
-    (from 0, in ids), ``n_tokens`` with the end id, and ``terminated``. The last is false for ids
+    The columns are ``file`` (relative to the folder), the document's ``ordinal`` and ``start`` in
+    it (from 0, in ids), ``n_tokens`` with the end id, and ``terminated``. The last is false for ids
     after a file's last end id. Two end ids in a row enclose an empty document of one token. An
     empty file has no documents, and bytes after the last whole id are ignored. A document may span
     any number of blocks; ``block_size``, in ids, has no influence on the result.
     """
     workspace, id_type = Workspace(spark, "separators"), np.dtype(id_type)
     folder_uri = Location(spark, path).uri()
-    listing = spark.read.load(path, "binaryFile", pathGlobFilter=file_pattern, recursiveFileLookup=True)
+    listing = spark.read.load(
+        path, "binaryFile", pathGlobFilter=file_pattern, recursiveFileLookup=True
+    )
     files = listing.select(
         F.substr("path", F.lit(len(folder_uri) + 2)).alias("file"),
         F.expr(f"length div {id_type.itemsize}").alias("n_ids"),

@@ -45,7 +45,7 @@ def _is_phone(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Format:
-    """The leftmost matches of ``pattern`` that do not overlap; those that are not valid are lost."""
+    """The leftmost matches of ``pattern`` that do not overlap, less the invalid ones."""
 
     pattern: str
     is_valid: Callable[[Column], Column] = lambda value: F.lit(True)
@@ -61,8 +61,8 @@ FORMATS = {
     "phone": Format(r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
     "secret": Format(r"""(?<=[=:]\x20?["'])[0-9A-Fa-f]{32,}+(?=["'])"""),
 }
-# Whatever else might be an identifier: letters and digits, joined by punctuation or by spaces between
-# digits, with a digit, @ or _ among them.
+# Whatever else might be an identifier: letters and digits, joined by punctuation or by spaces
+# between digits, with a digit, @ or _ among them.
 _CANDIDATE = Format(
     r"(?<![\p{L}0-9._%+@#/-])(?=[\p{L}.%+#/-]*+[0-9@_])[+@#]?"
     r"[\p{L}0-9]++(?:(?:[._%+@#/-]++|(?<=[0-9])\x20(?=[0-9]))[\p{L}0-9]++)*+",
@@ -116,8 +116,8 @@ def mentions_in(text: Column) -> Column:
 def context_patterns(before: Column, after: Column) -> Column:
     """The lexical patterns that a mention fits, such as ``call _`` or ``write to _``.
 
-    They have one or two words on its left, one on each side, or two on its right. Words are in lower
-    case, without quotation marks, and with 0 for any number.
+    They have one or two words on its left, one on each side, or two on its right. Words are in
+    lower case, without quotation marks, and with 0 for any number.
     """
 
     def words(context: Column) -> Column:

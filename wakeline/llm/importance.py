@@ -53,8 +53,8 @@ def fit_log_ratios(
 
     The raw model counts every document. The target model counts those whose ``doc_id`` is among
     ``target_ids``, or among a uniform sample of ``max_targets`` of them: that bound lets the ids be
-    broadcast, so no text is shuffled. ``prior`` is added both to a bucket's target count and to what
-    the raw model expects there, so a ratio stays near 1 while the evidence is thin.
+    broadcast, so no text is shuffled. ``prior`` is added both to a bucket's target count and to
+    what the raw model expects there, so a ratio stays near 1 while the evidence is thin.
     """
     sample = target_ids.select(doc_id()).dropna().distinct()
     sample = sample.orderBy(F.xxhash64("doc_id")).limit(max_targets).withColumn("mark", F.lit(True))
@@ -101,9 +101,9 @@ def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add to ``importance_weights`` the ``draw`` (from 1) in which a row is sampled, and ``kept``.
 
-    Exactly ``k`` rows are kept, or all if there are fewer. The noise is a hash of seed, id and text,
-    so a repeated task draws the same. Repeated rows tie, and take consecutive draws. The ranking is
-    distributed, so ``k`` may be any share of the corpus.
+    Exactly ``k`` rows are kept, or all if there are fewer. The noise is a hash of seed, id and
+    text, so a repeated task draws the same. Repeated rows tie, and take consecutive draws. The
+    ranking is distributed, so ``k`` may be any share of the corpus.
     """
     workspace = Workspace(weights.sparkSession, "resampling")
     lot = F.xxhash64(F.lit(seed), "doc_id", "text_hash")

@@ -89,8 +89,8 @@ def find_personal_data(
     """Find email and IP addresses, card and phone numbers, secrets, and what stands in their place.
 
     ``seeds`` may add known identifiers as rows of ``value`` and ``kind``, such as some customer
-    numbers. Up to ``rounds`` times, patterns with at least ``min_confidence`` discover new values. A
-    value that is discovered once is reported wherever it occurs; if kinds tie, as the greatest.
+    numbers. Up to ``rounds`` times, patterns with at least ``min_confidence`` discover new values.
+    A value that is discovered once is reported wherever it occurs; if kinds tie, as the greatest.
 
     Null and empty texts have no spans. Spans of different kinds may overlap. A text with n mentions
     costs n log n. Rows with null or repeated ids get the spans of their own text, and other columns
@@ -112,7 +112,11 @@ def find_personal_data(
     spans = workspace.store(
         certain.unionByName(discovered.withColumn("kind", F.concat(prefix, "kind")))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind", "confidence"))).alias("spans"))
+        .agg(
+            F.sort_array(F.collect_set(F.struct("start", "end", "kind", "confidence"))).alias(
+                "spans"
+            )
+        )
     )
     documents = scanned.join(spans, "key", "left").select(
         "key.doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
@@ -164,10 +168,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         def by_kind(span: Column) -> Column:
             place = F.array_position(F.array_append(F.lit(list(BASE_KINDS)), span.kind), span.kind)
-            return F.struct(place, *(span[field].alias(field) for field in ("kind", "start", "end")))
+            return F.struct(
+                place, *(span[field].alias(field) for field in ("kind", "start", "end"))
+            )
 
         ordered = F.sort_array(F.transform(spans, by_kind))
-        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(ordered, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

@@ -199,5 +199,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         CURRENT_POLICY.keeps().alias("kept"),
         "failure_bits",
         F.lit(CURRENT_POLICY.version).alias("policy_version"),
-        F.coalesce(*(F.when(violations == BITS[name], name) for name in RULES)).alias("sole_failure"),
+        F.coalesce(*(F.when(violations == BITS[name], name) for name in RULES)).alias(
+            "sole_failure"
+        ),
     )

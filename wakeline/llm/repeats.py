@@ -161,7 +161,7 @@ def _index_groups(batches: Batches, window: int, folder_uri: str) -> Batches:
 def _repeats_in(
     segments: DataFrame, window: int, max_group: int | None, workspace: Workspace
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The repeated spans in ``segments``, and the segments, if any, of anchors that are too common."""
+    """The repeated spans in ``segments``, and the segments, if any, of crowded anchors."""
     distinct = workspace.store(
         segments.groupBy("anchor", "text")
         .agg((F.count("*") > 1).alias("copied"), F.max("recurs").alias("recurs"))
@@ -202,7 +202,9 @@ def _cut_out(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         data, offsets = unpack(chunk["text"])
         rows = owners(chunk["spans"].value_lengths().fill_null(0).to_numpy())
-        starts, ends = (offsets[rows] + edge.to_numpy() for edge in chunk["spans"].flatten().flatten())
+        starts, ends = (
+            offsets[rows] + edge.to_numpy() for edge in chunk["spans"].flatten().flatten()
+        )
         ends = np.maximum.accumulate(ends)
         runs = run_offsets(rows, np.cumsum(starts > np.roll(ends, 1)))
         rows, starts, ends = rows[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1]
@@ -243,7 +245,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_group: int = 4096
     segments = _shared_segments(texts, min_length, anchors.pop(0), workspace)
     while segments is not None:
         searched = segments
-        spans, segments = _repeats_in(searched, min_length, max_group if anchors else None, workspace)
+        spans, segments = _repeats_in(
+            searched, min_length, max_group if anchors else None, workspace
+        )
         found.append(spans)
         if segments is not None:
             settings = {"window": min_length, "anchor": anchors.pop(0), "with_text": True}

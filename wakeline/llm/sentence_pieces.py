@@ -44,7 +44,7 @@ _SPACE = "▁"
 
 
 class PieceModel:
-    """A unigram or BPE model file without user-defined pieces, prepared for whole chunks of text."""
+    """A unigram or BPE model file without user-defined pieces, prepared for chunks of text."""
 
     def __init__(self, path: str | Path):
         self._serialized = Path(path).read_bytes()
@@ -203,4 +203,6 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, and check each by decoding it again."""
-    return encode_documents(load_documents(spark, data_dir), PieceModel(tokenizer_file(PIECE_MODEL)))
+    return encode_documents(
+        load_documents(spark, data_dir), PieceModel(tokenizer_file(PIECE_MODEL))
+    )

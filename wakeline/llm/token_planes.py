@@ -51,7 +51,9 @@ class Layout:
 
     def compress(self, ids: np.ndarray) -> list[bytes]:
         """The frames of one block."""
-        planes = ((ids >> plane * self.plane_bits).astype(np.uint8) for plane in range(self.n_planes))
+        planes = (
+            (ids >> plane * self.plane_bits).astype(np.uint8) for plane in range(self.n_planes)
+        )
         if self.plane_bits == 1:
             planes = (np.packbits(plane & 1, bitorder="little") for plane in planes)
         compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
@@ -175,7 +177,9 @@ def _read_parts(batches: Batches, folder_uri: str) -> Batches:
                 documents, offsets = file.documents[rows], starts[rows.start : rows.stop + 1]
                 yield pa.record_batch(
                     {
-                        "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["id_is_null"]),
+                        "doc_id": pa.array(
+                            documents["doc_id"].copy(), mask=documents["id_is_null"]
+                        ),
                         "start": part["start"] + offsets[:-1],
                         "n_tokens": np.diff(offsets),
                         "ids": pack(file.read(offsets[0], offsets[-1]), offsets - offsets[0]),

@@ -2,10 +2,10 @@
 
 For a unigram model, the best path is the one with the highest sum of piece scores.
 
-The scores of a BPE model are merge priorities, and their sum means nothing. But a sequence of pieces
-is the BPE encoding of its text exactly if each two neighbours are the encoding of theirs (Berglund
-and van der Merwe, "Formalizing BPE Tokenization", 2023). Forbidding all other transitions leaves one
-path to every position, so the same recurrence yields the ids that the merges would.
+The scores of a BPE model are merge priorities, and their sum means nothing. But a sequence of
+pieces is the BPE encoding of its text exactly if each two neighbours are the encoding of theirs
+(Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). Forbidding all other transitions
+leaves one path to every position, so the same recurrence yields the ids that the merges would.
 """
 
 from collections.abc import Mapping
@@ -66,10 +66,12 @@ class Segmenter:
 
         self._by_merges = by_merges
         if by_merges:
-            self._learn_merges({ids[text]: [ids[p] for p in parts] for text, parts in merges.items() if parts})
+            self._learn_merges(
+                {ids[text]: [ids[p] for p in parts] for text, parts in merges.items() if parts}
+            )
 
     def _learn_merges(self, parts: Mapping[int, list[int]]) -> None:
-        """A piece's rank tells when it is made. Single characters, with -1, are there before all."""
+        """A piece's rank tells when it is made. Single characters, with -1, come before all."""
         merged = np.array(list(parts), np.int64)
         self._parts = np.zeros((len(self._scores), 2), np.int32)
         self._parts[merged] = np.array(list(parts.values()), np.int32).reshape(-1, 2)
@@ -130,7 +132,9 @@ class Segmenter:
         if self._remembered is None:
             self._remembered = np.full(1 << _REMEMBERED_PAIR_BITS, -1, np.int64)
         pairs = left.astype(np.int64) * len(self._scores) + right
-        slots = (pairs.view(np.uint64) * np.uint64(_BASE) >> 64 - _REMEMBERED_PAIR_BITS).view(np.int64)
+        slots = (pairs.view(np.uint64) * np.uint64(_BASE) >> 64 - _REMEMBERED_PAIR_BITS).view(
+            np.int64
+        )
         entries = self._remembered[slots]
         if (new := np.flatnonzero(entries >> 1 != pairs)).size:
             entries[new] = pairs[new] << 1 | self._merges_across(left[new], right[new])
@@ -140,15 +144,18 @@ class Segmenter:
     def _merges_across(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether BPE would join anything across the boundary between two pieces.
 
-        Their own merges are undone, the latest first. The two parts that touch at any time are joined
-        if that comes before either is used up. Among equal ranks, the merge further left wins.
+        Their own merges are undone, the latest first. The two parts that touch at any time are
+        joined if that comes before either is used up. Among equal ranks, the merge further left
+        wins.
         """
         merges, pending = np.zeros(len(left), bool), np.arange(len(left))
         left_used = right_used = np.full(len(left), _NEVER)
         while pending.size:
             joined = self._hashes[left] * self._shifts[right] + self._hashes[right]
             slots = np.searchsorted(self._keys, joined)
-            rank = np.where(self._keys[slots] == joined, self._ranks[self._key_pieces[slots]], _NEVER)
+            rank = np.where(
+                self._keys[slots] == joined, self._ranks[self._key_pieces[slots]], _NEVER
+            )
             merges[pending] = (rank < left_used) & (rank <= right_used)
 
             left_made, right_made = self._ranks[left], self._ranks[right]
