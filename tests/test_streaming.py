@@ -304,13 +304,14 @@ def test_a_topic_can_be_replayed_into_the_table_of_a_stopped_service(spark, home
     assert values(flights, "time_position") == [1, 2, 3]
 
 
-def test_live_panels_withdraw_a_replaced_row(home, inbox):
+@pytest.mark.parametrize("fold_every", [2, 60])
+def test_live_panels_withdraw_a_replaced_row(home, inbox, fold_every):
     stream = inbox.deliver(
         [heard("a", 5, 1e18, origin_country="Old"), heard("b", MIDNIGHT, 100)],
         [heard("a", 5, 1e18)],
         [heard("a", 5, 7, on_ground=True)],
     )
-    figures = through_crash(LivePanels, home, stream).figures.read()
+    figures = through_crash(LivePanels, home, stream, fold_every=fold_every).figures.read()
     assert values(figures, *figures.columns) == [("", 2, 1, 100)]
 
 

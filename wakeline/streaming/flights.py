@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.events import has_address
 from wakeline.functions.totals import contributions
+from wakeline.operators.latest import newest
 from wakeline.plans.adhoc import query_flights
 from wakeline.plans.dashboard import as_panel
 from wakeline.plans.flights import FlightsTable, flight_rows, position_hour
@@ -20,6 +21,7 @@ from wakeline.streaming.telemetry import TopicConsumer
 # The steps in between are left for the table's first rows, and for replays while the service rests.
 _STEPS_PER_BATCH = 1_000_000
 
+_VERSION = ["last_contact", "arrival_seq"]
 _FIGURES = "origin_country string, flights long, in_air long, avg_altitude double"
 _DIGITS = "decimal(38, 17)"
 _TOTALS = (
@@ -82,15 +84,16 @@ class LivePanels(Service):
     A batch looks up the rows that it replaces, and adds the difference to the ``totals``. Those
     hold altitudes as decimal digits, summed per power of ten, so a withdrawn row leaves no rounding
     error behind, however absurd its altitude was. Only the rows that took over are added to
-    ``versions``: a batch never writes more rows than it brought.
+    ``versions``. Every ``fold_every`` batches, the hours at hand are cleared of the replaced ones.
     """
 
     feed = FLIGHT_EVENTS.only(
         *FLIGHT_KEY, "last_contact", "origin_country", "baro_altitude", "on_ground"
     )
 
-    def __init__(self, home: Location):
+    def __init__(self, home: Location, fold_every: int = 60):
         super().__init__(home)
+        self.fold_every = fold_every
         self.versions = PartitionedTable(home / "versions", self.feed.schema, position_hour())
         self.totals = SnapshotTable(home / "totals", _TOTALS)
         self.figures = SnapshotTable(home / "figures", _FIGURES)
@@ -111,17 +114,23 @@ class LivePanels(Service):
             self.totals.replace(totals.where(F.col("flights") > 0), batch_id)
             write_together(
                 lambda: self.figures.replace(_figures(self.totals.read()), batch_id),
-                lambda: self.versions.append(
-                    self.versions.clustered(replacements.select("new.*")), batch_id
-                ),
+                lambda: self._record(replacements.select("new.*"), batch_id),
             )
 
+    def _record(self, rows: DataFrame, batch_id: int) -> None:
+        def fold(known: DataFrame, new: DataFrame) -> DataFrame:
+            return newest(known.unionByName(new), FLIGHT_KEY, _VERSION)
+
+        if (batch_id + 1) % self.fold_every:
+            self.versions.append(self.versions.clustered(rows), batch_id)
+        else:
+            self.versions.merge(rows, batch_id, fold)
+
     def _replacements(self, rows: DataFrame) -> DataFrame:
         """The ``old`` row, if any, and the ``new`` one of each key whose current row changes."""
 
         def current(among: Column) -> Column:
-            version = F.struct("last_contact", "arrival_seq")
-            return F.max_by(F.struct(*rows.columns), F.when(among, version))
+            return F.max_by(F.struct(*rows.columns), F.when(among, F.struct(*_VERSION)))
 
         known = self.versions.read(self.versions.partitions_of(rows))
         known = known.join(rows.select(*FLIGHT_KEY).distinct(), list(FLIGHT_KEY), "semi")
