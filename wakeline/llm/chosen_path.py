@@ -29,7 +29,7 @@ _DENSITY_BITS = 32
 
 
 def signatures(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """``N_TOKENS`` minwise tokens of 16 bits for each set of 64-bit hashes; zeros if it is empty."""
+    """``N_TOKENS`` minwise tokens of 16 bits for each set of 64-bit hashes; zeros if empty."""
     tokens = np.zeros((len(offsets) - 1, N_TOKENS), np.uint16)
     filled = np.flatnonzero(np.diff(offsets))
     values = (elements >> 32).astype(np.uint32)
