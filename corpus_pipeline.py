@@ -4,6 +4,8 @@ Each stage works on what the one before has kept. Its result is written as Parqu
 that ``spark.checkpoint.dir`` names, so a lost executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.llm.corpus import load_benchmark, load_documents
@@ -14,6 +16,7 @@ from wakeline.llm.personal_data import find_personal_data, redact
 from wakeline.llm.quality_rules import keep_passing
 from wakeline.llm.sentence_pieces import PIECE_MODEL, PieceModel, encode_documents
 from wakeline.llm.workspace import Workspace
+from wakeline.session import build_session
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         workspace.discard(*superseded)
         superseded = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -43,9 +43,8 @@ def in_dictionaries(documents, order: int, prior: float = 1000.0) -> list[tuple]
                 seen, context = (
                     counts[gram(tokens, place, n)], counts[gram(tokens, place - 1, n - 1)]
                 )
-                chance = (weight * (seen - own) + prior * chance) / (
-                    weight * (context - own) + prior
-                )
+                evidence = weight * (seen - own) + prior * chance
+                chance = evidence / (weight * (context - own) + prior)
             bits -= math.log2(chance)
         return bits / (len(tokens) - 1)
 

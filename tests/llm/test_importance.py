@@ -28,9 +28,8 @@ def test_weights_equal_the_ratio_of_unhashed_models(spark):
     docs = frame(spark, enumerate(texts))
     ids = spark.createDataFrame([(0,), (1,), (1,), (None,), (99,)], "doc_id long")
     weights = importance_weights(docs, fit_log_ratios(docs, ids))
-    assert [weight for _, weight in sorted(bag(weights, "doc_id", "log_weight"))] == pytest.approx(
-        expected
-    )
+    found = [weight for _, weight in sorted(bag(weights, "doc_id", "log_weight"))]
+    assert found == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("k", [7, 10_000])

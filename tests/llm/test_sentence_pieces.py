@@ -75,9 +75,8 @@ def test_a_unigram_model_takes_the_most_probable_path(tmp_path, library, byte_fa
     path = tmp_path / "unigram.model"
     path.write_bytes(unigram.SerializeToString())
     texts = jumbled_pieces(library)
-    assert encoded(PieceModel(path), texts) == SentencePieceProcessor(model_file=str(path)).encode(
-        texts
-    )
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert encoded(PieceModel(path), texts) == expected
 
 
 def test_odd_ids_are_decoded_as_the_library_does(spark, model, library):

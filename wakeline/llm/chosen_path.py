@@ -115,9 +115,8 @@ def _compare_signatures(batches: Batches, min_agreement: int) -> Batches:
             apart = rows[groups[rows] != groups[rows + distance]]
             agreement = (tokens[apart] == tokens[apart + distance]).sum(axis=1, dtype=np.uint8)
             if (alike := apart[agreement >= min_agreement]).size:
-                groups = smallest_connected(
-                    len(tokens), groups[alike], groups[alike + distance]
-                )[groups]
+                merged = smallest_connected(len(tokens), groups[alike], groups[alike + distance])
+                groups = merged[groups]
         grouped = np.flatnonzero(np.bincount(groups)[groups] > 1)
         grouped = grouped[np.argsort(groups[grouped], kind="stable")]
         yield pa.record_batch(

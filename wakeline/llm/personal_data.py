@@ -109,14 +109,11 @@ def find_personal_data(
 
     prefix = F.when(F.col("confidence") < 1, "likely_").otherwise("known_")
     discovered = mentions.where("is_candidate").drop("kind").join(trusted, "value")
+    span = F.struct("start", "end", "kind", "confidence")
     spans = workspace.store(
         certain.unionByName(discovered.withColumn("kind", F.concat(prefix, "kind")))
         .groupBy("key")
-        .agg(
-            F.sort_array(F.collect_set(F.struct("start", "end", "kind", "confidence"))).alias(
-                "spans"
-            )
-        )
+        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
     )
     documents = scanned.join(spans, "key", "left").select(
         "key.doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")

@@ -188,6 +188,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ledger = Workspace(spark, "ledger").store(rule_ledger(load_documents(spark, data_dir)))
     violations = CURRENT_POLICY.violations()
+    sole_failure = F.coalesce(*(F.when(violations == BITS[name], name) for name in RULES))
     return ledger.select(
         "doc_id",
         "n_words",
@@ -199,7 +200,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         CURRENT_POLICY.keeps().alias("kept"),
         "failure_bits",
         F.lit(CURRENT_POLICY.version).alias("policy_version"),
-        F.coalesce(*(F.when(violations == BITS[name], name) for name in RULES)).alias(
-            "sole_failure"
-        ),
+        sole_failure.alias("sole_failure"),
     )

@@ -132,9 +132,8 @@ class Segmenter:
         if self._remembered is None:
             self._remembered = np.full(1 << _REMEMBERED_PAIR_BITS, -1, np.int64)
         pairs = left.astype(np.int64) * len(self._scores) + right
-        slots = (pairs.view(np.uint64) * np.uint64(_BASE) >> 64 - _REMEMBERED_PAIR_BITS).view(
-            np.int64
-        )
+        mixed = pairs.view(np.uint64) * np.uint64(_BASE)
+        slots = (mixed >> 64 - _REMEMBERED_PAIR_BITS).view(np.int64)
         entries = self._remembered[slots]
         if (new := np.flatnonzero(entries >> 1 != pairs)).size:
             entries[new] = pairs[new] << 1 | self._merges_across(left[new], right[new])
