@@ -55,9 +55,8 @@ def test_alerts_reach_across_hours_and_tied_countries_share_a_place(report):
 
 
 def test_a_window_excludes_its_end_and_takes_events_without_a_time(report):
-    rows = heard("a", None), heard("a", 59, origin_country="Unknown"), heard(None, 60), heard(
-        "", -1
-    )
+    rows = [heard("a", None), heard("a", 59, origin_country="Unknown")]
+    rows += [heard(None, 60), heard("", -1)]
     assert report("country_window_counts", *rows) == [
         (-60, 0, "Unknown", 1, 1, "country=Unknown count=1"),
         (0, 60, "Unknown", 2, 1, "country=Unknown count=2"),

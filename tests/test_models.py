@@ -238,9 +238,8 @@ def test_a_flight_is_compared_with_the_others_on_its_route_but_not_with_itself(s
     rows = [row for n in range(9) for row in flight(f"alone{n}", n + 0.25, 1000)]
     rows += [row for height in (3000, 5000, 9000) for row in flight(f"{height}", 12.25, height)]
     unseen = flight("unseen", 14.25, 0)[::2]
-    scores = score_flights(events(spark, *rows, *unseen), stages=1).where(
-        "icao24 NOT LIKE 'alone%'"
-    )
+    scores = score_flights(events(spark, *rows, *unseen), stages=1)
+    scores = scores.where("icao24 NOT LIKE 'alone%'")
     assert values(scores, "icao24", "stages", "route_weight", "max_altitude_deviation_m") == [
         ("3000", 1, 0.5, 1000),
         ("5000", 1, 0.5, 1500),

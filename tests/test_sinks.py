@@ -88,9 +88,8 @@ def test_a_step_that_a_crash_interrupts_is_completed_by_the_next_writer(spark, h
 
     with patch.object(Location, "move_to", move_until_crash), pytest.raises(SystemExit):
         by_tens(home).rewrite(spark.range(1, 20, 10), step=1)
-    with pytest.raises(OSError, match="middle of a change"), by_tens(
-        home, read_only=True
-    ).at_rest():
+    reader = by_tens(home, read_only=True)
+    with pytest.raises(OSError, match="middle of a change"), reader.at_rest():
         pass
     assert values(by_tens(home).read(), "id") == [1, 11, 20]
 
