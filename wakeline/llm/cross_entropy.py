@@ -9,16 +9,17 @@ shards answer with the totals, in the same order. However frequent an n-gram is,
 block, and what a block sends to one shard is packed into one row.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import CHUNK_BYTES, lists, offsets_of, pack, run_offsets, text_chunks, unpack
+from wakeline.llm.arrays import lists, offsets_of, pack, run_offsets, text_chunks, unpack
 from wakeline.llm.corpus import doc_id, load_documents, load_labels, text_bytes
 from wakeline.llm.tasks import Batches, map_batches
 from wakeline.llm.words import PUNCTUATION, ngram_hashes, split_words
@@ -26,7 +27,10 @@ from wakeline.llm.workspace import Workspace
 
 # Stand-ins for the hashes of the three tokens that are no words.
 _BEGIN, _END, _UNKNOWN = np.uint64(1), np.uint64(2), np.uint64(3)
-_BLOCK = "doc_ids array<long>, in_target binary, lengths binary, dictionary binary, codes binary"
+_BLOCK = (
+    "doc_ids array<long>, in_target array<boolean>, lengths array<long>, dictionary binary, "
+    "codes binary"
+)
 
 
 @dataclass(frozen=True)
@@ -41,13 +45,28 @@ class _Block:
 
     @classmethod
     def of(cls, row: pa.RecordBatch) -> Self:
-        types = {"in_target": bool, "lengths": np.int64, "dictionary": np.uint64, "codes": np.int32}
-        return cls(row["doc_ids"].flatten(), *(unpack(row[name], types[name])[0] for name in types))
+        planes = np.frombuffer(zstandard.decompress(unpack(row["codes"])[0]), np.uint8)
+        return cls(
+            row["doc_ids"].flatten(),
+            row["in_target"].flatten().to_numpy(zero_copy_only=False),
+            row["lengths"].flatten().to_numpy(),
+            unpack(row["dictionary"], np.uint64)[0],
+            np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel(),
+        )
 
     def as_row(self) -> pa.RecordBatch:
-        arrays = {name: array for name, array in vars(self).items() if name != "doc_ids"}
-        packed = {name: pack(array, [0, len(array)]) for name, array in arrays.items()}
-        return pa.record_batch({"doc_ids": lists(self.doc_ids, [0, len(self.doc_ids)]), **packed})
+        """The codes, which are most of a row, travel as compressed byte planes."""
+        planes = self.codes.astype(np.int32).view(np.uint8).reshape(-1, 4).T
+        one_row = [0, len(self.doc_ids)]
+        return pa.record_batch(
+            {
+                "doc_ids": lists(self.doc_ids, one_row),
+                "in_target": lists(self.in_target, one_row),
+                "lengths": lists(self.lengths, one_row),
+                "dictionary": [self.dictionary.tobytes()],
+                "codes": [zstandard.compress(planes.tobytes(), 1)],
+            }
+        )
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams in ascending order, and which of them ends at each token."""
@@ -59,7 +78,7 @@ class _Block:
 
 
 def _tokenize(batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, CHUNK_BYTES * 3 // 2):
+    for chunk in text_chunks(batches):
         words = split_words(chunk["text"], apart=PUNCTUATION)
         edges = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
         yield _Block(
@@ -130,10 +149,10 @@ def _with_vocabulary(blocks: DataFrame, word_counts: DataFrame, min_count: int)
         words, places = block.ngrams(1)
         known = (_totals(answers, 1)[:, 0] >= min_count) | (words == _BEGIN) | (words == _END)
         dictionary, codes = np.unique(np.where(known, words, _UNKNOWN), return_inverse=True)
-        codes = codes.astype(np.int32)[places]
-        return pa.table(_Block(block.doc_ids, block.in_target, block.lengths, dictionary, codes).as_row())
+        return pa.table(replace(block, dictionary=dictionary, codes=codes[places]).as_row())
 
-    return blocks.groupBy("block").cogroup(word_counts.groupBy("block")).applyInArrow(restrict, _BLOCK)
+    together = blocks.groupBy("block").cogroup(word_counts.groupBy("block"))
+    return together.applyInArrow(restrict, _BLOCK)
 
 
 @dataclass(frozen=True)
@@ -150,7 +169,9 @@ class _Models:
         firsts = offsets_of(block.lengths)[:-1]
         counts = [_totals(answers, n)[block.ngrams(n)[1]] for n in range(1, self.order + 1)]
         result = {"doc_id": block.doc_ids, "n_tokens": block.lengths - 1}
-        own_counts = {"target_loss": np.repeat(block.in_target, block.lengths), "background_loss": 1}
+        own_counts = {
+            "target_loss": np.repeat(block.in_target, block.lengths), "background_loss": 1
+        }
         for model, (name, own) in enumerate(own_counts.items()):
             weight = self.sizes[0] / max(self.sizes[model], 1)
             chance, contexts = 1 / self.vocabulary, self.sizes[model]
@@ -164,6 +185,10 @@ class _Models:
         return pa.table(result)
 
 
+def _predicted_tokens(lengths: Column) -> Column:
+    return F.sum(F.aggregate(lengths, F.lit(0).cast("long"), lambda total, each: total + each - 1))
+
+
 def cross_entropy_difference(
     docs: DataFrame,
     in_target: Column,
@@ -190,21 +215,22 @@ def cross_entropy_difference(
     workspace = Workspace(docs.sparkSession, "cross-entropy")
     texts = docs.select(doc_id(), text_bytes(), in_target.eqNullSafe(True).alias("in_target"))
     numbering = F.monotonically_increasing_id()
-    spelled, n_marked = workspace.store_measuring(
+    spelled, *sizes = workspace.store_measuring(
         map_batches(texts, _tokenize, _BLOCK).withColumn("block", numbering),
-        F.sum(F.length("codes") / np.int32().itemsize),
+        _predicted_tokens(F.filter("lengths", lambda _, i: F.col("in_target")[i])),
+        _predicted_tokens(F.col("lengths")),
     )
-    n_shards = int(n_marked // shard_tokens) + 1
+    n_shards = sizes[1] // shard_tokens + 1
     word_counts, _ = _count(spelled, 1, n_shards, workspace)
     blocks = workspace.store(
         _with_vocabulary(spelled, word_counts, min_count).withColumn("block", numbering)
     )
     workspace.discard(spelled, word_counts)
 
-    answers, n_distinct = zip(*(_count(blocks, n, n_shards, workspace) for n in range(1, order + 1)))
-    sizes = map_batches(blocks.select("in_target", "lengths"), _sizes, "target long, corpus long")
+    counted = [_count(blocks, n, n_shards, workspace) for n in range(1, order + 1)]
+    answers, n_distinct = zip(*counted)
     # The begin mark is counted as a context, but never predicted.
-    models = _Models(order, prior, n_distinct[0] - 1, tuple(sizes.groupBy().sum().first()))
+    models = _Models(order, prior, n_distinct[0] - 1, tuple(sizes))
     return (
         blocks.groupBy("block")
         .cogroup(reduce(DataFrame.unionByName, answers).groupBy("block"))
@@ -216,15 +242,9 @@ def cross_entropy_difference(
     )
 
 
-def _sizes(batches: Batches) -> Batches:
-    for batch in batches:
-        n_tokens = unpack(batch["lengths"], np.int64)[0] - 1
-        in_target = unpack(batch["in_target"], bool)[0]
-        yield pa.record_batch({"target": [n_tokens[in_target].sum()], "corpus": [n_tokens.sum()]})
-
-
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents against those that were rated as good and not toxic."""
     rated = load_documents(spark, data_dir).select("doc_id", "text")
-    rated = rated.join(load_labels(spark, data_dir), "doc_id", "left")
+    # The labels grow with the corpus, but a partition of them is small: hash it, and sort no text.
+    rated = rated.join(load_labels(spark, data_dir).hint("shuffle_hash"), "doc_id", "left")
     return cross_entropy_difference(rated, F.col("good") & ~F.col("toxic"))
