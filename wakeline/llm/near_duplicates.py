@@ -28,7 +28,7 @@ from wakeline.llm.words import ngram_hashes, split_words
 from wakeline.llm.workspace import Workspace
 
 # A set counts as one in a block, and as one more for each so many of its shingles.
-_SHINGLES_PER_PLACE = 2000
+_SHINGLES_PER_PLACE = 1000
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -96,14 +96,14 @@ def _confirm(batches: Batches, threshold: Fraction) -> Batches:
 
 
 def _links_within(tiles: DataFrame, full_sets: DataFrame, threshold: float) -> DataFrame:
-    """``tiles`` has a row for each ``set_id`` of each ``tile``, with its ``label`` and ``is_probe``."""
+    """``tiles`` has each ``set_id`` of each ``tile``, with its ``label`` and ``is_probe``."""
     members = F.collect_list(F.struct("label", "is_probe", "shingles")).alias("members")
     gathered = tiles.join(full_sets, "set_id").repartition("tile").groupBy("tile").agg(members)
     return map_batches(gathered, _confirm, "src long, dst long", threshold=Fraction(str(threshold)))
 
 
-def _block_among(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("group", "set_id"), F.col(n_blocks))
+def _block_among(n_blocks: str, *salt: str) -> Column:
+    return F.pmod(F.xxhash64("group", "set_id", *salt), F.col(n_blocks))
 
 
 def _stray_tiles(placed: DataFrame, workspace: Workspace) -> DataFrame:
@@ -129,35 +129,67 @@ def _stray_tiles(placed: DataFrame, workspace: Workspace) -> DataFrame:
     return probes.union(dealt(placed, all_among("n_stray_blocks"), _block_among("n_blocks"), False))
 
 
+def _merge_families(candidates: DataFrame, workspace: Workspace) -> DataFrame:
+    """Make one group of those that overlap, wherever that sends fewer sets to tasks.
+
+    A family of near copies turns up in every tree, and is best compared once. A long chain of
+    groups that merely touch is not: as one group, all of its blocks might have to meet.
+    """
+
+    def worst_cost(groups: DataFrame, sign: int) -> DataFrame:
+        cost = sign * F.ceil(F.sum("fill")) * F.sum("fill")
+        return groups.groupBy("family", "group").agg(cost.alias("cost"))
+
+    memberships = candidates.select("group", "set_id").toDF("src", "dst")
+    families = connected_components(memberships, workspace).toDF("set_id", "family")
+    apart = workspace.store(candidates.join(families, "set_id"))
+    merged = apart.withColumn("group", F.col("family")).distinct()
+    costs = worst_cost(merged, 1).union(worst_cost(apart, -1)).groupBy("family")
+    chains = workspace.store(costs.agg(F.sum("cost").alias("extra")).where("extra > 0"))
+    return merged.join(chains, "family", "anti").unionByName(apart.join(chains, "family", "semi"))
+
+
 def _similar_sets(
-    texts: DataFrame, sets: DataFrame, size: int, forest: Forest, block_size: int, workspace: Workspace
+    texts: DataFrame,
+    sets: DataFrame,
+    size: int,
+    forest: Forest,
+    block_size: int,
+    workspace: Workspace,
 ) -> DataFrame:
     """The ``component`` of each set (``node``) that is similar to another."""
     fill = (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_size
-    candidates = workspace.store(
-        candidate_groups(sets, forest, workspace).join(sets.select("set_id", "key", fill.alias("fill")), "set_id")
+    proposed = candidate_groups(sets, forest, workspace)
+    proposed = workspace.store(
+        proposed.join(sets.select("set_id", "key", fill.alias("fill")), "set_id")
     )
+    candidates = workspace.store(_merge_families(proposed, workspace))
+
     wanted = texts.join(candidates.select("key", "set_id").distinct(), "key")
-    full_sets = workspace.store(
-        map_batches(wanted.dropDuplicates(["set_id"]), _spell_out, "set_id long, shingles binary", size=size)
-    )
+    wanted = wanted.dropDuplicates(["key"])
+    spelled = map_batches(wanted, _spell_out, "set_id long, shingles binary", size=size)
+    full_sets = workspace.store(spelled)
+    is_split = F.col("n_blocks") > 1
     groups, n_split = workspace.store_measuring(
         candidates.groupBy("group").agg(F.ceil(F.sum("fill")).alias("n_blocks")),
-        F.count_if(F.col("n_blocks") > 1),
+        F.count_if(is_split),
     )
     placed = candidates.drop("key").join(groups, "group").withColumn("label", F.col("set_id"))
 
-    blocks = placed.withColumns({"tile": F.struct("group", _block_among("n_blocks")), "is_probe": F.lit(True)})
+    # A large group is dealt twice, so that the blocks of one deal connect those of the other.
+    deals = placed.withColumn("deal", F.explode(F.sequence(F.lit(0), is_split.cast("int"))))
+    tile = F.struct("group", "deal", _block_among("n_blocks", "deal"))
+    blocks = deals.withColumns({"tile": tile, "is_probe": F.lit(True)})
     components = connected_components(_links_within(blocks, full_sets, forest.threshold), workspace)
     if not n_split:
         return components
-    tiles = _stray_tiles(relabel(placed.where(F.col("n_blocks") > 1), "label", components), workspace)
+    tiles = _stray_tiles(relabel(placed.where(is_split), "label", components), workspace)
     links = _links_within(tiles, full_sets, forest.threshold)
-    return connected_components(links.union(components.select("node", "component")), workspace)
+    return connected_components(links.union(components), workspace)
 
 
 def _with_leaders(docs: DataFrame, size: int, forest: Forest, block_size: int) -> DataFrame:
-    """Per input row: its ``key``, ``n_shingles``, and the smallest key of its group as ``leader``."""
+    """Per input row: its ``key``, ``n_shingles``, and its group's smallest key as ``leader``."""
 
     def smallest(key: str) -> Column:
         return F.min(F.struct(F.col(f"{key}.doc_id").isNull(), key))[key]
@@ -173,7 +205,9 @@ def _with_leaders(docs: DataFrame, size: int, forest: Forest, block_size: int) -
         .withColumn("set_id", F.monotonically_increasing_id())
     )
     components = _similar_sets(texts, sets, size, forest, block_size, workspace)
-    labelled = workspace.store(relabel(sets.select("digest", "key", "set_id"), "set_id", components))
+    labelled = workspace.store(
+        relabel(sets.select("digest", "key", "set_id"), "set_id", components)
+    )
     leaders = workspace.store(labelled.groupBy("set_id").agg(smallest("key").alias("leader")))
     by_digest = labelled.join(leaders, "set_id").select("digest", "leader")
     return sketches.join(by_digest, "digest", "left").select(
@@ -182,14 +216,15 @@ def _with_leaders(docs: DataFrame, size: int, forest: Forest, block_size: int) -
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_size: int = 5, forest: Forest = Forest(0.8), block_size: int = 512
+    docs: DataFrame, shingle_size: int = 5, forest: Forest = Forest(0.8), block_size: int = 1024
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words lie between ASCII white space, with A to Z in lower case. A document's set holds its
-    distinct runs of ``shingle_size`` words, or all words as one if it has fewer. Documents are linked
-    if the Jaccard similarity of their sets is at least ``forest.threshold``. ``component_id`` is the
-    smallest id that links lead to, and ``kept`` tells whether it is the row's own.
+    distinct runs of ``shingle_size`` words, or all words as one if it has fewer. Documents are
+    linked if the Jaccard similarity of their sets is at least ``forest.threshold``.
+    ``component_id`` is the smallest id that links lead to, and ``kept`` tells whether it is the
+    row's own.
 
     Null and wordless texts are linked with nothing. A null id is greater than any other, so a
     ``component_id`` is null only if all ids of the group are. Rows with the same id are judged by
@@ -205,7 +240,7 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_size: int = 5, forest: Forest = Forest(0.8), block_size: int = 512
+    docs: DataFrame, shingle_size: int = 5, forest: Forest = Forest(0.8), block_size: int = 1024
 ) -> DataFrame:
     """Exactly one row of each group of ``group_near_duplicates``, unchanged.
 
