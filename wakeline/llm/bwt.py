@@ -8,6 +8,7 @@ arrays of the round before from one file and writes the new ones to another, bot
 
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,12 @@ from wakeline.llm.arrays import ranges, unpack
 from wakeline.llm.tasks import resolve
 
 
+@lru_cache(maxsize=4)
+def _row_numbers(bits: int) -> np.ndarray:
+    """All numbers of so many bits, in a type that has room for a byte above them."""
+    return np.arange(1 << bits, dtype=np.uint32 if bits <= 24 else np.uint64)
+
+
 class Collection:
     """Byte strings whose suffixes are sorted together.
 
@@ -39,7 +46,7 @@ class Collection:
         self._strings_in_column = reaches.sum(axis=0)
 
         self._row_bits = int(reaches.sum()).bit_length()
-        self._key_type = np.uint32 if self._row_bits <= 24 else np.uint64
+        self._numbers = _row_numbers(self._row_bits)
         self.n_rows = 0
         # The row of the longest suffix of each string that has been inserted so far.
         self._rows = np.zeros(0, np.int64)
@@ -82,7 +89,9 @@ class Collection:
         keys = self._keys(bwt)
         own = keys[rows]
         keys.sort()
-        ranks = np.searchsorted(keys, own)
+        # Searching in ascending order is several times faster.
+        ascending, ranks = np.argsort(bwt[rows], kind="stable"), np.empty_like(rows)
+        ranks[ascending] = np.searchsorted(keys, own[ascending])
 
         around = keys.take(ranks[:, None] + np.arange(-1, 2), mode="clip")
         same_byte = (around >> self._row_bits == bwt[rows, None]) & (around != own[:, None])
@@ -107,9 +116,8 @@ class Collection:
 
     def _keys(self, bwt: np.ndarray) -> np.ndarray:
         """Integers that order the rows by their byte, and then by their number."""
-        keys = bwt.astype(self._key_type)
-        keys <<= self._row_bits
-        keys |= np.arange(len(bwt), dtype=self._key_type)
+        keys = np.left_shift(bwt, self._row_bits, dtype=self._numbers.dtype)
+        keys |= self._numbers[: len(bwt)]
         return keys
 
     def _row_of(self, keys: np.ndarray) -> np.ndarray:
