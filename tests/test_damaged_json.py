@@ -4,7 +4,7 @@ import json
 import random
 
 from tests.builders import as_frame, heard, message, poll, state, values
-from wakeline.plans.polls import poll_outcomes
+from wakeline.plans.polls import read_polls
 from wakeline.plans.topic import decode
 from wakeline.schema import EVENT, EVENT_FIELDS
 from wakeline.sources.feeds import POLL_RESPONSES, TOPIC_MESSAGES
@@ -73,6 +73,6 @@ def test_damaged_messages(spark):
 def test_damaged_polls(spark):
     texts = damaged(poll([state(REPORT)] * 2)["body"], 6000) + damaged(poll([[]])["body"], 3000)
     responses = as_frame(spark, POLL_RESPONSES, [poll(None, body=text) for text in texts])
-    rows = values(poll_outcomes(responses), "poll_id", "outcome", "states", "published")
+    rows = values(read_polls(responses), "poll_id", "outcome", "states", "published")
     found = {text: row[1:] for text, row in zip(texts, rows, strict=True)}
     assert {text: read for text, read in found.items() if read != read_poll(text)} == {}

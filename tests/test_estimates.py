@@ -45,7 +45,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(result, data_dir):
 def test_distinct_counts_are_within_five_percent_at_every_grain(result, data_dir):
     statement = """
         WITH heard AS (
-            SELECT coalesce(origin_country, 'Unknown') AS name, last_contact // 3600 * 3600 AS hour,
+            SELECT coalesce(origin_country, 'Unknown') AS name,
+                floor(last_contact / 3600)::BIGINT * 3600 AS hour,
                 icao24
             FROM flight_events
             WHERE icao24 IS NOT NULL AND last_contact IS NOT NULL

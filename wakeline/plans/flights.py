@@ -76,25 +76,26 @@ class FlightsTable(PartitionedTable):
         self.merge(stored, step, winners)
 
 
-def read_flights(folder: Location) -> DataFrame:
-    """The rows of a flights table, a service's log, a compacted table or a ``STORED_FLIGHTS`` file.
+def require_flight_rows(folder: Location) -> None:
+    """Refuse rows unlike ``STORED_FLIGHTS``: without ``insert_seq``, ties have no order."""
+    if not STORED_FLIGHTS.read(folder.spark, folder.path).isEmpty():
+        found = folder.spark.read.parquet(folder.path, recursiveFileLookup=True).columns
+        if missing := [name for name in STORED_FLIGHTS.schema.names if name not in found]:
+            raise ValueError(f"{folder.path} lacks the columns {', '.join(missing)}")
 
-    Anything else is refused: without ``insert_seq``, equal versions could not be put in order.
-    """
 
-    def read() -> DataFrame:
-        rows = STORED_FLIGHTS.read(folder.spark, folder.path)
-        if not rows.isEmpty():
-            found = folder.spark.read.parquet(folder.path, recursiveFileLookup=True).columns
-            if missing := [name for name in rows.columns if name not in found]:
-                raise ValueError(f"{folder.path} lacks the columns {', '.join(missing)}")
-        return rows
+def read_flights(folder: Location) -> DataFrame:
+    """The rows of a flights table, a service's log, a compacted table or a file of stored rows."""
 
     def read_at_rest() -> DataFrame:
-        with FlightsTable(folder, read_only=True).at_rest():
-            return read()
-
-    return with_retries(read_at_rest) if folder.numbers("part") else read()
+        table = FlightsTable(folder, read_only=True)
+        with table.at_rest():
+            return table.read()
+
+    require_flight_rows(folder)
+    if folder.numbers("part"):
+        return with_retries(read_at_rest)
+    return STORED_FLIGHTS.read(folder.spark, folder.path)
 
 
 def replay_topic(

@@ -1,7 +1,9 @@
 """Refreshing the dashboard again and again, at a cost that does not grow with the history."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +18,9 @@ from wakeline.plans.dashboard import (
     refresh,
     tallies,
 )
-from wakeline.plans.flights import FlightsTable, position_hour, read_flights
+from wakeline.plans.flights import FlightsTable, position_hour, read_flights, require_flight_rows
 from wakeline.sinks.retry import with_retries
 from wakeline.sinks.tables import AppendLog, SnapshotTable
-from wakeline.sources.feeds import STORED_FLIGHTS
 from wakeline.storage import Location
 
 # An hour is summed up in three kinds of rows: one per country, one per altitude band, and one for
@@ -88,19 +89,25 @@ def refresher(source: Location, home: Location) -> Callable[[], DataFrame]:
     Of a flights table, it reads the changed hours. Of a service's log, it reads the new steps,
     which it merges into a flights table of its own. Any other folder is read whole.
     """
-    if source.numbers("part"):
-        return Dashboard(FlightsTable(source, read_only=True), home).refresh
-    if not source.numbers("step"):
-        return lambda: refresh(read_flights(source), home.path)
-
-    log = AppendLog(source, STORED_FLIGHTS.schema)
-    read_flights(source / f"step={log.last_step()}")
-    dashboard = Dashboard(FlightsTable(_folder_for("flights", source, home)), home)
-
-    def merge_and_refresh() -> DataFrame:
-        unmerged = dashboard.flights.next_step()
-        if steps := [step for step in log.steps() if step >= unmerged]:
-            dashboard.flights.absorb(log.read_steps(steps), steps[-1])
-        return dashboard.refresh()
-
-    return merge_and_refresh
+
+    @cache
+    def over_table() -> Dashboard:
+        return Dashboard(FlightsTable(source, read_only=True), home)
+
+    @cache
+    def over_log() -> Dashboard:
+        return Dashboard(FlightsTable(_folder_for("flights", source, home)), home)
+
+    def refresh_now() -> DataFrame:
+        if source.numbers("part"):
+            return over_table().refresh()
+        if not (steps := source.numbers("step")):
+            return refresh(read_flights(source), home.path)
+        merged = over_log().flights
+        if new_steps := steps[bisect_left(steps, merged.next_step()) :]:
+            merged.absorb(AppendLog(source, merged.schema).read_steps(new_steps), steps[-1])
+        return over_log().refresh()
+
+    for newest in (source.names("step=*") + source.names("part=*/step=*"))[-1:]:
+        require_flight_rows(source / newest)
+    return refresh_now

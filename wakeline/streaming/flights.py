@@ -15,7 +15,7 @@ from wakeline.sinks.external import Forward
 from wakeline.sinks.tables import AppendLog, PartitionedTable, SnapshotTable
 from wakeline.sources.feeds import FLIGHT_EVENTS, STORED_FLIGHTS
 from wakeline.storage import Location
-from wakeline.streaming.service import Branch, Service, cached, write_together
+from wakeline.streaming.service import Branch, Service, cached
 from wakeline.streaming.telemetry import TopicConsumer
 
 # The steps in between are left for the table's first rows, and for replays while the service rests.
@@ -55,7 +55,7 @@ class FlightsUpsert(Service):
         return [Branch("flights", stream, self._upsert)]
 
     def _upsert(self, events: DataFrame, batch_id: int) -> None:
-        write_together(
+        self.write_together(
             lambda: self.quarantine.append(events.where(~has_address()), batch_id),
             lambda: self.flights.upsert(events, _step_of(batch_id)),
         )
@@ -112,7 +112,7 @@ class LivePanels(Service):
                 .agg(*(F.sum(name).alias(name) for name in self.totals.schema.names[2:]))
             )
             self.totals.replace(totals.where(F.col("flights") > 0), batch_id)
-            write_together(
+            self.write_together(
                 lambda: self.figures.replace(_figures(self.totals.read()), batch_id),
                 lambda: self._record(replacements.select("new.*"), batch_id),
             )

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import ClassVar, NamedTuple, Self
 
-from pyspark import SparkContext
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -133,6 +133,14 @@ class Service(ABC):
         """Run over the feed as a data folder has archived it."""
         return self.catch_up(self.feed.path(data_dir))
 
+    def write_together(self, *writes: Write) -> None:
+        """Run independent writes at once. A small batch mostly waits for each of them."""
+        # The threads take over the job group of the stream, so that stopping it cancels their jobs.
+        inheriting = inheritable_thread_target(self.home.spark)
+        with ThreadPoolExecutor(len(writes)) as pool:
+            for running in [pool.submit(inheriting(write)) for write in writes]:
+                running.result()
+
     def _claim_home(self) -> None:
         """Refuse to number batches from 0 again in a used home: they would pass for repeats."""
         claim, claims = f"_home-of-{type(self).__name__}", self.home.names("_home-of-*")
@@ -173,20 +181,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def write_together(*writes: Write) -> None:
-    """Run independent writes at once. A small batch spends most of its time waiting for each."""
-    # The threads take over the job group of the stream, so that stopping it cancels their jobs.
-    context = SparkContext.getOrCreate()._jsc.sc()
-    properties = context.getLocalProperties()
-
-    def run(write: Write) -> None:
-        context.setLocalProperties(properties.clone())
-        write()
-
-    with ThreadPoolExecutor(len(writes)) as pool:
-        list(pool.map(run, writes))
-
-
 @contextmanager
 def _stream_defaults(home: Location) -> Iterator[None]:
     """Settings for the queries started inside, which copy them. The session's own choices win."""
