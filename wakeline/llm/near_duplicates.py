@@ -165,8 +165,9 @@ def _similar_sets(
     )
     candidates = workspace.store(_merge_families(proposed, workspace))
 
-    wanted = texts.join(candidates.select("key", "set_id").distinct(), "key")
-    wanted = wanted.dropDuplicates(["key"])
+    # The candidates grow with the corpus. Hash a partition of them at a time, and sort no text.
+    keys = candidates.select("key", "set_id").distinct().hint("shuffle_hash")
+    wanted = texts.join(keys, "key").dropDuplicates(["key"])
     spelled = map_batches(wanted, _spell_out, "set_id long, shingles binary", size=size)
     full_sets = workspace.store(spelled)
     is_split = F.col("n_blocks") > 1
