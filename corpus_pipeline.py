@@ -2,6 +2,11 @@
 
 Each stage works on what the one before has kept. Its result is written as Parquet to the folder
 that ``spark.checkpoint.dir`` names, so a lost executor never repeats an earlier stage.
+
+Every stage accepts any rows. A null text counts as empty, long texts are processed whole, and ids
+may be null or repeated. Repeated rows are treated alike, except that deduplication keeps one of
+them. All stages but the last pass on every column, whatever its name, and an empty table stays
+empty.
 """
 
 import argparse
