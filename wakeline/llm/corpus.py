@@ -43,7 +43,8 @@ def text_bytes() -> Column:
 
 def row_key() -> Column:
     """What joins results back to rows. Unlike the id, it tells texts apart and is never null."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("key")
+    # With exactly the type of a stored key, a join can use the partitioning that the rows have.
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast(ROW_KEY).alias("key")
 
 
 def whole_row() -> Column:
