@@ -94,6 +94,11 @@ def _matches(text: Column, kind: str | None, form: Format) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(form.pattern), 0), if_any)
 
 
+def may_have_mentions(text: Column) -> Column:
+    """A quick test that no text with a mention fails."""
+    return text.rlike("[0-9@_]")
+
+
 def mentions_in(text: Column) -> Column:
     """The valid matches of all ``FORMATS``, and the candidates that lie within none of them.
 
@@ -110,7 +115,7 @@ def mentions_in(text: Column) -> Column:
 
     found = (_matches(text, kind, form) for kind, form in {**FORMATS, None: _CANDIDATE}.items())
     mentions = bind(F.sort_array(F.concat(*found)), uncovered)
-    return F.when(text.rlike("[0-9@_]"), mentions).otherwise(F.array().cast(_MENTIONS))
+    return F.when(may_have_mentions(text), mentions).otherwise(F.array().cast(_MENTIONS))
 
 
 def context_patterns(before: Column, after: Column) -> Column:

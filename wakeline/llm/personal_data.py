@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.columns import bind, running
 from wakeline.llm.corpus import load_documents, row_key, whole_row, whole_text
-from wakeline.llm.identifiers import context_patterns, mentions_in
+from wakeline.llm.identifiers import context_patterns, may_have_mentions, mentions_in
 from wakeline.llm.workspace import Workspace
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -155,8 +155,12 @@ def redact(docs: DataFrame, findings: Findings) -> DataFrame:
         return changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
 
     cleaned = F.when(spans.isNull(), row).otherwise(bind(_redacted(row.text, spans), with_text))
-    joined = docs.select(row_key(), whole_row()).join(findings.spans_by_key, "key", "left")
-    return joined.select(F.inline(F.array(cleaned)))
+    # The spans grow with the corpus, so texts must travel to them; but only those that can have
+    # any.
+    is_suspect = may_have_mentions(whole_text())
+    suspects = docs.where(is_suspect).select(row_key(), whole_row())
+    joined = suspects.join(findings.spans_by_key.hint("shuffle_hash"), "key", "left")
+    return docs.where(~is_suspect).union(joined.select(F.inline(F.array(cleaned))))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
