@@ -149,7 +149,7 @@ def _surface(piece: _Piece, unknown: str) -> bytes:
 
 
 def _encode(batches: Batches, model: Broadcast) -> Batches:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, CHUNK_BYTES // 2):
         ids, offsets = model.value.encode(chunk["text"])
         yield pa.record_batch(
             {
@@ -168,7 +168,8 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     itself loses something: it normalizes, lacks a character, or reads a literal U+2581 as a space.
 
     Null and empty texts have no pieces. Of two paths that tie, the one with the longer last piece
-    wins. Ids may be null or repeated, and other columns are ignored.
+    wins. A text may have any length, though a long run of one character takes a step of its own for
+    each. Ids may be null or repeated, and other columns are ignored.
     """
     return map_batches(
         docs.select(doc_id(), text_bytes()),
