@@ -33,7 +33,7 @@ from wakeline.llm.arrays import (
     unpack,
 )
 from wakeline.llm.corpus import doc_id, load_benchmark, load_documents, text_bytes, whole_row
-from wakeline.llm.tasks import Batches, map_batches, share_library
+from wakeline.llm.tasks import Batches, map_batches, prepare_workers
 from wakeline.llm.words import NOT_ALPHANUMERIC, split_words
 from wakeline.llm.workspace import Workspace
 
@@ -179,7 +179,7 @@ def _overlap_with(block: Broadcast, window: int) -> Column:
 def _with_overlap(
     docs: DataFrame, identity: Column, benchmark: DataFrame, window: int, block_bytes: int
 ) -> DataFrame:
-    share_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     workspace, stored = Workspace(docs.sparkSession, "overlap"), []
     nothing = {"matches": F.array().cast(_MATCHES), "item_ids": F.array().cast("array<string>")}
     rows = docs.select(identity, text_bytes()).withColumns(nothing)

@@ -13,16 +13,27 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.llm.arrays import CHUNK_BYTES
 from wakeline.session import is_single_machine
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch once it has passed the limit, and the batch should then still be one chunk.
+_BATCH_BYTES = CHUNK_BYTES * 15 // 16
 
-def share_library(spark: SparkSession) -> None:
-    """Let local Python workers import the library from where this process found it.
 
-    On a cluster, it has to be installed or passed with ``--py-files``.
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready to run this package's functions in its Python workers.
+
+    Unless the session has a limit of its own, it gets one on the bytes of an Arrow batch: by
+    default, both the JVM and the worker would hold many times the text that a task works on.
+
+    Local workers import the library from where this process found it. On a cluster, it has to be
+    installed or passed with ``--py-files``.
     """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     if is_single_machine(spark):
         environment = spark.sparkContext.environment
         folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), Path(__file__).parents[2]]
@@ -33,7 +44,7 @@ def map_batches(
     rows: DataFrame, function: Callable[..., Batches], schema: str, **settings
 ) -> DataFrame:
     """Apply ``function(batches, **settings)`` to the Arrow batches of every partition."""
-    share_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(partial(function, **settings), schema)
 
 
