@@ -122,6 +122,7 @@ class Service(ABC):
 
         with self.running(replay.stream, "0 seconds", after_batch) as queries:
             replay.deliver(await_processing)
+        replay.finish()
         return self
 
     def catch_up(self, archive: str, span: int = BATCH_SPAN) -> Self:
