@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import lists, offsets_of, owners, ranges, run_offsets, scramble, unpack
 from wakeline.llm.components import smallest_connected
+from wakeline.llm.salting import salted_join
 from wakeline.llm.tasks import Batches, map_batches
 from wakeline.llm.workspace import Workspace
 
@@ -124,13 +125,13 @@ def _compare_signatures(batches: Batches, min_agreement: int) -> Batches:
         )
 
 
-def _with_density(members: DataFrame, forest: Forest) -> DataFrame:
+def _with_density(members: DataFrame, forest: Forest, workspace: Workspace) -> DataFrame:
     """Mark the nodes whose sets are so alike that further branching would only copy them."""
     low_bytes = (F.substring("signature", 2 * place + 1, 1) for place in range(_DENSITY_BITS))
     bits = (F.conv(F.hex(byte), 16, 10).cast("int") % 2 for byte in low_bytes)
     mean_similarity = sum((2 * F.avg(bit) - 1) ** 2 for bit in bits) / _DENSITY_BITS
     is_dense = (mean_similarity >= forest.threshold**2).alias("is_dense")
-    return members.join(members.groupBy("node").agg(is_dense), "node")
+    return salted_join(members, members.groupBy("node").agg(is_dense), ["node"], workspace)
 
 
 def candidate_groups(sets: DataFrame, forest: Forest, workspace: Workspace) -> DataFrame:
@@ -149,7 +150,8 @@ def candidate_groups(sets: DataFrame, forest: Forest, workspace: Workspace) -> D
         sizes = reached.groupBy("node").count().where(F.col("count") > 1)
         is_large = F.col("count") > forest.leaf_size
         members, n_large = workspace.store_measuring(
-            reached.join(sizes, "node").join(sets, "set_id"), F.count_if(is_large)
+            salted_join(reached, sizes, ["node"], workspace).join(sets, "set_id"),
+            F.count_if(is_large),
         )
         workspace.discard(reached)
         small.append(members.where(~is_large))
@@ -157,7 +159,7 @@ def candidate_groups(sets: DataFrame, forest: Forest, workspace: Workspace) -> D
             break
         stops = F.col("is_dense") | F.lit(not rounds_left)
         judged, n_branching = workspace.store_measuring(
-            _with_density(members.where(is_large), forest), F.count_if(~stops)
+            _with_density(members.where(is_large), forest, workspace), F.count_if(~stops)
         )
         large.append(judged.where(stops).select(F.col("node").alias("group"), "set_id"))
         if not n_branching:

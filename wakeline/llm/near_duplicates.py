@@ -23,6 +23,7 @@ from wakeline.llm.arrays import offsets_of, owners, pack, run_offsets, text_chun
 from wakeline.llm.chosen_path import N_TOKENS, Forest, candidate_groups, signatures
 from wakeline.llm.components import connected_components, relabel, smallest_connected
 from wakeline.llm.corpus import ROW_KEY, load_documents, row_key, text_bytes, whole_row
+from wakeline.llm.salting import salted_join
 from wakeline.llm.tasks import Batches, map_batches
 from wakeline.llm.words import ngram_hashes, split_words
 from wakeline.llm.workspace import Workspace
@@ -175,7 +176,8 @@ def _similar_sets(
         candidates.groupBy("group").agg(F.ceil(F.sum("fill")).alias("n_blocks")),
         F.count_if(is_split),
     )
-    placed = candidates.drop("key").join(groups, "group").withColumn("label", F.col("set_id"))
+    members = candidates.drop("key").withColumn("label", F.col("set_id"))
+    placed = salted_join(members, groups, ["group"], workspace)
 
     # A large group is dealt twice, so that the blocks of one deal connect those of the other.
     deals = placed.withColumn("deal", F.explode(F.sequence(F.lit(0), is_split.cast("int"))))
@@ -210,8 +212,8 @@ def _with_leaders(docs: DataFrame, size: int, forest: Forest, block_size: int) -
         relabel(sets.select("digest", "key", "set_id"), "set_id", components)
     )
     leaders = workspace.store(labelled.groupBy("set_id").agg(smallest("key").alias("leader")))
-    by_digest = labelled.join(leaders, "set_id").select("digest", "leader")
-    return sketches.join(by_digest, "digest", "left").select(
+    by_digest = salted_join(labelled, leaders, ["set_id"], workspace).select("digest", "leader")
+    return salted_join(sketches.drop("signature"), by_digest, ["digest"], workspace, "left").select(
         "key", "n_shingles", F.coalesce("leader", "key").alias("leader")
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.columns import bind, running
 from wakeline.llm.corpus import load_documents, row_key, whole_row, whole_text
 from wakeline.llm.identifiers import context_patterns, may_have_mentions, mentions_in
+from wakeline.llm.salting import salted_join
 from wakeline.llm.workspace import Workspace
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -66,7 +67,8 @@ def _bootstrap(
     pattern = F.explode(context_patterns(F.col("before"), F.col("after"))).alias("pattern")
     edges = workspace.store(mentions.select(pattern, "value").distinct())
     degrees = edges.groupBy("pattern").agg(F.count("*").alias("n_values"))
-    graph = workspace.store(edges.join(degrees.where(F.col("n_values") > 1), "pattern"))
+    productive = degrees.where(F.col("n_values") > 1)
+    graph = workspace.store(salted_join(edges, productive, ["pattern"], workspace))
     workspace.discard(edges)
 
     seeds, n_trusted = workspace.store_measuring(
@@ -108,7 +110,8 @@ def find_personal_data(
     patterns, trusted = _bootstrap(mentions, known, rounds, min_confidence, workspace)
 
     prefix = F.when(F.col("confidence") < 1, "likely_").otherwise("known_")
-    discovered = mentions.where("is_candidate").drop("kind").join(trusted, "value")
+    candidates = mentions.where("is_candidate").drop("kind")
+    discovered = salted_join(candidates, trusted, ["value"], workspace)
     span = F.struct("start", "end", "kind", "confidence")
     spans = workspace.store(
         certain.unionByName(discovered.withColumn("kind", F.concat(prefix, "kind")))

@@ -34,6 +34,7 @@ from wakeline.llm.arrays import (
 )
 from wakeline.llm.bwt import Collection, build_transforms
 from wakeline.llm.corpus import ROW_KEY, load_documents, row_key, text_bytes
+from wakeline.llm.salting import salted_join
 from wakeline.llm.tasks import Batches, map_batches
 from wakeline.llm.workspace import Workspace
 
@@ -118,7 +119,7 @@ def _shared_segments(texts: DataFrame, window: int, anchor: int, workspace: Work
     )
     anchors = places.groupBy("anchor").agg(((F.count("*") > 1) | F.max("recurs")).alias("shared"))
     wanted = workspace.store(
-        places.join(anchors.where("shared"), "anchor", "semi")
+        salted_join(places, anchors.where("shared"), ["anchor"], workspace, "semi")
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "length", "anchor", "recurs")).alias("places"))
     )
@@ -177,7 +178,7 @@ def _repeats_in(
         F.count_if("crowded"),
     )
     indexed = map_batches(
-        distinct.join(groups.where(~F.col("crowded")), "anchor", "semi")
+        salted_join(distinct, groups.where(~F.col("crowded")), ["anchor"], workspace, "semi")
         .groupBy("anchor")
         .agg(F.collect_list(F.struct("digest", "text")).alias("segments")),
         _index_groups,
@@ -188,13 +189,13 @@ def _repeats_in(
     copied = distinct.where("copied").select("anchor", "digest", F.lit(0).alias("first"), "stop")
     start = F.col("start")
     span = F.struct((start + F.col("first")).alias("start"), (start + F.col("stop")).alias("end"))
-    spans = workspace.store(
-        segments.withColumn("digest", F.xxhash64("text"))
-        .join(indexed.unionByName(copied), ["anchor", "digest"])
-        .select("key", span.alias("span"))
-    )
+    places = segments.select("key", "start", "anchor", F.xxhash64("text").alias("digest"))
+    repeated = salted_join(places, indexed.unionByName(copied), ["anchor", "digest"], workspace)
+    spans = workspace.store(repeated.select("key", span.alias("span")))
     workspace.discard(distinct)
-    return spans, segments.join(groups.where("crowded"), "anchor", "semi") if n_crowded else None
+    if not n_crowded:
+        return spans, None
+    return spans, salted_join(segments, groups.where("crowded"), ["anchor"], workspace, "semi")
 
 
 def _cut_out(batches: Batches) -> Batches:
