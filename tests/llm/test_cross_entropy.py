@@ -52,9 +52,9 @@ def in_dictionaries(documents, order: int, prior: float = 1000.0) -> list[tuple]
     return [(i, len(t) - 1, loss(t, target, chosen), loss(t, corpus, 1)) for i, chosen, t in texts]
 
 
-def assert_same_losses(spark, documents, order: int) -> None:
+def assert_same_losses(spark, documents, order: int, **settings) -> None:
     docs, even = frame(spark, documents), F.col("doc_id") % 2 == 0
-    found = cross_entropy_difference(docs, even, order, shard_tokens=10_000).collect()
+    found = cross_entropy_difference(docs, even, order, shard_tokens=10_000, **settings).collect()
     both = [found, in_dictionaries(documents, order)]
     for row, wanted in zip(
         *(sorted(rows, key=lambda r: (str(r[0]), *r[1:])) for rows in both), strict=True
@@ -72,6 +72,10 @@ def test_other_orders(spark, order):
     assert_same_losses(spark, odd_documents(), order)
 
 
+def test_counts_may_be_added_up_region_by_region(spark):
+    assert_same_losses(spark, odd_documents(), order=2, shard_blocks=2)
+
+
 def test_without_a_target_all_scores_are_zero(spark):
     scores = cross_entropy_difference(frame(spark, odd_documents()), F.lit(None).cast("boolean"))
     assert bag(scores, "score") == {(0.0,): len(odd_documents())}

@@ -4,9 +4,8 @@ Two n-gram models are counted: one on the target documents, one on the whole cor
 their vocabulary, order and smoothing, so a token's loss differs only through the training text.
 
 Both models grow with the corpus, and are never pruned or broadcast. The corpus is stored as blocks
-of tokens. A block sends its distinct n-grams with their counts to the shards that own them, and the
-shards answer with the totals, in the same order. However frequent an n-gram is, it travels once per
-block, and what a block sends to one shard is packed into one row.
+of tokens, and each block asks for the totals of its distinct n-grams (``sharded_counts``). However
+frequent an n-gram is, it travels once per block.
 """
 
 from dataclasses import dataclass, replace
@@ -19,8 +18,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import lists, offsets_of, pack, run_offsets, text_chunks, unpack
+from wakeline.llm.arrays import lists, offsets_of, text_chunks, unpack
 from wakeline.llm.corpus import doc_id, load_documents, load_labels, text_bytes
+from wakeline.llm.sharded_counts import REQUEST, Shards, totals_in
 from wakeline.llm.tasks import Batches, map_batches
 from wakeline.llm.words import PUNCTUATION, ngram_hashes, split_words
 from wakeline.llm.workspace import Workspace
@@ -90,55 +90,27 @@ def _tokenize(batches: Batches) -> Batches:
         ).as_row()
 
 
-def _send_counts(batches: Batches, n: int, n_shards: int) -> Batches:
+def _send_counts(batches: Batches, n: int, shards: Shards) -> Batches:
     for batch in batches:
         for number, block_id in enumerate(batch["block"]):
             block = _Block.of(batch.slice(number, 1))
             keys, places = block.ngrams(n)
             chosen = places[np.repeat(block.in_target, block.lengths)], places
             counts = np.column_stack([np.bincount(each, minlength=len(keys)) for each in chosen])
-            shards = (keys >> 32) * np.uint64(n_shards) >> 32
-            offsets = run_offsets(shards)
-            yield pa.record_batch(
-                {
-                    "shard": shards[offsets[:-1]].astype(np.int64),
-                    "block": pa.repeat(block_id, len(offsets) - 1),
-                    "keys": pack(keys, offsets),
-                    "counts": pack(counts.astype(np.uint32).ravel(), 2 * offsets),
-                }
-            )
-
-
-def _answer_with_totals(shard: pa.Table) -> pa.Table:
-    keys, offsets = unpack(shard["keys"].combine_chunks(), np.uint64)
-    counts = unpack(shard["counts"].combine_chunks(), np.uint32)[0].reshape(-1, 2)
-    distinct, places = np.unique(keys, return_inverse=True)
-    totals = np.column_stack([np.bincount(places, each) for each in counts.T]).astype(np.float32)
-    return pa.table(
-        {
-            "shard": shard["shard"],
-            "block": shard["block"],
-            "totals": pack(totals[places].ravel(), 2 * offsets),
-            "n_distinct": len(distinct) * (np.arange(len(shard)) == 0),
-        }
-    )
+            yield shards.requests(block_id, keys, counts)
 
 
-def _count(blocks: DataFrame, n: int, n_shards: int, workspace: Workspace) -> tuple[DataFrame, int]:
+def _count(
+    blocks: DataFrame, n: int, shards: Shards, workspace: Workspace
+) -> tuple[DataFrame, int]:
     """The shards' answers to each block's n-grams, and the number of distinct n-grams."""
-    request = "shard long, block long, keys binary, counts binary"
-    answers = (
-        map_batches(blocks, _send_counts, request, n=n, n_shards=n_shards)
-        .groupBy("shard")
-        .applyInArrow(_answer_with_totals, "shard long, block long, totals binary, n_distinct long")
-    )
-    return workspace.store_measuring(answers.withColumn("n", F.lit(n)), F.sum("n_distinct"))
+    requests = map_batches(blocks, _send_counts, REQUEST, n=n, shards=shards)
+    return shards.answers(requests, workspace)
 
 
 def _totals(answers: pa.Table, n: int) -> np.ndarray:
     """The counts in the target and in the corpus, for each of a block's distinct n-grams."""
-    ordered = answers.filter(answers["n"].to_numpy() == n).sort_by("shard")
-    return unpack(ordered["totals"].combine_chunks(), np.float32)[0].reshape(-1, 2)
+    return totals_in(answers.filter(answers["n"].to_numpy() == n))
 
 
 def _with_vocabulary(blocks: DataFrame, word_counts: DataFrame, min_count: int) -> DataFrame:
@@ -147,7 +119,7 @@ def _with_vocabulary(blocks: DataFrame, word_counts: DataFrame, min_count: int)
     def restrict(row: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block.of(row.to_batches()[0])
         words, places = block.ngrams(1)
-        known = (_totals(answers, 1)[:, 0] >= min_count) | (words == _BEGIN) | (words == _END)
+        known = (totals_in(answers)[:, 0] >= min_count) | (words == _BEGIN) | (words == _END)
         dictionary, codes = np.unique(np.where(known, words, _UNKNOWN), return_inverse=True)
         return pa.table(replace(block, dictionary=dictionary, codes=codes[places]).as_row())
 
@@ -196,6 +168,7 @@ def cross_entropy_difference(
     min_count: int = 2,
     prior: float = 1000.0,
     shard_tokens: int = 1_000_000,
+    shard_blocks: int = 8192,
 ) -> DataFrame:
     """Score every row by how much more it resembles the rows ``in_target`` than the whole corpus.
 
@@ -210,25 +183,28 @@ def cross_entropy_difference(
 
     A null or empty text is its end mark alone, and a null ``in_target`` is false. Without target
     rows all scores are 0. Repeated rows count, and are returned, as often as they occur. Ids may be
-    null, and other columns are ignored. ``shard_tokens`` only bounds the memory of a task.
+    null, and other columns are ignored. ``shard_tokens`` and ``shard_blocks`` bound what one task
+    adds up, and have no influence on the result.
     """
     workspace = Workspace(docs.sparkSession, "cross-entropy")
     texts = docs.select(doc_id(), text_bytes(), in_target.eqNullSafe(True).alias("in_target"))
     numbering = F.monotonically_increasing_id()
-    spelled, *sizes = workspace.store_measuring(
+    spelled, n_blocks, *sizes = workspace.store_measuring(
         map_batches(texts, _tokenize, _BLOCK).withColumn("block", numbering),
+        F.count("*"),
         _predicted_tokens(F.filter("lengths", lambda _, i: F.col("in_target")[i])),
         _predicted_tokens(F.col("lengths")),
     )
-    n_shards = sizes[1] // shard_tokens + 1
-    word_counts, _ = _count(spelled, 1, n_shards, workspace)
+    shards = Shards.plan(n_blocks, sizes[1] // shard_tokens + 1, shard_blocks)
+    word_counts, _ = _count(spelled, 1, shards, workspace)
     blocks = workspace.store(
         _with_vocabulary(spelled, word_counts, min_count).withColumn("block", numbering)
     )
     workspace.discard(spelled, word_counts)
 
-    counted = [_count(blocks, n, n_shards, workspace) for n in range(1, order + 1)]
-    answers, n_distinct = zip(*counted)
+    counted = [_count(blocks, n, shards, workspace) for n in range(1, order + 1)]
+    tables, n_distinct = zip(*counted)
+    answers = (table.withColumn("n", F.lit(n)) for n, table in enumerate(tables, 1))
     # The begin mark is counted as a context, but never predicted.
     models = _Models(order, prior, n_distinct[0] - 1, tuple(sizes))
     return (
