@@ -71,7 +71,8 @@ def _find_segments(batches: Batches, window: int, anchor: int, with_text: bool)
 
     ``recurs`` is true if the anchor may occur more than once within the segment itself.
     """
-    for chunk in text_chunks(batches):
+    # The fewer anchors a window can choose from, the more segments a byte of text gives.
+    for chunk in text_chunks(batches, CHUNK_BYTES * min(window - anchor + 1, 32) // 32):
         data, offsets = unpack(chunk["text"])
         changes, hashes = [], []
         for first in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
@@ -163,10 +164,11 @@ def _repeats_in(
     segments: DataFrame, window: int, max_group: int | None, workspace: Workspace
 ) -> tuple[DataFrame, DataFrame | None]:
     """The repeated spans in ``segments``, and the segments, if any, of crowded anchors."""
+    digest = F.xxhash64("text").alias("digest")
     distinct = workspace.store(
         segments.groupBy("anchor", "text")
         .agg((F.count("*") > 1).alias("copied"), F.max("recurs").alias("recurs"))
-        .withColumns({"digest": F.xxhash64("text"), "stop": F.length("text")})
+        .select("*", digest, F.length("text").alias("stop"))
     )
     groups, n_crowded = workspace.store_measuring(
         distinct.groupBy("anchor")
@@ -177,25 +179,29 @@ def _repeats_in(
         .where("undecided"),
         F.count_if("crowded"),
     )
+    undecided = salted_join(distinct.select("anchor", "text"), groups, ["anchor"], workspace)
     indexed = map_batches(
-        salted_join(distinct, groups.where(~F.col("crowded")), ["anchor"], workspace, "semi")
+        undecided.where(~F.col("crowded"))
         .groupBy("anchor")
-        .agg(F.collect_list(F.struct("digest", "text")).alias("segments")),
+        .agg(F.collect_list(F.struct(digest, "text")).alias("segments")),
         _index_groups,
         "anchor long, digest long, first int, stop int",
         window=window,
         folder_uri=workspace.folder.uri(),
     )
     copied = distinct.where("copied").select("anchor", "digest", F.lit(0).alias("first"), "stop")
-    start = F.col("start")
+
+    # A place learns its repeats or, if crowded, gets its text back. No other text is moved again.
+    crowded = undecided.where("crowded").select("anchor", digest, "text")
+    outcomes = indexed.unionByName(copied).unionByName(crowded, allowMissingColumns=True)
+    places = segments.select("key", "start", "anchor", digest)
+    start, is_open = F.col("start"), F.col("text").isNotNull()
     span = F.struct((start + F.col("first")).alias("start"), (start + F.col("stop")).alias("end"))
-    places = segments.select("key", "start", "anchor", F.xxhash64("text").alias("digest"))
-    repeated = salted_join(places, indexed.unionByName(copied), ["anchor", "digest"], workspace)
-    spans = workspace.store(repeated.select("key", span.alias("span")))
+    joined = salted_join(places, outcomes, ["anchor", "digest"], workspace)
+    placed = workspace.store(joined.select("key", span.alias("span"), "start", "text"))
     workspace.discard(distinct)
-    if not n_crowded:
-        return spans, None
-    return spans, salted_join(segments, groups.where("crowded"), ["anchor"], workspace, "semi")
+    spans = placed.where(~is_open).select("key", "span")
+    return spans, placed.where(is_open).drop("span") if n_crowded else None
 
 
 def _cut_out(batches: Batches) -> Batches:
@@ -224,7 +230,7 @@ def _cut_out(batches: Batches) -> Batches:
         )
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 200, max_group: int = 4096) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 200, max_group: int = 512) -> DataFrame:
     """Remove each byte covered by a string of ``min_length`` bytes that also starts elsewhere.
 
     Returns per input row ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (byte offsets, end
@@ -233,8 +239,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_group: int = 4096
     All occurrences go, the first one too, so there are no ties to break. They may overlap and may
     lie in one document, but never reach across two. Null, empty and shorter texts lose nothing. A
     repeated row is a copy like any other; ids may be null or repeated, and other columns are
-    ignored. ``max_group`` bounds the segments that are indexed under one anchor, and has no
-    influence on the result.
+    ignored. ``max_group`` bounds the segments that are indexed under one anchor, by default to what
+    fits in one collection. It has no influence on the result.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
