@@ -2,12 +2,13 @@
 
 import shutil
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, count, groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -47,6 +48,13 @@ def through_crash(kind, home, stream, **options):
     return kind(home, **options).run(stream)
 
 
+def rows_read(service, stream) -> list[int]:
+    """Run a service, and return how many rows each batch took from the source, repeats included."""
+    with service.running(stream) as (query,):
+        query.awaitTermination()
+    return [batch.numInputRows for batch in query.recentProgress]
+
+
 class Recorder(Service):
     feed = FLIGHT_EVENTS.only()
 
@@ -417,6 +425,69 @@ def test_close_reports_are_matched_across_batches_and_then_forgotten(home, inbox
     assert values(service.recent.read(), "arrival_seq") == [2, 3]
 
 
+def nearby(address, waited=0, **more):
+    return seen(address, 0, 0.0, 0.0, altitude=100, at=MIDNIGHT + waited) | more
+
+
+def test_close_reports_are_read_once_each_to_search_to_unfold_and_to_remember(home, inbox):
+    apart = [seen(f"{n}", 0, 1 + n / 4, 0.0, altitude=100) for n in range(98)]
+    service = ProximityAlerts(home)
+    stream = inbox.deliver([*apart, nearby("b", 40), nearby("a", 41)], [nearby("c", 71)] * 10)
+    assert rows_read(service, stream) == [3 * 100, 3 * 10]
+    pairs = [(98, 99), *((99, copy) for copy in range(100, 110))]
+    assert values(service.alerts.read(), "seq_a", "seq_b") == pairs
+    assert values(service.recent.read(), "arrival_seq") == list(range(99, 110))
+
+
+def test_reports_are_forgotten_in_batches_without_alerts_too(home, inbox):
+    def recent_after(*batch):
+        service = ProximityAlerts(home).run(inbox.deliver(list(batch)))
+        return values(service.recent.read(), "fix.icao24")
+
+    assert recent_after() == []
+    assert recent_after(nearby("a"), nearby("b", 100, latitude=50.0)) == ["b"]
+    assert recent_after(nearby(None, 200)) == ["b"]
+    assert recent_after(nearby("c", 300), nearby("d", 331)) == ["d"]
+    assert ProximityAlerts(home).alerts.read().isEmpty()
+
+
+def test_odd_reports_are_paired_if_it_is_known_which_came_first(home, inbox):
+    twice = [nearby("b", arrival_seq=1)] * 2
+    others = [
+        nearby("a", arrival_seq=1),
+        nearby("", arrival_seq=2, latitude=-0.0),
+        nearby("tied", arrival_seq=None),
+        nearby(None),
+        nearby("untimed", arrived_at=None),
+        nearby("unplaced", longitude=None),
+    ]
+    stream = inbox.deliver(twice + others, [nearby("b", 1, arrival_seq=None)])
+    alerts = ProximityAlerts(home).run(stream).alerts.read()
+    assert values(alerts, "icao24_a", "icao24_b", "seq_a", "seq_b") == [
+        ("", "b", 2, None),
+        ("a", "", 1, 2),
+        ("a", "b", 1, None),
+        ("b", "", 1, 2),
+        ("b", "", 1, 2),
+        ("tied", "b", None, None),
+    ]
+
+
+def test_no_report_is_forgotten_early_if_the_alerts_are_written_again(home, inbox, monkeypatch):
+    write, attempts = DataFrameWriter.parquet, count()
+
+    def fail_at_first(writer, path):
+        if next(attempts) == 0:
+            Path(path).mkdir()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", fail_at_first)
+    stream = inbox.deliver([nearby("a"), nearby("b", 20)], [nearby("c", 50)])
+    service = ProximityAlerts(home).run(stream)
+    assert values(service.alerts.read(), "icao24_a", "icao24_b") == [("a", "b"), ("b", "c")]
+    assert values(service.recent.read(), "fix.icao24") == ["b", "c"]
+
+
 def test_sliding_counts_take_each_aircraft_once_and_accept_late_events(home, inbox):
     stream = inbox.deliver([heard("a", 3600)], [heard("a", 3660)], [heard("b", 3599)])
     counts = through_crash(SlidingAircraftCounts, home, stream, window_minutes=2).counts.read()

@@ -1,6 +1,7 @@
 """Live alerts for aircraft that report positions too close to each other."""
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import MICROS, floor_to
@@ -12,6 +13,8 @@ from wakeline.storage import Location
 from wakeline.streaming.service import Branch, Service, cached
 
 _FIX = ("icao24", "time_position", "latitude", "longitude", "baro_altitude")
+# A join sorts by its first column where it can, and the latitude tells most fixes apart.
+_FIX_KEY = ["latitude", "longitude", "baro_altitude", "icao24", "time_position", "period"]
 
 _ALERTS = "seq_a long, seq_b long, icao24_a string, icao24_b string, distance_m double"
 _REPORTS = (
@@ -49,38 +52,64 @@ class ProximityAlerts(Service):
         return [Branch("alerts", reports, self._match)]
 
     def _match(self, fresh: DataFrame, batch_id: int) -> None:
-        known = self.recent.read().unionByName(fresh)
+        marked = fresh.withColumn("is_fresh", F.lit(True))
+        known = self.recent.read().unionByName(marked, allowMissingColumns=True)
+        clock, latest = Observation(), F.max("arrived").alias("now")
+        # A write that is tried again need not search again.
         with cached(self._close_fixes(known)) as fixes:
-            # Once Spark knows their size, it broadcasts the pairs if they are as few as usual.
-            fixes.count()
-            self.alerts.append(self._pairs_of_reports(fixes, known, fresh), batch_id)
-        now = known.agg(F.max("arrived")).scalar()
+            pairs = self._pairs_of_reports(fixes, known.observe(clock, latest))
+            self.alerts.append(pairs, batch_id)
+        # After a failed attempt the clock may be slow, which only keeps reports one batch longer.
+        if (now := _observed(clock).get("now")) is None:
+            now = known.agg(latest).scalar()
         self.recent.replace(known.where(now - F.col("arrived") <= self.max_wait_us), batch_id)
 
     def _close_fixes(self, reports: DataFrame) -> DataFrame:
+        """Each pair of fixes that are too close, once."""
         a, b = F.col("a"), F.col("b")
         fixes = reports.select("fix.*").distinct()
         return too_close(fixes, near=[(F.col("time_position"), self.max_offset)]).where(
-            (a.icao24 != b.icao24)
+            (a.icao24 < b.icao24)
             & (F.abs(a.time_position - b.time_position) <= self.max_offset)
-            & (b.period - a.period).between(0, self.max_wait_us)
+            & (F.abs(a.period - b.period) <= self.max_wait_us)
         )
 
-    def _pairs_of_reports(self, fixes: DataFrame, known: DataFrame, fresh: DataFrame) -> DataFrame:
+    def _pairs_of_reports(self, fixes: DataFrame, known: DataFrame) -> DataFrame:
         """Unfold pairs of fixes again. A pair is raised in the batch of its later report.
 
+        Both joins take the same rows by the same key, so they share one scan and one shuffle.
         Each join is a stage of its own, which lets Spark split the copies of a fix over tasks.
         """
-        waited = F.col("arrived_b") - F.col("arrived_a")
-        # Offsets of different Kafka partitions say nothing about order, so they only break ties.
-        is_later = (waited > 0) | ((waited == 0) & (F.col("seq_a") < F.col("seq_b")))
+        a, b = F.col("a"), F.col("b")
+        reports = known.select("fix.*", "arrived", "arrival_seq", "is_fresh")
+        report = F.struct("arrived", "arrival_seq", "icao24", "is_fresh")
         return (
-            fixes.join(known.toDF("seq_a", "arrived_a", "a"), "a")
-            .join(fresh.toDF("seq_b", "arrived_b", "b"), "b")
-            .where(is_later & (waited <= self.max_wait_us))
-            .withColumns({"icao24_a": F.col("a.icao24"), "icao24_b": F.col("b.icao24")})
+            fixes.select("a.*", "b", "distance_m")
+            .join(reports, _FIX_KEY)
+            .select(report.alias("a"), "b.*", "distance_m")
+            .join(reports, _FIX_KEY)
+            .select("a", report.alias("b"), "distance_m")
+            .where(self._is_due(a, b) | self._is_due(b, a))
+            .withColumns({"a": F.least(a, b), "b": F.greatest(a, b)})
+            .select(a.arrival_seq, b.arrival_seq, a.icao24, b.icao24, "distance_m")
+            .toDF(*self.alerts.schema.names)
         )
 
+    def _is_due(self, first: Column, second: Column) -> Column:
+        """Whether the ``second`` report is of this batch, and came soon after the ``first``."""
+        waited = second.arrived - first.arrived
+        # Offsets of different Kafka partitions say nothing about order, so they only break ties.
+        is_later = (waited > 0) | ((waited == 0) & (first.arrival_seq < second.arrival_seq))
+        return second.is_fresh & is_later & (waited <= self.max_wait_us)
+
+
+def _observed(observation: Observation) -> dict:
+    """The figures of a finished query. There are none if Spark cut it short as having no rows."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
+
 
 def proximity_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the events, and return the pairs of reports that were not separated."""
