@@ -15,6 +15,7 @@ from tests.builders import (
     MIDNIGHT,
     Inbox,
     archive,
+    events,
     heard,
     message,
     poll,
@@ -304,6 +305,33 @@ def test_an_upsert_replaces_whole_rows_unless_it_is_older(spark, home, inbox):
     assert values(service.quarantine.read(), "arrival_seq") == [3]
 
 
+def test_an_upsert_reads_a_batch_once_to_prepare_and_once_to_merge(home, inbox):
+    batch = [heard(f"{n}", MIDNIGHT + 100 * n) for n in range(99)]
+    service = FlightsUpsert(home)
+    assert rows_read(service, inbox.deliver([*batch, heard(None, 5)], batch[:1])) == [2 * 100, 2]
+    assert service.flights.read().count() == 99
+    assert values(service.quarantine.read(), "arrival_seq") == [99]
+
+
+def test_odd_events_rewrite_their_own_hours_and_lose_no_stored_row(spark, home, inbox):
+    service = FlightsUpsert(home)
+    service.flights.start_from(stored(spark, *(heard("old", t, 1) for t in (0, MIDNIGHT, 2**62))))
+    rejected = [heard(None, MIDNIGHT, 7, callsign="WKL1 ", arrival_seq=-1)] * 2
+    rejected.append({"arrival_seq": None, "arrived_at": None})
+    service.run(inbox.deliver([heard("", None, 2)] * 2, [], rejected, [heard("far", 2**61, 3)]))
+
+    assert values(service.flights.read(), "icao24", "time_position", "baro_altitude") == [
+        ("", 0, 2),
+        ("far", 2**61, 3),
+        ("old", 0, 1),
+        ("old", MIDNIGHT, 1),
+        ("old", 2**62, 1),
+    ]
+    assert service.flights.partitions()[MIDNIGHT // 3600] == 0
+    fields = FLIGHT_EVENTS.schema.names
+    assert values(service.quarantine.read(), *fields) == values(events(spark, *rejected), *fields)
+
+
 def test_a_topic_can_be_replayed_into_the_table_of_a_stopped_service(spark, home, inbox, tmp_path):
     table_dir = FlightsUpsert(home).run(inbox.deliver([heard("before", 1)])).flights.home.path
     topic_dir = archive(tmp_path, TOPIC_MESSAGES, [message(heard("replayed", 2))])

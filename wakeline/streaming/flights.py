@@ -10,12 +10,12 @@ from wakeline.plans.adhoc import query_flights
 from wakeline.plans.dashboard import as_panel
 from wakeline.plans.flights import FlightsTable, flight_rows, position_hour
 from wakeline.plans.serving import Dashboard
-from wakeline.schema import FLIGHT_KEY
+from wakeline.schema import FLIGHT_DEFAULTS, FLIGHT_KEY
 from wakeline.sinks.external import Forward
 from wakeline.sinks.tables import AppendLog, PartitionedTable, SnapshotTable
 from wakeline.sources.feeds import FLIGHT_EVENTS, STORED_FLIGHTS
 from wakeline.storage import Location
-from wakeline.streaming.service import Branch, Service, cached
+from wakeline.streaming.service import Branch, Service, cached, cached_split
 from wakeline.streaming.telemetry import TopicConsumer
 
 # The steps in between are left for the table's first rows, and for replays while the service rests.
@@ -55,10 +55,12 @@ class FlightsUpsert(Service):
         return [Branch("flights", stream, self._upsert)]
 
     def _upsert(self, events: DataFrame, batch_id: int) -> None:
-        self.write_together(
-            lambda: self.quarantine.append(events.where(~has_address()), batch_id),
-            lambda: self.flights.upsert(events, _step_of(batch_id)),
-        )
+        with cached_split(events, ~has_address(), ["time_position"]) as (times, unaddressed):
+            hours = self.flights.partitions_of(times.fillna(FLIGHT_DEFAULTS["time_position"]))
+            self.write_together(
+                lambda: self.quarantine.append(unaddressed, batch_id),
+                lambda: self.flights.upsert(events, _step_of(batch_id), hours),
+            )
 
 
 class LiveDashboard(TopicConsumer):
