@@ -4,6 +4,7 @@ import shutil
 from functools import partial
 from itertools import chain, count, groupby
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,18 +28,19 @@ from tests.builders import (
 from tests.comparison import assert_same_table, run_sql
 from wakeline.catalog import equivalent_sql
 from wakeline.plans.flights import replay_topic
+from wakeline.schema import EVENT_FIELDS
 from wakeline.sources.feeds import FLIGHT_EVENTS, POLL_RESPONSES, TOPIC_MESSAGES
 from wakeline.sources.kafka import as_topic_messages
 from wakeline.sources.replay import Replay
 from wakeline.storage import Location
 from wakeline.streaming.aircraft import AircraftSessions, AircraftStates, LostContacts
-from wakeline.streaming.alerts import Alerts
+from wakeline.streaming.alerts import Alerts, ClimbWatch
 from wakeline.streaming.dedup import Deduplication
 from wakeline.streaming.drill import run_until_crash, staged_crash
 from wakeline.streaming.flights import FlightsUpsert, LiveDashboard, LivePanels
 from wakeline.streaming.producer import Producer
 from wakeline.streaming.proximity import ProximityAlerts
-from wakeline.streaming.service import Branch, Service
+from wakeline.streaming.service import Branch, Service, cached
 from wakeline.streaming.telemetry import Telemetry
 from wakeline.streaming.windows import CountryWindows, SlidingAircraftCounts
 
@@ -261,6 +263,41 @@ def test_a_batch_is_read_once_and_only_its_own_aircraft_are_written(spark, home,
     assert values(service.watch.alerts.read(), "icao24") == ["7"]
 
 
+def test_a_batch_is_measured_by_the_stage_that_caches_it(spark, home):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    with cached(events(spark, heard("a", 0), heard("b", 1), heard(None, 2))) as batch:
+        context.setLocalProperty("spark.jobGroup.id", home.path)
+        try:
+            ClimbWatch(home).writes(batch, 0)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = tracker.getJobIdsForGroup(home.path)
+    assert [len(tracker.getJobInfo(job).stageIds) for job in jobs] == [1]
+
+
+def test_alerts_cache_only_the_fields_that_they_use(spark, home, inbox):
+    frame = type(spark.range(0))
+    with patch.object(frame, "persist", autospec=True, side_effect=frame.persist) as caching:
+        Alerts(home).run(inbox.deliver([heard("a", 0)]))
+    ((kept,),) = [call.args for call in caching.call_args_list]
+    fields = [name for name in kept.columns if name in EVENT_FIELDS]
+    assert fields == ["icao24", "callsign", "last_contact", "baro_altitude"]
+
+
+def test_alerts_outlast_odd_batches_and_quarantine_whole_events(spark, home, inbox):
+    rejected = [seen(None, 5, 1.0, 2.0, origin_country="Peru", arrival_seq=-1)] * 2
+    rejected.append({"arrival_seq": None, "arrived_at": None})
+    repeated = [heard("", None, 0, arrival_seq=0)] * 2
+    stream = inbox.deliver(repeated, [], rejected, [heard("", 1, 9), heard("", 2), heard("", 3, 0)])
+    service = Alerts(home, fold_every=2).run(stream)
+    assert values(service.watch.alerts.read(), "message") == [
+        "CLIMBING icao24= callsign=? rate=9.0 m/s alt=9 m"
+    ]
+    fields = FLIGHT_EVENTS.schema.names
+    assert values(service.quarantine.read(), *fields) == values(events(spark, *rejected), *fields)
+
+
 @pytest.mark.parametrize("cut", [1, 3])
 def test_an_aircraft_may_move_to_a_partition_with_lower_offsets(spark, home, tmp_path, cut):
     climb = [message(heard("a", 10 * n, 100 * n, at=MIDNIGHT + n)) for n in range(3)]
